@@ -1,0 +1,15 @@
+"""Plain SQL statements of what the jobs return.
+
+Beside the code of each job with an exact result lies ``<name>.sql``: the same result in the most direct DuckDB
+SQL, with no thought for scale. It is the quickest way to see what a job means, and the tests hold the Spark
+job to it. Where a result depends on a date, the statement uses the closing date of ``period_close``.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+
+def sql_specs() -> dict[str, str]:
+    """Every statement, under the name of what it computes."""
+    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.rglob("*.sql"))}
