@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import percentage
+from tallystar.operators.cubes import cube
 from tallystar.operators.dimensions import WEIGHT, attach, listings
 from tallystar.operators.joins import lookup_join, plan_salting
 from tallystar.schema import PRODUCT_PATH
@@ -60,11 +61,9 @@ def cube_of_sales(spark: SparkSession, source: Source) -> DataFrame:
     for dimension, key, axis in ((star.customers, "customer_key", "country"), (star.products, "product_key", "category")):
         salting = plan_salting(star.sales, listings(dimension, key, [axis]), [key])
         lines = attach(lines, dimension, key, [axis], salting)
-    cube = lines.cube(*CUBE_AXES).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum(F.col("sales_amount") * F.col(WEIGHT)).alias("total_sales"),
-        F.sum(F.col("quantity") * F.col(WEIGHT)).alias("total_quantity"),
-        F.count_distinct("order_number").alias("total_orders"),
-        F.count_distinct("customer_key").alias("total_customers"),
+    return cube(
+        lines,
+        CUBE_AXES,
+        sums={"total_sales": F.col("sales_amount") * F.col(WEIGHT), "total_quantity": F.col("quantity") * F.col(WEIGHT)},
+        distinct={"total_orders": "order_number", "total_customers": "customer_key"},
     )
-    return cube.select("rolled_up", *CUBE_AXES, "total_sales", "total_quantity", "total_orders", "total_customers")

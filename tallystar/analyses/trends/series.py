@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.functions.arithmetic import single_bit
 from tallystar.sources.star import Source, dated, open_star
 
 MEASURES = ["total_sales", "total_customers", "total_quantity"]
 
 
-def _measures() -> list[Column]:
-    aggregates = [F.sum("sales_amount"), F.count_distinct("customer_key"), F.sum("quantity")]
-    return [aggregate.alias(name) for name, aggregate in zip(MEASURES, aggregates, strict=True)]
-
-
 def monthly_totals(sales: DataFrame) -> DataFrame:
     """The measures of each month, with its first day as ``order_date``, in no order."""
-    return dated(sales).groupBy(F.trunc("order_date", "month").alias("order_date")).agg(*_measures())
+    return (
+        dated(sales)
+        .groupBy(F.trunc("order_date", "month").alias("order_date"))
+        .agg(
+            F.sum("sales_amount").alias("total_sales"),
+            F.count_distinct("customer_key").alias("total_customers"),
+            F.sum("quantity").alias("total_quantity"),
+        )
+    )
 
 
 def keyed_by_year_and_month(months: DataFrame) -> DataFrame:
@@ -50,9 +54,31 @@ def sales_by_month_label(spark: SparkSession, source: Source) -> DataFrame:
 def sales_by_date_part(spark: SparkSession, source: Source) -> DataFrame:
     """The seasonal profile: sales, buyers and units by quarter, month and weekday (Monday is 1).
 
-    All years are pooled, so a customer who buys every December counts once there.
+    All years are pooled, so a customer who buys every December counts once there. The seasons in which a
+    customer bought are kept as bits of one number, so the exact counts shuffle one row per customer.
     """
+    sales = dated(open_star(spark, source).sales)
     parts = {"quarter": F.quarter("order_date"), "month": F.month("order_date"), "weekday": F.weekday("order_date") + 1}
-    seasons = [F.struct(F.lit(name).alias("part_name"), value.alias("part_value")) for name, value in parts.items()]
-    lines = dated(open_star(spark, source).sales).select("*", F.inline(F.array(*seasons)))
-    return lines.groupBy("part_name", "part_value").agg(*_measures())
+    # No part has a value above 12, so 16 bits each keep them apart.
+    bits = {name: value + 16 * position for position, (name, value) in enumerate(parts.items())}
+
+    seasons = [F.struct(F.lit(name).alias("part_name"), parts[name].alias("part_value"), bits[name].alias("bit")) for name in parts]
+    sums = (
+        sales.groupBy("order_date")
+        .agg(F.sum("sales_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity"))
+        .select(F.inline(F.array(*seasons)), "total_sales", "total_quantity")
+    )
+    buyers = (
+        sales.groupBy("customer_key")
+        .agg(F.bit_or(sum(single_bit(bit) for bit in bits.values())).alias("seasons"))
+        .select("customer_key", "seasons", F.explode(F.lit(list(range(16 * len(parts))))).alias("bit"))
+        .where(F.getbit("seasons", "bit") == 1)
+        .groupBy("bit")
+        .agg(F.count("customer_key").alias("total_customers"))
+    )
+    return (
+        sums.unionByName(buyers, allowMissingColumns=True)
+        .groupBy("bit")
+        .agg(*[F.max(name).alias(name) for name in ("part_name", "part_value")], *[F.sum(name).alias(name) for name in MEASURES])
+        .drop("bit")
+    )

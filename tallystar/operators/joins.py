@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.functions.arithmetic import single_bit
 from tallystar.session import shuffle_partitions
 
 _SALT = "_salt"
@@ -17,6 +18,9 @@ _SALT = "_salt"
 MAX_HOT_KEYS = 500
 MAX_SALTS = 2_048
 
+# A Bloom filter has at most 2^22 words of 64 bits. With 30 million keys it lets 3% of the other rows through.
+FILTER_WORDS_LOG2 = 22
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -100,21 +104,42 @@ def lookup_join(
         keys.append(_SALT)
 
     renamed = {key: f"_lookup_{key}" for key in keys}
-    matches = [
+    conditions = [
         F.col(key).eqNullSafe(F.col(other)) if nulls_match else F.col(key) == F.col(other)
         for key, other in renamed.items()
     ]
-    return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(_SALT, *renamed.values())
+    return rows.join(lookup.withColumnsRenamed(renamed), conditions, how).drop(_SALT, *renamed.values())
+
+
+def likely_matches(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large ``history`` that have one of the ``keys``, and perhaps a few more, by a plain scan.
+
+    Keys that are too many to broadcast are folded into a Bloom filter, whose size is fixed. The more there
+    are, the more rows it lets through. Null keys match each other.
+    """
+    if fits_broadcast(keys):
+        return lookup_join(history, keys, keys.columns, "semi", nulls_match=True, salting=Salting())
+    digest = F.xxhash64(*[F.col(key).try_cast(history.schema[key].dataType) for key in keys.columns])
+    word = F.shiftrightunsigned(digest, 64 - FILTER_WORDS_LOG2)
+    first, second, third = (single_bit(F.shiftright(digest, shift)) for shift in (0, 6, 12))
+    probe = {"_word": word, "_probe": first.bitwiseOR(second).bitwiseOR(third)}
+    words = keys.withColumns(probe).groupBy("_word").agg(F.bit_or("_probe").alias("_bits"))
+    probed = history.withColumns(probe).join(F.broadcast(words), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(F.col("_probe")) == F.col("_probe")).select(*history.columns)
+
+
+def matches(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows of a large ``history`` that have one of the ``keys``. Few others are ever shuffled."""
+    likely = likely_matches(history, keys)
+    if fits_broadcast(keys):
+        return likely
+    return lookup_join(likely, keys.distinct(), keys.columns, "semi", nulls_match=True)
 
 
 def unseen(arrivals: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
     """The ``arrivals`` whose key is not in a much larger ``history``. Keys are unique on both sides.
 
-    An anti join must shuffle or broadcast its right side. Cutting the history down to the arriving keys
-    first turns that into a plain scan whenever the arrivals are small enough to be broadcast.
+    An anti join must shuffle or broadcast its right side, so the history is cut down to likely matches first.
     """
-    keys = arrivals.select(*on)
-    known = history.select(*on)
-    if fits_broadcast(keys):
-        known = lookup_join(known, keys, on, "semi", nulls_match=True, salting=Salting())
+    known = likely_matches(history.select(*on), arrivals.select(*on))
     return lookup_join(arrivals, known, on, "anti", nulls_match=True, salting=Salting())

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tallystar.operators.joins import lookup_join
+from tallystar.operators.joins import lookup_join, matches
 from tallystar.sources import files
 
 _FOLDER_NAME = re.compile(r"(\d+)-(full|change)-([\w.-]+)", re.ASCII)
@@ -178,7 +178,7 @@ class KeyedTable:
         rows = self.storage.read_versions(versions)
         if keys is None:
             return rows
-        return lookup_join(rows, keys.select(*self.key), self.key, "semi", nulls_match=True)
+        return matches(rows, keys.select(*self.key))
 
     def _is_worth_compacting(self, versions: Sequence[Version]) -> bool:
         if (len(versions) - 1) % MIN_CHANGES_TO_COMPACT:
