@@ -40,9 +40,7 @@ def customer_versions(customers: DataFrame, changes: DataFrame) -> DataFrame:
 def customer_history(spark: SparkSession, folder: files.PathLike, output: files.PathLike | None = None) -> DataFrame:
     """Store the ``customer_versions`` of the tables in ``folder`` as ``customer_history``, and return them."""
     versions = customer_versions(read_table(spark, folder, CUSTOMERS), read_table(spark, folder, CUSTOMER_FEED))
-    results = Results(spark, output)
-    results.write({"customer_history": versions})
-    return results.read("customer_history")
+    return Results(spark, output).store("customer_history", versions)
 
 
 def revenue_by_country_then(messages: DataFrame, customers: DataFrame, changes: DataFrame) -> DataFrame:

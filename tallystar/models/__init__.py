@@ -4,8 +4,15 @@ The predictive jobs take a ``year``. They learn only from sales dated before it,
 happened in it next to the prediction. A past year therefore tests a model, and the coming year uses it.
 """
 
-# The last full year of sales, which the predictions are tested on by default.
-TEST_YEAR = 2024
+from tallystar.models.clusters import customer_clusters
+from tallystar.models.customers import customer_spend_forecast, repeat_purchase_model
+from tallystar.models.forecast import category_sales_forecast
+from tallystar.models.recommendations import product_recommendations
 
-# Fixed so that a run can be repeated.
-SEED = 7
+__all__ = [
+    "category_sales_forecast",
+    "customer_clusters",
+    "customer_spend_forecast",
+    "product_recommendations",
+    "repeat_purchase_model",
+]

@@ -36,4 +36,4 @@ def customer_clusters(spark: SparkSession, source: Source, as_of: date | None =
         (measure - mean) / deviation if deviation else F.lit(0.0)
         for measure, (mean, deviation) in zip(measures, moments, strict=True)
     ]
-    return assign_clusters(customers, coordinates, k, "cluster", starts=2, max_passes=50, tolerance=0.01)
+    return assign_clusters(customers, "customer_key", coordinates, k, "cluster", starts=2)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import sum_or_zero
 from tallystar.functions.dates import month_diff
-from tallystar.models import TEST_YEAR
+from tallystar.models.settings import TEST_YEAR
 from tallystar.sources.scratch import materialize
 from tallystar.sources.star import Source, dated_with_customer, open_star
 

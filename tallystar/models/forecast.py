@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import sum_or_zero
-from tallystar.models import TEST_YEAR
+from tallystar.models.settings import TEST_YEAR
 from tallystar.operators.dimensions import totals_by_dimension
 from tallystar.sources.star import Source, dated, open_star
 

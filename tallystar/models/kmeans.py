@@ -1,32 +1,40 @@
-"""K-means over plain numeric columns."""
+"""Repeatable k-means over plain numeric columns."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.models import SEED
+from tallystar.models.settings import SEED
 from tallystar.session import run_together
 
+MIN_TASKS = 8
+POINTS_PER_TASK = 1_000_000
+
+# A run ends when no centre moves further than this. The coordinates are expected to be of about unit size.
+TOLERANCE = 0.01
+
 
 def assign_clusters(
-    rows: DataFrame, coordinates: Sequence[Column], k: int, name: str, *, starts: int, max_passes: int, tolerance: float
+    rows: DataFrame, key: str, coordinates: Sequence[Column], k: int, name: str, starts: int = 1, max_passes: int = 50
 ) -> DataFrame:
-    """Add each row's cluster, from 0 to ``k - 1``, as ``name``. ``rows`` is read often and should be stored.
+    """Add each row's cluster, from 0 to ``k - 1``, as ``name``. ``rows`` is read repeatedly and should be stored.
 
-    K-means can settle in a poor optimum, so it runs from several ``starts`` at once and the tightest wins. A
-    run ends when no centre moves by more than ``tolerance``.
+    K-means can settle in a poor optimum, so it runs from several ``starts`` at once and the tightest wins. Its
+    random start depends on how the rows are laid out. They are therefore arranged by their unique ``key`` alone,
+    which gives the same result for any file layout and number of executors.
     """
-    if rows.isEmpty():
+    count = rows.count()
+    if count == 0:
         return rows.withColumn(name, F.lit(0))
-    points = rows.withColumn("_point", array_to_vector(F.array(*coordinates)))
-    estimators = [
-        KMeans(featuresCol="_point", predictionCol=name, k=k, seed=SEED + start, maxIter=max_passes, tol=tolerance)
-        for start in range(starts)
-    ]
-    models: list[KMeansModel] = run_together(rows.sparkSession, lambda estimator: estimator.fit(points), estimators)
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("_point")
+    points = rows.withColumn("features", array_to_vector(F.array(*coordinates)))
+    arranged = points.repartition(MIN_TASKS + count // POINTS_PER_TASK, key).sortWithinPartitions(key)
+    # The default block solver fails when there are fewer distinct points than centres.
+    options = {"k": k, "predictionCol": name, "maxIter": max_passes, "tol": TOLERANCE, "solver": "row"}
+    estimators = [KMeans(seed=SEED + start, **options) for start in range(starts)]
+    models = run_together(rows.sparkSession, lambda estimator: estimator.fit(arranged), estimators)
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

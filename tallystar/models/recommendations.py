@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystar.models import SEED, TEST_YEAR
+from tallystar.models.settings import SEED, TEST_YEAR
 from tallystar.models.kmeans import assign_clusters
 from tallystar.operators.joins import lookup_join
 from tallystar.operators.ordering import running_totals
@@ -75,7 +75,7 @@ def _taste_groups(purchases: DataFrame, groups: int) -> DataFrame:
         .withColumn("length", F.sqrt(sum((F.col(axis) ** 2 for axis in axes), F.lit(1e-12))))
     )
     direction = [F.col(axis) / F.col("length") for axis in axes]
-    grouped = assign_clusters(customers, direction, groups, "group", starts=1, max_passes=10, tolerance=0.01)
+    grouped = assign_clusters(customers, "customer_key", direction, groups, "group", max_passes=10)
     return grouped.select("customer_key", "group", "bought")
 
 

@@ -126,6 +126,4 @@ def performance_analysis(spark: SparkSession, source: Source, output: files.Path
 
 def sales_cube(spark: SparkSession, source: Source, output: files.PathLike | None = None) -> DataFrame:
     """Store the dashboard cube of year, country and category as ``sales_cube``, and return it."""
-    results = Results(spark, output)
-    results.write({"sales_cube": drilldown.cube_of_sales(spark, source)})
-    return results.read("sales_cube")
+    return Results(spark, output).store("sales_cube", drilldown.cube_of_sales(spark, source))

@@ -30,5 +30,10 @@ class Results:
         """Compute and store several results at the same time."""
         run_together(self.spark, lambda name: self.table(name).replace(results[name]), results)
 
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store one result and return it as stored."""
+        self.table(name).replace(rows)
+        return self.read(name)
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

@@ -149,14 +149,19 @@ class Warehouse:
         # The namespace gets an empty folder of its own, because the catalog removes that folder with it.
         home = _quoted(files.join(self.location, "_namespace"))
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION {home}")
-        declared = self.object_names()
+        existing = self.object_names()
         for table, shown in contents.items():
             name, location = self.qualified(table.name), _quoted(shown.rows)
-            if table.name in declared:
+            columns = [field.declaration for field in table.fields]
+            if table.name in existing:
+                if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                    raise ValueError(f"{name} was not declared by this warehouse. Use another namespace or rebuild.")
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-            else:
-                columns = ", ".join(field.declaration for field in table.fields)
-                self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}")
+                if [" ".join(column) for column in self.declared_types(table).items()] == columns:
+                    continue
+                # Spark's in-memory catalog forgets the length limits when a table moves.
+                self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet LOCATION {location}")
 
 
 # What a job that needs the catalog accepts: a warehouse, or a folder of Parquet tables to adopt.

@@ -19,7 +19,7 @@ class SalesFileLoader(StreamJob):
     """
 
     def watch(self, inbox: files.PathLike, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The stream to start this job on: the checked lines of the files that arrive in ``inbox``."""
+        """The checked lines of the export files that arrive in ``inbox``."""
         return watch_export(self.spark, inbox, SALES, files_per_batch)
 
     def read(self) -> DataFrame:

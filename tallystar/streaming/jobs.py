@@ -25,15 +25,6 @@ STATE_SETTINGS = {
 }
 
 
-def watch_sales_feed(spark: SparkSession, folder: files.PathLike, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The sales feed as a stream of the Parquet files that arrive in ``folder`` or below it.
-
-    The jobs take any stream with the feed's columns, so a message queue can stand in for this.
-    """
-    reader = files.arriving_files(spark, files_per_batch).schema(SALES_FEED.schema)
-    return reader.parquet(os.fspath(folder), recursiveFileLookup=True)
-
-
 class StreamJob(ABC):
     """A stream that keeps its checkpoint and its tables in ``folder``, and resumes from them when restarted."""
 
@@ -41,6 +32,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    @abstractmethod
+    def watch(self, inbox: files.PathLike, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The stream to start this job on, made of the files that arrive in ``inbox``."""
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored result, as of the last finished batch."""
@@ -72,6 +67,14 @@ class FeedJob(StreamJob):
 
     output_mode = "append"
 
+    def watch(self, inbox: files.PathLike, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The sales feed as the Parquet files that arrive in ``inbox`` or below it.
+
+        The job takes any stream with the feed's columns, so a message queue can stand in for this.
+        """
+        reader = files.arriving_files(self.spark, files_per_batch).schema(SALES_FEED.schema)
+        return reader.parquet(os.fspath(inbox), recursiveFileLookup=True)
+
     @abstractmethod
     def _changes(self, feed: DataFrame) -> DataFrame:
         """The stateful part of the query."""
