@@ -26,6 +26,11 @@ def int_avg(column: str, over: WindowSpec | None = None) -> Column:
     return int_div(total, count)
 
 
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return [F.sum(column).alias(column) for column in columns]
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0, not null, when there are no values."""
     return F.coalesce(F.sum(value), F.lit(0))

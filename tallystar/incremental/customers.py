@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import unseen
+from tallystar.operators.membership import likely_matches, unseen
 from tallystar.schema import CUSTOMER_FEED, CUSTOMERS
+from tallystar.session import run_together
 from tallystar.sources import files
 from tallystar.sources.stored import KeyedTable, StoredTable
 
@@ -36,16 +37,8 @@ class CurrentCustomers:
 
     def add(self, delivery: DataFrame) -> None:
         """Apply inserts, updates and deletions. A winning change becomes the only row with its key."""
-        delivery = delivery.select(*CUSTOMER_FEED.columns)
-        keyless = delivery.where(F.col("customer_key").isNull()).dropDuplicates(["change_id"])
-        self.rejects.append(unseen(keyless, self.rejects.read(), ["change_id"]), "delivery")
-
-        moment = F.struct("changed_at", "change_id")
-        applied = self.table.read(delivery).where(F.col("change_id").isNotNull())
-        compared = winning_changes(delivery, "customer_key").join(
-            applied.select("customer_key", moment.alias("applied")), "customer_key", "left"
-        )
-        self.table.upsert(compared.where(F.col("applied").isNull() | (moment > F.col("applied"))))
+        changes = delivery.select(*CUSTOMER_FEED.columns)
+        run_together(delivery.sparkSession, lambda step: step(changes), [self._set_aside_keyless, self._apply])
 
     def read(self) -> DataFrame:
         """The current customers, in the shape that the analyses expect of ``Star.customers``."""
@@ -54,3 +47,19 @@ class CurrentCustomers:
     def rejected_changes(self) -> DataFrame:
         """The changes that were set aside because they have no key, each once."""
         return self.rejects.read()
+
+    def _set_aside_keyless(self, changes: DataFrame) -> None:
+        keyless = changes.where(F.col("customer_key").isNull())
+        self.rejects.append(unseen(keyless, self.rejects.read(), ["change_id"]), "delivery")
+
+    def _apply(self, changes: DataFrame) -> None:
+        moment = F.struct("changed_at", "change_id")
+        # Only later changes are ever stored, so a key's latest moment in any version is that of its current row.
+        stored = self.table.storage.read().where(F.col("change_id").isNotNull())
+        applied = (
+            likely_matches(stored, changes.select("customer_key"))
+            .groupBy("customer_key")
+            .agg(F.max(moment).alias("applied"))
+        )
+        compared = winning_changes(changes, "customer_key").join(applied, "customer_key", "left")
+        self.table.upsert(compared.where(F.col("applied").isNull() | (moment > F.col("applied"))))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tallystar.functions.arithmetic import sums
 from tallystar.functions.dates import month_diff
 from tallystar.functions.segments import STANDARD_RULES, SegmentRules
 from tallystar.operators.contributions import IDENTITY, contribution_totals, contributions
-from tallystar.operators.joins import unseen
+from tallystar.operators.membership import unseen
 from tallystar.sources import files
 from tallystar.sources.star import dated
 from tallystar.sources.stored import KeyedTable, StoredTable
@@ -39,8 +39,7 @@ class RunningProductReport:
     """
 
     def __init__(self, spark: SparkSession, folder: files.PathLike) -> None:
-        self._entry = StructType.fromDDL(_JOURNAL)
-        self.journal = StoredTable(spark, files.join(folder, "journal"), self._entry)
+        self.journal = StoredTable(spark, files.join(folder, "journal"), _JOURNAL)
         self.report = KeyedTable(spark, files.join(folder, "report"), _REPORT, ["product_key"])
 
     def start_from(self, sales: DataFrame) -> None:
@@ -48,17 +47,18 @@ class RunningProductReport:
         if not self.journal.exists():
             lines = self._lines(sales).withColumn("message_id", F.lit(None).cast("long"))
             # These lines cannot be delivered again, so one entry per product stands for all of them.
-            sums = [F.sum(column).alias(column) for column in ("sales_amount", "quantity")]
-            opening = lines.groupBy("product_key").agg(*_date_range(), *sums)
-            entries = contributions(lines, "product_key", []).unionByName(opening, allowMissingColumns=True)
-            self.journal.replace(entries.to(self._entry), "start")
+            opening = lines.groupBy("product_key").agg(*_date_range(), *sums("sales_amount", "quantity"))
+            credited = contributions(lines, "product_key", []).distinct()
+            entries = credited.unionByName(opening, allowMissingColumns=True)
+            self.journal.replace(entries.to(self.journal.schema), "start")
         self._catch_up()
 
     def add(self, delivery: DataFrame) -> None:
         """Update the report with a delivery of the sales feed."""
         measures = ["first_sale_date", "last_sale_date", "sales_amount", "quantity"]
         entries = contributions(self._lines(delivery), "product_key", measures)
-        self.journal.append(unseen(entries, self.journal.read(), ["product_key", *IDENTITY]).to(self._entry), "delivery")
+        new_entries = unseen(entries, self.journal.read(), ["product_key", *IDENTITY])
+        self.journal.append(new_entries.to(self.journal.schema), "delivery")
         self._catch_up()
 
     def read(self, rules: SegmentRules = STANDARD_RULES) -> DataFrame:
@@ -82,10 +82,6 @@ class RunningProductReport:
             return
         entries = self.journal.read_versions(pending)
         increments = entries.groupBy("product_key").agg(*_date_range(), *contribution_totals())
-        updated = (
-            self.report.read(increments)
-            .unionByName(increments)
-            .groupBy("product_key")
-            .agg(*_date_range(), *[F.sum(total).alias(total) for total in _TOTALS])
-        )
+        stored = self.report.lookup(entries)
+        updated = stored.unionByName(increments).groupBy("product_key").agg(*_date_range(), *sums(*_TOTALS))
         self.report.upsert(updated, f"journal-{pending[-1].number}")

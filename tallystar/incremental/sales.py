@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tallystar.operators.joins import unseen
+from tallystar.operators.membership import unseen
 from tallystar.schema import SALES
 from tallystar.sources import files
 from tallystar.sources.stored import StoredTable
@@ -29,7 +29,7 @@ class GrowingSales:
         Only the ids of earlier deliveries are read. No stored row is rewritten, however old a line's date.
         """
         delivered = self.table.read_versions([version for version in self.table.current() if not version.is_full])
-        messages = delivery.select(*SALES.columns, "message_id").dropDuplicates(["message_id"])
+        messages = delivery.select(*SALES.columns, "message_id")
         self.table.append(unseen(messages, delivered, ["message_id"]), "delivery")
 
     def read(self) -> DataFrame:
@@ -38,7 +38,8 @@ class GrowingSales:
 
     def monthly_receipt(self) -> DataFrame:
         """By order month: the stored rows, how many of them the feed added, and their sales and units."""
-        return self.table.read().groupBy(F.trunc("order_date", "month").alias("order_month")).agg(
+        by_month = self.table.read().groupBy(F.trunc("order_date", "month").alias("order_month"))
+        return by_month.agg(
             F.count("*").alias("stored_rows"),
             F.count("message_id").alias("added_rows"),
             F.sum("sales_amount").alias("total_sales"),

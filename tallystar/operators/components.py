@@ -13,7 +13,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import fits_broadcast, lookup_join, plan_salting
+from tallystar.operators.joins import lookup_join, plan_salting
+from tallystar.session import fits_broadcast
 from tallystar.sources.scratch import materialize, release
 
 

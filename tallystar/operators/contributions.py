@@ -18,14 +18,14 @@ IDENTITY = ("message_id", "order_number", "customer_key")
 
 
 def contributions(lines: DataFrame, group: str, measures: Sequence[str]) -> DataFrame:
-    """The distinct contributions of ``lines``, a batch or a stream. ``measures`` travel with the line's own."""
+    """The contributions of ``lines``, a batch or a stream, repeats included. ``measures`` go with the line's own."""
     kind = F.col("_kind")
     split = lines.withColumn("_kind", F.explode(F.array(*[F.lit(column) for column in IDENTITY]))).select(
         group,
         *[F.when(kind == column, F.col(column)).alias(column) for column in IDENTITY],
         *[F.when(kind == "message_id", F.col(column)).alias(column) for column in measures],
     )
-    return split.dropna(how="all", subset=IDENTITY).dropDuplicates([group, *IDENTITY])
+    return split.dropna(how="all", subset=IDENTITY)
 
 
 def contribution_totals() -> list[Column]:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import Salting, lookup_join
+from tallystar.operators.joins import NO_SALTING, Salting, lookup_join
 
 # How many times a joined row counts. Repeated dimension rows raise it instead of multiplying the facts.
 WEIGHT = "weight"
@@ -47,7 +47,7 @@ def attach(
 
 def attach_to_totals(totals: DataFrame, dimension: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """``attach`` for facts that are already summed to a few rows per key, so that no key can be hot."""
-    return attach(totals, dimension, key, attributes, Salting())
+    return attach(totals, dimension, key, attributes, NO_SALTING)
 
 
 def totals_by_dimension(

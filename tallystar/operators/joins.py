@@ -8,25 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.arithmetic import single_bit
-from tallystar.session import shuffle_partitions
+from tallystar.session import fits_broadcast, shuffle_partitions
 
-_SALT = "_salt"
+SALT = "_salt"
 
 # At most this many keys are salted, each at most this many ways. Their product bounds the lookup rows that
 # salting adds. Skew that remains is left to Spark's adaptive skew join; results never depend on either.
 MAX_HOT_KEYS = 500
 MAX_SALTS = 2_048
 
-# A Bloom filter has at most 2^22 words of 64 bits. With 30 million keys it lets 3% of the other rows through.
-FILTER_WORDS_LOG2 = 22
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
 
 @dataclass(frozen=True)
 class Salting:
@@ -55,10 +45,22 @@ class Salting:
             return "0"
         return f"explode(sequence(0, IF({self._is_hot(keys)}, {self.ways - 1}, 0)))"
 
+    def salt_rows(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The large side with its salt."""
+        return rows.withColumn(SALT, F.expr(self.row_salt_sql(keys)))
+
+    def salt_lookup(self, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The lookup with each row under every salt that the large side can have for its key."""
+        return lookup.withColumn(SALT, F.expr(self.lookup_salts_sql(keys)))
+
     def _is_hot(self, keys: Sequence[str]) -> str:
         return f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in self.hot_hashes)})"
 
 
+# For joins in which no key can have many rows.
+NO_SALTING = Salting()
+
+
 def plan_salting(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Salting:
     """Find the keys of ``rows`` that would overload a task in a join with ``lookup``.
 
@@ -99,47 +101,12 @@ def lookup_join(
     if salting.hot_hashes:
         # A hash depends on the type, so both sides must hash the keys as the same type.
         lookup_keys = [f"try_cast({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys]
-        rows = rows.withColumn(_SALT, F.expr(salting.row_salt_sql(keys)))
-        lookup = lookup.withColumn(_SALT, F.expr(salting.lookup_salts_sql(lookup_keys)))
-        keys.append(_SALT)
+        rows, lookup = salting.salt_rows(rows, keys), salting.salt_lookup(lookup, lookup_keys)
+        keys.append(SALT)
 
     renamed = {key: f"_lookup_{key}" for key in keys}
     conditions = [
         F.col(key).eqNullSafe(F.col(other)) if nulls_match else F.col(key) == F.col(other)
         for key, other in renamed.items()
     ]
-    return rows.join(lookup.withColumnsRenamed(renamed), conditions, how).drop(_SALT, *renamed.values())
-
-
-def likely_matches(history: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large ``history`` that have one of the ``keys``, and perhaps a few more, by a plain scan.
-
-    Keys that are too many to broadcast are folded into a Bloom filter, whose size is fixed. The more there
-    are, the more rows it lets through. Null keys match each other.
-    """
-    if fits_broadcast(keys):
-        return lookup_join(history, keys, keys.columns, "semi", nulls_match=True, salting=Salting())
-    digest = F.xxhash64(*[F.col(key).try_cast(history.schema[key].dataType) for key in keys.columns])
-    word = F.shiftrightunsigned(digest, 64 - FILTER_WORDS_LOG2)
-    first, second, third = (single_bit(F.shiftright(digest, shift)) for shift in (0, 6, 12))
-    probe = {"_word": word, "_probe": first.bitwiseOR(second).bitwiseOR(third)}
-    words = keys.withColumns(probe).groupBy("_word").agg(F.bit_or("_probe").alias("_bits"))
-    probed = history.withColumns(probe).join(F.broadcast(words), "_word")
-    return probed.where(F.col("_bits").bitwiseAND(F.col("_probe")) == F.col("_probe")).select(*history.columns)
-
-
-def matches(history: DataFrame, keys: DataFrame) -> DataFrame:
-    """Exactly the rows of a large ``history`` that have one of the ``keys``. Few others are ever shuffled."""
-    likely = likely_matches(history, keys)
-    if fits_broadcast(keys):
-        return likely
-    return lookup_join(likely, keys.distinct(), keys.columns, "semi", nulls_match=True)
-
-
-def unseen(arrivals: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The ``arrivals`` whose key is not in a much larger ``history``. Keys are unique on both sides.
-
-    An anti join must shuffle or broadcast its right side, so the history is cut down to likely matches first.
-    """
-    known = likely_matches(history.select(*on), arrivals.select(*on))
-    return lookup_join(arrivals, known, on, "anti", nulls_match=True, salting=Salting())
+    return rows.join(lookup.withColumnsRenamed(renamed), conditions, how).drop(SALT, *renamed.values())

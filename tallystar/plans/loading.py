@@ -107,7 +107,7 @@ def _stage(warehouse: Warehouse, table: Table, folder: files.PathLike, strict: b
 
 def _fingerprint(spark: SparkSession, folder: files.PathLike) -> str:
     """A digest of the paths, sizes and times of the files in ``folder``. Their content is not read."""
-    listing = spark.read.format("binaryFile").load(os.fspath(folder))
+    listing = spark.read.format("binaryFile").load(os.fspath(folder), recursiveFileLookup=True)
     count, digest = listing.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
     return f"{count}-{digest}"
 

@@ -8,33 +8,34 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 6
 
-RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
-    # A load writes valid and rejected lines side by side; with open writers for both it needs no sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
-}
+DEFAULT_SETTINGS = {"spark.ui.enabled": "false"}
 
 
 def build_session(
     app_name: str = "tallystar", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which so cannot disturb the caller's other queries."""
+    private = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        # Names outside Spark's own are passed on to the file system, for example as credentials.
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            private.conf.set(name, value)
+    return private
 
 
 @contextmanager
@@ -53,6 +54,21 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes for ``rows``. No job is run."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the estimated size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs at once, so that small ones fill the cores that large ones leave idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

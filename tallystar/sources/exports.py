@@ -5,24 +5,19 @@ it holds. Fields are separated by commas, in the table's column order. There is
 trimmed; an empty field is null.
 
 Spark's CSV reader is too forgiving for a load that must account for every line: it drops blank lines
-silently and accepts values such as ``+7`` or ``2024-1-5``. So the files are read as text, in splits of the
-usual size, and taken apart with built-in expressions.
+silently and accepts values such as ``+7`` or ``2024-1-5``. So the files are read as text and taken apart with
+built-in expressions.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
-from urllib.parse import unquote
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tallystar.schema import MAX_TEXT_LENGTH, Field, Table
 from tallystar.sources import files
+from tallystar.sources.lines import mark_headers, read_lines
 
 # What became of a line.
 OUTCOME = "outcome"
@@ -33,44 +28,41 @@ REASONS = ("bad_field_count", "bad_integer", "bad_date", "too_long")
 
 REJECTED_LINE = StructType([StructField(name, StringType()) for name in ("file_name", "reason", "bad_column", "line")])
 
-_INTEGER = r"\A-?[0-9]+\z"
-_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# What the text of a field must look like, by the reason that is given if it does not.
+_SHAPES = {
+    "bad_integer": "-?[0-9]+",
+    "bad_date": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "too_long": f"[^,]{{1,{MAX_TEXT_LENGTH}}}",
+}
 
 
 def read_export(spark: SparkSession, folder: files.PathLike, table: Table) -> DataFrame:
-    """``check_lines`` for all files in ``folder``."""
-    return check_lines(spark.read.text(os.fspath(folder), lineSep="\n"), table)
-
-
-def watch_export(spark: SparkSession, folder: files.PathLike, table: Table, files_per_batch: int) -> DataFrame:
-    """``check_lines`` as a stream of the files that arrive in ``folder``."""
-    return check_lines(files.arriving_files(spark, files_per_batch).text(os.fspath(folder), lineSep="\n"), table)
+    """``check_lines`` for all files in and below ``folder``."""
+    return check_lines(read_lines(spark, folder), table)
 
 
-def check_lines(text: DataFrame, table: Table) -> DataFrame:
-    """One row for every line of a text source, with its ``file_name`` and ``outcome``.
+def check_lines(lines: DataFrame, table: Table) -> DataFrame:
+    """Give each line of ``read_lines``, or of a batch of ``watch_lines``, an ``outcome``.
 
     A valid line has its values in the table's columns. A rejected one keeps its text in ``line``, with a
     ``reason`` and, unless the fields could not even be told apart, the ``bad_column``.
     """
-    lines = _mark_headers(text)
-    line = F.col("line")
-    without_line_end = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    lines = lines.withColumn("line", without_line_end).withColumn("fields", F.split("line", ","))
-
-    texts = {field.name: F.nullif(F.get("fields", position), F.lit("")) for position, field in enumerate(table.fields)}
-    lines = lines.select("file_name", "is_header", "line", F.size("fields").alias("field_count"), *_named(texts, "text_"))
-    values = {field.name: _parse(F.col(f"text_{field.name}"), field) for field in table.fields}
-    lines = lines.withColumns(values).withColumn("fault", F.when(~F.col("is_header"), _first_fault(table)))
-
+    whole_line = ",".join(f"(?:{_SHAPES[_reason(field)]})?" for field in table.fields)
+    texts = {field: F.nullif(F.get("fields", position), F.lit("")) for position, field in enumerate(table.fields)}
+    checked = (
+        mark_headers(lines)
+        .withColumns({"fields": F.split("line", ","), "is_well_formed": _looks_like(F.col("line"), whole_line)})
+        .withColumns({field.name: _parse(text, field) for field, text in texts.items()})
+        .withColumn("fault", F.when(~F.col("is_header"), _first_fault(texts)))
+    )
     is_rejected = F.col("fault").isNotNull()
-    return lines.select(
+    return checked.select(
         "file_name",
         F.when(F.col("is_header"), HEADER).when(is_rejected, REJECTED).otherwise(VALID).alias(OUTCOME),
         *table.columns,
         "fault.reason",
         "fault.bad_column",
-        F.when(is_rejected, line).alias("line"),
+        F.when(is_rejected, F.col("line")).alias("line"),
     )
 
 
@@ -79,55 +71,30 @@ def checked_schema(table: Table) -> StructType:
     return StructType([*table.schema, *REJECTED_LINE, StructField(OUTCOME, StringType())])
 
 
-def _named(columns: dict[str, Column], prefix: str) -> list[Column]:
-    return [column.alias(prefix + name) for name, column in columns.items()]
+def _reason(field: Field) -> str:
+    if isinstance(field.type, StringType):
+        return "too_long"
+    return "bad_date" if isinstance(field.type, DateType) else "bad_integer"
+
+
+def _looks_like(text: Column, shape: str) -> Column:
+    return text.rlike(rf"\A{shape}\z")
 
 
 def _parse(text: Column, field: Field) -> Column:
     """The value of a field, or null if its text does not fit the column."""
-    if isinstance(field.type, StringType):
-        return F.when(F.char_length(text) <= MAX_TEXT_LENGTH, text)
+    # Nearly all lines are well formed as a whole, which spares them a pattern match for every field.
+    fits = F.col("is_well_formed") | _looks_like(text, _SHAPES[_reason(field)])
     value = text.try_cast(field.type)
-    fits = text.rlike(_DATE if isinstance(field.type, DateType) else _INTEGER)
     return F.when(fits if field.bounds is None else fits & value.between(*field.bounds), value)
 
 
-def _reason(field: Field) -> str:
-    if isinstance(field.type, StringType):
-        return "too_long"
-    return "bad_date" if isinstance(field.type, DateType) else "bad_integer"
-
-
-def _first_fault(table: Table) -> Column:
+def _first_fault(texts: dict[Field, Column]) -> Column:
     def fault(reason: str, column: str | None) -> Column:
         return F.struct(F.lit(reason).alias("reason"), F.lit(column).cast("string").alias("bad_column"))
 
-    first = F.when(F.col("field_count") != len(table.fields), fault("bad_field_count", None))
-    for field in sorted(table.fields, key=lambda field: REASONS.index(_reason(field))):
-        is_unreadable = F.col(f"text_{field.name}").isNotNull() & F.col(field.name).isNull()
+    first = F.when(F.size("fields") != len(texts), fault("bad_field_count", None))
+    for field in sorted(texts, key=lambda field: REASONS.index(_reason(field))):
+        is_unreadable = F.col(field.name).isNull() & texts[field].isNotNull()
         first = first.when(is_unreadable, fault(_reason(field), field.name))
     return first
-
-
-def _mark_headers(text: DataFrame) -> DataFrame:
-    """Flag the first line of each file, in the same pass that reads it.
-
-    Text sources have no line numbers, and no built-in expression can look at the row before without a shuffle.
-    A task reads its splits one after another, though, so a header is the row at which a file's opening split
-    begins.
-    """
-
-    # Defined here so that it is shipped with the job and executors need not have this package installed.
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_opening = np.zeros(1, np.int64)
-        for batch in filter(len, batches):
-            opening = batch["opening"].to_numpy()
-            is_header = (opening != 0) & (opening != np.concatenate([last_opening, opening[:-1]]))
-            last_opening = opening[-1:]
-            encoded = batch["file_name"].dictionary_encode()
-            names = pa.array([unquote(name) for name in encoded.dictionary.to_pylist()], batch["line"].type)
-            yield pa.record_batch({"file_name": names.take(encoded.indices), "is_header": is_header, "line": batch["line"]})
-
-    opening = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path")).otherwise(0)
-    lines = text.select("_metadata.file_name", opening.alias("opening"), F.col("value").alias("line"))
-    return lines.mapInArrow(mark, "file_name string, is_header boolean, line string")

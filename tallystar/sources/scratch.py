@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -52,6 +54,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return table
 
 
+@contextmanager
+def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block."""
+    table = materialize(rows, spark)
+    try:
+        yield table
+    finally:
+        release(table)
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """``materialize`` several independent DataFrames at the same time."""
     return run_together(frames[0].sparkSession, materialize, frames)

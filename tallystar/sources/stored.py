@@ -14,20 +14,24 @@ The current rows are those of the latest full version and the changes after it.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tallystar.operators.joins import lookup_join, matches
+from tallystar.functions.arithmetic import sums
+from tallystar.operators.joins import lookup_join
+from tallystar.operators.membership import matches
 from tallystar.sources import files
 
 _FOLDER_NAME = re.compile(r"(\d+)-(full|change)-([\w.-]+)", re.ASCII)
 _VERSION = "_version"
 
+# A keyed table weighs its changes whenever it has this many more, and never keeps more than the maximum.
 MIN_CHANGES_TO_COMPACT = 8
+MAX_CHANGES = 256
 
 
 @dataclass(frozen=True, order=True)
@@ -43,25 +47,24 @@ class Version:
 class StoredTable:
     """A table whose rows can be replaced or added to. With a ``schema`` it starts out empty, not missing."""
 
-    def __init__(self, spark: SparkSession, folder: files.PathLike, schema: StructType | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: files.PathLike, schema: StructType | str | None = None) -> None:
         self.spark = spark
         self.folder = folder
-        self._schema = schema
-        self._finished: set[Version] = set()
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._known_finished: set[Version] = set()
 
     def versions(self) -> list[Version]:
         """The finished writes, oldest first."""
-        started = self._started()
-        for version in set(started) - self._finished:
-            if files.exists(self.spark, files.join(version.folder, "_SUCCESS")):
-                self._finished.add(version)
-        return [version for version in started if version in self._finished]
+        return sorted(self._newest_first())
 
     def current(self) -> list[Version]:
-        """The versions that hold the current rows."""
-        versions = self.versions()
-        start = max((version.number for version in versions if version.is_full), default=0)
-        return [version for version in versions if version.number >= start]
+        """The versions that hold the current rows, oldest first."""
+        current = []
+        for version in self._newest_first():
+            current.append(version)
+            if version.is_full:
+                break
+        return sorted(current)
 
     def superseded(self) -> list[str]:
         """The folders, finished or not, that a later full version has made obsolete."""
@@ -69,12 +72,11 @@ class StoredTable:
         return [version.folder for version in self._started() if version.number < start]
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return self.last_label() is not None
 
     def last_label(self) -> str | None:
         """The label of the latest finished write."""
-        versions = self.versions()
-        return versions[-1].label if versions else None
+        return next((version.label for version in self._newest_first()), None)
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing them when the table changes later."""
@@ -83,11 +85,11 @@ class StoredTable:
     def read_versions(self, versions: Sequence[Version]) -> DataFrame:
         """The rows that the given writes stored."""
         folders = [version.folder for version in versions]
-        if self._schema is None:
+        if self.schema is None:
             if not folders:
                 raise FileNotFoundError(f"Nothing has been stored in {self.folder} yet.")
-            self._schema = self.spark.read.parquet(folders[-1]).schema
-        return files.read_parquet(self.spark, self._schema, folders)
+            self.schema = self.spark.read.parquet(folders[-1]).schema
+        return files.read_parquet(self.spark, self.schema, folders)
 
     def replace(self, rows: DataFrame, label: str = "rows", partition_by: Sequence[str] = ()) -> Version:
         """Make ``rows`` the only rows of the table."""
@@ -103,12 +105,18 @@ class StoredTable:
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-' only, not {label!r}.")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).parquet(version.folder)
-        self._schema = rows.schema
+        self.schema = rows.schema
         return version
 
     def _next_number(self) -> int:
         return max((version.number for version in self._started()), default=0) + 1
 
+    def _newest_first(self) -> Iterator[Version]:
+        for version in reversed(self._started()):
+            if version in self._known_finished or files.exists(self.spark, files.join(version.folder, "_SUCCESS")):
+                self._known_finished.add(version)
+                yield version
+
     def _started(self) -> list[Version]:
         parsed = (self._parse(name) for name in files.names_in(self.spark, self.folder))
         return sorted(version for version in parsed if version is not None)
@@ -128,7 +136,9 @@ class KeyedTable:
     written stay proportional to the bytes changed.
     """
 
-    def __init__(self, spark: SparkSession, folder: files.PathLike, schema: StructType | str, key: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: files.PathLike, schema: StructType | str, key: Sequence[str]
+    ) -> None:
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
         self.columns = columns.fieldNames()
@@ -137,17 +147,24 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.storage.exists()
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``keys``."""
+    def last_label(self) -> str | None:
+        return self.storage.last_label()
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        versions = self.storage.current()
+        rows = self.storage.read_versions(versions[:1]).drop(_VERSION)
+        if len(versions) <= 1:
+            return rows
+        changes = self.storage.read_versions(versions[1:])
+        unchanged = lookup_join(rows, changes.select(*self.key), self.key, "anti", nulls_match=True)
+        return unchanged.unionByName(self._latest(changes))
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in ``keys``. Each of those keys should have few rows."""
         versions = self.storage.current()
-        rows = self._scan(versions[:1], keys)
-        if len(versions) > 1:
-            changes = self._scan(versions[1:], keys)
-            is_latest = F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(*self.key))
-            latest = changes.withColumn("_is_latest", is_latest).where("_is_latest").drop("_is_latest")
-            unchanged = lookup_join(rows, changes.select(*self.key), self.key, "anti", nulls_match=True)
-            rows = unchanged.unionByName(latest)
-        return rows.drop(_VERSION)
+        rows = matches(self.storage.read_versions(versions), keys.select(*self.key))
+        return self._latest(rows) if len(versions) > 1 else rows.drop(_VERSION)
 
     def replace(self, rows: DataFrame, label: str = "rows") -> None:
         """Make ``rows`` the only rows of the table."""
@@ -168,20 +185,19 @@ class KeyedTable:
 
     def add(self, increments: DataFrame, label: str) -> None:
         """Add ``increments`` to the stored row of each key. All columns but the key must be sums."""
-        sums = [F.sum(column).alias(column) for column in self.columns if column not in self.key]
-        self.upsert(self.read(increments).unionByName(increments).groupBy(*self.key).agg(*sums), label)
+        totals = sums(*[column for column in self.columns if column not in self.key])
+        self.upsert(self.lookup(increments).unionByName(increments).groupBy(*self.key).agg(*totals), label)
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.select(*self.columns, F.lit(version).alias(_VERSION))
 
-    def _scan(self, versions: Sequence[Version], keys: DataFrame | None) -> DataFrame:
-        rows = self.storage.read_versions(versions)
-        if keys is None:
-            return rows
-        return matches(rows, keys.select(*self.key))
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        is_latest = F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(*self.key))
+        return rows.withColumn("_is_latest", is_latest).where("_is_latest").select(*self.columns)
 
     def _is_worth_compacting(self, versions: Sequence[Version]) -> bool:
-        if (len(versions) - 1) % MIN_CHANGES_TO_COMPACT:
+        change_count = len(versions) - 1
+        if change_count % MIN_CHANGES_TO_COMPACT:
             return False
         full, *changes = (files.size_in_bytes(self.storage.spark, version.folder) for version in versions)
-        return sum(changes) >= full
+        return change_count >= MAX_CHANGES or sum(changes) >= full

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallystar.analyses.reports.segments import spending_history
 from tallystar.functions.dates import month_diff, month_diff_sql
 from tallystar.functions.segments import STANDARD_RULES, SegmentRules
-from tallystar.sources import files
+from tallystar.sources import files, scratch
 from tallystar.sources.stored import KeyedTable
 from tallystar.streaming.jobs import FeedJob, first_deliveries
 
@@ -29,27 +29,28 @@ class CustomerSegments(FeedJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: files.PathLike, rules: SegmentRules = STANDARD_RULES) -> None:
-        super().__init__(spark, folder)
+        key = ["customer_key"]
+        super().__init__(spark, folder, KeyedTable(spark, files.join(folder, "customers"), _CUSTOMERS, key))
+        self.history = KeyedTable(spark, files.join(folder, "history"), _HISTORY, key)
         self.rules = rules
-        self.history = KeyedTable(spark, files.join(folder, "history"), _HISTORY, ["customer_key"])
-        self.customers = KeyedTable(spark, files.join(folder, "customers"), _CUSTOMERS, ["customer_key"])
 
     def start_from(self, sales: DataFrame) -> None:
         """Sum up each customer's sales so far, unless that has been done. Call it before the first batch."""
         if not self.history.exists():
             self.history.replace(spending_history(sales, "customer_key"), "start")
 
-    def read(self) -> DataFrame:
-        return self.customers.read()
-
-    def _changes(self, feed: DataFrame) -> DataFrame:
-        keyed = feed.where(F.col("customer_key").isNotNull())
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        keyed = stream.where(F.col("customer_key").isNotNull())
         return spending_history(first_deliveries(keyed, "customer_key", "order_date", "sales_amount"), "customer_key")
 
-    def _store(self, changes: DataFrame, label: str) -> None:
+    def _store(self, batch: DataFrame, label: str) -> None:
+        with scratch.materialized(batch, self.spark) as changes:
+            self.result.upsert(self._with_history(changes), label)
+
+    def _with_history(self, changes: DataFrame) -> DataFrame:
         segment_then = self.rules.customer_segment(month_diff_sql("first_order_date", "last_order_date"), "spending")
-        customers = (
-            self.history.read(changes)
+        return (
+            self.history.lookup(changes)
             .withColumn("previous_segment", segment_then)
             .unionByName(changes, allowMissingColumns=True)
             .groupBy("customer_key")
@@ -61,4 +62,3 @@ class CustomerSegments(FeedJob):
             )
             .withColumn("customer_segment", self.rules.customer_segment("lifespan", "total_spending"))
         )
-        self.customers.upsert(customers, label)

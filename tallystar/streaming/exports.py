@@ -2,50 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallystar.schema import SALES
 from tallystar.sources import files
-from tallystar.sources.exports import OUTCOME, REJECTED, REJECTED_LINE, VALID, checked_schema, watch_export
+from tallystar.sources.exports import OUTCOME, REJECTED, REJECTED_LINE, VALID, check_lines, checked_schema
+from tallystar.sources.lines import watch_lines
+from tallystar.sources.stored import StoredTable
 from tallystar.streaming.jobs import FILES_PER_BATCH, StreamJob
 
 
 class SalesFileLoader(StreamJob):
     """A fact table that each arriving export file is appended to exactly once.
 
-    Valid rows and rejected lines go through one file sink as two partitions, so a batch commits both or neither.
+    Valid rows and rejected lines are stored by one write, so a batch adds both or neither.
     """
 
+    def __init__(self, spark: SparkSession, folder: files.PathLike) -> None:
+        super().__init__(spark, folder, StoredTable(spark, files.join(folder, "lines"), checked_schema(SALES)))
+
     def watch(self, inbox: files.PathLike, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The checked lines of the export files that arrive in ``inbox``."""
-        return watch_export(self.spark, inbox, SALES, files_per_batch)
+        """The lines of the export files that arrive in and below ``inbox``."""
+        return watch_lines(self.spark, inbox, files_per_batch)
 
     def read(self) -> DataFrame:
         """The loaded rows, each with the ``file_name`` that it came from."""
-        return self._lines(VALID).select(*SALES.columns, "file_name")
+        return self.result.read().where(F.col(OUTCOME) == VALID).select(*SALES.columns, "file_name")
 
     def rejected_lines(self) -> DataFrame:
         """The lines that were set aside, with their file name and a reason."""
-        return self._lines(REJECTED).select(*REJECTED_LINE.fieldNames())
+        return self.result.read().where(F.col(OUTCOME) == REJECTED).select(*REJECTED_LINE.fieldNames())
 
     def file_receipt(self) -> DataFrame:
         """The rows, sales and range of order dates that each file brought."""
-        return self.read().groupBy("file_name").agg(
+        by_file = self.read().groupBy("file_name")
+        return by_file.agg(
             F.count("*").alias("loaded_rows"),
             F.sum("sales_amount").alias("total_sales"),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
         )
 
-    @property
-    def _table(self) -> str:
-        return files.join(self.folder, "lines")
-
-    def _lines(self, outcome: str) -> DataFrame:
-        written = [self._table] if files.exists(self.spark, self._table) else []
-        return files.read_parquet(self.spark, checked_schema(SALES), written).where(F.col(OUTCOME) == outcome)
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.format("parquet").partitionBy(OUTCOME).option("path", self._table)
+    def _store(self, batch: DataFrame, label: str) -> None:
+        self.result.append(check_lines(batch, SALES), label)

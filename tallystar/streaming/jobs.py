@@ -1,4 +1,4 @@
-"""What all streaming jobs share: the feed source, the trigger, and storing each batch exactly once."""
+"""What all streaming jobs share: the trigger, the state store, and storing each batch exactly once."""
 
 from __future__ import annotations
 
@@ -6,16 +6,16 @@ import os
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.schema import SALES_FEED
 from tallystar.session import temporary_settings
 from tallystar.sources import files
-from tallystar.sources.scratch import materialize, release
+from tallystar.sources.stored import KeyedTable, StoredTable
 
 FILES_PER_BATCH = 1_000
 
-# Applied unless the session has its own choice.
+# These two groups of settings apply unless the session has its own choice.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,80 +24,79 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a mounted disk, the default manager starts several shell commands for every checkpoint file that it renames.
+MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class StreamJob(ABC):
-    """A stream that keeps its checkpoint and its tables in ``folder``, and resumes from them when restarted."""
+    """A stream that keeps its checkpoint and its ``result`` in ``folder``, and resumes from them when restarted.
+
+    Spark repeats the last batch after a stop. Every write is therefore labelled with its batch, and a batch
+    that the result already holds is not stored again.
+    """
+
+    output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: files.PathLike) -> None:
+    def __init__(self, spark: SparkSession, folder: files.PathLike, result: StoredTable | KeyedTable) -> None:
         self.spark = spark
         self.folder = folder
+        self.result = result
 
     @abstractmethod
     def watch(self, inbox: files.PathLike, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The stream to start this job on, made of the files that arrive in ``inbox``."""
-
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The stored result, as of the last finished batch."""
-
-    @abstractmethod
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The query and its sink."""
+        """The stream to start this job on, made of the files that arrive in and below ``inbox``."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``1 minute`` or, without one, until all input so far is used."""
-        writer = self._writer(stream).option("checkpointLocation", files.join(self.folder, "checkpoint"))
+        checkpoint = files.qualified(self.spark, files.join(self.folder, "checkpoint"))
+        writer = self._changes(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-        unset = {name: value for name, value in STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
+        settings = STATE_SETTINGS | (MOUNTED_DISK_SETTINGS if checkpoint.startswith("file:") else {})
+        unset = {name: value for name, value in settings.items() if self.spark.conf.get(name, None) is None}
         with temporary_settings(self.spark, unset):
-            return writer.start()
+            return writer.option("checkpointLocation", checkpoint).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input so far, stop, and return the stored result."""
         self.start(stream).awaitTermination()
         return self.read()
 
+    def read(self) -> DataFrame:
+        """The stored result, as of the last finished batch."""
+        return self.result.read()
 
-class FeedJob(StreamJob):
-    """A job that turns the sales feed into updates of keyed tables.
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        """The stateful part of the query, if it has one."""
+        return stream
 
-    Spark repeats the last batch after a stop. Each table therefore labels a write with its batch and ignores a
-    second write under the same label.
-    """
+    @abstractmethod
+    def _store(self, batch: DataFrame, label: str) -> None:
+        """Bring the tables up to date, the result last. Run ``batch`` exactly once, as that updates the state."""
 
-    output_mode = "append"
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        label = f"batch-{batch_id}"
+        if self.result.last_label() == label:
+            # The rows were stored before the stop, but the state has yet to see them.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self._store(batch, label)
+
+
+class FeedJob(StreamJob):
+    """A job that follows the sales feed."""
 
     def watch(self, inbox: files.PathLike, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The sales feed as the Parquet files that arrive in ``inbox`` or below it.
+        """The sales feed as the Parquet files that arrive in and below ``inbox``.
 
         The job takes any stream with the feed's columns, so a message queue can stand in for this.
         """
         reader = files.arriving_files(self.spark, files_per_batch).schema(SALES_FEED.schema)
         return reader.parquet(os.fspath(inbox), recursiveFileLookup=True)
 
-    @abstractmethod
-    def _changes(self, feed: DataFrame) -> DataFrame:
-        """The stateful part of the query."""
-
-    def _condense(self, batch: DataFrame) -> DataFrame:
-        """Reduce a batch of changes to what ``_store`` needs."""
-        return batch
-
-    @abstractmethod
-    def _store(self, changes: DataFrame, label: str) -> None:
-        """Bring the tables up to date with one condensed batch."""
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._changes(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
-
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Writing the batch runs the stateful operators exactly once, and tells the joins that follow its size.
-        changes = materialize(self._condense(batch), self.spark)
-        try:
-            self._store(changes, f"batch-{batch_id}")
-        finally:
-            release(changes)
-
 
 def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each message, the first time that it is delivered."""

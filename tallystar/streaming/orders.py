@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators.bursts import merge_bursts, partial_bursts
-from tallystar.sources import files
+from tallystar.sources import files, scratch
 from tallystar.sources.stored import KeyedTable
 from tallystar.streaming.jobs import FeedJob, first_deliveries
 
@@ -27,21 +27,16 @@ class OrderTotals(FeedJob):
     """
 
     def __init__(self, spark: SparkSession, folder: files.PathLike, gap: timedelta = timedelta(minutes=30)) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, KeyedTable(spark, files.join(folder, "totals"), _TOTALS, ["order_number"]))
         self.gap = gap
-        self.totals = KeyedTable(spark, files.join(folder, "totals"), _TOTALS, ["order_number"])
 
-    def read(self) -> DataFrame:
-        return self.totals.read()
-
-    def _changes(self, feed: DataFrame) -> DataFrame:
-        numbered = feed.where(F.col("order_number").isNotNull())
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        numbered = stream.where(F.col("order_number").isNotNull())
         return first_deliveries(numbered, "order_number", "sent_at", "sales_amount", "quantity")
 
-    def _condense(self, batch: DataFrame) -> DataFrame:
-        sums = {"order_lines": F.lit(1), "order_value": F.col("sales_amount"), "total_quantity": F.col("quantity")}
-        return partial_bursts(batch, "order_number", "sent_at", self.gap, sums)
-
-    def _store(self, changes: DataFrame, label: str) -> None:
-        bursts = self.totals.read(changes).unionByName(changes)
-        self.totals.upsert(merge_bursts(bursts, "order_number", "sent_at", self.gap), label)
+    def _store(self, batch: DataFrame, label: str) -> None:
+        totals = {"order_lines": F.lit(1), "order_value": F.col("sales_amount"), "total_quantity": F.col("quantity")}
+        arrived = partial_bursts(batch, "order_number", "sent_at", self.gap, totals)
+        with scratch.materialized(arrived, self.spark) as changes:
+            bursts = self.result.lookup(changes).unionByName(changes)
+            self.result.upsert(merge_bursts(bursts, "order_number", "sent_at", self.gap), label)

@@ -5,34 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallystar.functions.arithmetic import sums
 from tallystar.functions.dates import month_start
-from tallystar.operators.contributions import contribution_totals, contributions
+from tallystar.operators.contributions import IDENTITY, contribution_totals, contributions
 from tallystar.operators.dimensions import totals_by_dimension
-from tallystar.sources import files
+from tallystar.sources import files, scratch
 from tallystar.sources.star import dated
-from tallystar.sources.stored import KeyedTable
+from tallystar.sources.stored import KeyedTable, StoredTable
 from tallystar.streaming.jobs import FeedJob, first_deliveries
 
+_MONTHS = "order_date date, total_sales bigint, total_orders bigint, total_customers bigint, total_quantity bigint"
+_WINDOWS = "window_start date, category string, order_lines bigint, total_revenue bigint"
+_PRODUCT_TOTALS = "sent_month date, product_name string, total_revenue bigint"
+_BOARD = "sent_month date, sales_position int, product_name string, total_revenue bigint"
+
 
 class MonthlySales(FeedJob):
-    """Sales, units and exact distinct orders and buyers per month of the order date."""
+    """Sales, units and exact distinct orders and buyers per month of the order date.
 
-    output_mode = "update"
+    The result has one row per month, so every batch simply stores all of it.
+    """
 
-    def __init__(self, spark: SparkSession, folder: files.PathLike) -> None:
-        super().__init__(spark, folder)
-        schema = "order_date date, total_sales bigint, total_orders bigint, total_customers bigint, total_quantity bigint"
-        self.months = KeyedTable(spark, files.join(folder, "months"), schema, ["order_date"])
+    output_mode = "complete"
 
-    def read(self) -> DataFrame:
-        return self.months.read()
+    def __init__(self, spark: SparkSession, folder: files.PathLike) -> None:
+        super().__init__(spark, folder, StoredTable(spark, files.join(folder, "months"), _MONTHS))
 
-    def _changes(self, feed: DataFrame) -> DataFrame:
-        lines = dated(feed).withColumn("order_date", month_start("order_date"))
-        return contributions(lines, "order_date", ["sales_amount", "quantity"]).groupBy("order_date").agg(*contribution_totals())
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        lines = dated(stream).withColumn("order_date", month_start("order_date"))
+        return (
+            contributions(lines, "order_date", ["sales_amount", "quantity"])
+            .dropDuplicates(["order_date", *IDENTITY])
+            .groupBy("order_date")
+            .agg(*contribution_totals())
+        )
 
-    def _store(self, changes: DataFrame, label: str) -> None:
-        self.months.upsert(changes, label)
+    def _store(self, batch: DataFrame, label: str) -> None:
+        self.result.replace(batch, label)
 
 
 class CategoryRevenue(FeedJob):
@@ -43,30 +52,20 @@ class CategoryRevenue(FeedJob):
     """
 
     def __init__(self, spark: SparkSession, folder: files.PathLike, products: DataFrame, days: int = 7) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, StoredTable(spark, files.join(folder, "windows"), _WINDOWS))
         self.products = products
         self.days = days
-        schema = "window_start date, category string, order_lines bigint, total_revenue bigint"
-        self.windows = KeyedTable(spark, files.join(folder, "windows"), schema, ["window_start", "category"])
 
-    def read(self) -> DataFrame:
-        return self.windows.read()
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        return first_deliveries(stream, "sent_at", "product_key", "sales_amount")
 
-    def _changes(self, feed: DataFrame) -> DataFrame:
-        return first_deliveries(feed, "sent_at", "product_key", "sales_amount")
-
-    def _condense(self, batch: DataFrame) -> DataFrame:
-        sums = {"order_lines": "lines", "total_revenue": "sales_amount"}
+    def _store(self, batch: DataFrame, label: str) -> None:
+        totals = {"order_lines": "lines", "total_revenue": "sales_amount"}
         lines = batch.withColumns({"day": F.col("sent_at").cast("date"), "lines": F.lit(1)})
-        return (
-            totals_by_dimension(lines, self.products, "product_key", ["category"], sums, per=["day"])
-            .withColumn("days_into_window", F.explode(F.sequence(F.lit(0), F.lit(self.days - 1))))
-            .groupBy(F.date_sub("day", "days_into_window").alias("window_start"), "category")
-            .agg(*[F.sum(name).alias(name) for name in sums])
-        )
-
-    def _store(self, changes: DataFrame, label: str) -> None:
-        self.windows.add(changes, label)
+        daily = totals_by_dimension(lines, self.products, "product_key", ["category"], totals, per=["day"])
+        window_start = F.explode(F.array(*[F.date_sub("day", earlier) for earlier in range(self.days)]))
+        windows = self.read().unionByName(daily.select(window_start.alias("window_start"), "category", *totals))
+        self.result.replace(windows.groupBy("window_start", "category").agg(*sums(*totals)), label)
 
 
 class TopProducts(FeedJob):
@@ -77,28 +76,27 @@ class TopProducts(FeedJob):
     """
 
     def __init__(self, spark: SparkSession, folder: files.PathLike, products: DataFrame, n: int = 5) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, KeyedTable(spark, files.join(folder, "board"), _BOARD, ["sent_month"]))
+        self.totals = KeyedTable(spark, files.join(folder, "totals"), _PRODUCT_TOTALS, ["sent_month", "product_name"])
         self.products = products
         self.n = n
-        totals = "sent_month date, product_name string, total_revenue bigint"
-        board = "sent_month date, sales_position int, product_name string, total_revenue bigint"
-        self.totals = KeyedTable(spark, files.join(folder, "totals"), totals, ["sent_month", "product_name"])
-        self.board = KeyedTable(spark, files.join(folder, "board"), board, ["sent_month"])
-
-    def read(self) -> DataFrame:
-        return self.board.read()
 
-    def _changes(self, feed: DataFrame) -> DataFrame:
-        return first_deliveries(feed, "sent_at", "product_key", "sales_amount")
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        return first_deliveries(stream, "sent_at", "product_key", "sales_amount")
 
-    def _condense(self, batch: DataFrame) -> DataFrame:
+    def _store(self, batch: DataFrame, label: str) -> None:
         lines = batch.withColumn("sent_month", month_start("sent_at"))
-        revenue = {"total_revenue": "sales_amount"}
-        return totals_by_dimension(lines, self.products, "product_key", ["product_name"], revenue, per=["sent_month"])
-
-    def _store(self, changes: DataFrame, label: str) -> None:
-        self.totals.add(changes, label)
-        months = changes.agg(F.collect_set("sent_month")).scalar()
-        position = F.row_number().over(Window.partitionBy("sent_month").orderBy(F.desc("total_revenue"), "product_name"))
-        standings = self.totals.read().where(F.array_contains(months, F.col("sent_month")))
-        self.board.upsert(standings.withColumn("sales_position", position).where(F.col("sales_position") <= self.n), label)
+        revenue = totals_by_dimension(
+            lines, self.products, "product_key", ["product_name"], {"total_revenue": "sales_amount"}, ["sent_month"]
+        )
+        by_revenue = Window.partitionBy("sent_month").orderBy(F.desc("total_revenue"), "product_name")
+        with scratch.materialized(revenue, self.spark) as changes:
+            self.totals.add(changes, label)
+            touched_months = changes.agg(F.collect_set("sent_month")).scalar()
+            board = (
+                self.totals.read()
+                .where(F.array_contains(touched_months, F.col("sent_month")))
+                .withColumn("sales_position", F.row_number().over(by_revenue))
+                .where(F.col("sales_position") <= self.n)
+            )
+            self.result.upsert(board, label)

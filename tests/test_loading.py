@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import re
 import uuid
 from datetime import date
 
@@ -15,7 +17,8 @@ from tallystar.schema import CUSTOMERS, PRODUCTS, SALES
 from tallystar.session import temporary_settings
 from tallystar.sources.exports import read_export
 from tallystar.sources.star import read_table
-from tests.support import assert_same_rows, rows_of
+from tallystar.streaming.exports import SalesFileLoader
+from tests.support import assert_same_rows, final_plan, rows_of
 
 GOOD = {
     "order_number": "A1",
@@ -101,22 +104,35 @@ def test_a_rejected_line_names_its_file_and_column(warehouse, tmp_path):
     assert rows_of(warehouse.rejected_lines(SALES)) == [expected]
 
 
-@pytest.mark.parametrize("split_bytes", ["300", "1000000"])
-def test_exactly_the_first_line_of_each_file_is_skipped(spark, tmp_path, split_bytes):
-    """Whether a file is cut into many splits or many files share a task, and whatever that line holds."""
-    (tmp_path / "no_header.csv").write_text(f"{line()}\n" * 100)
-    (tmp_path / "blank_header.csv").write_text(f"\n{line()}")
-    (tmp_path / "marked.csv").write_text(f"﻿HEADER\n{line()}\n")
-    (tmp_path / "only_header.csv").write_text(line())
-    settings = {
-        "spark.sql.files.maxPartitionBytes": split_bytes,
+@pytest.mark.parametrize("split_bytes", [300, 1_000_000])
+@pytest.mark.parametrize("streamed", [False, True])
+def test_exactly_the_first_line_of_each_file_is_skipped(spark, tmp_path, monkeypatch, split_bytes, streamed):
+    """Whatever that line holds, in files of many splits, and though the session would pack files into one task."""
+    inbox = tmp_path / "inbox"
+    (inbox / "older").mkdir(parents=True)
+    (inbox / "no_header.csv").write_text(f"{line()}\n" * 100)
+    (inbox / "blank_header.csv").write_text(f"\n{line()}")
+    (inbox / "marked.csv").write_text(f"\ufeffHEADER\n{line()}\n")
+    (inbox / "only_header.csv").write_text(line())
+    (inbox / "older/packed.csv.gz").write_bytes(gzip.compress(f"{line()}\n".encode() * 3))
+    monkeypatch.setattr("tallystar.sources.lines.MAX_SPLIT_BYTES", split_bytes)
+    packing = {
         "spark.sql.files.openCostInBytes": "0",
         "spark.sql.files.minPartitionNum": "1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        "spark.sql.files.maxPartitionNum": "1",
     }
-    with temporary_settings(spark, settings):
-        counts = rows_of(read_export(spark, tmp_path, SALES).where("outcome != 'header'").groupBy("file_name").count())
-    assert dict(counts) == {"no_header.csv": 99, "blank_header.csv": 1, "marked.csv": 1}
+    with temporary_settings(spark, packing):
+        if streamed:
+            job = SalesFileLoader(spark, tmp_path / "job")
+            data_lines = job.catch_up(job.watch(inbox)).unionByName(job.rejected_lines(), allowMissingColumns=True)
+        else:
+            data_lines = read_export(spark, inbox, SALES).where("outcome != 'header'")
+        counts = rows_of(data_lines.groupBy("file_name").count())
+    assert dict(counts) == {"no_header.csv": 99, "blank_header.csv": 1, "marked.csv": 1, "packed.csv.gz": 2}
+
+
+def test_lines_are_checked_without_python_or_a_shuffle(spark, exports):
+    assert not re.search("Python|Arrow|Pandas|Exchange", final_plan(read_export(spark, exports.sales, SALES)))
 
 
 def test_a_table_survives_being_exported_and_loaded(spark, warehouse, sample_tables, tmp_path):

@@ -17,7 +17,8 @@ from tallystar.operators.baskets import Baskets, frequent_pairs, neighbor_counts
 from tallystar.operators.bursts import merge_bursts, partial_bursts
 from tallystar.operators.components import connected_components
 from tallystar.operators.cubes import cube
-from tallystar.operators.joins import likely_matches, lookup_join, matches, plan_salting, unseen
+from tallystar.operators.joins import lookup_join, plan_salting
+from tallystar.operators.membership import likely_matches, matches, unseen
 from tallystar.operators.ordering import next_value, previous_value, ranks, running_totals
 from tallystar.operators.quantiles import quantile_scores
 from tallystar.session import temporary_settings

@@ -55,7 +55,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys_only(spark, tmp_path, at_either
     table.upsert(frame(spark, COLUMNS, [("a", 5), (None, 6), ("c", 7)]))
     table.upsert(frame(spark, COLUMNS, [("c", 8), ("c", 9)]))
     assert_same_rows(rows_of(table.read()), [("a", 5), ("b", 3), (None, 6), ("c", 8), ("c", 9)])
-    assert_same_rows(rows_of(table.read(frame(spark, "key string", [("b",), (None,)]))), [("b", 3), (None, 6)])
+    assert_same_rows(rows_of(table.lookup(frame(spark, "key string", [("b",), (None,)]))), [("b", 3), (None, 6)])
 
 
 def test_additions_count_once_also_across_a_compaction(spark, tmp_path):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallystar.schema import PRODUCTS, SALES, SALES_FEED
-from tallystar.sources.stored import KeyedTable
+from tallystar.sources.stored import StoredTable
 from tallystar.streaming.customers import CustomerSegments
 from tallystar.streaming.exports import SalesFileLoader
 from tallystar.streaming.jobs import STATE_SETTINGS
@@ -22,16 +22,19 @@ from tests.support import assert_same_rows, frame, message, rows_of, sale, write
 def deliver(tmp_path, monkeypatch):
     """Hand a job one file. It is stopped after its first write, before Spark records the batch, and restarted."""
     inbox = tmp_path / "inbox"
-    upsert = KeyedTable.upsert
 
-    def upsert_then_stop(*arguments):
-        upsert(*arguments)
-        raise InterruptedError("stopped by the test")
+    def then_stop(write):
+        def interrupted(*arguments):
+            write(*arguments)
+            raise InterruptedError("stopped by the test")
+
+        return interrupted
 
     def run(job, *messages):
         write_parquet(inbox / f"{len(list(inbox.glob('*')))}.parquet", SALES_FEED, messages)
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped by the test"):
-            patched.setattr(KeyedTable, "upsert", upsert_then_stop)
+            patched.setattr(StoredTable, "replace", then_stop(StoredTable.replace))
+            patched.setattr(StoredTable, "append", then_stop(StoredTable.append))
             job.catch_up(job.watch(inbox))
         return rows_of(job.catch_up(job.watch(inbox)))
 
