@@ -9,7 +9,7 @@ A source is a ``Warehouse``, a ``Star`` of three DataFrames, or a folder of Parq
 
 from tallystar.analyses.baskets.affinity import product_copurchase_rank, products_bought_together
 from tallystar.analyses.customers.identity import customer_identity_groups
-from tallystar.analyses.customers.loyalty import cohort_retention, segment_migration
+from tallystar.analyses.customers.loyalty import cohort_retention, repurchase_intervals, segment_migration
 from tallystar.analyses.customers.value import customer_pareto, customer_rfm_scores
 from tallystar.analyses.estimates.sketches import (
     approx_distinct_rollup,
@@ -17,11 +17,7 @@ from tallystar.analyses.estimates.sketches import (
     approx_order_value_quantiles,
     approx_product_reach,
 )
-from tallystar.analyses.exploration.audits import (
-    keys_without_sales,
-    revenue_reconciliation,
-    star_integrity_audit,
-)
+from tallystar.analyses.exploration.audits import keys_without_sales, revenue_reconciliation, star_integrity_audit
 from tallystar.analyses.exploration.contents import (
     customer_age_range,
     distinct_countries,
@@ -65,17 +61,29 @@ from tallystar.analyses.measures.rankings import (
 from tallystar.analyses.reports.drilldown import hierarchy_rollup
 from tallystar.analyses.reports.entities import customer_report, product_report
 from tallystar.analyses.reports.margins import category_margin
-from tallystar.analyses.reports.segments import customer_segments, product_cost_segments, segment_sales_matrix
-from tallystar.analyses.reports.shares import category_share, customer_share, product_share
+from tallystar.analyses.reports.segments import (
+    customer_segments,
+    product_cost_segments,
+    sales_by_age_group,
+    segment_sales_matrix,
+)
+from tallystar.analyses.reports.shares import category_share, customer_share, product_abc_classes, product_share
+from tallystar.analyses.trends.bridges import customer_revenue_bridge, price_volume_bridge
 from tallystar.analyses.trends.comparisons import (
     country_year_over_year,
     customer_year_over_year,
     product_month_over_month,
     product_year_over_year,
 )
-from tallystar.analyses.trends.cumulative import cumulative_sales, cumulative_sales_monthly, moving_average_price
+from tallystar.analyses.trends.cumulative import (
+    cumulative_sales,
+    cumulative_sales_monthly,
+    moving_average_price,
+    year_to_date_sales,
+)
 from tallystar.analyses.trends.daily import daily_sales_anomalies, rolling_active_customers
-from tallystar.analyses.trends.fulfilment import shipping_delays
+from tallystar.analyses.trends.fulfilment import order_backlog, shipping_delays
+from tallystar.analyses.trends.launches import product_launch_curve
 from tallystar.analyses.trends.series import (
     sales_by_date_part,
     sales_by_month,
@@ -104,6 +112,7 @@ __all__ = [
     "customer_identity_groups",
     "customer_pareto",
     "customer_report",
+    "customer_revenue_bridge",
     "customer_rfm_scores",
     "customer_segments",
     "customer_share",
@@ -120,14 +129,18 @@ __all__ = [
     "keys_without_sales",
     "kpi_summary",
     "moving_average_price",
+    "order_backlog",
     "order_count",
     "order_date_range",
     "order_line_count",
     "ordering_customer_count",
+    "price_volume_bridge",
+    "product_abc_classes",
     "product_copurchase_rank",
     "product_cost_segments",
     "product_count",
     "product_hierarchy",
+    "product_launch_curve",
     "product_month_over_month",
     "product_rankings",
     "product_report",
@@ -136,11 +149,13 @@ __all__ = [
     "products_bought_together",
     "products_by_category",
     "ranked_products",
+    "repurchase_intervals",
     "revenue_by_category",
     "revenue_by_customer",
     "revenue_reconciliation",
     "rolling_active_customers",
     "row_numbered_products",
+    "sales_by_age_group",
     "sales_by_date_part",
     "sales_by_month",
     "sales_by_month_label",
@@ -154,4 +169,5 @@ __all__ = [
     "top_products_by_country_year",
     "total_quantity",
     "total_sales",
+    "year_to_date_sales",
 ]

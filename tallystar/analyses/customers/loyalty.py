@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallystar.analyses.reports.segments import spending_history
 from tallystar.functions.dates import month_diff, month_diff_sql
 from tallystar.functions.segments import STANDARD_RULES, SegmentRules
+from tallystar.operators.quantiles import cumulated, percentile
 from tallystar.sources.star import Source, dated_with_customer, open_star
 
 
@@ -36,6 +37,32 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def repurchase_intervals(spark: SparkSession, source: Source) -> DataFrame:
+    """How many days pass before a customer buys again, by the year in which they do.
+
+    A customer who has been silent for longer than ``p95_days`` is unlikely to come back unprompted. Several
+    orders on one day are one purchase. The percentiles are exact.
+    """
+    previous_visit = F.lag("order_date").over(Window.partitionBy("customer_key").orderBy("order_date"))
+    histogram = (
+        dated_with_customer(open_star(spark, source).sales)
+        .select("customer_key", "order_date")
+        .distinct()
+        .withColumn("days", F.datediff("order_date", previous_visit))
+        .where(F.col("days").isNotNull())
+        .groupBy(F.year("order_date").alias("order_year"), "days")
+        .count()
+    )
+    years = cumulated(histogram, "order_year", "days", "count").groupBy("order_year")
+    return years.agg(
+        F.sum("count").alias("repurchases"),
+        (F.sum(F.col("days") * F.col("count")) / F.sum("count")).alias("avg_days"),
+        percentile("days", 50).alias("median_days"),
+        percentile("days", 75).alias("p75_days"),
+        percentile("days", 95).alias("p95_days"),
+    )
+
+
 def segment_migration(spark: SparkSession, source: Source, rules: SegmentRules = STANDARD_RULES) -> DataFrame:
     """Count how customers move between the new, regular and VIP segments from one year's end to the next.
 

@@ -5,13 +5,12 @@ The facts are reduced to one row per key before they meet a dimension, so no joi
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import sum_or_zero
 from tallystar.operators.dimensions import WEIGHT, attach_to_totals
+from tallystar.operators.stacking import stacked
 from tallystar.schema import SALES
 from tallystar.sources.star import Source, open_star
 
@@ -49,7 +48,7 @@ def star_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
             _tally(sold, {f"orphan_{entity}": F.when(F.col(key).isNull(), rows)}),
             _tally(dimension.groupBy(key).count(), {f"repeated_{key}": F.when(F.col(key).isNotNull(), rows - 1)}),
         ]
-    return reduce(DataFrame.unionByName, results)
+    return stacked(results)
 
 
 def _tally(groups: DataFrame, bad_rows: dict[str, Column]) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tallystar.operators.stacking import stacked
 from tallystar.schema import STAR_TABLES, Table
 from tallystar.sources.warehouse import Warehouse, WarehouseSource, open_warehouse
 
@@ -32,7 +32,7 @@ def list_tables(warehouse: Warehouse) -> DataFrame:
         )
 
     views = warehouse.view_names()
-    return reduce(DataFrame.unionByName, [describe(name, name in views) for name in warehouse.object_names()])
+    return stacked([describe(name, name in views) for name in warehouse.object_names()])
 
 
 def column_profile(spark: SparkSession, source: WarehouseSource, tables: Sequence[Table] = STAR_TABLES) -> DataFrame:
@@ -42,7 +42,7 @@ def column_profile(spark: SparkSession, source: WarehouseSource, tables: Sequenc
     scanned once.
     """
     warehouse = open_warehouse(spark, source)
-    return reduce(DataFrame.unionByName, [_profile_columns(warehouse, table) for table in tables])
+    return stacked([_profile_columns(warehouse, table) for table in tables])
 
 
 def _profile_columns(warehouse: Warehouse, table: Table) -> DataFrame:

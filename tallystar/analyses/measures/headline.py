@@ -2,38 +2,64 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import int_avg
-from tallystar.sources.star import Source, open_star
+from tallystar.operators.stacking import side_by_side
+from tallystar.sources.star import Source, StarTables, open_star
+
+# The rows of the KPI table, by the column that each is taken from.
+KPI_NAMES = {
+    "total_sales": "Total Sales",
+    "total_quantity": "Total Quantity",
+    "avg_price": "Average Price",
+    "total_orders": "Total Orders",
+    "product_names": "Total Products",
+    "total_customers": "Total Customers",
+}
+
+
+def sales_figures(sales: DataFrame) -> DataFrame:
+    """One row with every figure that comes from the facts. Spark computes only those that are selected."""
+    return sales.agg(
+        F.sum("sales_amount").alias("total_sales"),
+        F.sum("quantity").alias("total_quantity"),
+        int_avg("price").alias("avg_price"),
+        F.count("order_number").alias("order_lines"),
+        F.count_distinct("order_number").alias("total_orders"),
+        F.count_distinct("customer_key").alias("ordering_customers"),
+    )
 
 
 def total_sales(spark: SparkSession, source: Source) -> DataFrame:
     """All revenue."""
-    return open_star(spark, source).sales.agg(F.sum("sales_amount").alias("total_sales"))
+    return sales_figures(open_star(spark, source).sales).select("total_sales")
 
 
 def total_quantity(spark: SparkSession, source: Source) -> DataFrame:
     """All units sold."""
-    return open_star(spark, source).sales.agg(F.sum("quantity").alias("total_quantity"))
+    return sales_figures(open_star(spark, source).sales).select("total_quantity")
 
 
 def average_price(spark: SparkSession, source: Source) -> DataFrame:
     """The mean price of an order line in whole units, not weighted by quantity."""
-    return open_star(spark, source).sales.agg(int_avg("price").alias("avg_price"))
+    return sales_figures(open_star(spark, source).sales).select("avg_price")
 
 
 def order_line_count(spark: SparkSession, source: Source) -> DataFrame:
     """The lines that have an order number. Set against ``order_count``, it shows how large orders are."""
-    return open_star(spark, source).sales.agg(F.count("order_number").alias("total_orders"))
+    return sales_figures(open_star(spark, source).sales).select(F.col("order_lines").alias("total_orders"))
 
 
 def order_count(spark: SparkSession, source: Source) -> DataFrame:
     """The distinct order numbers."""
-    return open_star(spark, source).sales.agg(F.count_distinct("order_number").alias("total_orders"))
+    return sales_figures(open_star(spark, source).sales).select("total_orders")
+
+
+def ordering_customer_count(spark: SparkSession, source: Source) -> DataFrame:
+    """The distinct customer keys on sales. Orphan keys count, so it can exceed ``customer_count``."""
+    return sales_figures(open_star(spark, source).sales).select(F.col("ordering_customers").alias("total_customers"))
 
 
 def product_count(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,53 +72,27 @@ def customer_count(spark: SparkSession, source: Source) -> DataFrame:
     return open_star(spark, source).customers.agg(F.count("customer_key").alias("total_customers"))
 
 
-def ordering_customer_count(spark: SparkSession, source: Source) -> DataFrame:
-    """The distinct customer keys on sales. Orphan keys count, so it can exceed ``customer_count``."""
-    return open_star(spark, source).sales.agg(F.count_distinct("customer_key").alias("total_customers"))
-
-
-def kpi_summary(spark: SparkSession, source: Source) -> DataFrame:
+def kpi_summary(spark: SparkSession, source: Source, figures: DataFrame | None = None) -> DataFrame:
     """The six key metrics as rows of ``measure_name`` and ``measure_value``, from one scan of each table.
 
-    ``Total Products`` counts distinct names, so the versions of a product count once.
+    ``Total Products`` counts distinct names, so the versions of a product count once. Pass the ``sales_figures``
+    as ``figures`` if they have been computed already.
     """
     star = open_star(spark, source)
-    sales = {
-        "Total Sales": F.sum("sales_amount"),
-        "Total Quantity": F.sum("quantity"),
-        "Average Price": int_avg("price"),
-        "Total Orders": F.count_distinct("order_number"),
-    }
-    return _measure_rows(
-        (star.sales, sales),
-        (star.products, {"Total Products": F.count_distinct("product_name")}),
-        (star.customers, {"Total Customers": F.count("customer_key")}),
-    )
+    product_names = star.products.agg(F.count_distinct("product_name").alias("product_names"))
+    row = side_by_side(_figures(star, figures), product_names, customer_count(spark, star))
+    return row.withColumnsRenamed(KPI_NAMES).unpivot([], list(KPI_NAMES.values()), "measure_name", "measure_value")
+
 
+def headline_measures(spark: SparkSession, source: Source, figures: DataFrame | None = None) -> DataFrame:
+    """The eight single figures side by side in one row, from one scan of each table.
 
-def headline_measures(spark: SparkSession, source: Source) -> DataFrame:
-    """The eight single figures of this module side by side in one row, from one scan of each table."""
+    Pass the ``sales_figures`` as ``figures`` if they have been computed already.
+    """
     star = open_star(spark, source)
-    sales = {
-        "total_sales": F.sum("sales_amount"),
-        "total_quantity": F.sum("quantity"),
-        "avg_price": int_avg("price"),
-        "order_lines": F.count("order_number"),
-        "total_orders": F.count_distinct("order_number"),
-    }
-    products = {"total_products": F.count("product_name")}
-    customers = {"total_customers": F.count("customer_key")}
-    buyers = {"ordering_customers": F.count_distinct("customer_key")}
-    rows = _measure_rows((star.sales, sales | buyers), (star.products, products), (star.customers, customers))
-    names = [*sales, *products, *customers, *buyers]
-    return rows.groupBy().pivot("measure_name", names).max("measure_value")
-
-
-def _measure_rows(*tables: tuple[DataFrame, dict[str, Column]]) -> DataFrame:
-    measured = [
-        table.agg(*[measure.alias(name) for name, measure in measures.items()]).unpivot(
-            [], list(measures), "measure_name", "measure_value"
-        )
-        for table, measures in tables
-    ]
-    return reduce(DataFrame.unionByName, measured)
+    row = side_by_side(_figures(star, figures), product_count(spark, star), customer_count(spark, star))
+    return row.select(*row.drop("ordering_customers").columns, "ordering_customers")
+
+
+def _figures(star: StarTables, known: DataFrame | None) -> DataFrame:
+    return sales_figures(star.sales) if known is None else known

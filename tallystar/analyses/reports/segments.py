@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.analyses.measures.breakdowns import breakdown
+from tallystar.analyses.reports.entities import customer_report
+from tallystar.functions.arithmetic import int_div, sums
 from tallystar.functions.dates import month_diff, month_diff_sql
 from tallystar.functions.segments import STANDARD_RULES, SegmentRules
 from tallystar.operators.dimensions import WEIGHT, attach_to_totals
@@ -49,6 +53,19 @@ def customer_segments(spark: SparkSession, source: Source, rules: SegmentRules =
     return breakdown(customers, "customer_segment", "total_customers", F.count("customer_key"))
 
 
+def sales_by_age_group(
+    spark: SparkSession, source: Source, as_of: date | None = None, rules: SegmentRules = STANDARD_RULES
+) -> DataFrame:
+    """Who the buyers are: the listed customers of the customer report, summed up by age group and segment."""
+    return (
+        customer_report(spark, source, as_of, rules)
+        .where(F.col("customer_key").isNotNull())
+        .groupBy("age_group", "customer_segment")
+        .agg(F.count("*").alias("total_customers"), *sums("total_orders", "total_sales"))
+        .withColumn("sales_per_customer", int_div(F.col("total_sales"), F.col("total_customers")))
+    )
+
+
 def segment_sales_matrix(spark: SparkSession, source: Source, rules: SegmentRules = STANDARD_RULES) -> DataFrame:
     """Which customer segments buy which product segments: sales and distinct orders, customers and products.
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.arithmetic import round_half_away
+from tallystar.functions.arithmetic import percentage, round_half_away
 from tallystar.operators.dimensions import totals_by_dimension
+from tallystar.operators.ordering import running_totals
 from tallystar.operators.shares import share_of_total
 from tallystar.sources.star import Source, open_star
 
@@ -37,3 +38,25 @@ def customer_share(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's percentage of all sales, in full precision. Orphan sales form one row with a null key."""
     star = open_star(spark, source)
     return sales_share(star.sales, star.customers, "customer_key", "customer_key")
+
+
+def product_abc_classes(spark: SparkSession, source: Source, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+    """Sort the sold product names into classes A, B and C by their weight in sales, for stock planning.
+
+    Class A is the fewest best sellers that reach ``a_percent`` of sales, and B takes it to ``b_percent``. A name
+    whose refunds outweigh its sales adds nothing to the shares and is in class C.
+    """
+    star = open_star(spark, source)
+    sales = {"total_sales": "sales_amount"}
+    names = totals_by_dimension(star.sales, star.products, "product_key", ["product_name"], sales).fillna(0)
+    gain = F.greatest("total_sales", F.lit(0))
+
+    def starts_below(percent: int) -> Column:
+        return 100 * (F.col("so_far") - gain) < percent * F.col("final_so_far")
+
+    return running_totals(names, [F.desc("total_sales"), "product_name"], {"so_far": gain}).select(
+        "product_name",
+        "total_sales",
+        percentage("so_far", "final_so_far").alias("running_percentage"),
+        F.when(starts_below(a_percent), "A").when(starts_below(b_percent), "B").otherwise("C").alias("abc_class"),
+    )

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.arithmetic import int_avg
+from tallystar.functions.arithmetic import int_avg, percentage
+from tallystar.operators.dimensions import totals_by_dimension
+from tallystar.operators.periods import beside_previous_year
 from tallystar.sources.star import Source, dated, open_star
 
 
@@ -40,6 +42,24 @@ def cumulative_sales_monthly(spark: SparkSession, source: Source) -> DataFrame:
     return cumulative_sales(spark, source, "month")
 
 
+def year_to_date_sales(spark: SparkSession, source: Source) -> DataFrame:
+    """Each category's sales from January up to each selling month, against the same stretch of the year before."""
+    star = open_star(spark, source)
+    calendar = {"order_year": F.year("order_date"), "order_month": F.month("order_date")}
+    lines = dated(star.sales).withColumns(calendar)
+    sales = {"sales": "sales_amount"}
+    monthly = totals_by_dimension(lines, star.products, "product_key", ["category"], sales, per=list(calendar))
+    so_far = Window.partitionBy("category", "order_year").orderBy("order_month")
+    to_date = {"ytd_sales": F.sum("current.sales").over(so_far), "py_ytd_sales": F.sum("previous.sales").over(so_far)}
+    return (
+        beside_previous_year(monthly, ["category", "order_month"], "order_year", ["sales"])
+        .withColumns(to_date)
+        .where(F.col("current").isNotNull())
+        .select("category", *calendar, F.col("current.sales").alias("total_sales"), *to_date)
+        .withColumn("growth_percentage", percentage(F.col("ytd_sales") - F.col("py_ytd_sales"), F.abs("py_ytd_sales")))
+    )
+
+
 def moving_average_price(spark: SparkSession, source: Source, months: int = 3) -> DataFrame:
     """Each product's price trend: its monthly mean price and the mean over its last selling ``months``."""
     prices = (

@@ -1,10 +1,12 @@
-"""How fast orders are shipped."""
+"""How fast orders are shipped, and how many wait."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallystar.functions.arithmetic import sum_or_zero
+from tallystar.operators.quantiles import cumulated, percentile
 from tallystar.sources.star import Source, dated, open_star
 
 
@@ -25,20 +27,48 @@ def shipping_delays(spark: SparkSession, source: Source) -> DataFrame:
             F.count_if(is_shipped & (F.col("shipping_date") > F.col("due_date"))).alias("late"),
         )
     )
-    by_delay = Window.partitionBy("order_month").orderBy("delay")
-    whole_month = by_delay.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    histogram = histogram.withColumns(
-        {"shipped_by_then": F.sum("shipped").over(by_delay), "shipped_in_all": F.sum("shipped").over(whole_month)}
-    )
-
-    def percentile(percent: int) -> Column:
-        return F.min(F.when(100 * F.col("shipped_by_then") >= percent * F.col("shipped_in_all"), F.col("delay")))
-
-    return histogram.groupBy("order_month").agg(
+    months = cumulated(histogram, "order_month", "delay", "shipped").groupBy("order_month")
+    return months.agg(
         F.sum("lines").alias("order_lines"),
         F.sum("shipped").alias("shipped_lines"),
         F.sum("late").alias("late_lines"),
         F.try_divide(F.sum(F.col("delay") * F.col("shipped")), F.sum("shipped")).alias("avg_days"),
-        percentile(50).alias("median_days"),
-        percentile(95).alias("p95_days"),
+        percentile("delay", 50).alias("median_days"),
+        percentile("delay", 95).alias("p95_days"),
+    )
+
+
+def order_backlog(spark: SparkSession, source: Source) -> DataFrame:
+    """The lines that were open and overdue at the end of each day on which the backlog moved.
+
+    A line is open from its order date until it is shipped, and overdue while open after its due date. One
+    without a shipping date stays open; one that was shipped before it was ordered is left out. Lines are not
+    repeated for every day that they wait: each makes up to three events, whose running sums are the backlog.
+    """
+    ordered, shipped = F.col("order_date"), F.col("shipping_date")
+    overdue = F.when(F.col("due_date").isNotNull(), F.greatest(F.date_add("due_date", 1), ordered))
+    events = (
+        dated(open_star(spark, source).sales)
+        .where(shipped.isNull() | (shipped >= ordered))
+        .groupBy(ordered, shipped, F.when(shipped.isNull() | (overdue < shipped), overdue).alias("overdue_date"))
+        .agg(F.count("*").alias("lines"), sum_or_zero("sales_amount").alias("sales"))
+        .withColumn("late_lines", F.when(F.col("overdue_date").isNotNull(), F.col("lines")))
+        .unpivot(["lines", "sales", "late_lines"], ["order_date", "shipping_date", "overdue_date"], "event", "day")
+        .where(F.col("day").isNotNull())
+    )
+
+    def on(event: str, measure: str) -> Column:
+        return sum_or_zero(F.when(F.col("event") == event, F.col(measure)))
+
+    moves = {
+        "open_lines": on("order_date", "lines") - on("shipping_date", "lines"),
+        "open_sales": on("order_date", "sales") - on("shipping_date", "sales"),
+        "overdue_lines": on("overdue_date", "lines") - on("shipping_date", "late_lines"),
+    }
+    days = events.groupBy("day").agg(
+        on("order_date", "lines").alias("ordered_lines"),
+        on("shipping_date", "lines").alias("shipped_lines"),
+        *[move.alias(name) for name, move in moves.items()],
     )
+    # One row per day, so this window stays small however many sales there are.
+    return days.withColumns({name: F.sum(name).over(Window.orderBy("day")) for name in moves})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.arithmetic import single_bit
+from tallystar.functions.bits import single_bit
 from tallystar.sources.star import Source, dated, open_star
 
 MEASURES = ["total_sales", "total_customers", "total_quantity"]

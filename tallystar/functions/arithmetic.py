@@ -41,11 +41,6 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole) * 100
 
 
-def single_bit(position: Column) -> Column:
-    """A 64-bit word with only the bit at ``position``, taken modulo 64, set."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
-
-
 def round_half_away_sql(value: str, places: int) -> str:
     """SQL that rounds ``value`` to ``places`` decimals, halves away from zero."""
     return f"round({value} + signum({value}) * {HALF_TOLERANCE}, {places})"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.arithmetic import single_bit
+from tallystar.functions.bits import single_bit
 from tallystar.operators.joins import NO_SALTING, lookup_join
 from tallystar.session import fits_broadcast
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,3 +42,29 @@ def compare_periods(sales: DataFrame, entity: str, period: str, previous: str) -
         to_previous.alias(f"diff_{previous}"),
         _by_sign(to_previous, "Increase", "Decrease", "No Change").alias(f"{previous}_change"),
     )
+
+
+def beside_previous_year(totals: DataFrame, keys: Sequence[str], year: str, measures: Sequence[str]) -> DataFrame:
+    """Set each key's ``measures`` of a year, as the struct ``current``, beside those of the ``previous`` year.
+
+    This follows the calendar, so ``previous`` is null after a gap, and a gap's first year gets a row whose
+    ``current`` is null. So does the year after a key's last. ``is_first`` marks its earliest year.
+    """
+    history = Window.partitionBy(*keys).orderBy(year)
+    this_year, values = F.col(year), F.struct(*measures)
+    neighbors = totals.withColumns(
+        {
+            "_years_since": this_year - F.lag(year).over(history),
+            "_years_until": F.lead(year).over(history) - this_year,
+            "_earlier": F.lag(values).over(history),
+        }
+    )
+    is_own_row = F.col("_ahead") == 0
+    ahead = F.when(F.col("_years_until") == 1, F.lit([0])).otherwise(F.lit([0, 1]))
+    return neighbors.withColumn("_ahead", F.explode(ahead)).select(
+        *keys,
+        (this_year + F.col("_ahead")).alias(year),
+        F.when(is_own_row, values).alias("current"),
+        F.when(~is_own_row, values).when(F.col("_years_since") == 1, F.col("_earlier")).alias("previous"),
+        (is_own_row & F.col("_years_since").isNull()).alias("is_first"),
+    )

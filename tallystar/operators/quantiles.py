@@ -1,10 +1,10 @@
-"""Exact scores by quantile, without sorting the rows."""
+"""Exact percentiles and scores by quantile. They are read from histograms, so the rows are never sorted."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import int_div
@@ -12,6 +12,18 @@ from tallystar.operators.ordering import running_totals
 from tallystar.sources.scratch import materialize
 
 
+def cumulated(histogram: DataFrame, group: str, value: str, count: str) -> DataFrame:
+    """Prepare a histogram for ``percentile``. Each ``group`` should have few values, such as numbers of days."""
+    by_value = Window.partitionBy(group).orderBy(value)
+    whole_group = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return histogram.withColumns({"_so_far": F.sum(count).over(by_value), "_in_all": F.sum(count).over(whole_group)})
+
+
+def percentile(value: str, percent: int) -> Column:
+    """Aggregates a group of a ``cumulated`` histogram to the least ``value`` that ``percent`` of it do not exceed."""
+    return F.min(F.when(100 * F.col("_so_far") >= percent * F.col("_in_all"), F.col(value)))
+
+
 def quantile_scores(rows: DataFrame, merits: Mapping[str, Column], levels: int) -> DataFrame:
     """Add a score from 1 to ``levels`` for each non-null integer expression in ``merits``.
 

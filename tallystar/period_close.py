@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.analyses.customers import value
 from tallystar.analyses.exploration import contents
-from tallystar.analyses.reports import entities
+from tallystar.analyses.reports import entities, segments
 from tallystar.models import clusters
 from tallystar.plans import analysis, publishing
 from tallystar.sources.star import Source
@@ -36,6 +36,11 @@ def customer_age_range(spark: SparkSession, source: Source) -> DataFrame:
     return contents.customer_age_range(spark, source, CLOSING_DATE)
 
 
+def sales_by_age_group(spark: SparkSession, source: Source) -> DataFrame:
+    """Customers and sales by age group and segment as of the closing date."""
+    return segments.sales_by_age_group(spark, source, CLOSING_DATE)
+
+
 def customer_rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Recency, frequency and spending scores as of the closing date."""
     return value.customer_rfm_scores(spark, source, CLOSING_DATE)

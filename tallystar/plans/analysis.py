@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,8 @@ from tallystar.analyses.exploration import contents, structure
 from tallystar.analyses.measures import breakdowns, headline, rankings
 from tallystar.analyses.reports import drilldown, segments
 from tallystar.analyses.trends import comparisons, cumulative, series
+from tallystar.functions.arithmetic import sums
+from tallystar.operators.stacking import side_by_side, stacked
 from tallystar.schema import CUSTOMERS
 from tallystar.sources import files
 from tallystar.sources.results import Results
@@ -26,6 +27,22 @@ from tallystar.sources.warehouse import WarehouseSource, open_warehouse
 
 Analysis = Callable[[SparkSession, Source], DataFrame]
 
+# The breakdowns and rankings of the measures job, by how much of the facts' detail they need.
+_ON_WHOLE_TABLES = (
+    rankings.fewest_order_customers,
+    breakdowns.customers_by_country,
+    breakdowns.customers_by_gender,
+    breakdowns.products_by_category,
+    breakdowns.average_cost_by_category,
+)
+_ON_PRODUCT_SUMS = (
+    breakdowns.revenue_by_category,
+    rankings.top_products,
+    rankings.ranked_products,
+    rankings.bottom_products,
+)
+_ON_CUSTOMER_SUMS = (breakdowns.revenue_by_customer, breakdowns.items_by_country, rankings.top_customers)
+
 
 def _named(spark: SparkSession, source: Source, analyses: Iterable[Analysis]) -> dict[str, DataFrame]:
     return {analysis.__name__: analysis(spark, source) for analysis in analyses}
@@ -40,60 +57,50 @@ def explore_warehouse(
     """
     warehouse = open_warehouse(spark, source)
     results = Results(spark, output)
+    values_and_dates = [contents.distinct_countries, contents.product_hierarchy, contents.order_date_range]
     results.write(
         {
             "table_profile": structure.list_tables(warehouse),
             "customer_columns": structure.column_profile(spark, warehouse, [CUSTOMERS]),
             "customer_age_range": contents.customer_age_range(spark, warehouse, as_of),
-            **_named(spark, warehouse, [contents.distinct_countries, contents.product_hierarchy, contents.order_date_range]),
+            **_named(spark, warehouse, values_and_dates),
         }
     )
-    single_rows = [
+    return side_by_side(
         results.read("distinct_countries").agg(F.count("*").alias("countries")),
         results.read("product_hierarchy").agg(F.count("*").alias("product_paths")),
         results.read("order_date_range"),
         results.read("customer_age_range"),
-    ]
-    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), single_rows)
-    return stacked.agg(*[F.max(column).alias(column) for column in stacked.columns])
+    )
 
 
 def measures_analysis(spark: SparkSession, source: Source, output: files.PathLike | None = None) -> DataFrame:
     """Store the KPI table, the breakdowns, the rankings and the monthly trends; return the headline measures.
 
-    Ten of the results only sum the facts by product, customer or month. They are answered from three such
-    summaries, so the facts are scanned three times for them, not ten.
+    Twelve of the results only sum the facts overall or by product, customer or month. They are answered from
+    four such summaries, so the facts are scanned four times for them, not twelve.
     """
     star = open_star(spark, source)
-    sums = [F.sum(column).alias(column) for column in ("sales_amount", "quantity")]
-    by_product, by_customer, by_month = materialize_all(
-        star.sales.groupBy("product_key").agg(*sums),
-        star.sales.groupBy("customer_key").agg(*sums),
+    overall, by_product, by_customer, by_month = summaries = materialize_all(
+        headline.sales_figures(star.sales),
+        star.sales.groupBy("product_key").agg(*sums("sales_amount")),
+        star.sales.groupBy("customer_key").agg(*sums("sales_amount", "quantity")),
         series.monthly_totals(star.sales),
     )
-    on_whole_tables = [
-        headline.headline_measures,
-        headline.kpi_summary,
-        rankings.fewest_order_customers,
-        breakdowns.customers_by_country,
-        breakdowns.customers_by_gender,
-        breakdowns.products_by_category,
-        breakdowns.average_cost_by_category,
-    ]
-    on_product_sums = [breakdowns.revenue_by_category, rankings.top_products, rankings.ranked_products, rankings.bottom_products]
-    on_customer_sums = [breakdowns.revenue_by_customer, breakdowns.items_by_country, rankings.top_customers]
     results = Results(spark, output)
     results.write(
         {
-            **_named(spark, star, on_whole_tables),
-            **_named(spark, Star(by_product, star.customers, star.products), on_product_sums),
-            **_named(spark, Star(by_customer, star.customers, star.products), on_customer_sums),
+            **_named(spark, star, _ON_WHOLE_TABLES),
+            **_named(spark, Star(by_product, star.customers, star.products), _ON_PRODUCT_SUMS),
+            **_named(spark, Star(by_customer, star.customers, star.products), _ON_CUSTOMER_SUMS),
+            "headline_measures": headline.headline_measures(spark, star, overall),
+            "kpi_summary": headline.kpi_summary(spark, star, overall),
             "sales_by_year_month": series.keyed_by_year_and_month(by_month),
             "sales_by_month": by_month.orderBy("order_date"),
             "sales_by_month_label": series.keyed_by_label(by_month),
         }
     )
-    release(by_product, by_customer, by_month)
+    release(*summaries)
     return results.read("headline_measures")
 
 
@@ -118,7 +125,7 @@ def performance_analysis(spark: SparkSession, source: Source, output: files.Path
         for analysis, (label, measure) in controls.items()
     ]
     return (
-        reduce(DataFrame.unionByName, stored)
+        stacked(stored)
         .groupBy("result_name", "label")
         .agg(F.count("*").alias("result_rows"), F.sum("measure").alias("control_total"))
     )

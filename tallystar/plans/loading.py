@@ -9,11 +9,11 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.operators.stacking import stacked
 from tallystar.schema import CUSTOMERS, PRODUCTS, SALES, STAR_TABLES, Table
 from tallystar.session import run_together
 from tallystar.sources import files
@@ -73,7 +73,7 @@ def rebuild_warehouse(warehouse: Warehouse, exports: ExportFolders, strict: bool
 
 def load_summary(warehouse: Warehouse) -> DataFrame:
     """A receipt for a load. Per column: its nulls and distinct values, and its table's rows and rejected lines."""
-    return reduce(DataFrame.unionByName, [_summarize(warehouse, table) for table in STAR_TABLES])
+    return stacked([_summarize(warehouse, table) for table in STAR_TABLES])
 
 
 def sales_control_totals(sales: DataFrame) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.operators.stacking import stacked
 from tallystar.plans.loading import ExportFolders
 from tallystar.sources import files
 from tallystar.sources.exports import HEADER, OUTCOME, REASONS, REJECTED, REJECTED_LINE, VALID, read_export
@@ -26,7 +25,7 @@ def validate_export_files(spark: SparkSession, exports: ExportFolders, output: f
         for name, table, folder in exports
     ]
     # A valid line leaves only its file name here, so this is tiny next to the exports, which are read once.
-    lines = materialize(reduce(DataFrame.unionByName, checks))
+    lines = materialize(stacked(checks))
     verdicts = lines.groupBy("source", "file_name").agg(
         F.count_if(outcome != HEADER).alias("data_lines"),
         *[F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS],

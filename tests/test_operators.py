@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -12,9 +13,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallystar.operators import centrality
 from tallystar.operators.baskets import Baskets, frequent_pairs, neighbor_counts
 from tallystar.operators.bursts import merge_bursts, partial_bursts
+from tallystar.operators.centrality import pagerank
 from tallystar.operators.components import connected_components
 from tallystar.operators.cubes import cube
 from tallystar.operators.joins import lookup_join, plan_salting
@@ -146,25 +147,28 @@ class TestBaskets:
         return [set(rng.sample(items, size)) for size in sizes] + [{901}, {902, 903}, {902, 904}]
 
     @pytest.fixture
-    def baskets(self, spark, contents):
+    def baskets_up_to(self, spark, contents):
+        """The baskets, of which those with at most the given number of lines are small."""
         rows = [(str(number), item) for number, basket in enumerate(contents) for item in basket]
-        return Baskets.of(frame(spark, "name string, thing long", [*rows, *rows[:40], (None, 2), ("0", None)]), "name", "thing")
+        odd_rows = [*rows[:40], *[row for row in rows if row[1] == 901] * 12, (None, 2), ("0", None)]
+        return partial(Baskets.of, frame(spark, "name string, thing long", rows + odd_rows), "name", "thing")
 
     @pytest.mark.parametrize(("min_baskets", "large"), [(1, 3), (2, 1), (3, 10), (3, 1_000), (6, 10)])
-    def test_frequent_pairs(self, as_on_a_cluster, contents, baskets, min_baskets, large):
+    def test_frequent_pairs(self, as_on_a_cluster, contents, baskets_up_to, min_baskets, large):
         together = Counter(pair for basket in contents for pair in combinations(sorted(basket), 2))
         expected = [(*pair, count) for pair, count in together.items() if count >= min_baskets]
         assert expected
-        assert_same_rows(rows_of(frequent_pairs(baskets, min_baskets, large, tile=8)), expected)
+        assert_same_rows(rows_of(frequent_pairs(baskets_up_to(large), min_baskets, tile=8)), expected)
 
     @pytest.mark.parametrize("large", [1, 10, 1_000])
-    def test_neighbor_counts(self, as_on_a_cluster, contents, baskets, large):
+    def test_neighbor_counts(self, as_on_a_cluster, contents, baskets_up_to, large):
         reached = {item: set().union(*[b for b in contents if item in b]) for item in set().union(*contents)}
         expected = [(item, len(others) - 1) for item, others in reached.items() if len(others) > 1]
-        assert_same_rows(rows_of(neighbor_counts(baskets, large, tile=8)), expected)
+        baskets = baskets_up_to(large)
+        assert_same_rows(rows_of(neighbor_counts(baskets, baskets.links(), tile=8)), expected)
 
-    def test_pagerank_solves_the_equations(self, spark, as_on_a_cluster, monkeypatch, contents, baskets):
-        monkeypatch.setattr(centrality, "CHUNK_SIZE", 4)
+    def test_pagerank_solves_the_equations(self, spark, as_on_a_cluster, contents, baskets_up_to):
+        baskets = baskets_up_to(10)
         items = sorted(set().union(*contents) | {999})
         holds = np.array([[item in basket for item in items] for basket in contents], float)
         weights = holds.T @ holds
@@ -172,7 +176,7 @@ class TestBaskets:
         weights[:, weights.sum(axis=0) == 0] = 1
         passed = 0.85 * weights / weights.sum(axis=0)
         expected = np.linalg.solve(np.eye(len(items)) - passed, np.full(len(items), 0.15 / len(items)))
-        scores = centrality.pagerank(baskets, frame(spark, "item long", [(item,) for item in items]))
+        scores = pagerank(baskets, baskets.links(), frame(spark, "item long", [(item,) for item in items]))
         assert_same_rows(rows_of(scores), zip(items, expected.tolist(), strict=True))
 
     def test_a_giant_basket_is_not_paired_off(self, spark):
@@ -181,4 +185,5 @@ class TestBaskets:
         small = frame(spark, "name string, thing long", [(name, thing) for name in "ab" for thing in (-1, 1, 2)])
         baskets = Baskets.of(giant.unionByName(small), "name", "thing")
         assert rows_of(frequent_pairs(baskets, 3)) == [(1, 2, 3)]
-        assert dict(rows_of(neighbor_counts(baskets).groupBy("neighbors").count())) == {2: 1, 99_999: 99_998, 100_000: 2}
+        neighbors = neighbor_counts(baskets, baskets.links())
+        assert dict(rows_of(neighbors.groupBy("neighbors").count())) == {2: 1, 99_999: 99_998, 100_000: 2}
