@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.sources import files, scratch
+from tallystar.sources import files
+from tallystar.sources.results import Results
 from tallystar.sources.star import Source, dated, open_star
-from tallystar.sources.stored import StoredTable
 
 # A HyperLogLog sketch has up to 2^14 registers (8 KB) and a standard error of 0.8%. It stays far smaller, and
 # all but exact, while it has seen fewer than about a thousand values.
@@ -52,15 +52,13 @@ def combined_reach() -> list[Column]:
 def approx_distinct_rollup(spark: SparkSession, source: Source, output: files.PathLike | None = None) -> DataFrame:
     """Estimate the distinct buyers and orders of each month, each year and all time.
 
-    The monthly summaries are stored in ``output``, a scratch folder by default, and every figure is answered
-    from them. Any other run of months can be too, with ``combined_reach``, without reading a sale again.
+    The monthly summaries are stored in ``output`` as ``monthly_reach``, and every figure is answered from
+    them. Any other run of months can be too, with ``combined_reach``, without reading a sale again.
     """
-    summaries = StoredTable(spark, output or scratch.new_folder(spark, "reach"))
-    summaries.replace(monthly_reach_summaries(open_star(spark, source).sales))
+    summaries = Results(spark, output).store("monthly_reach", monthly_reach_summaries(open_star(spark, source).sales))
     grain = F.array(F.lit("month"), F.lit("year"), F.lit("all"))[F.bit_count(F.grouping_id())]
     periods = (
-        summaries.read()
-        .withColumn("order_year", F.trunc("order_month", "year"))
+        summaries.withColumn("order_year", F.trunc("order_month", "year"))
         .rollup("order_year", "order_month")
         .agg(grain.alias("grain"), *combined_reach())
     )

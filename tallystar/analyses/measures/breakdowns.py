@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import int_avg, sum_or_zero
+from tallystar.functions.text import folded
 from tallystar.operators.dimensions import totals_by_dimension
 from tallystar.sources.star import Source, StarTables, open_star
 
@@ -75,12 +76,10 @@ def country_sales_ignoring_case(spark: SparkSession, source: Source) -> DataFram
     star = open_star(spark, source)
     listed = star.customers.groupBy("country").agg(F.count("customer_key").alias("total_customers"))
     sold = totals_by_dimension(star.sales, star.customers, "customer_key", ["country"], REVENUE | SOLD_ITEMS)
-    # The UNICODE collation lowers by the rules of no language in particular, whatever the machine's locale.
-    folded = F.lower(F.collate(F.rtrim("country"), "UNICODE")).cast("string")
     return (
         listed.withColumn("spelling", F.col("country"))
         .unionByName(sold, allowMissingColumns=True)
-        .groupBy(folded.alias("country"))
+        .groupBy(folded("country").alias("country"))
         .agg(
             F.count("spelling").alias("spellings"),
             sum_or_zero("total_customers").alias("total_customers"),

@@ -58,12 +58,14 @@ def cube_of_sales(spark: SparkSession, source: Source) -> DataFrame:
     """
     star = open_star(spark, source)
     lines = star.sales.withColumn("order_year", F.year("order_date"))
-    for dimension, key, axis in ((star.customers, "customer_key", "country"), (star.products, "product_key", "category")):
+    dimensions = {"country": (star.customers, "customer_key"), "category": (star.products, "product_key")}
+    for axis, (dimension, key) in dimensions.items():
         salting = plan_salting(star.sales, listings(dimension, key, [axis]), [key])
         lines = attach(lines, dimension, key, [axis], salting)
+    weight = F.col(WEIGHT)
     return cube(
         lines,
         CUBE_AXES,
-        sums={"total_sales": F.col("sales_amount") * F.col(WEIGHT), "total_quantity": F.col("quantity") * F.col(WEIGHT)},
+        totals={"total_sales": F.col("sales_amount") * weight, "total_quantity": F.col("quantity") * weight},
         distinct={"total_orders": "order_number", "total_customers": "customer_key"},
     )

@@ -21,6 +21,9 @@ from tallystar.functions.segments import STANDARD_RULES, SegmentRules
 from tallystar.operators.joins import Salting, plan_salting
 from tallystar.sources.star import Source, StarTables, dated, open_star
 
+_SALES_PER_ORDER_SQL = "IF(total_orders = 0, 0, total_sales div total_orders)"
+_SALES_PER_MONTH_SQL = "total_sales div greatest(lifespan, 1)"
+
 
 def customer_report(
     spark: SparkSession, source: Source, as_of: date | None = None, rules: SegmentRules = STANDARD_RULES
@@ -30,7 +33,7 @@ def customer_report(
     Age and recency are measured on ``as_of``, today by default. Recency and lifespan are in months.
     """
     star = open_star(spark, source)
-    query = customer_report_sql("{sales}", "{customers}", customer_salting(star), as_of, rules)
+    query = customer_report_sql(customer_salting(star), as_of, rules)
     return spark.sql(query, sales=star.sales, customers=star.customers)
 
 
@@ -43,7 +46,7 @@ def product_report(
     really paid per unit, so it reflects discounts that the ``price`` column does not.
     """
     star = open_star(spark, source)
-    query = product_report_sql("{sales}", "{products}", product_salting(star), as_of, rules)
+    query = product_report_sql(product_salting(star), as_of, rules)
     return spark.sql(query, sales=star.sales, products=star.products)
 
 
@@ -57,13 +60,13 @@ def product_salting(star: StarTables) -> Salting:
     return plan_salting(dated(star.sales), star.products.select("product_key"), ["bigint(product_key)"])
 
 
-def _lines_sql(sales: str, dimension: str, key: str, salting: Salting) -> str:
+def _lines_sql(dimension: str, key: str, salting: Salting) -> str:
     """The dated lines with ``listed_key``: their key if the dimension lists it, else null."""
     hashed = [f"bigint({key})"]
     return f"""
         SELECT line.*, listed.listed_key
         FROM (
-            SELECT *, {salting.row_salt_sql(hashed)} AS salt FROM {sales} WHERE order_date IS NOT NULL
+            SELECT *, {salting.row_salt_sql(hashed)} AS salt FROM {{sales}} WHERE order_date IS NOT NULL
         ) AS line
         LEFT JOIN (
             SELECT {key} AS listed_key, {salting.lookup_salts_sql(hashed)} AS salt
@@ -72,15 +75,9 @@ def _lines_sql(sales: str, dimension: str, key: str, salting: Salting) -> str:
     """
 
 
-_SALES_PER_ORDER_SQL = "IF(total_orders = 0, 0, total_sales div total_orders)"
-_SALES_PER_MONTH_SQL = "total_sales div greatest(lifespan, 1)"
-
-
-def customer_report_sql(
-    sales: str, customers: str, salting: Salting, as_of: date | None, rules: SegmentRules
-) -> str:
-    """The query behind ``customer_report``, over the two named relations."""
-    today = as_of_sql(as_of)
+def customer_report_sql(salting: Salting, as_of: date | None, rules: SegmentRules) -> str:
+    """The query behind ``customer_report``, with the placeholders ``{sales}`` and ``{customers}``."""
+    lines, today = _lines_sql("{customers}", "customer_key", salting), as_of_sql(as_of)
     return f"""
         WITH activity AS (
             SELECT listed_key AS customer_key,
@@ -90,7 +87,7 @@ def customer_report_sql(
                    sum(quantity) AS line_quantity,
                    min(order_date) AS first_order_date,
                    max(order_date) AS last_order_date
-            FROM ({_lines_sql(sales, customers, "customer_key", salting)})
+            FROM ({lines})
             GROUP BY listed_key
         ),
         listing AS (
@@ -99,7 +96,7 @@ def customer_report_sql(
                    concat(coalesce(first_name, ''), ' ', coalesce(last_name, '')) AS customer_name,
                    {year_diff_sql("birthdate", today)} AS age,
                    count(*) AS copies
-            FROM {customers}
+            FROM {{customers}}
             GROUP BY ALL
         ),
         profile AS (
@@ -128,8 +125,9 @@ def customer_report_sql(
     """
 
 
-def product_report_sql(sales: str, products: str, salting: Salting, as_of: date | None, rules: SegmentRules) -> str:
-    """The query behind ``product_report``, over the two named relations."""
+def product_report_sql(salting: Salting, as_of: date | None, rules: SegmentRules) -> str:
+    """The query behind ``product_report``, with the placeholders ``{sales}`` and ``{products}``."""
+    lines, today = _lines_sql("{products}", "product_key", salting), as_of_sql(as_of)
     return f"""
         WITH activity AS (
             SELECT listed_key AS product_key,
@@ -140,12 +138,12 @@ def product_report_sql(sales: str, products: str, salting: Salting, as_of: date
                    avg(try_divide(sales_amount, quantity)) AS paid_per_unit,
                    min(order_date) AS first_sale_date,
                    max(order_date) AS last_sale_date
-            FROM ({_lines_sql(sales, products, "product_key", salting)})
+            FROM ({lines})
             GROUP BY listed_key
         ),
         listing AS (
             SELECT product_key, product_name, category, subcategory, cost, count(*) AS copies
-            FROM {products}
+            FROM {{products}}
             GROUP BY ALL
         ),
         profile AS (
@@ -161,7 +159,7 @@ def product_report_sql(sales: str, products: str, salting: Salting, as_of: date
                subcategory,
                cost,
                last_sale_date,
-               {month_diff_sql("last_sale_date", as_of_sql(as_of))} AS recency_in_months,
+               {month_diff_sql("last_sale_date", today)} AS recency_in_months,
                {rules.product_segment_sql("total_sales")} AS product_segment,
                lifespan,
                total_orders,

@@ -22,7 +22,8 @@ def daily_sales_anomalies(
     Days without sales count as 0 in a baseline. A day has no score until a whole baseline lies behind it,
     nor when its baseline is flat.
     """
-    days = dated(open_star(spark, source).sales).groupBy("order_date").agg(sum_or_zero("sales_amount").alias("total_sales"))
+    sales = dated(open_star(spark, source).sales)
+    days = sales.groupBy("order_date").agg(sum_or_zero("sales_amount").alias("total_sales"))
     # Decimal sums keep the variance exact: in doubles, a flat baseline of large totals would not be flat.
     total = F.col("total_sales").cast("decimal(19, 0)")
     baseline = _days(-baseline_days, -1)

@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.functions.arithmetic import sums
 from tallystar.functions.bits import single_bit
+from tallystar.operators.stacking import stacked
 from tallystar.sources.star import Source, dated, open_star
 
 MEASURES = ["total_sales", "total_customers", "total_quantity"]
 
+# No date part has a value above 12, so this many bits each keep them apart in one number.
+_BITS_PER_PART = 13
+
 
 def monthly_totals(sales: DataFrame) -> DataFrame:
     """The measures of each month, with its first day as ``order_date``, in no order."""
@@ -58,27 +63,38 @@ def sales_by_date_part(spark: SparkSession, source: Source) -> DataFrame:
     customer bought are kept as bits of one number, so the exact counts shuffle one row per customer.
     """
     sales = dated(open_star(spark, source).sales)
-    parts = {"quarter": F.quarter("order_date"), "month": F.month("order_date"), "weekday": F.weekday("order_date") + 1}
-    # No part has a value above 12, so 16 bits each keep them apart.
-    bits = {name: value + 16 * position for position, (name, value) in enumerate(parts.items())}
-
-    seasons = [F.struct(F.lit(name).alias("part_name"), parts[name].alias("part_value"), bits[name].alias("bit")) for name in parts]
-    sums = (
+    parts = {
+        "quarter": F.quarter("order_date"),
+        "month": F.month("order_date"),
+        "weekday": F.weekday("order_date") + 1,
+    }
+    bits = {name: value + _BITS_PER_PART * position for position, (name, value) in enumerate(parts.items())}
+    seasons = [
+        F.struct(F.lit(name).alias("part_name"), value.alias("part_value"), bits[name].alias("bit"))
+        for name, value in parts.items()
+    ]
+    totals = (
         sales.groupBy("order_date")
-        .agg(F.sum("sales_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity"))
-        .select(F.inline(F.array(*seasons)), "total_sales", "total_quantity")
+        .agg(*sums("sales_amount", "quantity"))
+        .select(F.inline(F.array(*seasons)), "sales_amount", "quantity")
     )
     buyers = (
         sales.groupBy("customer_key")
         .agg(F.bit_or(sum(single_bit(bit) for bit in bits.values())).alias("seasons"))
-        .select("customer_key", "seasons", F.explode(F.lit(list(range(16 * len(parts))))).alias("bit"))
+        .withColumn("bit", F.explode(F.lit(list(range(_BITS_PER_PART * len(parts))))))
         .where(F.getbit("seasons", "bit") == 1)
         .groupBy("bit")
-        .agg(F.count("customer_key").alias("total_customers"))
+        .agg(F.count("customer_key").alias("buyers"))
     )
     return (
-        sums.unionByName(buyers, allowMissingColumns=True)
+        stacked([totals, buyers])
         .groupBy("bit")
-        .agg(*[F.max(name).alias(name) for name in ("part_name", "part_value")], *[F.sum(name).alias(name) for name in MEASURES])
+        .agg(
+            F.max("part_name").alias("part_name"),
+            F.max("part_value").alias("part_value"),
+            F.sum("sales_amount").alias("total_sales"),
+            F.sum("buyers").alias("total_customers"),
+            F.sum("quantity").alias("total_quantity"),
+        )
         .drop("bit")
     )

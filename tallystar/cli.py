@@ -1,16 +1,19 @@
-"""The command line: one subcommand per job. Run ``python -m tallystar --help`` for the list."""
+"""The command line: one subcommand per kind of job. Run ``python -m tallystar --help`` for the list."""
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import sys
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar import analyses, models
+from tallystar.functions.segments import SegmentRules
+from tallystar.incremental import history
 from tallystar.incremental.customers import CurrentCustomers
 from tallystar.incremental.products import RunningProductReport
 from tallystar.incremental.sales import GrowingSales
@@ -19,26 +22,33 @@ from tallystar.schema import CUSTOMER_FEED, SALES_FEED, STAR_TABLES
 from tallystar.session import build_session
 from tallystar.sources import files, scratch
 from tallystar.sources.results import Results
+from tallystar.sources.star import ignoring_case
 from tallystar.sources.warehouse import DEFAULT_NAMESPACE, Warehouse, open_warehouse
 from tallystar.streaming.customers import CustomerSegments
 from tallystar.streaming.exports import SalesFileLoader
 from tallystar.streaming.orders import OrderTotals
 from tallystar.streaming.trends import CategoryRevenue, MonthlySales, TopProducts
 
-Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
-SCHEDULED_JOBS = (
-    analysis.explore_warehouse,
+# What ``run`` offers, by the source that it needs: any star, a warehouse in the catalog, or a folder with the feeds.
+STAR_JOBS = (
+    *[getattr(package, name) for package in (analyses, models) for name in package.__all__ if name != "column_profile"],
     analysis.measures_analysis,
     analysis.performance_analysis,
     analysis.sales_cube,
+)
+CATALOG_JOBS = (
+    analyses.column_profile,
+    analysis.explore_warehouse,
     publishing.publish_reports,
     publishing.table_profile,
 )
-RUNNABLE = {job.__name__: job for job in SCHEDULED_JOBS} | {
-    name: getattr(package, name) for package in (analyses, models) for name in package.__all__
-}
+FEED_JOBS = (history.customer_history, history.revenue_by_country_at_sale)
+RUNNABLE = {job.__name__: job for job in (*STAR_JOBS, *CATALOG_JOBS, *FEED_JOBS)}
+
 TABLES = {table.name: table for table in STAR_TABLES}
+MERGES = {"sales": GrowingSales, "customers": CurrentCustomers, "product_report": RunningProductReport}
 STREAMS = {
     "sales_files": SalesFileLoader,
     "monthly_sales": MonthlySales,
@@ -56,9 +66,14 @@ class UsageError(Exception):
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and print the first rows of its result. Returns the exit status."""
     args = build_parser().parse_args(argv)
+    if args.command == "list":
+        print(describe_jobs())
+        return 0
     spark = build_session(f"tallystar {args.command}")
     try:
-        args.run(spark, args).show(args.rows, truncate=False)
+        result = args.run(spark, args)
+        if result is not None:
+            result.show(args.rows, truncate=False)
     except (UsageError, loading.ExportRefused) as error:
         print(f"tallystar: {error}", file=sys.stderr)
         return 1
@@ -67,34 +82,49 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallystar", description="Load, analyse and report a sales warehouse.")
+def describe_jobs() -> str:
+    """Everything that ``run`` offers: its name, what it returns and its options."""
+    lines = []
+    for name, job in sorted(RUNNABLE.items()):
+        options = "".join(f" [{option}={default}]" for option, default in _settable(job).items())
+        lines += [name + options, f"    {inspect.getdoc(job).splitlines()[0].replace('``', '')}"]
+    return "\n".join(lines)
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tallystar", description="Load, analyse and report a sales warehouse.")
     commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="Describe the jobs that 'run' offers.")
 
-    def command(name: str, run: Command) -> argparse.ArgumentParser:
+    def command(name: str, run: Command) -> ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
+        added.set_defaults(run=run, tables=None)
         added.add_argument("--rows", type=int, default=30, help="how many result rows to print")
         added.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="the warehouse's catalog namespace")
         return added
 
     validate, load, rebuild = command("validate", _validate), command("load", _load), command("rebuild", _rebuild)
     run, merge, stream = command("run", _run), command("merge", _merge), command("stream", _stream)
+    sql, superseded = command("sql", _sql), command("superseded", _superseded)
 
     load.add_argument("table", choices=TABLES)
     load.add_argument("--export", required=True, help="the folder with the table's export files")
-    run.add_argument("name", choices=RUNNABLE, metavar="name", help=", ".join(RUNNABLE))
+    run.add_argument("name", choices=RUNNABLE, metavar="name", help="see 'tallystar list'")
     run.add_argument("--set", nargs=2, action="append", default=[], metavar=("OPTION", "VALUE"), help="such as: n 10")
-    merge.add_argument("name", choices=["sales", "customers", "product_report"])
+    run.add_argument("--rules", type=SegmentRules.from_json, help="segment thresholds, such as: {\"vip_spending\": 80}")
+    run.add_argument("--ignore-case", action="store_true", help="merge text that differs in case or trailing spaces")
+    merge.add_argument("name", choices=MERGES)
     merge.add_argument("--delivery", required=True, help="a Parquet file or folder with rows of the feed")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder in which feed or export files arrive")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
+    sql.add_argument("query", help="such as: SELECT * FROM gold.report_customers")
 
     for each in (validate, rebuild):
         each.add_argument("--exports", required=True, help="the folder with customers/, products/ and sales/")
-    for each in (load, rebuild):
+    for each in (load, rebuild, sql, superseded):
         each.add_argument("--warehouse", required=True, help="the warehouse's folder")
+    for each in (load, rebuild):
         each.add_argument("--strict", action="store_true", help="fail if any line does not fit")
     for each in (run, merge, stream):
         source = each.add_mutually_exclusive_group()
@@ -107,65 +137,74 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check export files without loading them."""
     return validation.validate_export_files(spark, loading.ExportFolders.below(args.exports), args.output)
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the rows of one table with an export."""
     warehouse = Warehouse.open(spark, args.warehouse, args.namespace)
     return loading.load_table(warehouse, TABLES[args.table], args.export, args.strict)
 
 
-def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Drop the namespace with all it holds, load all three exports and publish the reports."""
     warehouse = Warehouse(spark, args.warehouse, args.namespace)
     return publishing.exports_to_reports(warehouse, loading.ExportFolders.below(args.exports), args.as_of, args.strict)
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run an analysis, a model or a scheduled job by name."""
     job = RUNNABLE[args.name]
-    parameters = inspect.signature(job).parameters
-    options = {}
-    for name, text in args.set:
-        kind = type(parameters[name].default) if name in parameters else None
-        if kind not in (int, float, str):
-            raise UsageError(f"{args.name} has no option {name}.")
-        options[name] = kind(text)
-    if "as_of" in parameters:
-        options["as_of"] = args.as_of
-
-    if job in SCHEDULED_JOBS and "output" in parameters:
-        return job(spark, _source(spark, args), output=args.output, **options)
-    rows = job(spark, _source(spark, args), **options)
+    options = _options(job, args)
+    if args.ignore_case and job not in STAR_JOBS:
+        raise UsageError(f"{args.name} cannot ignore case.")
+    if job in FEED_JOBS and not args.tables:
+        raise UsageError(f"{args.name} reads the feeds, so it needs --tables.")
+    source = args.tables if job in FEED_JOBS else _warehouse(spark, args)
+    if args.ignore_case:
+        source = ignoring_case(source)
+    if "output" in inspect.signature(job).parameters:
+        return job(spark, source, output=args.output, **options)
+    rows = job(spark, source, **options)
     return rows if args.output is None else Results(spark, args.output).store(args.name, rows)
 
 
-def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add a delivery of a feed to a table that starts from the warehouse's rows."""
-    kind = {"sales": GrowingSales, "customers": CurrentCustomers, "product_report": RunningProductReport}[args.name]
-    warehouse = _source(spark, args)
-    start, feed = (warehouse.customers, CUSTOMER_FEED) if kind is CurrentCustomers else (warehouse.sales, SALES_FEED)
-    table = kind(spark, args.output)
+    warehouse = _warehouse(spark, args)
+    start, feed = (warehouse.customers, CUSTOMER_FEED) if args.name == "customers" else (warehouse.sales, SALES_FEED)
+    table = MERGES[args.name](spark, args.output)
     table.start_from(start)
     table.add(files.read_parquet(spark, feed.schema, [args.delivery]))
     return table.read()
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a table current from arriving files."""
     kind = STREAMS[args.name]
-    dimensions = [_source(spark, args).products] if kind in (CategoryRevenue, TopProducts) else []
+    dimensions = [_warehouse(spark, args).products] if kind in (CategoryRevenue, TopProducts) else []
     job = kind(spark, args.output, *dimensions)
     if isinstance(job, CustomerSegments):
-        job.start_from(_source(spark, args).sales)
+        job.start_from(_warehouse(spark, args).sales)
     job.start(job.watch(args.inbox), args.every).awaitTermination()
     return job.read()
 
 
-def _source(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Query the warehouse's tables and report views in Spark SQL."""
+    _warehouse(spark, args)
+    return spark.sql(args.query)
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of earlier loads, which a retention policy may expire. Nothing is deleted."""
+    for folder in Warehouse(spark, args.warehouse).superseded():
+        print(folder)
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     if args.tables:
         return open_warehouse(spark, args.tables)
     if not args.warehouse:
@@ -173,3 +212,24 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     if not Warehouse(spark, args.warehouse).contents():
         raise UsageError(f"Nothing has been loaded into {args.warehouse}.")
     return Warehouse.open(spark, args.warehouse, args.namespace)
+
+
+def _settable(job: Callable) -> dict[str, int | float | str]:
+    """The options of a job that ``--set`` can change, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {each.name: each.default for each in parameters if type(each.default) in (int, float, str)}
+
+
+def _options(job: Callable, args: Namespace) -> dict[str, Any]:
+    options = {name: value for name, value in (("as_of", args.as_of), ("rules", args.rules)) if value is not None}
+    defaults = _settable(job)
+    unknown = [name for name in options if name not in inspect.signature(job).parameters]
+    unknown += [name for name, _ in args.set if name not in defaults]
+    if unknown:
+        raise UsageError(f"{args.name} has no option {unknown[0]}.")
+    for name, text in args.set:
+        try:
+            options[name] = type(defaults[name])(text)
+        except ValueError:
+            raise UsageError(f"The option {name} takes a value like {defaults[name]}, not {text}.") from None
+    return options

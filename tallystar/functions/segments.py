@@ -1,21 +1,20 @@
 """The bands that customers and products are sorted into.
 
 The first band that fits wins. An unknown value fits none, so it falls into the last one: a product without
-a cost is ``Above 1000`` and a customer without a birthdate is ``50 and above``.
+a cost is ``Above 1000`` and a customer without a birthdate is ``50 and above``. Setting an
+``unknown_label`` gives such values a band of their own.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def _first_match(bands: list[tuple[str, str]], otherwise: str) -> str:
-    branches = " ".join(f"WHEN {condition} THEN '{label}'" for condition, label in bands)
-    return f"CASE {branches} ELSE '{otherwise}' END"
+from tallystar.functions.text import quoted
 
 
 @dataclass(frozen=True)
@@ -28,6 +27,21 @@ class SegmentRules:
     high_performer_sales: int = 50_000
     cost_edges: tuple[int, ...] = (100, 500, 1_000)
     age_edges: tuple[int, ...] = (20, 30, 40, 50)
+    unknown_label: str | None = None
+
+    def __post_init__(self) -> None:
+        limits = (self.loyal_months, self.vip_spending, self.mid_range_sales, self.high_performer_sales)
+        if not all(isinstance(limit, int) for limit in (*limits, *self.cost_edges, *self.age_edges)):
+            raise ValueError("Thresholds and edges must be whole numbers.")
+        for edges in (self.cost_edges, self.age_edges):
+            if not edges or any(low >= high for low, high in pairwise(edges)):
+                raise ValueError(f"Edges must rise from left to right, unlike {edges}.")
+
+    @classmethod
+    def from_json(cls, text: str) -> SegmentRules:
+        """The standard rules with the changes in a JSON object, such as ``{"age_edges": [18, 65]}``."""
+        changes = dict(json.loads(text))
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in changes.items()})
 
     def customer_segment_sql(self, lifespan: str, spending: str) -> str:
         """Customers with a long history are ``VIP`` or ``Regular`` by spending; all others are ``New``."""
@@ -36,7 +50,7 @@ class SegmentRules:
             (f"{loyal} AND {spending} > {self.vip_spending}", "VIP"),
             (f"{loyal} AND {spending} <= {self.vip_spending}", "Regular"),
         ]
-        return _first_match(bands, "New")
+        return self._first_match([lifespan, spending], bands, "New")
 
     def product_segment_sql(self, sales: str) -> str:
         """Products are ``High-Performer``, ``Mid-Range`` or ``Low-Performer`` by their total sales."""
@@ -44,14 +58,14 @@ class SegmentRules:
             (f"{sales} > {self.high_performer_sales}", "High-Performer"),
             (f"{sales} >= {self.mid_range_sales}", "Mid-Range"),
         ]
-        return _first_match(bands, "Low-Performer")
+        return self._first_match([sales], bands, "Low-Performer")
 
     def age_group_sql(self, age: str) -> str:
         """``Under 20``, ``20-29`` and so on. Each edge opens a group."""
         edges = self.age_edges
         bands = [(f"{age} < {edges[0]}", f"Under {edges[0]}")]
         bands += [(f"{age} < {high}", f"{low}-{high - 1}") for low, high in pairwise(edges)]
-        return _first_match(bands, f"{edges[-1]} and above")
+        return self._first_match([age], bands, f"{edges[-1]} and above")
 
     def customer_segment(self, lifespan: str, spending: str) -> Column:
         return F.expr(self.customer_segment_sql(lifespan, spending))
@@ -64,7 +78,13 @@ class SegmentRules:
         edges = self.cost_edges
         bands = [(f"{cost} < {edges[0]}", f"Below {edges[0]}")]
         bands += [(f"{cost} <= {high}", f"{low}-{high}") for low, high in pairwise(edges)]
-        return F.expr(_first_match(bands, f"Above {edges[-1]}"))
+        return F.expr(self._first_match([cost], bands, f"Above {edges[-1]}"))
+
+    def _first_match(self, values: list[str], bands: list[tuple[str, str]], otherwise: str) -> str:
+        if self.unknown_label is not None:
+            bands = [(" OR ".join(f"{value} IS NULL" for value in values), self.unknown_label), *bands]
+        branches = " ".join(f"WHEN {condition} THEN {quoted(label)}" for condition, label in bands)
+        return f"CASE {branches} ELSE {quoted(otherwise)} END"
 
 
 STANDARD_RULES = SegmentRules()

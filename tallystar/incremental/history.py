@@ -12,6 +12,7 @@ from tallystar.functions.dates import month_start
 from tallystar.incremental.customers import winning_changes
 from tallystar.operators.joins import lookup_join
 from tallystar.operators.ordering import next_value, previous_value
+from tallystar.operators.stacking import stacked
 from tallystar.schema import CUSTOMER_FEED, CUSTOMERS, SALES_FEED
 from tallystar.sources import files
 from tallystar.sources.results import Results
@@ -38,7 +39,7 @@ def customer_versions(customers: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, folder: files.PathLike, output: files.PathLike | None = None) -> DataFrame:
-    """Store the ``customer_versions`` of the tables in ``folder`` as ``customer_history``, and return them."""
+    """Store and return every version of each customer with the period in which it was valid."""
     versions = customer_versions(read_table(spark, folder, CUSTOMERS), read_table(spark, folder, CUSTOMER_FEED))
     return Results(spark, output).store("customer_history", versions)
 
@@ -52,16 +53,17 @@ def revenue_by_country_then(messages: DataFrame, customers: DataFrame, changes:
     """
     sales = messages.select("message_id", "customer_key", F.col("sent_at").alias("at"), "sales_amount").distinct()
     listed = customers.groupBy("customer_key").agg(F.min("country").alias("country"))
-    moves = winning_changes(
-        changes.select("customer_key", "changed_at", "change_id", F.when(~F.col("is_deleted"), F.col("country")).alias("country")),
-        "customer_key",
-        "changed_at",
-    )
+    new_country = F.when(~F.col("is_deleted"), F.col("country")).alias("country")
+    moment = ["customer_key", "changed_at"]
+    moves = winning_changes(changes.select(*moment, "change_id", new_country), *moment)
     # The struct tells "moved to no known country" from "no move here". At equal times a residence sorts before
     # a sale, because it has no message_id.
-    residences = listed.unionByName(moves, allowMissingColumns=True).where(F.col("customer_key").isNotNull())
-    residences = residences.select("customer_key", F.col("changed_at").alias("at"), F.struct("country").alias("residence"))
-    timeline = sales.unionByName(residences, allowMissingColumns=True)
+    residences = (
+        stacked([listed, moves])
+        .where(F.col("customer_key").isNotNull())
+        .select("customer_key", F.col("changed_at").alias("at"), F.struct("country").alias("residence"))
+    )
+    timeline = stacked([sales, residences])
     return (
         previous_value(timeline, "customer_key", ["at", "message_id"], "residence", "residence_then")
         .where(F.col("message_id").isNotNull())
@@ -71,5 +73,6 @@ def revenue_by_country_then(messages: DataFrame, customers: DataFrame, changes:
 
 
 def revenue_by_country_at_sale(spark: SparkSession, folder: files.PathLike) -> DataFrame:
-    """``revenue_by_country_then`` for the two feeds and the customer dimension in ``folder``."""
-    return revenue_by_country_then(*[read_table(spark, folder, table) for table in (SALES_FEED, CUSTOMERS, CUSTOMER_FEED)])
+    """Credit each line of the sales feed to the country that its customer lived in when it was sent."""
+    tables = [read_table(spark, folder, table) for table in (SALES_FEED, CUSTOMERS, CUSTOMER_FEED)]
+    return revenue_by_country_then(*tables)

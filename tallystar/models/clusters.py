@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import sum_or_zero
 from tallystar.functions.dates import as_of_sql, month_diff
+from tallystar.models.features import log_size
 from tallystar.models.kmeans import assign_clusters
 from tallystar.sources.scratch import materialize
 from tallystar.sources.star import Source, dated_with_customer, open_star
@@ -30,7 +31,7 @@ def customer_clusters(spark: SparkSession, source: Source, as_of: date | None =
             month_diff("max(order_date)", as_of_sql(as_of)).alias("recency"),
         )
     )
-    measures = [F.log1p("total_orders"), F.log1p(F.greatest("total_sales", F.lit(0))), F.col("lifespan"), F.col("recency")]
+    measures = [log_size("total_orders"), log_size("total_sales"), F.col("lifespan"), F.col("recency")]
     moments = customers.agg(*[F.struct(F.avg(measure), F.stddev_pop(measure)) for measure in measures]).first()
     coordinates = [
         (measure - mean) / deviation if deviation else F.lit(0.0)

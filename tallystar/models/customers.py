@@ -6,13 +6,13 @@ they then did. They are applied to how each customer looks at the start of the y
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import sum_or_zero
 from tallystar.functions.dates import month_diff
+from tallystar.models.features import feature_vector, log_size
 from tallystar.models.settings import TEST_YEAR
 from tallystar.sources.scratch import materialize
 from tallystar.sources.star import Source, dated_with_customer, open_star
@@ -43,7 +43,7 @@ def customer_spend_forecast(spark: SparkSession, source: Source, year: int = TES
     snapshots = customer_snapshots(open_star(spark, source).sales, year)
     examples = snapshots.where(F.col("year") < year)
     probability = _fit(examples, F.col("bought_again"), "binomial")
-    log_spending = _fit(examples.where("bought_again"), _log("actual_sales"), "gaussian")
+    log_spending = _fit(examples.where("bought_again"), log_size("actual_sales"), "gaussian")
     predicted = F.expm1(probability * F.greatest(log_spending, F.lit(0.0)))
     return snapshots.where(F.col("year") == year).select(
         "customer_key", "previous_sales", "actual_sales", predicted.alias("predicted_sales")
@@ -55,36 +55,47 @@ def customer_snapshots(sales: DataFrame, year: int) -> DataFrame:
 
     Only ``bought_again`` and ``actual_sales`` look into a snapshot's own year.
     """
-    order_year, snapshot_year, amount = F.year("order_date"), F.col("year"), F.col("sales_amount")
-    past_date = F.when(order_year < snapshot_year, F.col("order_date"))
+    years = (year - 1, year)
     orders = (
         dated_with_customer(sales)
-        .withColumn("year", F.explode(F.array(F.lit(year - 1), F.lit(year))))
-        .where(order_year <= snapshot_year)
-        .groupBy("customer_key", "year", F.when(order_year < snapshot_year, F.col("order_number")).alias("past_order"))
-        .agg(
-            F.min(past_date).alias("first_date"),
-            F.max(past_date).alias("last_date"),
-            F.sum(F.when(order_year < snapshot_year, amount)).alias("total_sales"),
-            F.sum(F.when(order_year == snapshot_year - 1, amount)).alias("previous_sales"),
-            F.sum(F.when(order_year == snapshot_year, amount)).alias("actual_sales"),
-            F.bool_or(order_year == snapshot_year).alias("bought_again"),
-        )
+        .where(F.year("order_date") <= year)
+        .groupBy("customer_key", F.when(F.year("order_date") < year, F.col("order_number")).alias("order_number"))
+        .agg(F.min("order_date").alias("first_date"), *[_order_at(start).alias(f"at_{start}") for start in years])
     )
-    new_year = "make_date(year, 1, 1)"
-    snapshots = orders.groupBy("customer_key", "year").agg(
-        month_diff("min(first_date)", new_year).alias("tenure"),
-        month_diff("max(last_date)", new_year).alias("recency"),
-        F.count("past_order").alias("total_orders"),
-        F.count_if(F.year("last_date") == snapshot_year - 1).alias("previous_orders"),
-        *[sum_or_zero(column).alias(column) for column in ("total_sales", "previous_sales", "actual_sales")],
-        F.bool_or("bought_again").alias("bought_again"),
+    snapshots = F.array(*[_customer_at(start, F.col(f"at_{start}")) for start in years])
+    return materialize(
+        orders.groupBy("customer_key")
+        .agg(F.min("first_date").alias("first_date"), snapshots.alias("snapshots"))
+        .select("customer_key", "first_date", F.inline("snapshots"))
+        .where(F.col("last_date").isNotNull())
+        .withColumn("tenure", month_diff("first_date", "make_date(year, 1, 1)"))
+        .withColumn("recency", month_diff("last_date", "make_date(year, 1, 1)"))
     )
-    return materialize(snapshots.where(F.col("recency").isNotNull()))
 
 
-def _log(value: Column | str) -> Column:
-    return F.log1p(F.greatest(value, F.lit(0)))
+def _order_at(year: int) -> Column:
+    """Aggregates the lines of an order to what lay before the start of ``year`` and what lay in that year."""
+    order_year, amount = F.year("order_date"), F.col("sales_amount")
+    return F.struct(
+        F.max(F.when(order_year < year, F.col("order_date"))).alias("last_date"),
+        F.sum(F.when(order_year < year, amount)).alias("total_sales"),
+        F.sum(F.when(order_year == year - 1, amount)).alias("previous_sales"),
+        F.sum(F.when(order_year == year, amount)).alias("actual_sales"),
+        F.bool_or(order_year == year).alias("bought_again"),
+    )
+
+
+def _customer_at(year: int, order: Column) -> Column:
+    """Aggregates a customer's orders, as ``_order_at`` left them, to their snapshot for ``year``."""
+    is_numbered = F.col("order_number").isNotNull()
+    return F.struct(
+        F.lit(year).alias("year"),
+        F.max(order["last_date"]).alias("last_date"),
+        F.count_if(is_numbered & order["last_date"].isNotNull()).alias("total_orders"),
+        F.count_if(is_numbered & (F.year(order["last_date"]) == year - 1)).alias("previous_orders"),
+        *[sum_or_zero(order[name]).alias(name) for name in ("total_sales", "previous_sales", "actual_sales")],
+        F.bool_or(order["bought_again"]).alias("bought_again"),
+    )
 
 
 def _features() -> list[Column]:
@@ -92,16 +103,17 @@ def _features() -> list[Column]:
     # The orders that the customer's own pace would have brought during their present silence.
     missed_orders = (F.col("total_orders") - 1) / active_months * (F.col("recency") - 1)
     measures = ["recency", "tenure", "total_orders", "previous_orders", "total_sales", "previous_sales"]
-    return [_log(value) for value in (*measures, active_months, missed_orders)]
+    return [log_size(value) for value in (*measures, active_months, missed_orders)]
 
 
 def _fit(examples: DataFrame, outcome: Column, family: str) -> Column:
     """Fit a ``binomial`` or ``gaussian`` regression of ``outcome``, and return its prediction as an expression."""
     features = _features()
-    training = examples.select(array_to_vector(F.array(*features)).alias("features"), outcome.cast("double").alias("label"))
+    training = examples.select(feature_vector(features), outcome.cast("double").alias("label"))
     count, mean, varies = training.agg(F.count("*"), F.avg("label"), F.min("label") < F.max("label")).first()
     if count < MIN_EXAMPLES or not varies:
         return F.lit(mean or 0.0)
     model = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-2).fit(training)
-    linear = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients, strict=True)), F.lit(model.intercept))
+    terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients, strict=True)]
+    linear = sum(terms, F.lit(model.intercept))
     return 1 / (1 + F.exp(-linear)) if family == "binomial" else linear

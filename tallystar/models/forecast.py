@@ -71,8 +71,8 @@ def category_sales_forecast(spark: SparkSession, source: Source, year: int = TES
 def _next_on_trend(latest_first: Column, n: Column, max_n: int) -> Column:
     """The next point, but at least 0, on the least-squares line through the first ``n`` evenly spaced values."""
     # The fitted value one step ahead is a weighted sum of the points, with weights that fall linearly with age.
-    terms = [
-        F.when(n >= ago, latest_first[ago - 1] * F.coalesce(F.try_divide(4 * n + 2 - 6 * ago, n * (n - 1)), F.lit(1.0))).otherwise(0.0)
-        for ago in range(1, max_n + 1)
-    ]
-    return F.greatest(sum(terms, F.lit(0.0)), F.lit(0.0))
+    fitted = F.lit(0.0)
+    for ago in range(1, max_n + 1):
+        weight = F.coalesce(F.try_divide(4 * n + 2 - 6 * ago, n * (n - 1)), F.lit(1.0))
+        fitted += F.when(n >= ago, latest_first[ago - 1] * weight).otherwise(0.0)
+    return F.greatest(fitted, F.lit(0.0))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.models.features import feature_vector
 from tallystar.models.settings import SEED
 from tallystar.session import run_together
 
@@ -31,10 +31,11 @@ def assign_clusters(
     count = rows.count()
     if count == 0:
         return rows.withColumn(name, F.lit(0))
-    points = rows.withColumn("features", array_to_vector(F.array(*coordinates)))
-    arranged = points.repartition(MIN_TASKS + count // POINTS_PER_TASK, key).sortWithinPartitions(key)
+    features = feature_vector(coordinates)
+    arranged = rows.repartition(MIN_TASKS + count // POINTS_PER_TASK, key).sortWithinPartitions(key).select(features)
     # The default block solver fails when there are fewer distinct points than centres.
     options = {"k": k, "predictionCol": name, "maxIter": max_passes, "tol": TOLERANCE, "solver": "row"}
     estimators = [KMeans(seed=SEED + start, **options) for start in range(starts)]
     models = run_together(rows.sparkSession, lambda estimator: estimator.fit(arranged), estimators)
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(rows.select("*", features)).drop("features")

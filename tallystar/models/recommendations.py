@@ -39,7 +39,8 @@ def product_recommendations(
     start = F.lit(date(year, 1, 1))
     purchases = materialize(
         open_star(spark, source)
-        .sales.where((F.col("order_date") < start) & F.col("customer_key").isNotNull() & F.col("product_key").isNotNull())
+        .sales.where(F.col("order_date") < start)
+        .dropna(subset=["customer_key", "product_key"])
         .groupBy("customer_key", "product_key")
         .agg(F.pow(0.5, F.datediff(start, F.max("order_date")) / HALF_LIFE_DAYS).alias("weight"))
     )
@@ -111,4 +112,4 @@ def _first_free_places(customers: DataFrame, owned: DataFrame, n: int) -> DataFr
         .where(F.col("step") > 0)
     )
     position = F.row_number().over(Window.partitionBy("customer_key").orderBy("place"))
-    return free.select("customer_key", "group", "place", position.alias("list_position")).where(F.col("list_position") <= n)
+    return free.drop("step").withColumn("list_position", position).where(F.col("list_position") <= n)

@@ -12,8 +12,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystar.functions.arithmetic import sums
 
-def partial_bursts(events: DataFrame, key: str, time: str, gap: timedelta, sums: Mapping[str, Column]) -> DataFrame:
+
+def partial_bursts(events: DataFrame, key: str, time: str, gap: timedelta, totals: Mapping[str, Column]) -> DataFrame:
     """Sum the events of each key in fixed slots as long as ``gap``; those in one slot always share a burst.
 
     That leaves a key at most one row per slot, however many events it has.
@@ -24,7 +26,7 @@ def partial_bursts(events: DataFrame, key: str, time: str, gap: timedelta, sums:
         .agg(
             F.min(time).alias(f"first_{time}"),
             F.max(time).alias(f"last_{time}"),
-            *[F.sum(value).alias(name) for name, value in sums.items()],
+            *[F.sum(value).alias(name) for name, value in totals.items()],
         )
         .drop("window")
     )
@@ -33,13 +35,13 @@ def partial_bursts(events: DataFrame, key: str, time: str, gap: timedelta, sums:
 def merge_bursts(bursts: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
     """Join the bursts of a key that overlap or are at most ``gap`` apart."""
     first, last = f"first_{time}", f"last_{time}"
-    sums = [F.sum(column).alias(column) for column in bursts.columns if column not in (key, first, last)]
+    totals = sums(*bursts.drop(key, first, last).columns)
     in_order = Window.partitionBy(key).orderBy(first)
     busy_until = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         bursts.withColumn("_follows_silence", F.col(first) > busy_until + F.lit(gap))
         .withColumn("_burst", F.count_if("_follows_silence").over(in_order))
         .groupBy(key, "_burst")
-        .agg(F.min(first).alias(first), F.max(last).alias(last), *sums)
+        .agg(F.min(first).alias(first), F.max(last).alias(last), *totals)
         .drop("_burst")
     )

@@ -14,33 +14,32 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.arithmetic import sum_or_zero
+from tallystar.functions.arithmetic import sum_or_zero, sums
 
 
-def cube(rows: DataFrame, axes: Sequence[str], sums: Mapping[str, Column], distinct: Mapping[str, str]) -> DataFrame:
-    """``sums`` and ``distinct`` counts for every subset of a few coarse ``axes``.
+def cube(rows: DataFrame, axes: Sequence[str], totals: Mapping[str, Column], distinct: Mapping[str, str]) -> DataFrame:
+    """The sums of ``totals`` and the ``distinct`` counts for every subset of a few coarse ``axes``.
 
     ``rolled_up`` has a bit for each axis that a row leaves out, the first axis being the highest. ``distinct``
-    maps each output name to the column whose non-null values it counts.
+    maps each output name to the text or integer column whose non-null values it counts.
     """
-    members = list(distinct.values())
-    # Each row goes on once per counted column, with the other counted columns null. The first copy has the sums.
+    # Each row goes on once per counted column. The first copy carries the sums.
+    members = F.array(*[F.col(column).cast("string") for column in distinct.values()])
     copy = F.col("_copy")
     visits = (
-        rows.withColumn("_copy", F.explode(F.lit(list(range(len(members))))))
-        .groupBy(*axes, *[F.when(copy == position, F.col(name)).alias(name) for position, name in enumerate(members)])
-        .agg(*[F.sum(F.when(copy == 0, value)).alias(name) for name, value in sums.items()])
+        rows.select("*", F.posexplode(members).alias("_copy", "_member"))
+        .groupBy("_member", copy, *axes)
+        .agg(*[F.sum(F.when(copy == 0, value)).alias(name) for name, value in totals.items()])
     )
 
     # A member now has at most one row per cell, so the size of the cube bounds these windows.
     orders = _covering_orders(axes)
     shared = {order: f"_shared_{position}" for position, order in enumerate(dict.fromkeys(orders.values()))}
-    for order, name in shared.items():
-        previous = F.lag(F.struct(*order)).over(Window.partitionBy(*members).orderBy(*order))
-        visits = visits.withColumn(name, previous).withColumn(name, _shared_axes(F.col(name), order))
+    counts = [F.count(F.when(copy == position, F.col("_member"))).alias(name) for position, name in enumerate(distinct)]
     cells = (
-        visits.groupBy(*axes, *shared.values())
-        .agg(*[F.sum(name).alias(name) for name in sums], *[F.count(member).alias(name) for name, member in distinct.items()])
+        visits.withColumns({name: _shared_axes(order) for order, name in shared.items()})
+        .groupBy(*axes, *shared.values())
+        .agg(*sums(*totals), *counts)
     )
 
     subtotals = [
@@ -52,12 +51,9 @@ def cube(rows: DataFrame, axes: Sequence[str], sums: Mapping[str, Column], disti
         for kept, order in orders.items()
     ]
     return (
-        cells.select(F.inline(F.array(*subtotals)), *sums, *distinct)
+        cells.select(F.inline(F.array(*subtotals)), *totals, *distinct)
         .groupBy("rolled_up", *axes)
-        .agg(
-            *[F.sum(name).alias(name) for name in sums],
-            *[sum_or_zero(F.when(F.col("_is_first"), F.col(name))).alias(name) for name in distinct],
-        )
+        .agg(*sums(*totals), *[sum_or_zero(F.when(F.col("_is_first"), F.col(name))).alias(name) for name in distinct])
     )
 
 
@@ -74,9 +70,10 @@ def _covering_orders(axes: Sequence[str]) -> dict[frozenset[str], tuple[str, ...
     return orders
 
 
-def _shared_axes(previous: Column, order: Sequence[str]) -> Column:
-    """How many leading axes of ``order`` a cell shares with the member's ``previous`` cell; -1 if it has none."""
-    shared = F.when(previous.isNull(), -1)
+def _shared_axes(order: Sequence[str]) -> Column:
+    """How many leading axes of ``order`` a cell shares with the member's previous cell; -1 if it has none."""
+    cells_in_order = Window.partitionBy("_member", "_copy").orderBy(*order)
+    shared = F.when(F.lag("_copy").over(cells_in_order).isNull(), -1)
     for position, axis in enumerate(order[:-1]):
-        shared = shared.when(~previous[axis].eqNullSafe(F.col(axis)), position)
+        shared = shared.when(~F.lag(axis).over(cells_in_order).eqNullSafe(F.col(axis)), position)
     return shared.otherwise(len(order) - 1)

@@ -64,11 +64,12 @@ def rebuild_warehouse(warehouse: Warehouse, exports: ExportFolders, strict: bool
     All three exports are written before anything is dropped, so a failed load leaves the old warehouse whole.
     With ``resume``, an export whose files have not changed since an earlier such run wrote it is not read again.
     """
-    staged = run_together(
-        warehouse.spark, lambda export: (export[1], _stage(warehouse, export[1], export[2], strict, resume)), exports
-    )
-    warehouse.drop_namespace()
-    warehouse.switch_to(dict(staged))
+    folders = {table: folder for _, table, folder in exports}
+
+    def stage(table: Table) -> tuple[Table, Contents]:
+        return table, _stage(warehouse, table, folders[table], strict, resume)
+
+    warehouse.reset_to(dict(run_together(warehouse.spark, stage, folders)))
 
 
 def load_summary(warehouse: Warehouse) -> DataFrame:
@@ -108,7 +109,8 @@ def _stage(warehouse: Warehouse, table: Table, folder: files.PathLike, strict: b
 def _fingerprint(spark: SparkSession, folder: files.PathLike) -> str:
     """A digest of the paths, sizes and times of the files in ``folder``. Their content is not read."""
     listing = spark.read.format("binaryFile").load(os.fspath(folder), recursiveFileLookup=True)
-    count, digest = listing.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
+    file_digest = F.xxhash64("path", "length", "modificationTime")
+    count, digest = listing.agg(F.count("*"), F.hex(F.bit_xor(file_digest))).first()
     return f"{count}-{digest}"
 
 

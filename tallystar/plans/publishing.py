@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tallystar.analyses.exploration.structure import list_tables
 from tallystar.analyses.reports import entities
 from tallystar.analyses.reports.shares import category_share
+from tallystar.functions.arithmetic import sums
 from tallystar.functions.segments import STANDARD_RULES, SegmentRules
 from tallystar.plans.loading import ExportFolders, rebuild_warehouse
-from tallystar.schema import STAR_TABLES
 from tallystar.sources import files
 from tallystar.sources.results import Results
 from tallystar.sources.warehouse import Warehouse, WarehouseSource, open_warehouse
@@ -27,17 +27,17 @@ def create_report_views(warehouse: Warehouse, as_of: date | None = None, rules:
     The views hold no rows, so they follow every later load. Without ``as_of`` they measure age and recency on
     the day they are read. They are tuned to the keys that are hot now, which affects only their speed.
     """
-    customers, products, sales = (warehouse.qualified(table.name) for table in STAR_TABLES)
-    definitions = {
-        CUSTOMER_VIEW: entities.customer_report_sql(sales, customers, entities.customer_salting(warehouse), as_of, rules),
-        PRODUCT_VIEW: entities.product_report_sql(sales, products, entities.product_salting(warehouse), as_of, rules),
-    }
-    for name, query in definitions.items():
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.qualified(name)} AS {query}")
+    warehouse.define_views(
+        {
+            CUSTOMER_VIEW: entities.customer_report_sql(entities.customer_salting(warehouse), as_of, rules),
+            PRODUCT_VIEW: entities.product_report_sql(entities.product_salting(warehouse), as_of, rules),
+        }
+    )
 
 
 def report_totals(warehouse: Warehouse) -> DataFrame:
     """The rows, orders, sales, units and latest order of each segment, read through the published views."""
+    measures = ["total_orders", "total_sales", "total_quantity"]
 
     def report(name: str, segment: str, last_order_date: str) -> DataFrame:
         return warehouse.spark.table(warehouse.qualified(name)).select(
@@ -47,26 +47,29 @@ def report_totals(warehouse: Warehouse) -> DataFrame:
             F.col(last_order_date).alias("last_order_date"),
         )
 
-    measures = ["total_orders", "total_sales", "total_quantity"]
     return (
         report(CUSTOMER_VIEW, "customer_segment", "last_order_date")
         .unionByName(report(PRODUCT_VIEW, "product_segment", "last_sale_date"))
         .groupBy("report_name", "segment")
         .agg(
             F.count("*").alias("report_rows"),
-            *[F.sum(measure).alias(measure) for measure in measures],
+            *sums(*measures),
             F.max("last_order_date").alias("last_order_date"),
         )
     )
 
 
 def publish_reports(
-    spark: SparkSession, source: WarehouseSource, output: files.PathLike | None = None, as_of: date | None = None
+    spark: SparkSession,
+    source: WarehouseSource,
+    output: files.PathLike | None = None,
+    as_of: date | None = None,
+    rules: SegmentRules = STANDARD_RULES,
 ) -> DataFrame:
     """Store ``category_share`` in ``output``, replace both report views and return their ``report_totals``."""
     warehouse = open_warehouse(spark, source)
     Results(spark, output).write({"category_share": category_share(spark, warehouse)})
-    create_report_views(warehouse, as_of)
+    create_report_views(warehouse, as_of, rules)
     return report_totals(warehouse)
 
 

@@ -13,7 +13,9 @@ from tallystar.sources.results import Results
 from tallystar.sources.scratch import materialize, release
 
 
-def validate_export_files(spark: SparkSession, exports: ExportFolders, output: files.PathLike | None = None) -> DataFrame:
+def validate_export_files(
+    spark: SparkSession, exports: ExportFolders, output: files.PathLike | None = None
+) -> DataFrame:
     """Count each file's lines by their first fault, and say whether a strict load would accept it.
 
     The verdicts are stored in ``output`` as ``export_files``, and the bad lines with their file name and

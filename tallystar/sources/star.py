@@ -8,6 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.functions.text import folded
 from tallystar.schema import CUSTOMERS, PRODUCTS, SALES, Table
 from tallystar.sources import files
 
@@ -73,6 +74,18 @@ def open_star(spark: SparkSession, source: Source) -> StarTables:
     return ParquetStar(spark, source) if isinstance(source, files.PathLike) else source
 
 
+def ignoring_case(star: StarTables) -> Star:
+    """The star with all text folded, so that analyses merge values that differ in case or trailing spaces only.
+
+    That gives the groups and counts of a database with a case-insensitive collation, with names in lower case.
+    """
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: folded(name) for name, kind in rows.dtypes if kind == "string"})
+
+    return Star(fold(star.sales), fold(star.customers), fold(star.products))
+
+
 def dated(sales: DataFrame) -> DataFrame:
     """The lines with an order date. Analyses over time use these; plain totals count undated lines too."""
     return sales.where(F.col("order_date").isNotNull())

@@ -3,7 +3,7 @@
 ::
 
     <location>/fact_sales/000002-full-load/   one folder per load, never changed afterwards
-    <location>/_contents/000000005.json       which folder each table shows now
+    <location>/_contents/000000005.json       which folder each table shows now, and the views
 
 A load writes a new folder and only then points the table at it. Readers see the old rows or the new ones and
 never a mixture, and a stopped load leaves the table as it was. The record of contents lets a session without
@@ -16,10 +16,12 @@ import json
 import re
 import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallystar.functions.text import quoted
 from tallystar.schema import CUSTOMERS, PRODUCTS, SALES, STAR_TABLES, Table
 from tallystar.sources import files, scratch
 from tallystar.sources.exports import REJECTED_LINE
@@ -37,6 +39,24 @@ class Contents:
     rejects: str | None = None
 
 
+@dataclass(frozen=True)
+class _Record:
+    """Everything that the catalog should show."""
+
+    tables: dict[Table, Contents]
+    views: dict[str, str]
+
+    @classmethod
+    def from_json(cls, text: str) -> _Record:
+        record = json.loads(text)
+        tables = {table.name: table for table in STAR_TABLES}
+        return cls({tables[name]: Contents(**shown) for name, shown in record["tables"].items()}, record["views"])
+
+    def to_json(self) -> str:
+        tables = {table.name: asdict(shown) for table, shown in self.tables.items()}
+        return json.dumps({"tables": tables, "views": self.views}, indent=2)
+
+
 class Warehouse:
     """A handle on the warehouse at ``location``. Every analysis accepts it as its source."""
 
@@ -49,9 +69,12 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, location: files.PathLike, namespace: str = DEFAULT_NAMESPACE) -> Warehouse:
-        """Open the warehouse and make the catalog show the tables that were last loaded there, if any."""
+        """Open the warehouse and make the catalog show the tables and views that it last had, if any."""
         warehouse = cls(spark, location, namespace)
-        warehouse._register(warehouse.contents())
+        record = warehouse._read_record()
+        warehouse._register_tables(record.tables)
+        listed = warehouse.view_names()
+        warehouse._register_views({name: query for name, query in record.views.items() if name not in listed})
         return warehouse
 
     @classmethod
@@ -93,7 +116,8 @@ class Warehouse:
 
     def declared_types(self, table: Table) -> dict[str, str]:
         """Each column's type as the catalog has it, including the length limit of text."""
-        return {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE {self.qualified(table.name)}").collect()}
+        columns = self.spark.sql(f"DESCRIBE {self.qualified(table.name)}").collect()
+        return {column.col_name: column.data_type for column in columns}
 
     def storage(self, table: Table) -> StoredTable:
         """Where the loads of ``table`` are written. Writing there changes nothing until ``switch_to``."""
@@ -101,21 +125,32 @@ class Warehouse:
 
     def contents(self) -> dict[Table, Contents]:
         """What each loaded table shows."""
-        for name in reversed(self._record_names()):
-            try:
-                record = json.loads(files.read_text(self.spark, files.join(self._records, name)))
-            except json.JSONDecodeError:
-                # The job stopped while writing this record, so the one before it still holds.
-                continue
-            return {table: Contents(**record[table.name]) for table in STAR_TABLES if table.name in record}
-        return {}
+        return self._read_record().tables
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier loads that no table shows, for a retention policy to expire."""
+        shown = [f"{contents.rows}/" for contents in self.contents().values()]
+        earlier = [folder for table in STAR_TABLES for folder in self.storage(table).superseded()]
+        # A refused or unfinished load leaves a newer folder behind while the table still shows an older one.
+        return [folder for folder in earlier if not any(rows.startswith(f"{folder}/") for rows in shown)]
 
     def switch_to(self, changed: Mapping[Table, Contents]) -> None:
         """Point tables at finished folders, declaring them if need be. One record covers all of them."""
-        record = {table.name: asdict(contents) for table, contents in {**self.contents(), **changed}.items()}
-        number = max((int(name.removesuffix(".json")) for name in self._record_names()), default=0) + 1
-        files.write_text(self.spark, files.join(self._records, f"{number:09d}.json"), json.dumps(record, indent=2))
-        self._register(changed)
+        record = self._read_record()
+        self._write_record(_Record({**record.tables, **changed}, record.views))
+        self._register_tables(changed)
+
+    def reset_to(self, contents: Mapping[Table, Contents]) -> None:
+        """Drop the namespace and create it afresh with nothing but the given tables."""
+        self._write_record(_Record(dict(contents), {}))
+        self.drop_namespace()
+        self._register_tables(contents)
+
+    def define_views(self, queries: Mapping[str, str]) -> None:
+        """Create or replace views. A query names the tables as ``{sales}``, ``{customers}`` and ``{products}``."""
+        self._register_views(queries)
+        record = self._read_record()
+        self._write_record(_Record(record.tables, {**record.views, **queries}))
 
     def replace_rows(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of ``table``."""
@@ -124,7 +159,8 @@ class Warehouse:
 
     def adopt(self, folder: files.PathLike) -> None:
         """Show the three Parquet tables in ``folder`` without copying them. They are only ever read."""
-        self.switch_to({table: Contents(files.qualified(self.spark, table_path(folder, table))) for table in STAR_TABLES})
+        root = files.qualified(self.spark, folder)
+        self.switch_to({table: Contents(table_path(root, table)) for table in STAR_TABLES})
 
     def drop_namespace(self) -> None:
         """Drop the namespace with every table and view in it.
@@ -141,27 +177,55 @@ class Warehouse:
     def _record_names(self) -> list[str]:
         return [name for name in files.names_in(self.spark, self._records) if re.fullmatch(r"\d+\.json", name)]
 
+    def _read_record(self) -> _Record:
+        for name in reversed(self._record_names()):
+            # If a job stopped while writing a record, the one before it still holds.
+            with suppress(json.JSONDecodeError):
+                return _Record.from_json(files.read_text(self.spark, files.join(self._records, name)))
+        return _Record({}, {})
+
+    def _write_record(self, record: _Record) -> None:
+        number = max((int(name.removesuffix(".json")) for name in self._record_names()), default=0) + 1
+        files.write_text(self.spark, files.join(self._records, f"{number:09d}.json"), record.to_json())
+
     def _listed(self, kind: str) -> list[str]:
         listing = self.spark.sql(f"SHOW {kind} IN `{self.namespace}`").collect()
         return sorted(name for _, name, is_temporary in listing if not is_temporary)
 
-    def _register(self, contents: Mapping[Table, Contents]) -> None:
+    def _register_tables(self, contents: Mapping[Table, Contents]) -> None:
         # The namespace gets an empty folder of its own, because the catalog removes that folder with it.
-        home = _quoted(files.join(self.location, "_namespace"))
+        home = quoted(files.join(self.location, "_namespace"))
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION {home}")
         existing = self.object_names()
         for table, shown in contents.items():
-            name, location = self.qualified(table.name), _quoted(shown.rows)
-            columns = [field.declaration for field in table.fields]
             if table.name in existing:
-                if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                    raise ValueError(f"{name} was not declared by this warehouse. Use another namespace or rebuild.")
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-                if [" ".join(column) for column in self.declared_types(table).items()] == columns:
-                    continue
-                # Spark's in-memory catalog forgets the length limits when a table moves.
-                self.spark.sql(f"DROP TABLE {name}")
-            self.spark.sql(f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet LOCATION {location}")
+                self._move(table, shown.rows)
+            else:
+                self._declare(table, shown.rows)
+
+    def _declare(self, table: Table, folder: str) -> None:
+        columns = ", ".join(field.declaration for field in table.fields)
+        self.spark.sql(f"CREATE TABLE {self.qualified(table.name)} ({columns}) USING parquet LOCATION {quoted(folder)}")
+
+    def _move(self, table: Table, folder: str) -> None:
+        name = self.qualified(table.name)
+        entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+        if entry["type"] != "EXTERNAL":
+            raise ValueError(f"{name} was not declared by this warehouse. Use another namespace or rebuild.")
+        if files.qualified(self.spark, entry["location"]) == folder:
+            return
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(folder)}")
+        declared = [" ".join(column) for column in self.declared_types(table).items()]
+        if declared != [field.declaration for field in table.fields]:
+            # Spark's in-memory catalog forgets the length limits when a table moves.
+            self.spark.sql(f"DROP TABLE {name}")
+            self._declare(table, folder)
+
+    def _register_views(self, queries: Mapping[str, str]) -> None:
+        customers, products, sales = (self.qualified(table.name) for table in (CUSTOMERS, PRODUCTS, SALES))
+        for name, query in queries.items():
+            definition = query.format(sales=sales, customers=customers, products=products)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {definition}")
 
 
 # What a job that needs the catalog accepts: a warehouse, or a folder of Parquet tables to adopt.
@@ -175,8 +239,3 @@ def open_warehouse(spark: SparkSession, source: WarehouseSource) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
     warehouse.adopt(source)
     return warehouse
-
-
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"

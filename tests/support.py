@@ -21,7 +21,13 @@ from tallystar.schema import CUSTOMER_FEED, CUSTOMERS, PRODUCTS, SALES, SALES_FE
 Row = dict[str, Any]
 Rows = Sequence[Row]
 
-TABLES = {"sales": SALES, "customers": CUSTOMERS, "products": PRODUCTS, "messages": SALES_FEED, "changes": CUSTOMER_FEED}
+TABLES = {
+    "sales": SALES,
+    "customers": CUSTOMERS,
+    "products": PRODUCTS,
+    "messages": SALES_FEED,
+    "changes": CUSTOMER_FEED,
+}
 
 LARGE_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -7,7 +7,7 @@ import uuid
 import pytest
 
 from tallystar import Results
-from tallystar.cli import main
+from tallystar.cli import RUNNABLE, main
 from tallystar.schema import SALES_FEED
 from tests.support import message, rows_of, sale, write_parquet
 
@@ -20,9 +20,13 @@ EXPORTS = {
 
 
 @pytest.fixture
-def tallystar(spark, capsys):
+def namespace():
+    return f"cli_{uuid.uuid4().hex}"
+
+
+@pytest.fixture
+def tallystar(spark, capsys, namespace):
     """Run a command and return its exit status and everything that it printed."""
-    namespace = f"cli_{uuid.uuid4().hex}"
 
     def run(*arguments):
         status = main([*map(str, arguments), "--namespace", namespace])
@@ -53,8 +57,34 @@ def test_load_then_analyse(spark, tallystar, exports, tmp_path):
 def test_feeds_can_be_merged_or_streamed(tallystar, tables, tmp_path):
     source = ("--tables", tables(sales=[sale(amount=1_000)]))
     delivery = write_parquet(tmp_path / "inbox/1.parquet", SALES_FEED, [message(1, amount=234)])
-    assert "1234" in tallystar("merge", "product_report", "--delivery", delivery, "--output", tmp_path / "a", *source)[1]
-    assert "1234" in tallystar("stream", "customer_segments", "--inbox", delivery.parent, "--output", tmp_path / "b", *source)[1]
+    merge = ("merge", "product_report", "--delivery", delivery)
+    stream = ("stream", "customer_segments", "--inbox", delivery.parent)
+    for command in (merge, stream):
+        assert "1234" in tallystar(*command, "--output", tmp_path / command[0], *source)[1]
+
+
+def test_a_later_command_can_query_the_published_views(spark, tallystar, namespace, exports, tmp_path):
+    warehouse = ("--warehouse", tmp_path / "warehouse")
+    tallystar("rebuild", "--exports", exports, *warehouse)
+    spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
+    assert "Ada Lee" in tallystar("sql", f"SELECT * FROM {namespace}.report_customers", *warehouse)[1]
+    assert tallystar("superseded", *warehouse) == (0, "")
+    tallystar("load", "fact_sales", "--export", exports / "sales", *warehouse)
+    assert "fact_sales/000001-full" in tallystar("superseded", *warehouse)[1]
+
+
+def test_rules_and_case_can_be_chosen(tallystar, tables):
+    products = [{"product_key": 1, "category": "Tents", "cost": 7}, {"product_key": 2, "category": "TENTS "}]
+    source = ("--tables", tables(products=products))
+    assert "|tents   |2 " in tallystar("run", "products_by_category", "--ignore-case", *source)[1]
+    assert "5-10" in tallystar("run", "product_cost_segments", "--rules", '{"cost_edges": [5, 10]}', *source)[1]
+
+
+def test_every_job_is_listed_with_its_purpose(capsys):
+    assert main(["list"]) == 0
+    listing = capsys.readouterr().out
+    assert "top_products [n=5]\n    The n product names with the highest revenue." in listing
+    assert len(listing.splitlines()) == 2 * len(RUNNABLE)
 
 
 def test_mistakes_end_with_a_message(tallystar, exports, empty_folder, tmp_path):
@@ -64,6 +94,10 @@ def test_mistakes_end_with_a_message(tallystar, exports, empty_folder, tmp_path)
         ("run", "total_sales"): "needs --warehouse or --tables",
         ("run", "total_sales", "--warehouse", tmp_path / "nowhere"): "Nothing has been loaded",
         ("run", "total_sales", "--tables", empty_folder, "--set", "n", 3): "has no option n",
+        ("run", "total_sales", "--tables", empty_folder, "--as-of", "2025-01-01"): "has no option as_of",
+        ("run", "top_products", "--tables", empty_folder, "--set", "n", "few"): "takes a value like 5",
+        ("run", "column_profile", "--tables", empty_folder, "--ignore-case"): "cannot ignore case",
+        ("run", "customer_history", "--warehouse", tmp_path): "needs --tables",
     }
     for arguments, complaint in mistakes.items():
         status, printed = tallystar(*arguments)

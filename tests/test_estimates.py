@@ -9,10 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallystar import Star, analyses
+from tallystar import Results, Star, analyses
 from tallystar.analyses.estimates.sketches import ORDER_VALUE_QUANTILES, combined_reach
 from tallystar.sources.star import open_star
-from tallystar.sources.stored import StoredTable
 from tests.support import rows_of, sale
 
 
@@ -58,7 +57,7 @@ def test_distinct_counts_of_every_period(spark, star, lines):
 def test_stored_summaries_answer_any_run_of_months(spark, tables, tmp_path):
     sales = [sale("", on="2024-01-05"), sale("B", on="2024-02-05"), sale("C", customer=2, on="2024-03-05")]
     analyses.approx_distinct_rollup(spark, tables(sales=sales), tmp_path)
-    two_months = StoredTable(spark, tmp_path).read().where(F.col("order_month") < date(2024, 3, 1))
+    two_months = Results(spark, tmp_path).read("monthly_reach").where(F.col("order_month") < date(2024, 3, 1))
     assert rows_of(two_months.agg(*combined_reach())) == [(2, 1, 2)]
 
 

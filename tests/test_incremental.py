@@ -71,7 +71,10 @@ def test_the_product_report_counts_across_deliveries_and_a_stop(spark, tmp_path,
         RunningProductReport(spark, tmp_path).add(delivery)
     assert_same_rows(
         rows_of(report.read()),
-        [(1, date(2024, 1, 1), 1, 2, 2, 10_000, 4, "Mid-Range"), (None, date(2024, 1, 1), 0, 0, 1, 1, 1, "Low-Performer")],
+        [
+            (1, date(2024, 1, 1), 1, 2, 2, 10_000, 4, "Mid-Range"),
+            (None, date(2024, 1, 1), 0, 0, 1, 1, 1, "Low-Performer"),
+        ],
     )
 
 
@@ -93,7 +96,12 @@ def test_a_deletion_ends_a_version_and_starts_none(spark, tables, tmp_path):
     tenth, twentieth, thirtieth = (datetime(2025, 1, day) for day in (10, 20, 30))
     assert_same_rows(
         rows_of(versions, "country", "valid_from", "valid_to", "is_current"),
-        [("A", None, tenth, False), ("B", None, tenth, False), ("C", tenth, twentieth, False), ("D", thirtieth, None, True)],
+        [
+            ("A", None, tenth, False),
+            ("B", None, tenth, False),
+            ("C", tenth, twentieth, False),
+            ("D", thirtieth, None, True),
+        ],
     )
 
 

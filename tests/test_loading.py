@@ -52,7 +52,8 @@ def warehouse(spark, tmp_path):
 def exports(tmp_path):
     write_export(tmp_path / "exports/customers", ["1,11,K1,Ada,Lee,DE,,,1980-01-01,", "2,12,K2,Bo,Jr, Ng,DE,,,,"])
     write_export(tmp_path / "exports/products", ["1,21,P1,Tent,,Camping,,,70,,"])
-    write_export(tmp_path / "exports/sales", [line(), line(order_number="A2", customer_key="2"), "", line(quantity="256")])
+    sales = [line(), line(order_number="A2", customer_key="2"), "", line(quantity="256")]
+    write_export(tmp_path / "exports/sales", sales)
     return ExportFolders.below(tmp_path / "exports")
 
 
@@ -94,7 +95,8 @@ def test_every_line_is_loaded_or_rejected_for_its_first_fault(warehouse, tmp_pat
 
 
 def test_text_is_kept_as_it_is_and_only_empty_fields_are_null(warehouse, tmp_path):
-    loaded = load_table(warehouse, SALES, write_export(tmp_path / "in", [line(order_number=' "A" ', price="-07"), ",,,,,,,,"]))
+    export = write_export(tmp_path / "in", [line(order_number=' "A" ', price="-07"), ",,,,,,,,"])
+    loaded = load_table(warehouse, SALES, export)
     assert_same_rows(rows_of(loaded), [(' "A" ', 1, 1, date(2024, 2, 29), None, None, 10, 1, -7), (None,) * 9])
 
 
@@ -166,6 +168,15 @@ def test_a_strict_load_refuses_bad_files_and_changes_nothing(warehouse, exports,
     assert warehouse.sales.count() == 1
 
 
+def test_the_rows_that_a_table_shows_are_never_offered_for_expiry(warehouse, exports, tmp_path):
+    clean = write_export(tmp_path / "clean", [line()])
+    for _ in ("first load", "second load"):
+        load_table(warehouse, SALES, clean)
+    with pytest.raises(ExportRefused):
+        load_table(warehouse, SALES, exports.sales, strict=True)
+    assert warehouse.superseded() == [f"{warehouse.location}/fact_sales/000001-full-load"]
+
+
 def test_validation_judges_each_file(spark, exports, tmp_path):
     write_export(tmp_path / "exports/sales", [], name="empty.csv")
     assert_same_rows(

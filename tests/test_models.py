@@ -77,7 +77,9 @@ def test_a_single_sale_is_enough(spark, tables, name):
         ("product_recommendations", ["customer_key", "list_position"], "score"),
     ],
 )
-def test_predictions_depend_on_neither_the_test_year_nor_the_partitioning(spark, sample_tables, request, name, key, learned):
+def test_predictions_depend_on_neither_the_test_year_nor_the_partitioning(
+    spark, sample_tables, request, name, key, learned
+):
     star = open_star(spark, sample_tables)
     with_test_year = getattr(models, name)(spark, star).orderBy(key).toPandas()[learned]
     request.getfixturevalue("as_on_a_cluster")
@@ -104,12 +106,13 @@ def test_the_spend_forecast_beats_last_year_and_any_constant(spark, sample_table
 
 def test_the_category_forecast_beats_a_flat_year(spark, sample_tables):
     months = models.category_sales_forecast(spark, sample_tables).toPandas()
-    error, baseline_error = ((months[name] - months.actual_sales).abs().sum() for name in ("forecast_sales", "baseline_sales"))
-    assert error < baseline_error
+    errors = months[["forecast_sales", "baseline_sales"]].sub(months.actual_sales, axis=0).abs().sum()
+    assert errors.forecast_sales < errors.baseline_sales
 
 
 def test_the_category_forecast_continues_trend_and_season(spark, tables):
-    sales = [sale(on=f"{2020 + step}-{month:02d}-01", amount=step * month) for step in (1, 2, 3) for month in range(1, 13)]
+    months = [(step, month) for step in (1, 2, 3) for month in range(1, 13)]
+    sales = [sale(on=f"{2020 + step}-{month:02d}-01", amount=step * month) for step, month in months]
     forecast = models.category_sales_forecast(spark, tables(sales=sales)).orderBy("order_month")
     assert [value for (value,) in rows_of(forecast, "forecast_sales")] == pytest.approx(range(4, 52, 4))
 
@@ -134,13 +137,15 @@ def test_the_measures_behind_the_clusters_are_exact(request, spark, data):
                     coalesce(sum(sales_amount), 0)::BIGINT AS total_sales,
                     date_diff('month', min(order_date), max(order_date))::INT AS lifespan,
                     date_diff('month', max(order_date), '2025-07-01')::INT AS recency"""
-    assert_matches_sql(models.customer_clusters(spark, folder, CLOSING_DATE).drop("cluster"), folder, sql + KNOWN_CUSTOMERS)
+    measures = models.customer_clusters(spark, folder, CLOSING_DATE).drop("cluster")
+    assert_matches_sql(measures, folder, sql + KNOWN_CUSTOMERS)
 
 
 def purchases(folder, condition):
     bought = defaultdict(set)
     with duck(folder) as connection:
-        for customer, product in connection.sql(f"SELECT customer_key, product_key FROM fact_sales WHERE {condition}").fetchall():
+        lines = connection.sql(f"SELECT customer_key, product_key FROM fact_sales WHERE {condition}")
+        for customer, product in lines.fetchall():
             if customer is not None and product is not None:
                 bought[customer].add(product)
     return bought
@@ -168,18 +173,22 @@ def test_every_customer_gets_the_best_products_that_they_lack(spark, odd_folder,
 
 def test_recommendations_follow_taste_not_only_popularity(spark, tables):
     campers = [(customer, product) for customer in range(60) for product in range(6) if product != customer % 6]
-    divers = [(customer, product) for customer in range(100, 130) for product in range(10, 16) if product != 10 + customer % 6]
-    folder = tables(sales=[sale(customer=customer, product=product, on="2023-06-01") for customer, product in campers + divers])
+    divers = [(customer, key) for customer in range(100, 130) for key in range(10, 16) if key != 10 + customer % 6]
+    sales = [sale(customer=customer, product=product, on="2023-06-01") for customer, product in campers + divers]
+    folder = tables(sales=sales)
     best = {customer: rows[0].product_key for customer, rows in recommended(spark, folder, groups=2).items()}
     assert best == {customer: customer % 6 + (10 if customer >= 100 else 0) for customer, _ in campers + divers}
 
 
 def test_recommendations_hold_their_own_against_the_best_sellers(spark, sample_tables):
-    history, later = purchases(sample_tables, "year(order_date) < 2024"), purchases(sample_tables, "year(order_date) = 2024")
+    history = purchases(sample_tables, "year(order_date) < 2024")
+    later = purchases(sample_tables, "year(order_date) = 2024")
     buyers = Counter(product for bought in history.values() for product in bought)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
-    baseline = {customer: set([key for key in popular if key not in bought][:5]) for customer, bought in history.items()}
-    offered = {customer: {row.product_key for row in rows} for customer, rows in recommended(spark, sample_tables).items()}
+    unbought = {customer: [key for key in popular if key not in bought] for customer, bought in history.items()}
+    baseline = {customer: set(products[:5]) for customer, products in unbought.items()}
+    learned = recommended(spark, sample_tables)
+    offered = {customer: {row.product_key for row in rows} for customer, rows in learned.items()}
 
     def hits(lists):
         return sum(len(products & later[customer]) for customer, products in lists.items())

@@ -81,7 +81,8 @@ class TestOrdering:
     def tied(self, spark):
         rng = random.Random(3)
         values = [rng.choice([None, 5, 5, 5, rng.randrange(-9, 20)]) for _ in range(300)]
-        return frame(spark, "id long, key long, value long", [(n, rng.choice([1, 1, n % 9]), v) for n, v in enumerate(values)])
+        rows = [(number, rng.choice([1, 1, number % 9]), value) for number, value in enumerate(values)]
+        return frame(spark, "id long, key long, value long", rows)
 
     def test_ranks_with_ties_across_slices(self, many_slices, tied):
         by_value = Window.orderBy(F.desc("value"))
@@ -91,7 +92,8 @@ class TestOrdering:
 
     def test_running_totals(self, many_slices, tied):
         rows, order = tied.fillna(0), [F.desc("value"), "id"]
-        expected = rows.select("*", F.sum("value").over(Window.orderBy(*order)), F.sum("value").over(Window.partitionBy()))
+        total = F.sum("value")
+        expected = rows.select("*", total.over(Window.orderBy(*order)), total.over(Window.partitionBy()))
         assert_same_rows(rows_of(running_totals(rows, order, {"sum": F.col("value")})), rows_of(expected))
 
     @pytest.mark.parametrize(("operator", "frame_bounds"), [(previous_value, (-999, -1)), (next_value, (1, 999))])
@@ -113,7 +115,8 @@ class TestOrdering:
 @pytest.mark.parametrize("axes", [["a"], ["a", "b"], ["a", "b", "c", "d"]])
 def test_cube_equals_the_built_in_one(spark, as_on_a_cluster, axes):
     rng = random.Random(5)
-    values = [[rng.choice([None, 1, 2]) for _ in "abcd"] + [rng.choice([None, *range(12)]) for _ in "xyv"] for _ in range(200)]
+    choices = [[None, 1, 2]] * len("abcd") + [[None, *range(12)]] * len("xyv")
+    values = [[rng.choice(column) for column in choices] for _ in range(200)]
     rows = frame(spark, ", ".join(f"{name} int" for name in "abcdxyv"), map(tuple, values))
     expected = rows.cube(*axes).agg(F.sum("v"), F.count_distinct("x"), F.count_distinct("y"), F.grouping_id())
     actual = cube(rows, axes, {"sum": F.col("v")}, {"xs": "x", "ys": "y"})

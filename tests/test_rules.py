@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from tallystar import Star, analyses
+from tallystar import SegmentRules, Star, analyses, ignoring_case
 from tallystar.sources.star import open_star
 from tests.support import assert_same_rows, day, rows_of, sale
 
@@ -15,7 +15,9 @@ def named_products(*amounts):
     """Products named a, b, c and so on, each with one sale of the given amount."""
     return {
         "sales": [sale(product=key, amount=amount) for key, amount in enumerate(amounts)],
-        "products": [{"product_key": key, "product_name": name, "category": name} for key, name in enumerate("abcdefgh")],
+        "products": [
+            {"product_key": key, "product_name": name, "category": name} for key, name in enumerate("abcdefgh")
+        ],
     }
 
 
@@ -106,7 +108,8 @@ def test_a_flat_baseline_of_huge_totals_gives_no_score(spark, tables):
 def test_shipping_percentiles_are_delays_that_occurred(spark, tables):
     sales = [sale(shipping_date=day("2024-01-01") + timedelta(days=delay)) for delay in [-1, *range(1, 21)]]
     delays = analyses.shipping_delays(spark, tables(sales=sales))
-    assert rows_of(delays, "order_lines", "shipped_lines", "avg_days", "median_days", "p95_days") == [(21, 20, 10.5, 10, 19)]
+    figures = rows_of(delays, "order_lines", "shipped_lines", "avg_days", "median_days", "p95_days")
+    assert figures == [(21, 20, 10.5, 10, 19)]
 
 
 def test_an_unknown_grain_is_refused(spark, empty_folder):
@@ -145,3 +148,40 @@ def test_sorted_results_put_null_lowest(spark, odd_folder, as_on_a_cluster, name
     rows = getattr(analyses, name)(spark, odd_folder).collect()
     keys = [[(row[column] is not None, row[column]) for column in columns] for row in rows]
     assert keys == sorted(keys, reverse=descending)
+
+
+def test_any_analysis_can_ignore_case(spark, tables):
+    folder = tables(
+        sales=[sale("A1", product=1), sale("a1 ", product=2), sale(" a1", product=2)],
+        products=[{"product_key": 1, "product_name": "Écho"}, {"product_key": 2, "product_name": "éCHO "}],
+    )
+    star = ignoring_case(open_star(spark, folder))
+    assert rows_of(analyses.order_count(spark, star)) == [(2,)]
+    assert rows_of(analyses.top_products(spark, star)) == [("écho", 3)]
+
+
+def test_more_units_are_valued_at_the_old_price(spark, tables):
+    sales = [sale(on="2023-05-01", amount=100, quantity=10), sale(on="2024-05-01", amount=180, quantity=15)]
+    bridge = analyses.price_volume_bridge(spark, tables(sales=sales))
+    parts = rows_of(bridge, "order_year", "added_sales", "volume_effect", "price_effect")
+    assert_same_rows(parts, [(2023, 100, 0, 0), (2024, 0, 50, 30)])
+
+
+def test_a_line_is_overdue_from_the_day_after_its_due_date_until_it_is_shipped(spark, tables):
+    due = day("2024-01-03")
+    sales = [
+        sale(amount=5, due_date=due, shipping_date=day("2024-01-09")),
+        sale(amount=70, due_date=due, shipping_date=day("2024-01-04")),
+        sale(amount=900),
+    ]
+    backlog = analyses.order_backlog(spark, tables(sales=sales))
+    assert_same_rows(
+        rows_of(backlog, "day", "open_sales", "overdue_lines"),
+        [(day("2024-01-01"), 975, 0), (day("2024-01-04"), 905, 1), (day("2024-01-09"), 900, 0)],
+    )
+
+
+@pytest.mark.parametrize("changes", ['{"age_edges": [30, 20]}', '{"cost_edges": []}', '{"vip_spending": "1 OR true"}'])
+def test_senseless_segment_rules_are_refused(changes):
+    with pytest.raises(ValueError, match="must"):
+        SegmentRules.from_json(changes)

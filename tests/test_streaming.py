@@ -77,10 +77,12 @@ def test_a_refund_lets_another_product_onto_the_board(spark, tmp_path, deliver,
 
 def test_customers_start_from_their_history(spark, tmp_path, deliver):
     job = CustomerSegments(spark, tmp_path / "job")
-    history = [sale(on="2023-01-01", amount=4_999), sale(on="2024-01-01", amount=0), sale(customer=2, on=None), sale(customer=9)]
+    regular = [sale(on="2023-01-01", amount=4_999), sale(on="2024-01-01", amount=0)]
+    history = [*regular, sale(customer=2, on=None), sale(customer=9)]
     job.start_from(frame(spark, SALES, history))
     deliver(job, message(1, on="2025-01-01"), message(2, customer=2, on=None), message(3, customer=None))
-    customers = deliver(job, message(1, on="2025-01-01"), message(4, on="2022-12-31"), message(5, customer=3, amount=None))
+    later = [message(1, on="2025-01-01"), message(4, on="2022-12-31"), message(5, customer=3, amount=None)]
+    customers = deliver(job, *later)
     assert_same_rows(
         customers,
         [
@@ -132,5 +134,6 @@ def test_each_export_file_is_loaded_once_however_old_it_is(spark, tmp_path):
     job.catch_up(job.watch(inbox))
 
     ordered = date(2024, 5, 5)
-    assert_same_rows(rows_of(job.file_receipt()), [("a.csv", 2, 20, ordered, ordered), ("c.csv", 1, 10, ordered, ordered)])
+    receipt = [("a.csv", 2, 20, ordered, ordered), ("c.csv", 1, 10, ordered, ordered)]
+    assert_same_rows(rows_of(job.file_receipt()), receipt)
     assert rows_of(job.rejected_lines()) == [("a.csv", "bad_field_count", None, "broken")]

@@ -158,3 +158,34 @@ def test_customers_keep_their_segment_through_years_without_purchases(spark, sho
             (2023, "VIP", "VIP", 1),
         ],
     )
+
+
+def test_unknown_values_can_have_a_band_of_their_own(spark, shop):
+    rules = SegmentRules(unknown_label="Don't know")
+    assert dict(rows_of(analyses.product_cost_segments(spark, shop, rules)))["Don't know"] == 1
+    age_groups = dict(rows_of(analyses.customer_report(spark, shop, AS_OF, rules), "customer_key", "age_group"))
+    assert (age_groups[1], age_groups[3]) == ("50 and above", "Don't know")
+
+
+def test_a_customer_is_lost_in_a_silent_year_and_won_back_after_it(spark, shop):
+    assert_same_rows(
+        rows_of(analyses.customer_revenue_bridge(spark, shop)),
+        [
+            (2021, 0, 7500, 0, 0, 0, 0, 7500),
+            (2022, 7500, 20, 0, 0, -4999, -2500, 21),
+            (2023, 21, 100052, 2500, 0, 0, -21, 102552),
+        ],
+    )
+
+
+def test_year_to_date_leaves_out_the_later_months_of_the_year_before(spark, shop):
+    uncategorised = analyses.year_to_date_sales(spark, shop).where("category IS NULL AND order_year = 2023")
+    assert_same_rows(
+        rows_of(uncategorised, "order_month", "ytd_sales", "py_ytd_sales", "growth_percentage"),
+        [(2, 10, None, None), (4, 20, None, None), (6, 51, 20, 155.0)],
+    )
+
+
+def test_the_name_that_crosses_a_class_limit_is_still_in_that_class(spark, shop):
+    classes = dict(rows_of(analyses.product_abc_classes(spark, shop), "product_name", "abc_class"))
+    assert classes == {"Bolt": "A", "Motor": "A", "Frame": "B", None: "C", "Kit": "C"}
