@@ -141,7 +141,7 @@ def test_bursts_split_only_after_more_than_the_gap(spark):
 
 
 class TestBaskets:
-    @pytest.fixture(scope="class")
+    @pytest.fixture
     def contents(self):
         """Small baskets, large ones that overlap, one with nearly everything, and items on their own."""
         rng = random.Random(8)
