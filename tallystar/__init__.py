@@ -3,7 +3,16 @@
 from tallystar.functions.segments import SegmentRules
 from tallystar.session import build_session
 from tallystar.sources.results import Results
-from tallystar.sources.star import Star, ignoring_case, open_star
+from tallystar.sources.star import CatalogStar, Star, ignoring_case, open_star
 from tallystar.sources.warehouse import Warehouse
 
-__all__ = ["Results", "SegmentRules", "Star", "Warehouse", "build_session", "ignoring_case", "open_star"]
+__all__ = [
+    "CatalogStar",
+    "Results",
+    "SegmentRules",
+    "Star",
+    "Warehouse",
+    "build_session",
+    "ignoring_case",
+    "open_star",
+]

@@ -57,7 +57,8 @@ def customer_revenue(star: StarTables) -> DataFrame:
 
 def revenue_by_customer(spark: SparkSession, source: Source) -> DataFrame:
     """The revenue of every buying customer, with their name. All orphan sales form one row of nulls."""
-    return customer_revenue(open_star(spark, source)).orderBy(F.desc("total_revenue"))
+    # With the key in the order, the many customers with the same small revenue need not share a task.
+    return customer_revenue(open_star(spark, source)).orderBy(F.desc("total_revenue"), "customer_key")
 
 
 def items_by_country(spark: SparkSession, source: Source) -> DataFrame:

@@ -23,7 +23,7 @@ from tallystar.session import build_session
 from tallystar.sources import files, scratch
 from tallystar.sources.results import Results
 from tallystar.sources.star import ignoring_case
-from tallystar.sources.warehouse import DEFAULT_NAMESPACE, Warehouse, open_warehouse
+from tallystar.sources.warehouse import DEFAULT_NAMESPACE, NamespaceInUse, Warehouse, open_warehouse
 from tallystar.streaming.customers import CustomerSegments
 from tallystar.streaming.exports import SalesFileLoader
 from tallystar.streaming.orders import OrderTotals
@@ -58,6 +58,9 @@ STREAMS = {
     "order_totals": OrderTotals,
 }
 
+# Quoting as spreadsheets expect it, and text exactly as it is.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 class UsageError(Exception):
     """The arguments are well formed but do not make sense together."""
@@ -72,9 +75,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"tallystar {args.command}")
     try:
         result = args.run(spark, args)
-        if result is not None:
+        if result is not None and args.csv:
+            result.write.csv(args.csv, **CSV_OPTIONS)
+        elif result is not None:
             result.show(args.rows, truncate=False)
-    except (UsageError, loading.ExportRefused) as error:
+    except (UsageError, loading.ExportRefused, NamespaceInUse) as error:
         print(f"tallystar: {error}", file=sys.stderr)
         return 1
     finally:
@@ -100,6 +105,7 @@ def build_parser() -> ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run, tables=None)
         added.add_argument("--rows", type=int, default=30, help="how many result rows to print")
+        added.add_argument("--csv", help="write all result rows as CSV files to this new folder instead")
         added.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="the warehouse's catalog namespace")
         return added
 

@@ -17,7 +17,7 @@ from tallystar.operators.stacking import stacked
 from tallystar.schema import CUSTOMERS, PRODUCTS, SALES, STAR_TABLES, Table
 from tallystar.session import run_together
 from tallystar.sources import files
-from tallystar.sources.exports import OUTCOME, REJECTED, REJECTED_LINE, VALID, read_export
+from tallystar.sources.exports import HEADER, OUTCOME, REJECTED, REJECTED_LINE, VALID, read_export
 from tallystar.sources.warehouse import Contents, Warehouse
 
 # How many files an error message names.
@@ -95,7 +95,8 @@ def _stage(warehouse: Warehouse, table: Table, folder: files.PathLike, strict: b
     if resume and storage.last_label() == label:
         version = storage.versions()[-1]
     else:
-        version = storage.replace(read_export(spark, folder, table), label, partition_by=[OUTCOME])
+        lines = read_export(spark, folder, table).where(F.col(OUTCOME) != HEADER)
+        version = storage.replace(lines, label, partition_by=[OUTCOME])
 
     rows, rejects = (files.join(version.folder, f"{OUTCOME}={outcome}") for outcome in (VALID, REJECTED))
     files.make_folder(spark, rows)

@@ -15,17 +15,29 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 6
 
-DEFAULT_SETTINGS = {"spark.ui.enabled": "false"}
+# Applied by ``build_session`` unless the session has its own choice.
+DEFAULT_SETTINGS = {
+    # Spark never cuts a file finer than this. Its own 4 MB hold half a million lines, which leaves cores idle.
+    "spark.sql.files.openCostInBytes": "1m",
+}
 
 
 def build_session(
     app_name: str = "tallystar", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **(settings or {})})
     if master is not None:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    for name, value in unset_among(spark, DEFAULT_SETTINGS).items():
+        spark.conf.set(name, value)
+    return spark
+
+
+def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` for which the session has no choice of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

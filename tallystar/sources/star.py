@@ -59,6 +59,29 @@ class ParquetStar:
         return read_table(self.spark, self.folder, PRODUCTS)
 
 
+@dataclass(frozen=True)
+class CatalogStar:
+    """A star that something else maintains in a catalog ``namespace``, in any table format that Spark reads."""
+
+    spark: SparkSession
+    namespace: str
+
+    @property
+    def sales(self) -> DataFrame:
+        return self._read(SALES)
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._read(CUSTOMERS)
+
+    @property
+    def products(self) -> DataFrame:
+        return self._read(PRODUCTS)
+
+    def _read(self, table: Table) -> DataFrame:
+        return self.spark.table(f"{self.namespace}.{table.name}").select(*table.columns)
+
+
 def table_path(folder: files.PathLike, table: Table) -> str:
     """Where a folder of Parquet tables keeps ``table``, as one file or as a folder of files."""
     return files.join(folder, f"{table.name}.parquet")

@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Mapping
 from contextlib import suppress
 from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,10 @@ from tallystar.sources.stored import StoredTable
 DEFAULT_NAMESPACE = "gold"
 
 
+class NamespaceInUse(ValueError):
+    """The namespace holds data that is not the warehouse's. Move or drop that first, or use another namespace."""
+
+
 @dataclass(frozen=True)
 class Contents:
     """Where a table's rows are, and the lines that were set aside when they were loaded."""
@@ -142,8 +147,8 @@ class Warehouse:
 
     def reset_to(self, contents: Mapping[Table, Contents]) -> None:
         """Drop the namespace and create it afresh with nothing but the given tables."""
-        self._write_record(_Record(dict(contents), {}))
         self.drop_namespace()
+        self._write_record(_Record(dict(contents), {}))
         self._register_tables(contents)
 
     def define_views(self, queries: Mapping[str, str]) -> None:
@@ -163,12 +168,19 @@ class Warehouse:
         self.switch_to({table: Contents(table_path(root, table)) for table in STAR_TABLES})
 
     def drop_namespace(self) -> None:
-        """Drop the namespace with every table and view in it.
+        """Drop the namespace with every table and view in it, but never a file.
 
-        The warehouse's own tables are external, so their files stay. Managed tables that someone else put in
-        the namespace lose their data, as with any ``DROP``.
+        The warehouse's own tables are external, so their files stay. The catalog would delete those of managed
+        tables and anything in the namespace's folder. If there are any, this raises ``NamespaceInUse`` instead.
         """
-        self.spark.sql(f"DROP NAMESPACE IF EXISTS `{self.namespace}` CASCADE")
+        if not self.spark.catalog.databaseExists(f"`{self.namespace}`"):
+            return
+        home = dict(self.spark.sql(f"DESCRIBE NAMESPACE `{self.namespace}`").collect())["Location"]
+        at_risk = {name for name in self.object_names() if self._describe(name)["type"] == "MANAGED"}
+        at_risk.update(files.names_in(self.spark, home))
+        if at_risk:
+            raise NamespaceInUse(f"Dropping {self.namespace} would delete the files of {', '.join(sorted(at_risk))}.")
+        self.spark.sql(f"DROP NAMESPACE `{self.namespace}` CASCADE")
 
     @property
     def _records(self) -> str:
@@ -192,6 +204,9 @@ class Warehouse:
         listing = self.spark.sql(f"SHOW {kind} IN `{self.namespace}`").collect()
         return sorted(name for _, name, is_temporary in listing if not is_temporary)
 
+    def _describe(self, name: str) -> dict[str, Any]:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()[0])
+
     def _register_tables(self, contents: Mapping[Table, Contents]) -> None:
         # The namespace gets an empty folder of its own, because the catalog removes that folder with it.
         home = quoted(files.join(self.location, "_namespace"))
@@ -208,10 +223,9 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {self.qualified(table.name)} ({columns}) USING parquet LOCATION {quoted(folder)}")
 
     def _move(self, table: Table, folder: str) -> None:
-        name = self.qualified(table.name)
-        entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+        name, entry = self.qualified(table.name), self._describe(table.name)
         if entry["type"] != "EXTERNAL":
-            raise ValueError(f"{name} was not declared by this warehouse. Use another namespace or rebuild.")
+            raise NamespaceInUse(f"{name} was not declared by this warehouse.")
         if files.qualified(self.spark, entry["location"]) == folder:
             return
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(folder)}")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.schema import SALES_FEED
-from tallystar.session import temporary_settings
+from tallystar.session import temporary_settings, unset_among
 from tallystar.sources import files
 from tallystar.sources.stored import KeyedTable, StoredTable
 
@@ -56,8 +56,7 @@ class StreamJob(ABC):
         writer = self._changes(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
         settings = STATE_SETTINGS | (MOUNTED_DISK_SETTINGS if checkpoint.startswith("file:") else {})
-        unset = {name: value for name, value in settings.items() if self.spark.conf.get(name, None) is None}
-        with temporary_settings(self.spark, unset):
+        with temporary_settings(self.spark, unset_among(self.spark, settings)):
             return writer.option("checkpointLocation", checkpoint).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

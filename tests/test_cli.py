@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import uuid
 
 import pytest
@@ -80,6 +81,13 @@ def test_rules_and_case_can_be_chosen(tallystar, tables):
     assert "5-10" in tallystar("run", "product_cost_segments", "--rules", '{"cost_edges": [5, 10]}', *source)[1]
 
 
+def test_a_result_can_be_written_for_a_spreadsheet(tallystar, tables, tmp_path):
+    source = ("--tables", tables(customers=[{"customer_key": 1, "country": ' Isle "A", B '}]))
+    assert tallystar("run", "customers_by_country", "--csv", tmp_path / "out", *source) == (0, "")
+    (part,) = (tmp_path / "out").glob("*.csv")
+    assert list(csv.reader(part.read_text().splitlines())) == [["country", "total_customers"], [' Isle "A", B ', "1"]]
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     listing = capsys.readouterr().out

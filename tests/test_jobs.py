@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from tallystar import Results, Warehouse
+from tallystar import CatalogStar, Results, Warehouse, analyses
 from tallystar.period_close import CLOSING_DATE
 from tallystar.plans import analysis, publishing
 from tallystar.schema import SALES
@@ -68,3 +68,8 @@ def test_the_table_list_comes_from_the_catalog(spark, warehouse):
     listed = dict(rows_of(publishing.table_profile(spark, warehouse), "table_name", "table_type"))
     tables = dict.fromkeys(["dim_customers", "dim_products", "fact_sales"], "BASE TABLE")
     assert listed == tables | {"extra": "VIEW"}
+
+
+def test_any_namespace_with_the_three_tables_is_a_source(spark, odd_folder, warehouse):
+    star = CatalogStar(spark, f"spark_catalog.{warehouse.namespace}")
+    assert_matches_sql(analyses.kpi_summary(spark, star), odd_folder, SPECS["kpi_summary"])

@@ -17,6 +17,7 @@ from tallystar.schema import CUSTOMERS, PRODUCTS, SALES
 from tallystar.session import temporary_settings
 from tallystar.sources.exports import read_export
 from tallystar.sources.star import read_table
+from tallystar.sources.warehouse import NamespaceInUse
 from tallystar.streaming.exports import SalesFileLoader
 from tests.support import assert_same_rows, final_plan, rows_of
 
@@ -201,6 +202,23 @@ def test_a_rebuild_starts_from_nothing(spark, warehouse, exports):
     assert {("fact_sales", "customer_key", 2, 2, 0, 2), ("fact_sales", "due_date", 2, 2, 2, 0)} < set(summary)
 
 
+def test_a_rebuild_does_not_delete_the_files_of_other_tables(spark, warehouse, exports):
+    rebuild_warehouse(warehouse, exports)
+    spark.range(3).write.saveAsTable(warehouse.qualified("budget"))
+    with pytest.raises(NamespaceInUse, match="budget"):
+        rebuild_warehouse(warehouse, exports)
+    assert spark.table(warehouse.qualified("budget")).count() == 3
+    assert warehouse.sales.count() == 2
+
+
+def test_a_rebuild_does_not_delete_a_namespace_folder_that_holds_files(spark, warehouse, exports, tmp_path):
+    kept = write_export(tmp_path / "my files 100%", [line()])
+    spark.sql(f"CREATE NAMESPACE {warehouse.namespace} LOCATION '{kept}'")
+    with pytest.raises(NamespaceInUse, match="part.csv"):
+        rebuild_warehouse(warehouse, exports)
+    assert (kept / "part.csv").exists()
+
+
 def test_a_stopped_run_publishes_nothing_and_resumes(spark, warehouse, exports, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         exports_to_reports(warehouse, ExportFolders(exports.customers, exports.products, tmp_path / "missing"))

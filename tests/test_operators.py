@@ -183,10 +183,10 @@ class TestBaskets:
         assert_same_rows(rows_of(scores), zip(items, expected.tolist(), strict=True))
 
     def test_a_giant_basket_is_not_paired_off(self, spark):
-        """Its five billion pairs would take hours."""
-        giant = spark.range(100_000).selectExpr("'giant' AS name", "id AS thing")
+        """Its half a trillion pairs would take days."""
+        giant = spark.range(1_000_000).selectExpr("'giant' AS name", "id AS thing")
         small = frame(spark, "name string, thing long", [(name, thing) for name in "ab" for thing in (-1, 1, 2)])
         baskets = Baskets.of(giant.unionByName(small), "name", "thing")
         assert rows_of(frequent_pairs(baskets, 3)) == [(1, 2, 3)]
         neighbors = neighbor_counts(baskets, baskets.links())
-        assert dict(rows_of(neighbors.groupBy("neighbors").count())) == {2: 1, 99_999: 99_998, 100_000: 2}
+        assert dict(rows_of(neighbors.groupBy("neighbors").count())) == {2: 1, 999_999: 999_998, 1_000_000: 2}
