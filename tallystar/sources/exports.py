@@ -49,12 +49,14 @@ def check_lines(lines: DataFrame, table: Table) -> DataFrame:
     """
     whole_line = ",".join(f"(?:{_SHAPES[_reason(field)]})?" for field in table.fields)
     texts = {field: F.nullif(F.get("fields", position), F.lit("")) for position, field in enumerate(table.fields)}
-    checked = (
-        mark_headers(lines)
-        .withColumns({"fields": F.split("line", ","), "is_well_formed": _looks_like(F.col("line"), whole_line)})
+    parsed = (
+        lines.withColumns({"fields": F.split("line", ","), "is_well_formed": _looks_like(F.col("line"), whole_line)})
         .withColumns({field.name: _parse(text, field) for field, text in texts.items()})
-        .withColumn("fault", F.when(~F.col("is_header"), _first_fault(texts)))
+        .withColumn("fault", _first_fault(texts))
     )
+    # Spark moves no filter past the row numbers behind this step. Otherwise it would inline the parsing into a
+    # filter on the outcome, and split each line dozens of times.
+    checked = mark_headers(parsed).withColumn("fault", F.when(~F.col("is_header"), F.col("fault")))
     is_rejected = F.col("fault").isNotNull()
     return checked.select(
         "file_name",

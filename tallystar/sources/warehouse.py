@@ -19,6 +19,7 @@ from collections.abc import Mapping
 from contextlib import suppress
 from dataclasses import asdict, dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -173,9 +174,10 @@ class Warehouse:
         The warehouse's own tables are external, so their files stay. The catalog would delete those of managed
         tables and anything in the namespace's folder. If there are any, this raises ``NamespaceInUse`` instead.
         """
-        if not self.spark.catalog.databaseExists(f"`{self.namespace}`"):
+        catalog = self.spark.catalog
+        if not catalog.databaseExists(f"`{self.namespace}`"):
             return
-        home = dict(self.spark.sql(f"DESCRIBE NAMESPACE `{self.namespace}`").collect())["Location"]
+        home = unquote(catalog.getDatabase(f"`{self.namespace}`").locationUri)
         at_risk = {name for name in self.object_names() if self._describe(name)["type"] == "MANAGED"}
         at_risk.update(files.names_in(self.spark, home))
         if at_risk:

@@ -134,8 +134,10 @@ def test_exactly_the_first_line_of_each_file_is_skipped(spark, tmp_path, monkeyp
     assert dict(counts) == {"no_header.csv": 99, "blank_header.csv": 1, "marked.csv": 1, "packed.csv.gz": 2}
 
 
-def test_lines_are_checked_without_python_or_a_shuffle(spark, exports):
-    assert not re.search("Python|Arrow|Pandas|Exchange", final_plan(read_export(spark, exports.sales, SALES)))
+def test_lines_are_split_once_without_python_or_a_shuffle_also_behind_a_filter(spark, exports):
+    plan = final_plan(read_export(spark, exports.sales, SALES).where("outcome = 'valid'"))
+    assert not re.search("Python|Arrow|Pandas|Exchange", plan)
+    assert plan.count(" split(") == 1
 
 
 def test_a_table_survives_being_exported_and_loaded(spark, warehouse, sample_tables, tmp_path):
