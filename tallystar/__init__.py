@@ -3,7 +3,7 @@
 from tallystar.functions.segments import SegmentRules
 from tallystar.session import build_session
 from tallystar.sources.results import Results
-from tallystar.sources.star import CatalogStar, Star, ignoring_case, open_star
+from tallystar.sources.star import CatalogStar, Star, ignoring_case, open_star, ordered_between
 from tallystar.sources.warehouse import Warehouse
 
 __all__ = [
@@ -15,4 +15,5 @@ __all__ = [
     "build_session",
     "ignoring_case",
     "open_star",
+    "ordered_between",
 ]

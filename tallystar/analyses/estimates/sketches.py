@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.functions.arithmetic import sums
+from tallystar.operators.sketches import frequent_values, lane
 from tallystar.sources import files
 from tallystar.sources.results import Results
 from tallystar.sources.star import Source, dated, open_star
@@ -36,8 +38,14 @@ def _reach_sketches() -> list[Column]:
 
 def monthly_reach_summaries(sales: DataFrame) -> DataFrame:
     """One row of bounded size per ``order_month``: its line count and sketches of its buyers and orders."""
-    month = F.trunc("order_date", "month").alias("order_month")
-    return dated(sales).groupBy(month).agg(F.count("*").alias("order_lines"), *_reach_sketches())
+    return (
+        dated(sales)
+        .select("*", F.trunc("order_date", "month").alias("order_month"), lane())
+        .groupBy("order_month", "lane")
+        .agg(F.count("*").alias("order_lines"), *_reach_sketches())
+        .groupBy("order_month")
+        .agg(*sums("order_lines"), *[F.hll_union_agg(sketch).alias(sketch) for sketch in ("customers", "orders")])
+    )
 
 
 def combined_reach() -> list[Column]:
@@ -107,15 +115,11 @@ def approx_frequent_products(spark: SparkSession, source: Source, one_line_in: i
     The frequent-items sketch never counts too low, so no such product is missed in whatever order the lines
     come. A product just below the share can slip in.
     """
-    frequent = F.expr(f"approx_top_k(product_key, {2 * one_line_in}, {COUNTERS_PER_FREQUENT_PRODUCT * one_line_in})")
-    years = (
-        dated(open_star(spark, source).sales)
-        .where(F.col("product_key").isNotNull())
-        .groupBy(F.year("order_date").alias("order_year"))
-        .agg(F.count("*").alias("year_lines"), frequent.alias("frequent"))
-    )
+    lines = dated(open_star(spark, source).sales).withColumn("order_year", F.year("order_date"))
+    counters = COUNTERS_PER_FREQUENT_PRODUCT * one_line_in
     return (
-        years.select("order_year", "year_lines", F.inline("frequent").alias("product_key", "approx_lines"))
+        frequent_values(lines, "order_year", "product_key", 2 * one_line_in, counters)
+        .withColumnsRenamed({"group_rows": "year_lines", "estimated_rows": "approx_lines"})
         .where(F.col("approx_lines") * one_line_in >= F.col("year_lines"))
         .select("order_year", "product_key", "year_lines", "approx_lines")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -22,7 +23,7 @@ from tallystar.schema import CUSTOMER_FEED, SALES_FEED, STAR_TABLES
 from tallystar.session import build_session
 from tallystar.sources import files, scratch
 from tallystar.sources.results import Results
-from tallystar.sources.star import ignoring_case
+from tallystar.sources.star import Source, ignoring_case, ordered_between
 from tallystar.sources.warehouse import DEFAULT_NAMESPACE, NamespaceInUse, Warehouse, open_warehouse
 from tallystar.streaming.customers import CustomerSegments
 from tallystar.streaming.exports import SalesFileLoader
@@ -72,6 +73,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "list":
         print(describe_jobs())
         return 0
+    if args.verbose:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("tallystar").setLevel(logging.INFO)
     spark = build_session(f"tallystar {args.command}")
     try:
         result = args.run(spark, args)
@@ -106,6 +110,7 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(run=run, tables=None)
         added.add_argument("--rows", type=int, default=30, help="how many result rows to print")
         added.add_argument("--csv", help="write all result rows as CSV files to this new folder instead")
+        added.add_argument("--verbose", action="store_true", help="log each step")
         added.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="the warehouse's catalog namespace")
         return added
 
@@ -119,6 +124,8 @@ def build_parser() -> ArgumentParser:
     run.add_argument("--set", nargs=2, action="append", default=[], metavar=("OPTION", "VALUE"), help="such as: n 10")
     run.add_argument("--rules", type=SegmentRules.from_json, help="segment thresholds, such as: {\"vip_spending\": 80}")
     run.add_argument("--ignore-case", action="store_true", help="merge text that differs in case or trailing spaces")
+    run.add_argument("--since", type=date.fromisoformat, help="use only the sales from this day on")
+    run.add_argument("--until", type=date.fromisoformat, help="use only the sales up to this day")
     merge.add_argument("name", choices=MERGES)
     merge.add_argument("--delivery", required=True, help="a Parquet file or folder with rows of the feed")
     stream.add_argument("name", choices=STREAMS)
@@ -163,14 +170,7 @@ def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run an analysis, a model or a scheduled job by name."""
     job = RUNNABLE[args.name]
-    options = _options(job, args)
-    if args.ignore_case and job not in STAR_JOBS:
-        raise UsageError(f"{args.name} cannot ignore case.")
-    if job in FEED_JOBS and not args.tables:
-        raise UsageError(f"{args.name} reads the feeds, so it needs --tables.")
-    source = args.tables if job in FEED_JOBS else _warehouse(spark, args)
-    if args.ignore_case:
-        source = ignoring_case(source)
+    options, source = _options(job, args), _source(spark, job, args)
     if "output" in inspect.signature(job).parameters:
         return job(spark, source, output=args.output, **options)
     rows = job(spark, source, **options)
@@ -210,6 +210,19 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def _source(spark: SparkSession, job: Callable, args: Namespace) -> Source:
+    if job not in STAR_JOBS and (args.ignore_case or args.since or args.until):
+        raise UsageError(f"{args.name} reads the tables as they are. It cannot ignore case or take a period.")
+    if job in FEED_JOBS:
+        if not args.tables:
+            raise UsageError(f"{args.name} reads the feeds, so it needs --tables.")
+        return args.tables
+    star = _warehouse(spark, args)
+    if args.since or args.until:
+        star = ordered_between(star, args.since, args.until)
+    return ignoring_case(star) if args.ignore_case else star
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     if args.tables:
         return open_warehouse(spark, args.tables)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.operators.sketches import frequent_values
 from tallystar.session import fits_broadcast, shuffle_partitions
 
+log = logging.getLogger(__name__)
+
 SALT = "_salt"
 
 # At most this many keys are salted, each at most this many ways. Their product bounds the lookup rows that
@@ -68,12 +72,12 @@ def plan_salting(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Sal
     frequent-items sketch of fixed size, and every key that fills a quarter of an average task is hot.
     """
     if fits_broadcast(lookup):
-        return Salting()
+        return NO_SALTING
     partitions = shuffle_partitions(rows.sparkSession)
-    total, frequent = rows.selectExpr(
-        "count(*)", f"approx_top_k(xxhash64({', '.join(keys)}), {MAX_HOT_KEYS}, {20 * MAX_HOT_KEYS})"
-    ).first()
-    hot = sorted(key_hash for key_hash, count in frequent if 4 * count * partitions > total)
+    hashes = rows.selectExpr("true AS whole", f"xxhash64({', '.join(keys)}) AS key_hash")
+    frequent = frequent_values(hashes, "whole", "key_hash", MAX_HOT_KEYS, 20 * MAX_HOT_KEYS).collect()
+    hot = sorted(key.key_hash for key in frequent if 4 * key.estimated_rows * partitions > key.group_rows)
+    log.info("Salting %d hot values of %s.", len(hot), ", ".join(keys))
     return Salting(tuple(hot), min(4 * partitions, MAX_SALTS))
 
 

@@ -6,6 +6,7 @@ side by side. The table is pointed at them only when that has finished.
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from tallystar.sources import files
 from tallystar.sources.exports import HEADER, OUTCOME, REJECTED, REJECTED_LINE, VALID, read_export
 from tallystar.sources.warehouse import Contents, Warehouse
 
+log = logging.getLogger(__name__)
+
 # How many files an error message names.
 MAX_FILES_NAMED = 10
 
@@ -93,7 +96,8 @@ def _stage(warehouse: Warehouse, table: Table, folder: files.PathLike, strict: b
     spark, storage = warehouse.spark, warehouse.storage(table)
     label = f"files-{_fingerprint(spark, folder)}" if resume else "load"
     if resume and storage.last_label() == label:
-        version = storage.versions()[-1]
+        version = storage.current()[-1]
+        log.info("The files in %s have not changed since they were written to %s.", folder, version.folder)
     else:
         lines = read_export(spark, folder, table).where(F.col(OUTCOME) != HEADER)
         version = storage.replace(lines, label, partition_by=[OUTCOME])
@@ -104,6 +108,7 @@ def _stage(warehouse: Warehouse, table: Table, folder: files.PathLike, strict: b
         return Contents(rows)
     if strict:
         raise ExportRefused(f"{table.name} was not loaded. {_describe_faults(spark, rejects)} See {rejects}.")
+    log.warning("Some lines for %s were set aside in %s.", table.name, rejects)
     return Contents(rows, rejects)
 
 

@@ -11,7 +11,7 @@ built-in expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -48,11 +48,12 @@ def check_lines(lines: DataFrame, table: Table) -> DataFrame:
     ``reason`` and, unless the fields could not even be told apart, the ``bad_column``.
     """
     whole_line = ",".join(f"(?:{_SHAPES[_reason(field)]})?" for field in table.fields)
-    texts = {field: F.nullif(F.get("fields", position), F.lit("")) for position, field in enumerate(table.fields)}
+    texts = [f"nullif(get(fields, {place}), '') AS {_text(field)}" for place, field in enumerate(table.fields)]
     parsed = (
-        lines.withColumns({"fields": F.split("line", ","), "is_well_formed": _looks_like(F.col("line"), whole_line)})
-        .withColumns({field.name: _parse(text, field) for field, text in texts.items()})
-        .withColumn("fault", _first_fault(texts))
+        lines.selectExpr("*", "split(line, ',') AS fields", f"{_has_shape_sql('line', whole_line)} AS is_well_formed")
+        .selectExpr("*", "size(fields) AS field_count", *texts)
+        .selectExpr("*", *[f"{_value_sql(field)} AS {field.name}" for field in table.fields])
+        .selectExpr("*", f"{_first_fault_sql(table)} AS fault")
     )
     # Spark moves no filter past the row numbers behind this step. Otherwise it would inline the parsing into a
     # filter on the outcome, and split each line dozens of times.
@@ -79,24 +80,30 @@ def _reason(field: Field) -> str:
     return "bad_date" if isinstance(field.type, DateType) else "bad_integer"
 
 
-def _looks_like(text: Column, shape: str) -> Column:
-    return text.rlike(rf"\A{shape}\z")
+def _text(field: Field) -> str:
+    return f"{field.name}_text"
 
 
-def _parse(text: Column, field: Field) -> Column:
-    """The value of a field, or null if its text does not fit the column."""
-    # Nearly all lines are well formed as a whole, which spares them a pattern match for every field.
-    fits = F.col("is_well_formed") | _looks_like(text, _SHAPES[_reason(field)])
-    value = text.try_cast(field.type)
-    return F.when(fits if field.bounds is None else fits & value.between(*field.bounds), value)
-
+def _has_shape_sql(text: str, shape: str) -> str:
+    return rf"{text} RLIKE r'\A{shape}\z'"
 
-def _first_fault(texts: dict[Field, Column]) -> Column:
-    def fault(reason: str, column: str | None) -> Column:
-        return F.struct(F.lit(reason).alias("reason"), F.lit(column).cast("string").alias("bad_column"))
 
-    first = F.when(F.size("fields") != len(texts), fault("bad_field_count", None))
-    for field in sorted(texts, key=lambda field: REASONS.index(_reason(field))):
-        is_unreadable = F.col(field.name).isNull() & texts[field].isNotNull()
-        first = first.when(is_unreadable, fault(_reason(field), field.name))
-    return first
+def _value_sql(field: Field) -> str:
+    """The value of a field, or null if its text does not fit the column."""
+    value = f"try_cast({_text(field)} AS {field.type.simpleString()})"
+    # Nearly all lines are well formed as a whole, which spares them a pattern match for every field.
+    fits = f"(is_well_formed OR {_has_shape_sql(_text(field), _SHAPES[_reason(field)])})"
+    if field.bounds is not None:
+        fits += f" AND {value} BETWEEN {field.bounds[0]} AND {field.bounds[1]}"
+    return f"CASE WHEN {fits} THEN {value} END"
+
+
+def _first_fault_sql(table: Table) -> str:
+    faults = [(f"field_count <> {len(table.fields)}", "bad_field_count", "NULL")]
+    for field in sorted(table.fields, key=lambda field: REASONS.index(_reason(field))):
+        faults.append((f"{field.name} IS NULL AND {_text(field)} IS NOT NULL", _reason(field), f"'{field.name}'"))
+    branches = [
+        f"WHEN {condition} THEN named_struct('reason', '{reason}', 'bad_column', {column})"
+        for condition, reason, column in faults
+    ]
+    return f"CASE {' '.join(branches)} END"

@@ -21,7 +21,7 @@ def join(folder: PathLike, *names: str) -> str:
 
 def locate(spark: SparkSession, path: PathLike) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(os.fspath(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

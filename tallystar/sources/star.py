@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,6 +110,19 @@ def ignoring_case(star: StarTables) -> Star:
     return Star(fold(star.sales), fold(star.customers), fold(star.products))
 
 
+def ordered_between(star: StarTables, first: date | None = None, last: date | None = None) -> Star:
+    """The star with only the sales from the ``first`` to the ``last`` day. Either end can be left open.
+
+    The filter reaches the scan, so stretches of a Parquet file that lie outside the period are not read.
+    """
+    sales = dated(star.sales)
+    if first is not None:
+        sales = sales.where(F.col("order_date") >= first)
+    if last is not None:
+        sales = sales.where(F.col("order_date") <= last)
+    return Star(sales, star.customers, star.products)
+
+
 def dated(sales: DataFrame) -> DataFrame:
     """The lines with an order date. Analyses over time use these; plain totals count undated lines too."""
     return sales.where(F.col("order_date").isNotNull())

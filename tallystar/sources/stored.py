@@ -13,6 +13,7 @@ The current rows are those of the latest full version and the changes after it.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ from tallystar.operators.joins import lookup_join
 from tallystar.operators.membership import matches
 from tallystar.sources import files
 
+log = logging.getLogger(__name__)
+
 _FOLDER_NAME = re.compile(r"(\d+)-(full|change)-([\w.-]+)", re.ASCII)
 _VERSION = "_version"
 
@@ -105,6 +108,7 @@ class StoredTable:
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-' only, not {label!r}.")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).parquet(version.folder)
+        log.info("Stored %s.", version.folder)
         self.schema = rows.schema
         return version
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from abc import ABC, abstractmethod
 
@@ -13,6 +14,8 @@ from tallystar.session import temporary_settings, unset_among
 from tallystar.sources import files
 from tallystar.sources.stored import KeyedTable, StoredTable
 
+log = logging.getLogger(__name__)
+
 FILES_PER_BATCH = 1_000
 
 # These two groups of settings apply unless the session has its own choice.
@@ -79,7 +82,7 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         if self.result.last_label() == label:
-            # The rows were stored before the stop, but the state has yet to see them.
+            log.info("Batch %d was stored before the stop. Only the state has yet to see it.", batch_id)
             batch.write.format("noop").mode("append").save()
         else:
             self._store(batch, label)

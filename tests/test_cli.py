@@ -81,6 +81,13 @@ def test_rules_and_case_can_be_chosen(tallystar, tables):
     assert "5-10" in tallystar("run", "product_cost_segments", "--rules", '{"cost_edges": [5, 10]}', *source)[1]
 
 
+def test_a_period_includes_its_first_and_last_day(tallystar, tables):
+    days = ["2023-12-31", "2024-01-01", "2024-06-30", "2024-07-01", None]
+    folder = tables(sales=[sale(on=day, amount=10**position) for position, day in enumerate(days)])
+    period = ("--since", "2024-01-01", "--until", "2024-06-30")
+    assert "|110 " in tallystar("run", "total_sales", *period, "--tables", folder)[1]
+
+
 def test_a_result_can_be_written_for_a_spreadsheet(tallystar, tables, tmp_path):
     source = ("--tables", tables(customers=[{"customer_key": 1, "country": ' Isle "A", B '}]))
     assert tallystar("run", "customers_by_country", "--csv", tmp_path / "out", *source) == (0, "")

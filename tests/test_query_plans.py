@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
-from tallystar import analyses
+from tallystar import analyses, open_star, ordered_between
+from tallystar.schema import STAR_TABLES
 from tallystar.session import temporary_settings
+from tallystar.sources.exports import read_export
 from tests.support import final_plan
 
 
+@pytest.fixture(autouse=True)
+def unabridged_plans(spark):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield
+
+
 @pytest.fixture
 def plan_of(spark, odd_folder):
-    def plan(name):
-        with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-            return final_plan(getattr(analyses, name)(spark, odd_folder))
-
-    return plan
+    return lambda name: final_plan(getattr(analyses, name)(spark, odd_folder))
 
 
 def fact_scans(plan):
@@ -66,3 +71,16 @@ def test_lines_that_meet_a_large_dimension_are_salted_and_still_pruned(plan_of,
     plan = plan_of(name)
     assert "SPARK_PARTITION_ID" in plan
     assert "shipping_date" not in fact_scans(plan)[0]
+
+
+def test_a_period_reaches_the_scan(spark, odd_folder):
+    star = ordered_between(open_star(spark, odd_folder), last=date(2020, 12, 31))
+    (scan,) = fact_scans(final_plan(analyses.total_sales(spark, star)))
+    assert "LessThanOrEqual(order_date,2020-12-31)" in scan
+
+
+@pytest.mark.parametrize("table", STAR_TABLES, ids=lambda table: table.name)
+def test_the_code_that_checks_export_lines_is_short_enough_to_be_compiled(spark, tmp_path, capsys, table):
+    """The JVM only interprets a method of more than 8,000 bytes, which halves the speed of a load."""
+    read_export(spark, tmp_path, table).where("outcome != 'header'").explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
