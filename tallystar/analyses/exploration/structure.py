@@ -23,16 +23,16 @@ def list_tables(warehouse: Warehouse) -> DataFrame:
 
     def describe(name: str, is_view: bool) -> DataFrame:
         row_count = "CAST(NULL AS BIGINT) AS row_count" if is_view else "count(*) AS row_count FROM IDENTIFIER(:table)"
-        return spark.sql(f"SELECT {row_count}", {"table": warehouse.qualified(name)}).select(
+        return spark.sql(f"SELECT {row_count}", {"table": warehouse.namespace.qualified(name)}).select(
             F.lit(catalog).alias("table_catalog"),
-            F.lit(warehouse.namespace).alias("table_schema"),
+            F.lit(warehouse.namespace.name).alias("table_schema"),
             F.lit(name.lower()).alias("table_name"),
             F.lit("VIEW" if is_view else "BASE TABLE").alias("table_type"),
             "row_count",
         )
 
-    views = warehouse.view_names()
-    return stacked([describe(name, name in views) for name in warehouse.object_names()])
+    views = warehouse.namespace.view_names()
+    return stacked([describe(name, name in views) for name in warehouse.namespace.object_names()])
 
 
 def column_profile(spark: SparkSession, source: WarehouseSource, tables: Sequence[Table] = STAR_TABLES) -> DataFrame:
@@ -47,7 +47,7 @@ def column_profile(spark: SparkSession, source: WarehouseSource, tables: Sequenc
 
 def _profile_columns(warehouse: Warehouse, table: Table) -> DataFrame:
     rows = warehouse.table(table)
-    declared = warehouse.declared_types(table)
+    declared = warehouse.namespace.declared_types(table)
     profiles = []
     for position, field in enumerate(rows.schema, start=1):
         limit = _LIMITED_TEXT.fullmatch(declared[field.name])

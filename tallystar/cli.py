@@ -22,9 +22,10 @@ from tallystar.plans import analysis, loading, publishing, validation
 from tallystar.schema import CUSTOMER_FEED, SALES_FEED, STAR_TABLES
 from tallystar.session import build_session
 from tallystar.sources import files, scratch
+from tallystar.sources.catalog import NamespaceInUse
 from tallystar.sources.results import Results
 from tallystar.sources.star import Source, ignoring_case, ordered_between
-from tallystar.sources.warehouse import DEFAULT_NAMESPACE, NamespaceInUse, Warehouse, open_warehouse
+from tallystar.sources.warehouse import DEFAULT_NAMESPACE, Warehouse, open_warehouse
 from tallystar.streaming.customers import CustomerSegments
 from tallystar.streaming.exports import SalesFileLoader
 from tallystar.streaming.orders import OrderTotals
@@ -162,7 +163,7 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Drop the namespace with all it holds, load all three exports and publish the reports."""
+    """Reset the namespace, load all three exports and publish the reports."""
     warehouse = Warehouse(spark, args.warehouse, args.namespace)
     return publishing.exports_to_reports(warehouse, loading.ExportFolders.below(args.exports), args.as_of, args.strict)
 

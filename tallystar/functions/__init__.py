@@ -1,4 +1,4 @@
-"""Column expressions that fix the arithmetic, calendar and segment rules of every analysis.
+"""Column expressions that fix the arithmetic, calendar, text and segment rules of every analysis.
 
 Rules that the report views share with the DataFrame jobs also exist as SQL text (``*_sql``), because a
 catalog view can only be defined in SQL. The column form is built from that text, so each rule is stated once.

@@ -40,7 +40,7 @@ def report_totals(warehouse: Warehouse) -> DataFrame:
     measures = ["total_orders", "total_sales", "total_quantity"]
 
     def report(name: str, segment: str, last_order_date: str) -> DataFrame:
-        return warehouse.spark.table(warehouse.qualified(name)).select(
+        return warehouse.namespace.read(name).select(
             F.lit(name).alias("report_name"),
             F.col(segment).alias("segment"),
             *measures,

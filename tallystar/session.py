@@ -30,11 +30,21 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    for name, value in unset_among(spark, DEFAULT_SETTINGS).items():
+    for name, value in unset_among(spark, DEFAULT_SETTINGS | single_machine_settings(spark)).items():
         spark.conf.set(name, value)
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core in place of Spark's 200. Nothing on a cluster, where the data decides."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": cores} if is_single_machine(spark) else {}
+
+
 def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of ``settings`` for which the session has no choice of its own."""
     return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}

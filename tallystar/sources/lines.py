@@ -20,6 +20,9 @@ from tallystar.sources import files
 MIN_SPLIT_BYTES = 4 << 20
 MAX_SPLIT_BYTES = 256 << 20
 
+# A stream cannot know the size of its batches in advance.
+STREAM_SPLIT_BYTES = 32 << 20
+
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 _READER_SETTINGS = {
@@ -44,7 +47,7 @@ def read_lines(spark: SparkSession, folder: files.PathLike) -> DataFrame:
 def watch_lines(spark: SparkSession, folder: files.PathLike, files_per_batch: int) -> DataFrame:
     """``read_lines`` as a stream of the files that arrive."""
     reader = private_session(spark, _READER_SETTINGS)
-    _set_split_size(reader, MAX_SPLIT_BYTES // 8)
+    _set_split_size(reader, STREAM_SPLIT_BYTES)
     lines = _named_lines(files.arriving_files(reader, files_per_batch).text(os.fspath(folder), **_TEXT_OPTIONS))
     # Hand the stream over to the caller's session, whose ``streams`` and listeners should know the query.
     view = f"lines_{uuid.uuid4().hex}"

@@ -15,7 +15,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.session import run_together
+from tallystar.session import is_single_machine, run_together
 from tallystar.sources import files
 
 # Everything that this process writes lies below a folder of this name, and nothing else is ever removed.
@@ -34,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return _single_machine_folder()
 

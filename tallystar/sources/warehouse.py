@@ -18,14 +18,12 @@ import uuid
 from collections.abc import Mapping
 from contextlib import suppress
 from dataclasses import asdict, dataclass
-from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.functions.text import quoted
 from tallystar.schema import CUSTOMERS, PRODUCTS, SALES, STAR_TABLES, Table
 from tallystar.sources import files, scratch
+from tallystar.sources.catalog import CatalogNamespace
 from tallystar.sources.exports import REJECTED_LINE
 from tallystar.sources.star import table_path
 from tallystar.sources.stored import StoredTable
@@ -33,10 +31,6 @@ from tallystar.sources.stored import StoredTable
 DEFAULT_NAMESPACE = "gold"
 
 
-class NamespaceInUse(ValueError):
-    """The namespace holds data that is not the warehouse's. Move or drop that first, or use another namespace."""
-
-
 @dataclass(frozen=True)
 class Contents:
     """Where a table's rows are, and the lines that were set aside when they were loaded."""
@@ -67,11 +61,9 @@ class Warehouse:
     """A handle on the warehouse at ``location``. Every analysis accepts it as its source."""
 
     def __init__(self, spark: SparkSession, location: files.PathLike, namespace: str = DEFAULT_NAMESPACE) -> None:
-        if not re.fullmatch(r"\w+", namespace, re.ASCII):
-            raise ValueError(f"A namespace may hold letters, digits and '_' only, not {namespace!r}.")
         self.spark = spark
         self.location = files.qualified(spark, location)
-        self.namespace = namespace.lower()
+        self.namespace = CatalogNamespace(spark, namespace)
 
     @classmethod
     def open(cls, spark: SparkSession, location: files.PathLike, namespace: str = DEFAULT_NAMESPACE) -> Warehouse:
@@ -79,7 +71,7 @@ class Warehouse:
         warehouse = cls(spark, location, namespace)
         record = warehouse._read_record()
         warehouse._register_tables(record.tables)
-        listed = warehouse.view_names()
+        listed = warehouse.namespace.view_names()
         warehouse._register_views({name: query for name, query in record.views.items() if name not in listed})
         return warehouse
 
@@ -100,31 +92,15 @@ class Warehouse:
     def products(self) -> DataFrame:
         return self.table(PRODUCTS)
 
-    def qualified(self, name: str) -> str:
-        """How SQL refers to a table or view of this warehouse."""
-        return f"`{self.namespace}`.`{name}`"
-
     def table(self, table: Table) -> DataFrame:
         """The rows that ``table`` has now. The DataFrame keeps showing them after a later load."""
-        return self.spark.table(self.qualified(table.name))
+        return self.namespace.read(table.name)
 
     def rejected_lines(self, table: Table) -> DataFrame:
         """The lines set aside by the load that ``table`` shows, with their file name and a reason."""
         rejects = self.contents()[table].rejects
         return files.read_parquet(self.spark, REJECTED_LINE, [rejects] if rejects else [])
 
-    def object_names(self) -> list[str]:
-        """The tables and views that the catalog lists in the namespace."""
-        return self._listed("TABLES")
-
-    def view_names(self) -> list[str]:
-        return self._listed("VIEWS")
-
-    def declared_types(self, table: Table) -> dict[str, str]:
-        """Each column's type as the catalog has it, including the length limit of text."""
-        columns = self.spark.sql(f"DESCRIBE {self.qualified(table.name)}").collect()
-        return {column.col_name: column.data_type for column in columns}
-
     def storage(self, table: Table) -> StoredTable:
         """Where the loads of ``table`` are written. Writing there changes nothing until ``switch_to``."""
         return StoredTable(self.spark, files.join(self.location, table.name))
@@ -148,7 +124,7 @@ class Warehouse:
 
     def reset_to(self, contents: Mapping[Table, Contents]) -> None:
         """Drop the namespace and create it afresh with nothing but the given tables."""
-        self.drop_namespace()
+        self.namespace.drop()
         self._write_record(_Record(dict(contents), {}))
         self._register_tables(contents)
 
@@ -168,22 +144,6 @@ class Warehouse:
         root = files.qualified(self.spark, folder)
         self.switch_to({table: Contents(table_path(root, table)) for table in STAR_TABLES})
 
-    def drop_namespace(self) -> None:
-        """Drop the namespace with every table and view in it, but never a file.
-
-        The warehouse's own tables are external, so their files stay. The catalog would delete those of managed
-        tables and anything in the namespace's folder. If there are any, this raises ``NamespaceInUse`` instead.
-        """
-        catalog = self.spark.catalog
-        if not catalog.databaseExists(f"`{self.namespace}`"):
-            return
-        home = unquote(catalog.getDatabase(f"`{self.namespace}`").locationUri)
-        at_risk = {name for name in self.object_names() if self._describe(name)["type"] == "MANAGED"}
-        at_risk.update(files.names_in(self.spark, home))
-        if at_risk:
-            raise NamespaceInUse(f"Dropping {self.namespace} would delete the files of {', '.join(sorted(at_risk))}.")
-        self.spark.sql(f"DROP NAMESPACE `{self.namespace}` CASCADE")
-
     @property
     def _records(self) -> str:
         return files.join(self.location, "_contents")
@@ -202,46 +162,15 @@ class Warehouse:
         number = max((int(name.removesuffix(".json")) for name in self._record_names()), default=0) + 1
         files.write_text(self.spark, files.join(self._records, f"{number:09d}.json"), record.to_json())
 
-    def _listed(self, kind: str) -> list[str]:
-        listing = self.spark.sql(f"SHOW {kind} IN `{self.namespace}`").collect()
-        return sorted(name for _, name, is_temporary in listing if not is_temporary)
-
-    def _describe(self, name: str) -> dict[str, Any]:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()[0])
-
     def _register_tables(self, contents: Mapping[Table, Contents]) -> None:
-        # The namespace gets an empty folder of its own, because the catalog removes that folder with it.
-        home = quoted(files.join(self.location, "_namespace"))
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION {home}")
-        existing = self.object_names()
+        self.namespace.create(files.join(self.location, "_namespace"))
         for table, shown in contents.items():
-            if table.name in existing:
-                self._move(table, shown.rows)
-            else:
-                self._declare(table, shown.rows)
-
-    def _declare(self, table: Table, folder: str) -> None:
-        columns = ", ".join(field.declaration for field in table.fields)
-        self.spark.sql(f"CREATE TABLE {self.qualified(table.name)} ({columns}) USING parquet LOCATION {quoted(folder)}")
-
-    def _move(self, table: Table, folder: str) -> None:
-        name, entry = self.qualified(table.name), self._describe(table.name)
-        if entry["type"] != "EXTERNAL":
-            raise NamespaceInUse(f"{name} was not declared by this warehouse.")
-        if files.qualified(self.spark, entry["location"]) == folder:
-            return
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(folder)}")
-        declared = [" ".join(column) for column in self.declared_types(table).items()]
-        if declared != [field.declaration for field in table.fields]:
-            # Spark's in-memory catalog forgets the length limits when a table moves.
-            self.spark.sql(f"DROP TABLE {name}")
-            self._declare(table, folder)
+            self.namespace.point_table(table, shown.rows)
 
     def _register_views(self, queries: Mapping[str, str]) -> None:
-        customers, products, sales = (self.qualified(table.name) for table in (CUSTOMERS, PRODUCTS, SALES))
+        customers, products, sales = (self.namespace.qualified(table.name) for table in (CUSTOMERS, PRODUCTS, SALES))
         for name, query in queries.items():
-            definition = query.format(sales=sales, customers=customers, products=products)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {definition}")
+            self.namespace.define_view(name, query.format(sales=sales, customers=customers, products=products))
 
 
 # What a job that needs the catalog accepts: a warehouse, or a folder of Parquet tables to adopt.

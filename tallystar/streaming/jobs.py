@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.schema import SALES_FEED
-from tallystar.session import temporary_settings, unset_among
+from tallystar.session import single_machine_settings, temporary_settings, unset_among
 from tallystar.sources import files
 from tallystar.sources.stored import KeyedTable, StoredTable
 
@@ -58,7 +58,9 @@ class StreamJob(ABC):
         checkpoint = files.qualified(self.spark, files.join(self.folder, "checkpoint"))
         writer = self._changes(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-        settings = STATE_SETTINGS | (MOUNTED_DISK_SETTINGS if checkpoint.startswith("file:") else {})
+        settings = STATE_SETTINGS | single_machine_settings(self.spark)
+        if checkpoint.startswith("file:"):
+            settings |= MOUNTED_DISK_SETTINGS
         with temporary_settings(self.spark, unset_among(self.spark, settings)):
             return writer.option("checkpointLocation", checkpoint).start()
 

@@ -52,24 +52,24 @@ def test_the_views_hold_the_two_reports(spark, odd_folder, warehouse, tmp_path,
     publishing.publish_reports(spark, warehouse, tmp_path, CLOSING_DATE)
     analyst = spark.newSession()
     for view, report in (("report_customers", "customer_report"), ("report_products", "product_report")):
-        assert_matches_sql(analyst.sql(f"SELECT * FROM {warehouse.namespace}.{view}"), odd_folder, SPECS[report])
+        assert_matches_sql(analyst.sql(f"SELECT * FROM {warehouse.namespace.name}.{view}"), odd_folder, SPECS[report])
     assert_matches_sql(Results(spark, tmp_path).read("category_share"), odd_folder, SPECS["category_share"])
 
 
 def test_the_views_follow_a_reload(spark, warehouse):
     publishing.publish_reports(spark, warehouse).collect()
     warehouse.replace_rows(SALES, frame(spark, SALES, [sale(product=777, amount=42)]))
-    assert rows_of(spark.table(warehouse.qualified("report_products")), "product_key", "total_sales") == [(None, 42)]
+    assert rows_of(warehouse.namespace.read("report_products"), "product_key", "total_sales") == [(None, 42)]
 
 
 def test_the_table_list_comes_from_the_catalog(spark, warehouse):
     spark.range(1).createOrReplaceTempView("another_jobs_view")
-    spark.sql(f"CREATE VIEW {warehouse.qualified('Extra')} AS SELECT 1 AS one")
+    spark.sql(f"CREATE VIEW {warehouse.namespace.qualified('Extra')} AS SELECT 1 AS one")
     listed = dict(rows_of(publishing.table_profile(spark, warehouse), "table_name", "table_type"))
     tables = dict.fromkeys(["dim_customers", "dim_products", "fact_sales"], "BASE TABLE")
     assert listed == tables | {"extra": "VIEW"}
 
 
 def test_any_namespace_with_the_three_tables_is_a_source(spark, odd_folder, warehouse):
-    star = CatalogStar(spark, f"spark_catalog.{warehouse.namespace}")
+    star = CatalogStar(spark, f"spark_catalog.{warehouse.namespace.name}")
     assert_matches_sql(analyses.kpi_summary(spark, star), odd_folder, SPECS["kpi_summary"])

@@ -15,9 +15,9 @@ from tallystar.plans.publishing import exports_to_reports
 from tallystar.plans.validation import validate_export_files
 from tallystar.schema import CUSTOMERS, PRODUCTS, SALES
 from tallystar.session import temporary_settings
+from tallystar.sources.catalog import NamespaceInUse
 from tallystar.sources.exports import read_export
 from tallystar.sources.star import read_table
-from tallystar.sources.warehouse import NamespaceInUse
 from tallystar.streaming.exports import SalesFileLoader
 from tests.support import assert_same_rows, final_plan, rows_of
 
@@ -151,7 +151,7 @@ def test_a_refresh_replaces_the_rows_and_keeps_the_declaration(spark, warehouse,
     export = write_export(tmp_path / "in", [line(), line()])
     for _ in ("refresh", "repeat"):
         assert load_table(warehouse, SALES, export).count() == 2
-    assert warehouse.declared_types(SALES)["order_number"] == "varchar(50)"
+    assert warehouse.namespace.declared_types(SALES)["order_number"] == "varchar(50)"
     assert load_table(warehouse, SALES, write_export(tmp_path / "none", [])).count() == 0
 
 
@@ -196,9 +196,9 @@ def test_validation_judges_each_file(spark, exports, tmp_path):
 
 def test_a_rebuild_starts_from_nothing(spark, warehouse, exports):
     rebuild_warehouse(warehouse, exports)
-    spark.sql(f"CREATE VIEW {warehouse.qualified('leftover')} AS SELECT 1 AS one")
+    spark.sql(f"CREATE VIEW {warehouse.namespace.qualified('leftover')} AS SELECT 1 AS one")
     rebuild_warehouse(warehouse, exports)
-    assert warehouse.object_names() == ["dim_customers", "dim_products", "fact_sales"]
+    assert warehouse.namespace.object_names() == ["dim_customers", "dim_products", "fact_sales"]
     summary = rows_of(load_summary(warehouse))
     assert len(summary) == 30
     assert {("fact_sales", "customer_key", 2, 2, 0, 2), ("fact_sales", "due_date", 2, 2, 2, 0)} < set(summary)
@@ -206,16 +206,16 @@ def test_a_rebuild_starts_from_nothing(spark, warehouse, exports):
 
 def test_a_rebuild_does_not_delete_the_files_of_other_tables(spark, warehouse, exports):
     rebuild_warehouse(warehouse, exports)
-    spark.range(3).write.saveAsTable(warehouse.qualified("budget"))
+    spark.range(3).write.saveAsTable(warehouse.namespace.qualified("budget"))
     with pytest.raises(NamespaceInUse, match="budget"):
         rebuild_warehouse(warehouse, exports)
-    assert spark.table(warehouse.qualified("budget")).count() == 3
+    assert warehouse.namespace.read("budget").count() == 3
     assert warehouse.sales.count() == 2
 
 
 def test_a_rebuild_does_not_delete_a_namespace_folder_that_holds_files(spark, warehouse, exports, tmp_path):
     kept = write_export(tmp_path / "my files 100%", [line()])
-    spark.sql(f"CREATE NAMESPACE {warehouse.namespace} LOCATION '{kept}'")
+    spark.sql(f"CREATE NAMESPACE {warehouse.namespace.name} LOCATION '{kept}'")
     with pytest.raises(NamespaceInUse, match="part.csv"):
         rebuild_warehouse(warehouse, exports)
     assert (kept / "part.csv").exists()
@@ -224,7 +224,7 @@ def test_a_rebuild_does_not_delete_a_namespace_folder_that_holds_files(spark, wa
 def test_a_stopped_run_publishes_nothing_and_resumes(spark, warehouse, exports, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         exports_to_reports(warehouse, ExportFolders(exports.customers, exports.products, tmp_path / "missing"))
-    assert not spark.catalog.databaseExists(warehouse.namespace)
+    assert not spark.catalog.databaseExists(warehouse.namespace.name)
     assert warehouse.contents() == {}
 
     totals = exports_to_reports(warehouse, exports, date(2025, 1, 1))
@@ -245,9 +245,9 @@ def test_a_resumed_run_notices_new_files(warehouse, exports, tmp_path):
 
 def test_a_new_session_finds_the_warehouse_again(spark, warehouse, exports, tmp_path):
     rebuild_warehouse(warehouse, exports)
-    warehouse.drop_namespace()
+    warehouse.namespace.drop()
     (tmp_path / "the shop's warehouse/_contents/000000009.json").write_text('{"half written')
-    assert Warehouse.open(spark, warehouse.location, warehouse.namespace).sales.count() == 2
+    assert Warehouse.open(spark, warehouse.location, warehouse.namespace.name).sales.count() == 2
 
 
 def test_a_namespace_cannot_carry_sql(spark, tmp_path):
