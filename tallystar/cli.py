@@ -121,6 +121,7 @@ def build_parser() -> ArgumentParser:
 
     load.add_argument("table", choices=TABLES)
     load.add_argument("--export", required=True, help="the folder with the table's export files")
+    load.add_argument("--dry-run", action="store_true", help="only count the rows that would be added and removed")
     run.add_argument("name", choices=RUNNABLE, metavar="name", help="see 'tallystar list'")
     run.add_argument("--set", nargs=2, action="append", default=[], metavar=("OPTION", "VALUE"), help="such as: n 10")
     run.add_argument("--rules", type=SegmentRules.from_json, help="segment thresholds, such as: {\"vip_spending\": 80}")
@@ -159,7 +160,12 @@ def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the rows of one table with an export."""
     warehouse = Warehouse.open(spark, args.warehouse, args.namespace)
-    return loading.load_table(warehouse, TABLES[args.table], args.export, args.strict)
+    table = TABLES[args.table]
+    if not args.dry_run:
+        return loading.load_table(warehouse, table, args.export, args.strict)
+    if table not in warehouse.contents():
+        raise UsageError(f"Nothing has been loaded into {table.name} that the export could be compared with.")
+    return validation.preview_load(warehouse, table, args.export)
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.functions.arithmetic import sum_or_zero
 from tallystar.operators.stacking import stacked
 from tallystar.plans.loading import ExportFolders
+from tallystar.schema import Table
 from tallystar.sources import files
 from tallystar.sources.exports import HEADER, OUTCOME, REASONS, REJECTED, REJECTED_LINE, VALID, read_export
 from tallystar.sources.results import Results
 from tallystar.sources.scratch import materialize, release
+from tallystar.sources.warehouse import Warehouse
 
 
 def validate_export_files(
@@ -38,3 +41,29 @@ def validate_export_files(
     results.write({"export_files": verdicts, "rejected_lines": lines.where(outcome == REJECTED).drop(OUTCOME)})
     release(lines)
     return results.read("export_files")
+
+
+def preview_load(warehouse: Warehouse, table: Table, folder: files.PathLike) -> DataFrame:
+    """What loading the export in ``folder`` would do to ``table``, in one row. Nothing is written.
+
+    A load replaces all rows, so a truncated export shows here as many ``removed_rows``. Rows are compared
+    whole and each copy counts: an edited row is one removed and one added.
+    """
+    outcome, stored, arriving = F.col(OUTCOME), F.col("stored"), F.col("arriving")
+    copies = (
+        stacked([read_export(warehouse.spark, folder, table), warehouse.table(table)])
+        .groupBy(*table.columns)
+        .agg(
+            F.count_if(outcome.isNull()).alias("stored"),
+            F.count_if(outcome == VALID).alias("arriving"),
+            F.count_if(outcome == REJECTED).alias("rejected"),
+        )
+    )
+    unchanged = F.least(stored, arriving)
+    return copies.agg(
+        F.lit(table.name).alias("table_name"),
+        sum_or_zero(unchanged).alias("unchanged_rows"),
+        sum_or_zero(arriving - unchanged).alias("added_rows"),
+        sum_or_zero(stored - unchanged).alias("removed_rows"),
+        sum_or_zero("rejected").alias("rejected_lines"),
+    )

@@ -69,8 +69,10 @@ def test_a_later_command_can_query_the_published_views(spark, tallystar, namespa
     tallystar("rebuild", "--exports", exports, *warehouse)
     spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
     assert "Ada Lee" in tallystar("sql", f"SELECT * FROM {namespace}.report_customers", *warehouse)[1]
+    load = ("load", "fact_sales", "--export", exports / "sales", *warehouse)
+    assert "unchanged_rows" in tallystar(*load, "--dry-run")[1]
     assert tallystar("superseded", *warehouse) == (0, "")
-    tallystar("load", "fact_sales", "--export", exports / "sales", *warehouse)
+    tallystar(*load)
     assert "fact_sales/000001-full" in tallystar("superseded", *warehouse)[1]
 
 

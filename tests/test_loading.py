@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import random
 import re
 import uuid
 from datetime import date
@@ -12,7 +13,7 @@ import pytest
 from tallystar import Results, Warehouse
 from tallystar.plans.loading import ExportFolders, ExportRefused, load_summary, load_table, rebuild_warehouse
 from tallystar.plans.publishing import exports_to_reports
-from tallystar.plans.validation import validate_export_files
+from tallystar.plans.validation import preview_load, validate_export_files
 from tallystar.schema import CUSTOMERS, PRODUCTS, SALES
 from tallystar.session import temporary_settings
 from tallystar.sources.catalog import NamespaceInUse
@@ -95,6 +96,44 @@ def test_every_line_is_loaded_or_rejected_for_its_first_fault(warehouse, tmp_pat
     assert loaded.count() == len(VERDICTS) - len(rejected)
 
 
+def parsed_by_hand(text):
+    """The row for a sales line, or None if the line does not fit."""
+    bits = {"bigint": 63, "int": 31}
+
+    def value(field, text):
+        kind = field.type.simpleString()
+        if kind == "string" and len(text) <= 50:
+            return text
+        if kind == "date" and date.fromisoformat(text).isoformat() == text:
+            return date.fromisoformat(text)
+        if "int" in kind and text.isascii() and text.removeprefix("-").isdigit():
+            low, high = field.bounds or (-(2 ** bits[kind]), 2 ** bits[kind] - 1)
+            if low <= int(text) <= high:
+                return int(text)
+        raise ValueError(text)
+
+    try:
+        fields = zip(SALES.fields, text.split(","), strict=True)
+        return tuple(value(field, part) if part else None for field, part in fields)
+    except ValueError:
+        return None
+
+
+def test_randomly_damaged_lines_load_as_they_would_by_hand(warehouse, tmp_path):
+    rng = random.Random(4)
+    on_the_edge = line(order_number="x" * 50, product_key="922337203685477580", sales_amount="214748364", quantity="25")
+    insertions = ["", *"0123789,-+. \t\x00\x85\u2028\ufeff٣x"]
+
+    def damaged(text):
+        place = rng.randrange(len(text))
+        return text[:place] + rng.choice(insertions) + text[place + rng.randrange(2) :]
+
+    lines = [damaged(damaged(rng.choice([line(), on_the_edge]))) for _ in range(3_000)]
+    expected = list(filter(None, map(parsed_by_hand, lines)))
+    assert 200 < len(expected) < 2_800
+    assert_same_rows(rows_of(load_table(warehouse, SALES, write_export(tmp_path / "in", lines))), expected)
+
+
 def test_text_is_kept_as_it_is_and_only_empty_fields_are_null(warehouse, tmp_path):
     export = write_export(tmp_path / "in", [line(order_number=' "A" ', price="-07"), ",,,,,,,,"])
     loaded = load_table(warehouse, SALES, export)
@@ -180,6 +219,14 @@ def test_the_rows_that_a_table_shows_are_never_offered_for_expiry(warehouse, exp
     assert warehouse.superseded() == [f"{warehouse.location}/fact_sales/000001-full-load"]
 
 
+def test_a_preview_counts_each_copy_and_changes_nothing(warehouse, tmp_path):
+    blank = ",,,,,,,,"
+    load_table(warehouse, SALES, write_export(tmp_path / "old", [line(), line(), line(), line(price="1"), blank]))
+    export = write_export(tmp_path / "new", [line(), line(price="2"), blank, blank, ""])
+    assert rows_of(preview_load(warehouse, SALES, export)) == [("fact_sales", 2, 2, 3, 1)]
+    assert len(warehouse.storage(SALES).versions()) == 1
+
+
 def test_validation_judges_each_file(spark, exports, tmp_path):
     write_export(tmp_path / "exports/sales", [], name="empty.csv")
     assert_same_rows(
