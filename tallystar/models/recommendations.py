@@ -17,7 +17,7 @@ from tallystar.models.kmeans import assign_clusters
 from tallystar.models.settings import SEED, TEST_YEAR
 from tallystar.operators.joins import lookup_join
 from tallystar.operators.ordering import running_totals
-from tallystar.sources.scratch import materialize
+from tallystar.sources.scratch import materialize, release
 from tallystar.sources.star import Source, open_star
 
 TASTE_DIMENSIONS = 16
@@ -44,11 +44,12 @@ def product_recommendations(
         .groupBy("customer_key", "product_key")
         .agg(F.pow(0.5, F.datediff(start, F.max("order_date")) / HALF_LIFE_DAYS).alias("weight"))
     )
-    customers = materialize(_taste_groups(purchases, groups))
-    purchases = materialize(lookup_join(purchases, customers, "customer_key"))
-    rankings = materialize(_group_rankings(purchases, customers, groups))
-    chosen = _first_free_places(customers, lookup_join(purchases, rankings, ["group", "product_key"]), n)
-    return lookup_join(materialize(chosen), rankings, ["group", "place"], "inner").select(
+    customers = _taste_groups(purchases, groups)
+    grouped = materialize(lookup_join(purchases, customers, "customer_key"))
+    rankings = materialize(_group_rankings(grouped, customers, groups))
+    chosen = materialize(_first_free_places(customers, lookup_join(grouped, rankings, ["group", "product_key"]), n))
+    release(purchases, customers, grouped)
+    return lookup_join(chosen, rankings, ["group", "place"], "inner").select(
         "customer_key", "list_position", "product_key", "score"
     )
 
@@ -77,7 +78,9 @@ def _taste_groups(purchases: DataFrame, groups: int) -> DataFrame:
     )
     direction = [F.col(axis) / F.col("length") for axis in axes]
     grouped = assign_clusters(customers, "customer_key", direction, groups, "group", max_passes=10)
-    return grouped.select("customer_key", "group", "bought")
+    stored = materialize(grouped.select("customer_key", "group", "bought"))
+    release(products, customers)
+    return stored
 
 
 def _group_rankings(purchases: DataFrame, customers: DataFrame, groups: int) -> DataFrame:

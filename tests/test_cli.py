@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -104,6 +105,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert len(listing.splitlines()) == 2 * len(RUNNABLE)
 
 
+def test_every_job_is_in_the_manual():
+    manual = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    assert [name for name in RUNNABLE if f"[{name}]" not in manual] == []
+
+
 def test_mistakes_end_with_a_message(tallystar, exports, empty_folder, tmp_path):
     strict_load = ("load", "fact_sales", "--export", exports / "sales", "--warehouse", tmp_path / "new", "--strict")
     mistakes = {
