@@ -33,13 +33,7 @@ from tallystar.streaming.trends import CategoryRevenue, MonthlySales, TopProduct
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
-# What ``run`` offers, by the source that it needs: any star, a warehouse in the catalog, or a folder with the feeds.
-STAR_JOBS = (
-    *[getattr(package, name) for package in (analyses, models) for name in package.__all__ if name != "column_profile"],
-    analysis.measures_analysis,
-    analysis.performance_analysis,
-    analysis.sales_cube,
-)
+# Most of what ``run`` offers takes any star. These need a warehouse in the catalog, or a folder with the feeds.
 CATALOG_JOBS = (
     analyses.column_profile,
     analysis.explore_warehouse,
@@ -47,7 +41,10 @@ CATALOG_JOBS = (
     publishing.table_profile,
 )
 FEED_JOBS = (history.customer_history, history.revenue_by_country_at_sale)
-RUNNABLE = {job.__name__: job for job in (*STAR_JOBS, *CATALOG_JOBS, *FEED_JOBS)}
+
+_EXPORTED_JOBS = [getattr(package, name) for package in (analyses, models) for name in package.__all__]
+_SCHEDULED_JOBS = (analysis.measures_analysis, analysis.performance_analysis, analysis.sales_cube)
+RUNNABLE = {job.__name__: job for job in (*_EXPORTED_JOBS, *_SCHEDULED_JOBS, *CATALOG_JOBS, *FEED_JOBS)}
 
 TABLES = {table.name: table for table in STAR_TABLES}
 MERGES = {"sales": GrowingSales, "customers": CurrentCustomers, "product_report": RunningProductReport}
@@ -218,7 +215,7 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
 
 
 def _source(spark: SparkSession, job: Callable, args: Namespace) -> Source:
-    if job not in STAR_JOBS and (args.ignore_case or args.since or args.until):
+    if job in CATALOG_JOBS + FEED_JOBS and (args.ignore_case or args.since or args.until):
         raise UsageError(f"{args.name} reads the tables as they are. It cannot ignore case or take a period.")
     if job in FEED_JOBS:
         if not args.tables:

@@ -30,7 +30,7 @@ def validate_export_files(
         for name, table, folder in exports
     ]
     # A valid line leaves only its file name here, so this is tiny next to the exports, which are read once.
-    lines = materialize(stacked(checks))
+    lines = materialize(stacked(checks), spark)
     verdicts = lines.groupBy("source", "file_name").agg(
         F.count_if(outcome != HEADER).alias("data_lines"),
         *[F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS],

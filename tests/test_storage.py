@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from tallystar.session import private_session, shuffle_partitions, temporary_settings
 from tallystar.sources import scratch
 from tallystar.sources.stored import MIN_CHANGES_TO_COMPACT, KeyedTable, StoredTable
 from tests.support import assert_same_rows, frame, rows_of
@@ -90,3 +91,11 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)
     assert scratch.shared_folder(configured) == "/shared"
+
+
+def test_a_private_session_inherits_settings_and_keeps_its_own(spark):
+    # A made-up file system option.
+    with temporary_settings(spark, {"fs.example.region": "north", "spark.sql.shuffle.partitions": "7"}):
+        private = private_session(spark, {"spark.sql.files.maxPartitionNum": "3"})
+    assert (private.conf.get("fs.example.region"), shuffle_partitions(private)) == ("north", 7)
+    assert spark.conf.get("spark.sql.files.maxPartitionNum", None) is None

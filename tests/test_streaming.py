@@ -18,18 +18,19 @@ from tallystar.streaming.trends import CategoryRevenue, MonthlySales, TopProduct
 from tests.support import assert_same_rows, frame, message, rows_of, sale, write_parquet
 
 
+def then_stop(write):
+    def interrupted(*arguments):
+        write(*arguments)
+        raise InterruptedError("stopped by the test")
+
+    return interrupted
+
+
 @pytest.fixture
 def deliver(tmp_path, monkeypatch):
     """Hand a job one file. It is stopped after its first write, before Spark records the batch, and restarted."""
     inbox = tmp_path / "inbox"
 
-    def then_stop(write):
-        def interrupted(*arguments):
-            write(*arguments)
-            raise InterruptedError("stopped by the test")
-
-        return interrupted
-
     def run(job, *messages):
         write_parquet(inbox / f"{len(list(inbox.glob('*')))}.parquet", SALES_FEED, messages)
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped by the test"):
@@ -118,6 +119,17 @@ def test_a_running_job_picks_up_files_and_leaves_the_session_as_it_was(spark, tm
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_a_batch_of_files_that_was_stored_before_a_stop_is_not_loaded_again(spark, tmp_path, monkeypatch):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "a.csv").write_text("header\nA,1,1,2024-05-05,,,10,1,10\n")
+    job = SalesFileLoader(spark, tmp_path / "job")
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        patched.setattr(StoredTable, "append", then_stop(StoredTable.append))
+        job.catch_up(job.watch(inbox))
+    assert job.catch_up(job.watch(inbox)).count() == 1
+
+
 def test_each_export_file_is_loaded_once_however_old_it_is(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
