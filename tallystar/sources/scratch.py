@@ -44,11 +44,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.join(shared_folder(spark), _RUN_FOLDER, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, **parquet_options: str) -> DataFrame:
     """Compute ``rows`` once and return them as a table to read many times, in their own session or ``spark``."""
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "table")
-    rows.write.parquet(folder)
+    rows.write.options(**parquet_options).parquet(folder)
     table = spark.read.schema(rows.schema).parquet(folder)
     _written[table] = folder
     return table
