@@ -2,13 +2,31 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.llm.curriculum import plan_curriculum, ramp_to_weights
+from tallystar.llm.embedding_dedup import near_duplicate_vectors
+from tallystar.llm.examples import labelled_examples
+from tallystar.llm.near_dedup import near_duplicate_classes
+from tallystar.llm.neighbours import fit_hashing, nearest_neighbours
+from tallystar.llm.packing import pack_documents
+from tallystar.llm.quality import fit_rule_ensemble
 from tallystar.llm.substring_dedup import remove_repeated_passages
 from tallystar.llm.suffix_dedup import remove_later_copies
+from tallystar.llm.surrogates import replace_personal_data
 from tallystar.llm.texts import SPACES
+from tallystar.llm.toxicity import CATEGORY_CUES, ToxicityChain, fit_toxicity_chain, with_cued_categories
 from tallystar.sources import files
+from tallystar.sources.scratch import release
+
+SOURCE_WEIGHTS = (1, 2, 3)
+QUALITY_THRESHOLD = 0.3
+
+# The session setting that holds the key for surrogates. Spark hides settings with "secret" in their name from logs.
+SURROGATE_SECRET = "spark.tallystar.surrogates.secret"
 
 
 def read_table(spark: SparkSession, folder: files.PathLike, name: str) -> DataFrame:
@@ -16,6 +34,35 @@ def read_table(spark: SparkSession, folder: files.PathLike, name: str) -> DataFr
     return spark.read.parquet(files.join(folder, f"{name}.parquet"))
 
 
+def tokenizer_file(folder: files.PathLike | None = None) -> str:
+    """The byte-level vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise RuntimeError("Set TOKENIZER_DIR to the folder that holds byte_bpe_50k.json.")
+    return files.join(folder, "byte_bpe_50k.json")
+
+
+def surrogate_key(spark: SparkSession) -> bytes | None:
+    """The key in the setting ``SURROGATE_SECRET``, if there is one."""
+    return spark.conf.get(SURROGATE_SECRET, "").encode() or None
+
+
+def toxicity_chain(spark: SparkSession, folder: files.PathLike) -> ToxicityChain:
+    """A chain of the cued categories and the overall label, fitted on the labelled documents of a corpus folder."""
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
+    examples = labelled_examples(read_table(spark, folder, "documents"), labels)
+    chain = fit_toxicity_chain(with_cued_categories(examples), [*CATEGORY_CUES, "toxic"])
+    release(examples)
+    return chain
+
+
+def curriculum_mix(spark: SparkSession, folder: files.PathLike) -> DataFrame:
+    """How many words each document gives, and when, if the sources ramp towards the weights 1, 2 and 3."""
+    docs = read_table(spark, folder, "documents")
+    planned = plan_curriculum(docs, ramp_to_weights(docs, SOURCE_WEIGHTS), volume=1.0, max_epochs=3)
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+
+
 def substring_dedup(spark: SparkSession, folder: files.PathLike) -> DataFrame:
     """What each document loses to repeated runs of 35 words, with a digest of the words that stay."""
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents"), window=35)
@@ -35,3 +82,52 @@ def suffix_array_dedup(spark: SparkSession, folder: files.PathLike) -> DataFrame
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
         "removed_spans",
     )
+
+
+def harmonic_packing(spark: SparkSession, folder: files.PathLike) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
+    return pack_documents(read_table(spark, folder, "documents"), tokenizer_file()).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def minhash_near_dedup(spark: SparkSession, folder: files.PathLike) -> DataFrame:
+    """Each document's class of near copies, at a similarity of 0.8 on five-word shingles."""
+    classes = near_duplicate_classes(read_table(spark, folder, "documents"))
+    return classes.select("doc_id", "class_id", "class_size", "kept")
+
+
+def multiprobe_neighbours(spark: SparkSession, folder: files.PathLike) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    found = nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), 10, fit_hashing(vectors, 10))
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def embedding_near_dedup(spark: SparkSession, folder: files.PathLike) -> DataFrame:
+    """Each embedding's links and component among those of its label, at a cosine of 0.98."""
+    linked = near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.98)
+    return linked.select("vec_id", "n_links", "component_id", "kept", "audited_recall")
+
+
+def rule_ensemble_quality(spark: SparkSession, folder: files.PathLike) -> DataFrame:
+    """Each document's quality score. A fifth of the ids is held out, so that the score can be judged on their labels."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    examples = labelled_examples(docs, read_table(spark, folder, "labels").where(~held_out).select("doc_id", "quality"))
+    ensemble = fit_rule_ensemble(examples)
+    release(examples)
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
+    return ensemble.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def personal_data_surrogates(spark: SparkSession, folder: files.PathLike) -> DataFrame:
+    """Each document's text with surrogates in place of personal data."""
+    rewritten = replace_personal_data(read_table(spark, folder, "documents"), surrogate_key(spark))
+    return rewritten.select("doc_id", "text", "n_replaced", "replacements")
+
+
+def chained_toxicity(spark: SparkSession, folder: files.PathLike) -> DataFrame:
+    """Each document's probability of being toxic, overall and by category."""
+    scored = toxicity_chain(spark, folder).score(read_table(spark, folder, "documents"))
+    return scored.select("doc_id", "toxicity", "is_toxic", "categories")
