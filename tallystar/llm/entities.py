@@ -57,7 +57,7 @@ _PERSON = regex.compile(
     rf"\b(?:(?P<title>{'|'.join(_TITLES)})\.? )+(?:(?P<given>{_CAPITALISED}) )?(?P<surname>{_CAPITALISED})"
     rf"|\b(?P<given>{'|'.join(_GIVEN_NAMES)}) (?!(?P=given)\b)(?P<surname>{_CAPITALISED})"
 )
-_NAME_LIKE = regex.compile(r"\b(?:O')?\p{Lu}\p{L}*+(?:-\p{Lu}\p{L}*+)?\b")
+_NAME_LIKE = regex.compile(r"\b(?:O')?\p{Lu}\p{L}*+\b")
 
 # No pattern above matches without its cue, which Arrow finds many times faster.
 _STRUCTURED_CUE = r"[\p{Nd}@=:_]|AKIA"
@@ -101,9 +101,10 @@ def _names(text: str) -> Iterator[Mention]:
     """A full name or a title introduces a person. Each part of the name then counts wherever the text has it."""
     kinds = {}
     for person in _PERSON.finditer(text):
-        if given := person["given"]:
-            kinds.setdefault(given.lower(), _GIVEN_NAMES.get(given) or _TITLES[person.captures("title")[0]])
-        kinds.setdefault(person["surname"].lower(), _GIVEN_NAMES.get(person["surname"], "surname"))
+        for part in person["given"].split("-") if person["given"] else ():
+            kinds.setdefault(part.lower(), _GIVEN_NAMES.get(part) or _TITLES[person.captures("title")[0]])
+        for part in person["surname"].split("-"):
+            kinds.setdefault(part.lower(), _GIVEN_NAMES.get(part, "surname"))
     for word in _NAME_LIKE.finditer(text) if kinds else ():
         if kind := kinds.get(word[0].lower()):
             yield Mention(*word.span(), kind, word[0].lower())

@@ -77,8 +77,6 @@ def written_like(original: str, kind: str, identity: str) -> str:
 
 
 def _name(dice: _Dice, kind: str, identity: str, attempt: int) -> str:
-    if "-" in identity:
-        return "-".join(_name(dice, kind, part, attempt) for part in identity.split("-"))
     script = _script(identity[0])
     if script not in _LETTERS:
         return _scramble(dice, identity + identity[-1] * attempt)
