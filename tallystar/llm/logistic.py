@@ -12,8 +12,8 @@ import numpy as np
 
 # A term is used if the G statistic of its association with the label reaches this: p is about 1e-4.
 _MIN_EVIDENCE = 15.0
-_TERM_LASSO = 0.1
-_TERM_RIDGE = 0.01
+_TERM_LASSO = 0.02
+_TERM_RIDGE = 0.02
 _DENSE_RIDGE = 1.0
 _STEPS = 600
 _NEVER = -12.0

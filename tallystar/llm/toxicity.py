@@ -38,6 +38,8 @@ _IS_LETTER_OR_DIGIT = bytes(value > 127 or bytes([value]).isalnum() for value in
 # The first byte and length of the UTF-8 forms of Latin-1 signs, and of general punctuation and symbols.
 _WIDE_PUNCTUATION = {0xC2: 2, 0xE2: 3}
 _LOOKUP_BITS = 20
+# Added to the length of a text, so that the rates in a very short one stay moderate.
+_PRIOR_WORDS = 20
 
 # A term is a candidate if this many toxic examples have it, at this many times the rate of the others.
 _MIN_TOXIC_EXAMPLES = 3
@@ -155,14 +157,16 @@ def _collect_features(examples: DataFrame, categories: Sequence[str], terms: np.
 
 
 def _features(column: pa.Array, terms: np.ndarray) -> Features:
-    """The logarithm of each known term's count, and that of the text's length."""
+    """The logarithms of each known term's count and of its count per hundred words, and that of the text's length."""
     owners, hashes, word_counts = _terms(column)
     may_be_known = np.zeros(1 << _LOOKUP_BITS, bool)
     may_be_known[terms >> 64 - _LOOKUP_BITS] = True
     suspects = np.flatnonzero(may_be_known[(hashes >> 64 - _LOOKUP_BITS).view(np.int64)])
     known = suspects[np.isin(hashes[suspects], terms)]
     pairs, counts = np.unique(owners[known] * len(terms) + np.searchsorted(terms, hashes[known]), return_counts=True)
-    return Features(*np.divmod(pairs, len(terms)), np.log2(1 + counts), len(terms), np.log1p(word_counts)[:, None] / 10)
+    rows, columns = np.divmod(pairs, len(terms))
+    values = np.log2(1 + counts) / 2 + np.log2(1 + 100 * counts / (word_counts[rows] + _PRIOR_WORDS))
+    return Features(rows, columns, values, len(terms), np.log1p(word_counts)[:, None] / 10)
 
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
