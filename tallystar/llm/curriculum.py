@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.llm.frames import boxed, stored, unboxed, word_count
+from tallystar.llm.frames import prefixed, stored, unprefixed, word_count
 from tallystar.operators.ordering import running_totals
 from tallystar.session import shuffle_partitions
 
@@ -37,7 +37,7 @@ def plan_curriculum(
     ``seed`` only, not on their partitioning. Other columns pass through.
     """
     planned = _planned(docs, schedules, volume, max_epochs, seed)
-    return unboxed(planned.orderBy(F.asc_nulls_last(F.get("positions", 0)), "turn"), *_PLAN)
+    return unprefixed(planned.orderBy(F.asc_nulls_last(F.get("positions", 0)), "turn"), *_PLAN)
 
 
 def mix_sources(
@@ -46,7 +46,7 @@ def mix_sources(
     """The training stream of ``plan_curriculum``: a row for each time a document is read, sorted by ``position``."""
     planned = _planned(docs, schedules, volume, max_epochs, seed)
     readings = planned.select("row", "turn", F.explode("positions").alias("position"))
-    return unboxed(readings.orderBy("position", "turn"), "position")
+    return unprefixed(readings.orderBy("position", "turn"), "position")
 
 
 def ramp_to_weights(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
@@ -68,7 +68,7 @@ def _planned(docs: DataFrame, schedules: DataFrame, volume: float, max_epochs: i
     # Each source's queue is cut into slices, so that the running total of a large source is spread over all tasks.
     slice_width = 2**62 // shuffle_partitions(docs.sparkSession)
     turn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
-    queued = boxed(docs, key=_source_key(), turn=turn, size=word_count("text"))
+    queued = prefixed(docs, key=_source_key(), turn=turn, size=word_count("text"))
     queued = queued.withColumn("slice", F.expr(f"turn div {slice_width}"))
 
     of_source = Window.partitionBy("key")
@@ -83,7 +83,7 @@ def _planned(docs: DataFrame, schedules: DataFrame, volume: float, max_epochs: i
     )
     targets = _targets(slices.select("key", "source_size").distinct(), schedules, volume, max_epochs)
 
-    so_far = Window.partitionBy("key", "slice").orderBy("turn", "row.doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("key", "slice").orderBy("turn", "given_doc_id").rowsBetween(Window.unboundedPreceding, 0)
     placed = queued.join(slices.join(targets, "key"), ["key", "slice"]).withColumn(
         "middle", F.col("slice_start") + F.sum("size").over(so_far) - F.col("size") / 2
     )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallystar.llm.arrays import bounds_of, owners_of
 from tallystar.llm.cells import fit_codebooks, nearest_cells
 from tallystar.llm.components import components, lowest_connected
-from tallystar.llm.frames import bounded_sample, boxed, stored, unboxed
+from tallystar.llm.frames import bounded_sample, prefixed, stored, unprefixed
 from tallystar.llm.pruned_graph import NONE, as_graph, build_graph, range_search
 from tallystar.llm.texts import unchunked
 from tallystar.llm.vectors import as_directions, is_usable
@@ -70,11 +70,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, index: G
     if not 0 < threshold <= 1:
         raise ValueError("The threshold lies in (0, 1].")
     halves = [F.lpad(F.hex(F.xxhash64(F.lit(half), "label", "embedding")), 16, "0") for half in range(2)]
-    keyed = boxed(vectors, digest=F.when(F.col("label").isNotNull() & is_usable("embedding"), F.concat(*halves)))
+    keyed = prefixed(vectors, digest=F.when(F.col("label").isNotNull() & is_usable("embedding"), F.concat(*halves)))
     nodes = stored(
         keyed.where(F.col("digest").isNotNull())
-        .groupBy("digest", F.col("row.label").cast("string").alias("group"), "row.embedding")
-        .agg(F.count("*").alias("copies"), F.min(F.col("row.vec_id").cast("long")).alias("first_id"))
+        .groupBy("digest", F.col("given_label").cast("string").alias("group"), F.col("given_embedding").alias("embedding"))
+        .agg(F.count("*").alias("copies"), F.min(F.col("given_vec_id").cast("long")).alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     found, recall = _audited_links(nodes, threshold, index)
@@ -92,14 +92,14 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, index: G
     release(nodes, found, labels)
 
     lowest = linked.groupBy("component").agg(F.min("first_id").alias("lowest_id"))
-    component_id = F.coalesce("lowest_id", F.col("row.vec_id").cast("long"))
+    component_id = F.coalesce("lowest_id", F.col("given_vec_id").cast("long"))
     results = {
         "n_links": F.coalesce("links", F.lit(0)),
         "component_id": component_id,
-        "kept": F.coalesce(F.col("row.vec_id") == component_id, F.lit(False)),
+        "kept": F.coalesce(F.col("given_vec_id") == component_id, F.lit(False)),
         "audited_recall": F.lit(recall),
     }
-    return unboxed(lookup_join(keyed, lookup_join(linked, lowest, "component"), "digest").withColumns(results), *results)
+    return unprefixed(lookup_join(keyed, lookup_join(linked, lowest, "component"), "digest").withColumns(results), *results)
 
 
 def _audited_links(nodes: DataFrame, threshold: float, index: GraphIndex) -> tuple[DataFrame, float]:

@@ -12,6 +12,7 @@ from tallystar.llm.texts import Texts, block_slices, unchunked
 from tallystar.session import temporary_settings
 from tallystar.sources.scratch import materialize
 
+_GIVEN = "given_"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -21,15 +22,23 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows, compression="zstd")
 
 
-def boxed(rows: DataFrame, **working: Column) -> DataFrame:
-    """The caller's columns in one struct, ``row``, where their names cannot clash with the ``working`` columns."""
-    return rows.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in working.items()])
+def prefixed(rows: DataFrame, **working: Column) -> DataFrame:
+    """The caller's columns as ``given_<name>``, so that they cannot clash with the ``working`` columns.
 
+    Unlike fields of a struct, they are still pruned before a shuffle if nothing needs them after it.
+    """
+    given = [_column(name).alias(_GIVEN + name) for name in rows.columns]
+    return rows.select(*given, *[column.alias(name) for name, column in working.items()])
 
-def unboxed(rows: DataFrame, *results: str) -> DataFrame:
+
+def unprefixed(rows: DataFrame, *results: str) -> DataFrame:
     """The caller's columns again, followed by the ``results``, which replace columns of the same name."""
-    kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    return rows.select(*[F.col("row")[name].alias(name) for name in kept], *results)
+    given = [name.removeprefix(_GIVEN) for name in rows.columns if name.startswith(_GIVEN)]
+    return rows.select(*[_column(_GIVEN + name).alias(name) for name in given if name.lower() not in results], *results)
+
+
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def blockwise(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:

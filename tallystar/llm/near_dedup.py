@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallystar.llm.arrays import bounds_of
 from tallystar.llm.components import components, lowest_connected
 from tallystar.llm.darts import band_keys, dart_minhash, shingle_counts
-from tallystar.llm.frames import blockwise, boxed, stored, unboxed
+from tallystar.llm.frames import blockwise, prefixed, stored, unprefixed
 from tallystar.llm.texts import Texts, unchunked
 from tallystar.operators.joins import lookup_join
 from tallystar.sources.scratch import release
@@ -86,9 +86,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         "digest": F.unhex(F.md5(F.coalesce("text", F.lit("")))),
         "doc_order": F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)),
     }
-    keyed = boxed(docs, **key)
-    load = F.greatest(F.octet_length("row.text"), F.lit(SLICE_BYTES // TEXTS_PER_SLICE))
-    buckets = blockwise(similarity.buckets, "array<long>")("row.text")
+    keyed = prefixed(docs, **key)
+    load = F.greatest(F.octet_length("given_text"), F.lit(SLICE_BYTES // TEXTS_PER_SLICE))
+    buckets = blockwise(similarity.buckets, "array<long>")("given_text")
     signed = stored(keyed.select(*_DOCUMENT, load.alias("load"), buckets.alias("buckets")))
     nodes = stored(
         signed.groupBy("digest")
@@ -96,7 +96,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    linked = nodes.join(_linked_nodes(keyed.select(*_DOCUMENT, "row.text"), nodes, similarity), "node", "left")
+    texts = keyed.select(*_DOCUMENT, F.col("given_text").alias("text"))
+    linked = nodes.join(_linked_nodes(texts, nodes, similarity), "node", "left")
     linked = stored(linked.select(*_DOCUMENT, "copies", F.coalesce("component", "node").alias("component")))
     leaders = linked.groupBy("component").agg(
         F.min(F.struct("doc_order", "digest")).alias("leader"), F.sum("copies").alias("class_size")
@@ -110,7 +111,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         "class_id": F.nullif(F.col("leader.doc_order"), F.lit(_NO_ID)),
         "kept": (F.col("leader") == F.struct("doc_order", "digest")) & is_first_copy,
     }
-    return unboxed(keyed.join(classes, _DOCUMENT).withColumns(results), "class_id", "class_size", "kept")
+    return unprefixed(keyed.join(classes, _DOCUMENT).withColumns(results), "class_id", "class_size", "kept")
 
 
 def _linked_nodes(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:

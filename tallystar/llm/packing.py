@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallystar.llm.arrays import bounds_of, changes, owners_of, ranges
-from tallystar.llm.frames import stored, unboxed
+from tallystar.llm.frames import stored, unprefixed
 from tallystar.llm.texts import blocks
 from tallystar.llm.tokens import Encoder
 
@@ -103,10 +103,11 @@ def pack_documents(
             yield placed
         yield from waiting
 
-    texts = docs.select(F.struct(*carry).alias("row"), "text")
+    texts = docs.select(F.struct(*[F.col(name).alias(f"given_{name}") for name in carry]).alias("row"), "text")
     pieces = stored(texts.mapInArrow(pack, StructType([texts.schema["row"], *StructType.fromDDL(_PIECES)])))
     is_placed = F.col("offset").isNotNull()
-    return unboxed(pieces.where(is_placed).unionByName(_pool(pieces.where(~is_placed))), *_RESULTS)
+    placed = pieces.where(is_placed).unionByName(_pool(pieces.where(~is_placed)))
+    return unprefixed(placed.select("row.*", *_RESULTS), *_RESULTS)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.frames import boxed, stored, unboxed
+from tallystar.llm.frames import prefixed, stored, unprefixed
 from tallystar.llm.text_statistics import STATISTICS, text_statistics
 from tallystar.sources.scratch import release
 
@@ -60,8 +60,8 @@ class RuleEnsemble:
         Null and empty texts are scored on statistics that are all 0. Equal texts score alike, whatever their other
         columns, which pass through.
         """
-        measured = boxed(docs, statistics=text_statistics("text"))
-        return unboxed(measured.withColumn("score", self.probability()), "statistics", "score")
+        measured = prefixed(docs, statistics=text_statistics("text"))
+        return unprefixed(measured.withColumn("score", self.probability()), "statistics", "score")
 
     def __str__(self) -> str:
         by_size = sorted(self.weights.items(), key=lambda weighted: -abs(weighted[1]))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import bounds_of, changes, copies_among, merge_spans, owners_of
 from tallystar.llm.exchange import Note, Questions, ask_buckets, bucket_count
-from tallystar.llm.frames import boxed, text_bytes
+from tallystar.llm.frames import prefixed, text_bytes
 from tallystar.llm.texts import Texts
 
 # A span runs from its start up to, but not including, its end.
@@ -84,8 +84,8 @@ def spans_table(keys: Note, owners: np.ndarray, starts: np.ndarray, ends: np.nda
 
 
 def with_spans(docs: DataFrame, spans: DataFrame, how: str = "left") -> DataFrame:
-    """Each document, boxed, with its key and its ``spans``. The key holds the id, so copies do not crowd a task."""
-    joined = boxed(docs, **_key()).join(spans, DOCUMENT_KEY, how)
+    """Each document, prefixed, with its key and its ``spans``. The key holds the id, so copies do not crowd a task."""
+    joined = prefixed(docs, **_key()).join(spans, DOCUMENT_KEY, how)
     return joined.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import bounds_of, mix, ranges
-from tallystar.llm.frames import blockwise, stored, unboxed
+from tallystar.llm.frames import blockwise, stored, unprefixed
 from tallystar.llm.repeats import Stretches, covered, flat_spans, repeated_spans, with_spans, without_bytes
 from tallystar.llm.texts import Texts, window_hashes
 
@@ -49,9 +49,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
         "n_words": F.col("cut.n_words"),
         "n_removed": covered("spans"),
         "removed_spans": F.col("spans"),
-        "kept_text": F.when(F.col("row.text").isNotNull(), F.col("cut.text")),
+        "kept_text": F.when(F.col("given_text").isNotNull(), F.col("cut.text")),
     }
-    return unboxed(with_spans(docs, spans).withColumn("cut", cut("row.text", "spans")).withColumns(results), *results)
+    return unprefixed(with_spans(docs, spans).withColumn("cut", cut("given_text", "spans")).withColumns(results), *results)
 
 
 def _cut_words(column: pa.Array, spans: pa.Array) -> pa.Array:

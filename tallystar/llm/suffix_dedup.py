@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import GOLDEN, changes, eight_bytes, mix, ranges
 from tallystar.llm.exchange import Note, Questions, ask_buckets, bucket_count
-from tallystar.llm.frames import blockwise, stored, text_bytes, unboxed
+from tallystar.llm.frames import blockwise, stored, text_bytes, unprefixed
 from tallystar.llm.repeats import (
     DOCUMENT_KEY,
     SPANS_BY_DOCUMENT,
@@ -68,12 +68,12 @@ def remove_later_copies(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     spans = stored(spans.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("span")).alias("spans")))
     release(regions)
     results = {
-        "n_bytes": F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long"),
+        "n_bytes": F.coalesce(F.octet_length("given_text"), F.lit(0)).cast("long"),
         "n_removed": covered("spans"),
         "removed_spans": F.col("spans"),
-        "kept_bytes": blockwise(_cut_bytes, "binary")("row.text", "spans"),
+        "kept_bytes": blockwise(_cut_bytes, "binary")("given_text", "spans"),
     }
-    return unboxed(with_spans(docs, spans).withColumns(results), *results)
+    return unprefixed(with_spans(docs, spans).withColumns(results), *results)
 
 
 def _regions_that_may_repeat(docs: DataFrame, window: int) -> DataFrame:
@@ -94,7 +94,7 @@ def _regions_that_may_repeat(docs: DataFrame, window: int) -> DataFrame:
             yield pa.record_batch({**keys, "offset": starts, "text": parts})
 
     spans = stored(repeated_spans(docs, fingerprint, window, bytes_per_fingerprint=(window - gram + 2) / 2))
-    suspects = with_spans(docs, spans, "inner").select(*DOCUMENT_KEY, "spans", "row.text")
+    suspects = with_spans(docs, spans, "inner").select(*DOCUMENT_KEY, "spans", F.col("given_text").alias("text"))
     regions = stored(suspects.mapInArrow(cut_out, "doc_order long, text_hash long, offset long, text binary"))
     release(spans)
     return regions

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm.entities import find_mentions
-from tallystar.llm.frames import blockwise, boxed, stored, unboxed
+from tallystar.llm.frames import blockwise, prefixed, stored, unprefixed
 from tallystar.llm.lookalikes import invent, written_like
 from tallystar.llm.texts import blocks
 from tallystar.operators.joins import lookup_join
@@ -57,13 +57,13 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
     release(mentions, entities, assigned, retried)
 
     rewrite = blockwise(lambda texts, attempts: _rewrite(texts, attempts, key), _REWRITTEN)
-    rewritten = boxed(docs, document=_document()).join(retries, "document", "left")
+    rewritten = prefixed(docs, document=_document()).join(retries, "document", "left")
     results = {
-        "text": F.coalesce("rewritten.text", "row.text"),
+        "text": F.coalesce("rewritten.text", "given_text"),
         "n_replaced": F.size("rewritten.replacements").cast("long"),
         "replacements": F.col("rewritten.replacements"),
     }
-    return unboxed(rewritten.withColumn("rewritten", rewrite("row.text", "retries")).withColumns(results), *results)
+    return unprefixed(rewritten.withColumn("rewritten", rewrite("given_text", "retries")).withColumns(results), *results)
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:

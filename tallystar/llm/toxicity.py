@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import bounds_of, copies_among, numbered, owners_of, ranges
-from tallystar.llm.frames import blockwise, boxed, unboxed
+from tallystar.llm.frames import blockwise, prefixed, unprefixed
 from tallystar.llm.logistic import Features, Logistic, fit_logistic
 from tallystar.llm.texts import Texts, blocks, unchunked
 
@@ -71,10 +71,10 @@ class ToxicityChain:
                 features = features.with_dense(probabilities[-1])
             return pa.StructArray.from_arrays(probabilities, list(links))
 
-        scored = boxed(docs, categories=blockwise(run_chain, ", ".join(f"`{name}` double" for name in links))("text"))
+        scored = prefixed(docs, categories=blockwise(run_chain, ", ".join(f"`{name}` double" for name in links))("text"))
         toxicity = F.col("categories")[list(links)[-1]]
         scored = scored.withColumns({"toxicity": toxicity, "is_toxic": toxicity >= threshold})
-        return unboxed(scored, "toxicity", "is_toxic", "categories")
+        return unprefixed(scored, "toxicity", "is_toxic", "categories")
 
 
 def with_cued_categories(examples: DataFrame, cues: Mapping[str, Sequence[str]] = CATEGORY_CUES) -> DataFrame:

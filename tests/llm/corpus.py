@@ -13,7 +13,7 @@ from tests.support import frame
 Document = tuple[int | None, str | None]
 
 # Names that the operators use for their results or along the way.
-CLASHING_NAMES = """row row_text key turn size slice spans cut digest doc_order text_hash node component document retries
+CLASHING_NAMES = """row given_text key turn size slice spans cut digest doc_order text_hash node component document retries
 score statistics categories toxicity kept n_removed n_links class_id position target start ids SIZE.of""".split()
 
 
