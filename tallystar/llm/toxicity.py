@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,17 +41,28 @@ _WIDE_PUNCTUATION = {0xC2: 2, 0xE2: 3}
 _LOOKUP_BITS = 20
 # Added to the length of a text, so that the rates in a very short one stay moderate.
 _PRIOR_WORDS = 20
+# A term that clean texts hardly ever use weighs in a longer text as it would in one of this many words.
+_UNDILUTED_WORDS = 100
 
 # A term is a candidate if this many toxic examples have it, at this many times the rate of the others.
 _MIN_TOXIC_EXAMPLES = 3
 _MIN_LIFT = 4
+# It is unambiguous with this many toxic examples for each clean one.
+_UNAMBIGUOUS_ODDS = 50
+
+
+class Vocabulary(NamedTuple):
+    """The sorted hashes of the terms that a chain reads."""
+
+    terms: np.ndarray
+    is_unambiguous: np.ndarray
 
 
 @dataclass(frozen=True)
 class ToxicityChain:
-    """A fitted chain: the sorted hashes of its ``terms``, and one link per category in order."""
+    """A fitted chain: one link per category, in order."""
 
-    terms: np.ndarray
+    vocabulary: Vocabulary
     links: Mapping[str, Logistic]
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -62,10 +74,10 @@ class ToxicityChain:
         Null and empty texts score as texts without any toxic term. Equal texts score alike, whatever their other
         columns, which pass through.
         """
-        terms, links = self.terms, self.links
+        vocabulary, links = self.vocabulary, self.links
 
         def run_chain(texts: pa.Array) -> pa.Array:
-            features, probabilities = _features(texts, terms), []
+            features, probabilities = _features(texts, vocabulary), []
             for link in links.values():
                 probabilities.append(link.predict(features))
                 features = features.with_dense(probabilities[-1])
@@ -100,10 +112,10 @@ def fit_toxicity_chain(
     """
     if not categories or folds < 2:
         raise ValueError("A chain needs a category and at least two folds.")
-    terms = _candidate_terms(examples.select("text", F.greatest(F.lit(0), *categories).alias("toxic")), max_terms)
-    if not len(terms):
+    vocabulary = _choose_terms(examples.select("text", F.greatest(F.lit(0), *categories).alias("toxic")), max_terms)
+    if not len(vocabulary.terms):
         log.warning("The examples show no toxic terms, so the chain can tell nothing from a text's words.")
-    features, labels = _collect_features(examples, categories, terms)
+    features, labels = _collect_features(examples, categories, vocabulary)
     fold_of = np.arange(len(labels)) % folds
     links = {}
     for category, label in zip(categories, labels.T):
@@ -113,10 +125,10 @@ def fit_toxicity_chain(
             for held_out in (fold_of == fold for fold in range(folds)):
                 unseen[held_out] = fit_logistic(features.rows(~held_out), label[~held_out]).predict(features)[held_out]
         features = features.with_dense(unseen)
-    return ToxicityChain(terms, links)
+    return ToxicityChain(vocabulary, links)
 
 
-def _candidate_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
+def _choose_terms(examples: DataFrame, max_terms: int) -> Vocabulary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             owners, hashes, _ = _terms(block["text"])
@@ -133,15 +145,20 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where((toxic >= _MIN_TOXIC_EXAMPLES) & (toxic * all_clean >= _MIN_LIFT * clean * all_toxic))
         .orderBy(F.desc(toxic / (clean + 1)), "term")
+        .take(max_terms)
     )
-    return np.sort(np.array([row.term for row in candidates.take(max_terms)], np.int64).view(np.uint64))
+    hashes, toxic_counts, clean_counts = np.array(candidates, np.int64).reshape(-1, 3).T
+    terms, order = np.unique(hashes.astype(np.uint64), return_index=True)
+    return Vocabulary(terms, (toxic_counts >= _UNAMBIGUOUS_ODDS * clean_counts)[order])
 
 
-def _collect_features(examples: DataFrame, categories: Sequence[str], terms: np.ndarray) -> tuple[Features, np.ndarray]:
+def _collect_features(
+    examples: DataFrame, categories: Sequence[str], vocabulary: Vocabulary
+) -> tuple[Features, np.ndarray]:
     """The features and labels of the examples, in the order of a hash of their texts."""
 
     def describe(texts: pa.Array) -> pa.Array:
-        features = _features(texts, terms)
+        features = _features(texts, vocabulary)
         entries = pa.StructArray.from_arrays([features.terms, features.values], ["term", "value"])
         offsets = pa.array(bounds_of(np.bincount(features.owners, minlength=len(texts))), pa.int32())
         lists = pa.ListArray.from_arrays(offsets, entries)
@@ -152,12 +169,14 @@ def _collect_features(examples: DataFrame, categories: Sequence[str], terms: np.
     table = examples.select(columns).toArrow().sort_by("order")
     lists, lengths = unchunked(table["features"]).flatten()
     entries = [values.to_numpy() for values in lists.flatten().flatten()]
-    features = Features(owners_of(lists.value_lengths().to_numpy()), *entries, len(terms), lengths.to_numpy()[:, None])
+    owners = owners_of(lists.value_lengths().to_numpy())
+    features = Features(owners, *entries, len(vocabulary.terms), lengths.to_numpy()[:, None])
     return features, unchunked(table["labels"]).flatten().to_numpy().reshape(len(table), len(categories))
 
 
-def _features(column: pa.Array, terms: np.ndarray) -> Features:
-    """The logarithms of each known term's count and of its count per hundred words, and that of the text's length."""
+def _features(column: pa.Array, vocabulary: Vocabulary) -> Features:
+    """The logarithm of each known term's count per hundred words, and that of the text's length."""
+    terms = vocabulary.terms
     owners, hashes, word_counts = _terms(column)
     may_be_known = np.zeros(1 << _LOOKUP_BITS, bool)
     may_be_known[terms >> 64 - _LOOKUP_BITS] = True
@@ -165,7 +184,8 @@ def _features(column: pa.Array, terms: np.ndarray) -> Features:
     known = suspects[np.isin(hashes[suspects], terms)]
     pairs, counts = np.unique(owners[known] * len(terms) + np.searchsorted(terms, hashes[known]), return_counts=True)
     rows, columns = np.divmod(pairs, len(terms))
-    values = np.log2(1 + counts) / 2 + np.log2(1 + 100 * counts / (word_counts[rows] + _PRIOR_WORDS))
+    lengths = np.minimum(word_counts[rows], np.where(vocabulary.is_unambiguous[columns], _UNDILUTED_WORDS, np.inf))
+    values = np.log2(1 + 100 * counts / (lengths + _PRIOR_WORDS))
     return Features(rows, columns, values, len(terms), np.log1p(word_counts)[:, None] / 10)
 
 
