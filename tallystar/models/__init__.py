@@ -1,7 +1,8 @@
 """Segments, predictions and recommendations that are learned from the sales.
 
 The predictive jobs take a ``year``. They learn only from sales dated before it, and report what really
-happened in it next to the prediction. A past year therefore tests a model, and the coming year uses it.
+happened in it next to the prediction. A past year therefore tests a model, and the coming year uses it. Without
+one they take the year of the latest sale.
 """
 
 from tallystar.models.clusters import customer_clusters

@@ -1,11 +1,16 @@
 """What existing customers will do in the coming year.
 
-Both models are trained one year back: on how each customer looked at the start of the year before and what
-they then did. They are applied to how each customer looks at the start of the year in question.
+Both models are trained one period back: on how each customer looked at a cut-off and what they did from then until
+the year in question. The period is a year, or half the history if that is shorter. Time is measured in twelfths of
+the period that lies ahead, so what is learned on a short one carries over to the whole year.
 """
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+from datetime import date, timedelta
+
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,97 +18,117 @@ from pyspark.sql import functions as F
 from tallystar.functions.arithmetic import sum_or_zero
 from tallystar.functions.dates import month_diff
 from tallystar.models.features import feature_vector, log_size
-from tallystar.models.settings import TEST_YEAR
+from tallystar.models.settings import year_to_predict
 from tallystar.sources.scratch import materialize
 from tallystar.sources.star import Source, dated_with_customer, open_star
 
-# With fewer examples than this a regression would only fit noise, and their mean is predicted instead.
-MIN_EXAMPLES = 30
+log = logging.getLogger(__name__)
 
 # A light ridge penalty keeps the fit finite when features coincide or separate the outcomes perfectly.
 RIDGE = 1e-3
 
+# The penalty also counts as this many examples, so that a few of them pull the fit only a little from their mean.
+PRIOR_EXAMPLES = 1.0
+
+
+@dataclass(frozen=True)
+class _Period:
+    """The days from ``start`` up to, but not including, ``end``. The one before it began on ``previous_start``."""
 
-def repeat_purchase_model(spark: SparkSession, source: Source, year: int = TEST_YEAR) -> DataFrame:
+    previous_start: date
+    start: date
+    end: date
+
+
+def repeat_purchase_model(spark: SparkSession, source: Source, year: int | None = None) -> DataFrame:
     """The ``probability`` that each earlier customer buys again in ``year``, next to whether they did."""
-    snapshots = customer_snapshots(open_star(spark, source).sales, year)
-    probability = _fit(snapshots.where(F.col("year") < year), F.col("bought_again"), "binomial")
-    return snapshots.where(F.col("year") == year).select(
+    sales = open_star(spark, source).sales
+    snapshots = customer_snapshots(sales, year_to_predict(sales, year))
+    probability = _fit(snapshots.where("is_example"), F.col("bought_again"), "binomial")
+    return snapshots.where("NOT is_example").select(
         "customer_key", "total_orders", "recency", "bought_again", probability.alias("probability")
     )
 
 
-def customer_spend_forecast(spark: SparkSession, source: Source, year: int = TEST_YEAR) -> DataFrame:
+def customer_spend_forecast(spark: SparkSession, source: Source, year: int | None = None) -> DataFrame:
     """Each earlier customer's ``predicted_sales`` in ``year``, next to their previous and actual sales.
 
     Spending is mostly zero and otherwise long-tailed, so the model has two parts: the chance of buying at all,
     times the logarithm of what a buyer spends. The result is a typical amount that suits ranking customers.
     Its sum falls short of the revenue to expect.
     """
-    snapshots = customer_snapshots(open_star(spark, source).sales, year)
-    examples = snapshots.where(F.col("year") < year)
+    sales = open_star(spark, source).sales
+    snapshots = customer_snapshots(sales, year_to_predict(sales, year))
+    examples = snapshots.where("is_example")
     probability = _fit(examples, F.col("bought_again"), "binomial")
     log_spending = _fit(examples.where("bought_again"), log_size("actual_sales"), "gaussian")
     predicted = F.expm1(probability * F.greatest(log_spending, F.lit(0.0)))
-    return snapshots.where(F.col("year") == year).select(
+    return snapshots.where("NOT is_example").select(
         "customer_key", "previous_sales", "actual_sales", predicted.alias("predicted_sales")
     )
 
 
 def customer_snapshots(sales: DataFrame, year: int) -> DataFrame:
-    """Each existing customer at the start of ``year`` and of the year before, with what they did in that year.
+    """Each existing customer at the start of ``year`` and, as ``is_example``, at the cut-off before it.
 
-    Only ``bought_again`` and ``actual_sales`` look into a snapshot's own year.
+    Only ``bought_again`` and ``actual_sales`` look into the period that follows a snapshot.
     """
-    years = (year - 1, year)
-    orders = (
-        dated_with_customer(sales)
-        .where(F.year("order_date") <= year)
-        .groupBy("customer_key", F.when(F.year("order_date") < year, F.col("order_number")).alias("order_number"))
-        .agg(F.min("order_date").alias("first_date"), *[_order_at(start).alias(f"at_{start}") for start in years])
-    )
-    snapshots = F.array(*[_customer_at(start, F.col(f"at_{start}")) for start in years])
+    lines = dated_with_customer(sales).where(F.year("order_date") <= year)
+    ahead = _Period(*(date(year + step, 1, 1) for step in (-1, 0, 1)))
+    history = ahead.start - (lines.agg(F.min("order_date")).first()[0] or ahead.start)
+    length = min(ahead.start - ahead.previous_start, timedelta(days=max(history.days // 2, 1)))
+    periods = {"example": _Period(ahead.start - 2 * length, ahead.start - length, ahead.start), "ahead": ahead}
+
+    orders = lines.groupBy(
+        "customer_key", F.when(F.col("order_date") < ahead.start, F.col("order_number")).alias("order_number")
+    ).agg(F.min("order_date").alias("first_date"), *[_order_at(period).alias(name) for name, period in periods.items()])
+    snapshots = [
+        _customer_at(period, F.col(name)).withField("is_example", F.lit(name == "example"))
+        for name, period in periods.items()
+    ]
     return materialize(
         orders.groupBy("customer_key")
-        .agg(F.min("first_date").alias("first_date"), snapshots.alias("snapshots"))
+        .agg(F.min("first_date").alias("first_date"), F.array(*snapshots).alias("snapshots"))
         .select("customer_key", "first_date", F.inline("snapshots"))
         .where(F.col("last_date").isNotNull())
-        .withColumn("tenure", month_diff("first_date", "make_date(year, 1, 1)"))
-        .withColumn("recency", month_diff("last_date", "make_date(year, 1, 1)"))
+        .withColumn("recency", month_diff("last_date", "start"))
     )
 
 
-def _order_at(year: int) -> Column:
-    """Aggregates the lines of an order to what lay before the start of ``year`` and what lay in that year."""
-    order_year, amount = F.year("order_date"), F.col("sales_amount")
+def _order_at(period: _Period) -> Column:
+    """Aggregates the lines of an order to what lay before ``period`` and what lay in it."""
+    day, amount = F.col("order_date"), F.col("sales_amount")
+    is_before, is_within = day < period.start, (day >= period.start) & (day < period.end)
     return F.struct(
-        F.max(F.when(order_year < year, F.col("order_date"))).alias("last_date"),
-        F.sum(F.when(order_year < year, amount)).alias("total_sales"),
-        F.sum(F.when(order_year == year - 1, amount)).alias("previous_sales"),
-        F.sum(F.when(order_year == year, amount)).alias("actual_sales"),
-        F.bool_or(order_year == year).alias("bought_again"),
+        F.max(F.when(is_before, day)).alias("last_date"),
+        F.sum(F.when(is_before, amount)).alias("total_sales"),
+        F.sum(F.when(is_before & (day >= period.previous_start), amount)).alias("previous_sales"),
+        F.sum(F.when(is_within, amount)).alias("actual_sales"),
+        F.bool_or(is_within).alias("bought_again"),
     )
 
 
-def _customer_at(year: int, order: Column) -> Column:
-    """Aggregates a customer's orders, as ``_order_at`` left them, to their snapshot for ``year``."""
+def _customer_at(period: _Period, order: Column) -> Column:
+    """Aggregates a customer's orders, as ``_order_at`` left them, to their snapshot at the start of ``period``."""
     is_numbered = F.col("order_number").isNotNull()
     return F.struct(
-        F.lit(year).alias("year"),
+        F.lit(period.start).alias("start"),
+        F.lit((period.end - period.start).days).alias("days_ahead"),
         F.max(order["last_date"]).alias("last_date"),
         F.count_if(is_numbered & order["last_date"].isNotNull()).alias("total_orders"),
-        F.count_if(is_numbered & (F.year(order["last_date"]) == year - 1)).alias("previous_orders"),
+        F.count_if(is_numbered & (order["last_date"] >= period.previous_start)).alias("previous_orders"),
         *[sum_or_zero(order[name]).alias(name) for name in ("total_sales", "previous_sales", "actual_sales")],
         F.bool_or(order["bought_again"]).alias("bought_again"),
     )
 
 
 def _features() -> list[Column]:
-    active_months = F.col("tenure") - F.col("recency") + 1
+    tenure, silence = (12 * F.datediff("start", day) / F.col("days_ahead") for day in ("first_date", "last_date"))
+    active = tenure - silence + 1
     # The orders that the customer's own pace would have brought during their present silence.
-    missed_orders = (F.col("total_orders") - 1) / active_months * (F.col("recency") - 1)
-    measures = ["recency", "tenure", "total_orders", "previous_orders", "total_sales", "previous_sales"]
-    return [log_size(value) for value in (*measures, active_months, missed_orders)]
+    missed_orders = (F.col("total_orders") - 1) / active * silence
+    measures = ["total_orders", "previous_orders", "total_sales", "previous_sales"]
+    return [log_size(value) for value in (silence, tenure, *measures, active, missed_orders)]
 
 
 def _fit(examples: DataFrame, outcome: Column, family: str) -> Column:
@@ -111,9 +136,10 @@ def _fit(examples: DataFrame, outcome: Column, family: str) -> Column:
     features = _features()
     training = examples.select(feature_vector(features), outcome.cast("double").alias("label"))
     count, mean, varies = training.agg(F.count("*"), F.avg("label"), F.min("label") < F.max("label")).first()
-    if count < MIN_EXAMPLES or not varies:
-        return F.lit(mean or 0.0)
-    model = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-2).fit(training)
+    if not varies:
+        log.warning("The history has %d examples and no two differ in outcome, so all customers score alike.", count)
+        return F.lit(((mean or 0.0) * count + 1) / (count + 2) if family == "binomial" else mean or 0.0)
+    model = GeneralizedLinearRegression(family=family, regParam=RIDGE + PRIOR_EXAMPLES / count, tol=1e-2).fit(training)
     terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients, strict=True)]
     linear = sum(terms, F.lit(model.intercept))
     return 1 / (1 + F.exp(-linear)) if family == "binomial" else linear

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import sum_or_zero
-from tallystar.models.settings import TEST_YEAR
+from tallystar.models.settings import year_to_predict
 from tallystar.operators.dimensions import totals_by_dimension
 from tallystar.sources.star import Source, dated, open_star
 
@@ -16,45 +16,52 @@ MONTHS = range(1, 13)
 LINES_FOR_OWN_SEASON = 1_000
 
 
-def category_sales_forecast(spark: SparkSession, source: Source, year: int = TEST_YEAR, history: int = 3) -> DataFrame:
-    """Forecast each category's sales in the months of ``year`` from the ``history`` years before it.
+def category_sales_forecast(
+    spark: SparkSession, source: Source, year: int | None = None, fading: float = 0.5
+) -> DataFrame:
+    """Forecast each category's sales in the months of ``year`` from all years before it.
 
-    The year's total continues the least-squares line through the category's yearly totals. It is spread over
-    the months by their past shares, which for a small category lean on the shares of all categories. Next to
-    the forecast stand the actual sales and a baseline to beat: a twelfth of the year before.
+    Each year weighs ``fading`` times as much as the one after it. The year's total continues the weighted
+    least-squares line through the category's yearly totals. It is spread over the months by their past shares,
+    which for a small category lean on the shares of all categories. Next to the forecast stand the actual sales
+    and a baseline to beat: a twelfth of the year before.
     """
+    if not 0 < fading <= 1:
+        raise ValueError(f"An earlier year's weight lies in (0, 1], not at {fading}.")
     star = open_star(spark, source)
+    year = year_to_predict(star.sales, year)
     lines = dated(star.sales).where(F.year("order_date") <= year)
     lines = lines.withColumns({"order_month": F.trunc("order_date", "month"), "line": F.lit(1)})
     sums = {"sales": "sales_amount", "lines": "line"}
     monthly = totals_by_dimension(lines, star.products, "product_key", ["category"], sums, per=["order_month"])
 
-    years_ago = year - F.year("order_month")
-    is_recent = years_ago.between(1, history)
+    years_ago, sales = year - F.year("order_month"), F.col("sales")
 
-    def sales_in(condition: Column) -> Column:
-        return sum_or_zero(F.when(condition, F.col("sales")))
+    def faded_sum(value: Column) -> Column:
+        return sum_or_zero(F.when(years_ago > 0, value * F.pow(fading, years_ago - 1)))
 
     months = [
         F.struct(
             F.make_date(F.lit(year), F.lit(month), F.lit(1)).alias("order_month"),
-            sales_in((years_ago == 0) & (F.month("order_month") == month)).alias("actual_sales"),
-            F.greatest(sales_in(is_recent & (F.month("order_month") == month)), F.lit(0)).alias("past_sales"),
+            sum_or_zero(F.when((years_ago == 0) & (F.month("order_month") == month), sales)).alias("actual_sales"),
+            F.greatest(faded_sum(F.when(F.month("order_month") == month, sales)), F.lit(0)).alias("past_sales"),
         )
         for month in MONTHS
     ]
     categories = monthly.groupBy("category").agg(
-        F.least(F.max(years_ago), F.lit(history)).alias("years_known"),
-        F.array(*[sales_in(years_ago == ago) for ago in range(1, history + 1)]).alias("yearly_sales"),
-        sum_or_zero(F.when(is_recent, F.col("lines"))).alias("lines"),
+        F.max(years_ago).alias("years_known"),
+        (sum_or_zero(F.when(years_ago == 1, sales)) / 12).alias("baseline_sales"),
+        faded_sum(sales).alias("level"),
+        faded_sum(sales.cast("double") * years_ago).alias("moment"),
+        faded_sum(F.col("lines")).alias("lines"),
         F.array(*months).alias("months"),
     )
     grid = categories.where(F.col("years_known") > 0).select(
         "category",
         "lines",
-        (F.col("yearly_sales")[0] / 12).alias("baseline_sales"),
-        _next_on_trend(F.col("yearly_sales"), F.col("years_known"), history).alias("year_forecast"),
-        F.aggregate("months.past_sales", F.lit(0).cast("long"), lambda total, sales: total + sales).alias("past_total"),
+        "baseline_sales",
+        _next_on_trend(F.col("level"), F.col("moment"), F.col("years_known"), fading).alias("year_forecast"),
+        F.aggregate("months.past_sales", F.lit(0.0), lambda total, sales: total + sales).alias("past_total"),
         F.inline("months"),
     )
 
@@ -68,11 +75,18 @@ def category_sales_forecast(spark: SparkSession, source: Source, year: int = TES
     return grid.select("category", "order_month", "actual_sales", "baseline_sales", forecast.alias("forecast_sales"))
 
 
-def _next_on_trend(latest_first: Column, n: Column, max_n: int) -> Column:
-    """The next point, but at least 0, on the least-squares line through the first ``n`` evenly spaced values."""
-    # The fitted value one step ahead is a weighted sum of the points, with weights that fall linearly with age.
-    fitted = F.lit(0.0)
-    for ago in range(1, max_n + 1):
-        weight = F.coalesce(F.try_divide(4 * n + 2 - 6 * ago, n * (n - 1)), F.lit(1.0))
-        fitted += F.when(n >= ago, latest_first[ago - 1] * weight).otherwise(0.0)
-    return F.greatest(fitted, F.lit(0.0))
+def _next_on_trend(level: Column, moment: Column, years: Column, fading: float) -> Column:
+    """Where the weighted least-squares line through the last ``years`` totals stands a year on, but at least 0.
+
+    ``level`` is the weighted sum of the totals, and ``moment`` that of each total times its age. A year without
+    sales counts as 0.
+    """
+
+    def weighted_ages(power: int) -> Column:
+        return F.aggregate(
+            F.sequence(F.lit(1), years), F.lit(0.0), lambda total, age: total + F.pow(fading, age - 1) * age**power
+        )
+
+    weights, ages, squares = (weighted_ages(power) for power in range(3))
+    on_line = F.try_divide(squares * level - ages * moment, weights * squares - ages * ages)
+    return F.greatest(F.coalesce(on_line, level), F.lit(0.0))

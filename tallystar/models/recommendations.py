@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.models.kmeans import assign_clusters
-from tallystar.models.settings import SEED, TEST_YEAR
+from tallystar.models.settings import SEED, year_to_predict
 from tallystar.operators.joins import lookup_join
 from tallystar.operators.ordering import running_totals
 from tallystar.sources.scratch import materialize, release
@@ -30,16 +30,16 @@ PRIOR_CUSTOMERS = 50
 
 
 def product_recommendations(
-    spark: SparkSession, source: Source, year: int = TEST_YEAR, n: int = 5, groups: int = 12
+    spark: SparkSession, source: Source, year: int | None = None, n: int = 5, groups: int = 12
 ) -> DataFrame:
     """The ``n`` best products that each customer had not bought before ``year``.
 
     ``score`` is the share of the customer's taste group that bought the product, recent purchases counting most.
     """
-    start = F.lit(date(year, 1, 1))
+    sales = open_star(spark, source).sales
+    start = F.lit(date(year_to_predict(sales, year), 1, 1))
     purchases = materialize(
-        open_star(spark, source)
-        .sales.where(F.col("order_date") < start)
+        sales.where(F.col("order_date") < start)
         .dropna(subset=["customer_key", "product_key"])
         .groupBy("customer_key", "product_key")
         .agg(F.pow(0.5, F.datediff(start, F.max("order_date")) / HALF_LIFE_DAYS).alias("weight"))

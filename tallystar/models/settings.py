@@ -1,7 +1,16 @@
 """Defaults that all models share."""
 
-# The last full year of sales, which the predictions are tested on unless another is given.
-TEST_YEAR = 2024
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Fixed so that a run can be repeated.
 SEED = 7
+
+
+def year_to_predict(sales: DataFrame, year: int | None) -> int:
+    """``year``, or without one the year of the latest sale, on which the prediction is then tested."""
+    return year or sales.agg(F.year(F.max("order_date"))).first()[0] or date.today().year

@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystar.analyses.customers import value
 from tallystar.analyses.exploration import contents
 from tallystar.analyses.reports import entities, segments
-from tallystar.models import clusters
+from tallystar.models import clusters, customers, forecast, recommendations
 from tallystar.plans import analysis, publishing
 from tallystar.sources.star import Source
 from tallystar.sources.warehouse import WarehouseSource
 
 CLOSING_DATE = date(2025, 7, 1)
 
+# The last full year before the close, which the predictions are tested on.
+TEST_YEAR = CLOSING_DATE.year - 1
+
 
 def customer_report(spark: SparkSession, source: Source) -> DataFrame:
     """The customer report as of the closing date."""
@@ -51,6 +54,26 @@ def customer_clusters(spark: SparkSession, source: Source) -> DataFrame:
     return clusters.customer_clusters(spark, source, CLOSING_DATE)
 
 
+def repeat_purchase_model(spark: SparkSession, source: Source) -> DataFrame:
+    """Each customer's chance of buying again, tested on the last full year."""
+    return customers.repeat_purchase_model(spark, source, TEST_YEAR)
+
+
+def customer_spend_forecast(spark: SparkSession, source: Source) -> DataFrame:
+    """Each customer's predicted spending, tested on the last full year."""
+    return customers.customer_spend_forecast(spark, source, TEST_YEAR)
+
+
+def category_sales_forecast(spark: SparkSession, source: Source) -> DataFrame:
+    """Each category's monthly forecast, tested on the last full year."""
+    return forecast.category_sales_forecast(spark, source, TEST_YEAR)
+
+
+def product_recommendations(spark: SparkSession, source: Source) -> DataFrame:
+    """What to offer each customer at the start of the last full year."""
+    return recommendations.product_recommendations(spark, source, TEST_YEAR)
+
+
 def explore_warehouse(spark: SparkSession, source: WarehouseSource) -> DataFrame:
     """The exploration job as of the closing date."""
     return analysis.explore_warehouse(spark, source, as_of=CLOSING_DATE)

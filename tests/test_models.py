@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallystar import Star, models
+from tallystar import Star, models, ordered_between, period_close
 from tallystar.period_close import CLOSING_DATE
 from tallystar.sources.star import open_star
 from tests.support import assert_matches_sql, duck, rows_of, sale
@@ -56,14 +57,14 @@ FACTS = {
 def test_predictions_are_sane_and_the_rest_is_exact(request, spark, name, data):
     folder = request.getfixturevalue(data)
     learned, sql = FACTS[name]
-    result = getattr(models, name)(spark, folder)
+    result = getattr(period_close, name)(spark, folder)
     assert_matches_sql(result.drop(learned), folder, sql)
     assert all(np.isfinite(value) and value >= 0 for (value,) in rows_of(result, learned))
 
 
 @pytest.mark.parametrize("name", models.__all__)
 def test_a_single_sale_is_enough(spark, tables, name):
-    rows = getattr(models, name)(spark, tables(sales=[sale(on="2023-05-05")])).drop("category").collect()
+    rows = getattr(period_close, name)(spark, tables(sales=[sale(on="2023-05-05")])).drop("category").collect()
     assert len(rows) == {"category_sales_forecast": 12, "product_recommendations": 0}.get(name, 1)
     assert all(None not in tuple(row) for row in rows)
 
@@ -81,13 +82,49 @@ def test_predictions_depend_on_neither_the_test_year_nor_the_partitioning(
     spark, sample_tables, request, name, key, learned
 ):
     star = open_star(spark, sample_tables)
-    with_test_year = getattr(models, name)(spark, star).orderBy(key).toPandas()[learned]
+    with_test_year = getattr(period_close, name)(spark, star).orderBy(key).toPandas()[learned]
     request.getfixturevalue("as_on_a_cluster")
     history = Star(star.sales.where(F.year("order_date") < 2024), star.customers, star.products)
-    without = getattr(models, name)(spark, history).orderBy(key).toPandas()[learned]
+    without = getattr(period_close, name)(spark, history).orderBy(key).toPandas()[learned]
     np.testing.assert_allclose(with_test_year, without, rtol=1e-6)
 
 
+def test_both_customer_models_learn_from_a_single_year(spark, sample_tables):
+    young = ordered_between(open_star(spark, sample_tables), date(2023, 1, 1))
+    customers = models.repeat_purchase_model(spark, young).toPandas()
+    assert ((customers.probability - customers.bought_again) ** 2).mean() < customers.bought_again.var(ddof=0)
+    logs = np.log1p(models.customer_spend_forecast(spark, young).toPandas().clip(lower=0))
+    assert ((logs.predicted_sales - logs.actual_sales) ** 2).mean() < logs.actual_sales.var(ddof=0)
+
+
+def test_a_handful_of_customers_is_still_told_apart(spark, tables):
+    months = [f"2023-{month:02d}-01" for month in range(1, 13)]
+    regulars = [sale(f"R{key}{month}", customer=key, on=month) for key in (1, 2) for month in months]
+    passers_by = [sale(f"P{key}", customer=key, on="2023-01-15") for key in (3, 4, 5)]
+    result = models.repeat_purchase_model(spark, tables(sales=regulars + passers_by), 2024)
+    chances = dict(rows_of(result, "customer_key", "probability"))
+    assert chances[1] > 0.5 > chances[3]
+
+
+def test_a_history_with_nothing_to_learn_is_reported(spark, tables, caplog):
+    result = models.repeat_purchase_model(spark, tables(sales=[sale(on="2023-12-31")]), 2024)
+    assert rows_of(result, "probability") == [(0.5,)]
+    assert "all customers score alike" in caplog.text
+
+
+def test_without_a_year_the_latest_is_predicted(spark, tables):
+    forecast = models.category_sales_forecast(spark, tables(sales=[sale(on="2030-03-01"), sale(on="2031-02-01")]))
+    assert {month.year for (month,) in rows_of(forecast, "order_month")} == {2031}
+
+
+def test_the_category_forecast_uses_even_the_first_year(spark, sample_tables):
+    star = open_star(spark, sample_tables)
+    amount = F.col("sales_amount") * F.when(F.year("order_date") == 2019, 2).otherwise(1)
+    changed = Star(star.sales.withColumn("sales_amount", amount), star.customers, star.products)
+    totals = [models.category_sales_forecast(spark, each).toPandas().forecast_sales.sum() for each in (star, changed)]
+    assert totals[1] != pytest.approx(totals[0], rel=1e-3)
+
+
 def test_repeat_purchases_are_ranked_well_and_calibrated(spark, sample_tables):
     customers = models.repeat_purchase_model(spark, sample_tables).toPandas()
     buyers = customers.bought_again
@@ -113,7 +150,7 @@ def test_the_category_forecast_beats_a_flat_year(spark, sample_tables):
 def test_the_category_forecast_continues_trend_and_season(spark, tables):
     months = [(step, month) for step in (1, 2, 3) for month in range(1, 13)]
     sales = [sale(on=f"{2020 + step}-{month:02d}-01", amount=step * month) for step, month in months]
-    forecast = models.category_sales_forecast(spark, tables(sales=sales)).orderBy("order_month")
+    forecast = models.category_sales_forecast(spark, tables(sales=sales), 2024).orderBy("order_month")
     assert [value for (value,) in rows_of(forecast, "forecast_sales")] == pytest.approx(range(4, 52, 4))
 
 
@@ -153,7 +190,7 @@ def purchases(folder, condition):
 
 def recommended(spark, folder, **options):
     lists = defaultdict(list)
-    for row in models.product_recommendations(spark, folder, **options).orderBy("list_position").collect():
+    for row in models.product_recommendations(spark, folder, 2024, **options).orderBy("list_position").collect():
         lists[row.customer_key].append(row)
     return lists
 
