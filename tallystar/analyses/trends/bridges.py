@@ -5,33 +5,39 @@ Unknown amounts and quantities count as 0 here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import int_div, sum_or_zero
 from tallystar.operators.dimensions import WEIGHT, attach_to_totals
 from tallystar.operators.periods import beside_previous_year
-from tallystar.sources.star import Source, dated, dated_with_customer, open_star
+from tallystar.sources.star import Source, dated, open_star
 
 
 def customer_revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
     """Split each year's change in sales over new, returning, growing, shrinking and lost customers.
 
-    ``previous_sales`` plus the five parts gives ``total_sales``. A customer is *won back* if they buy after
-    a calendar year or more without purchases, and *lost* in the first such year.
+    ``previous_sales`` plus the six parts gives ``total_sales``. A customer is *won back* if they buy after
+    a calendar year or more without purchases, and *lost* in the first such year. The change in the sales that
+    name no customer is the sixth part, ``unattributed_change``.
     """
-    customers = _yearly(dated_with_customer(open_star(spark, source).sales), "customer_key")
-    now, before = F.col("current.sales"), F.col("previous.sales")
+    sales = open_star(spark, source).sales
+    customers = _yearly(dated(sales), "customer_key")
+    now, before, is_known = F.col("current.sales"), F.col("previous.sales"), F.col("customer_key").isNotNull()
+    parts = {
+        "new_sales": F.when(F.col("is_first"), now),
+        "won_back_sales": F.when(~F.col("is_first") & before.isNull(), now),
+        "growth": F.when(now > before, now - before),
+        "decline": F.when(now < before, now - before),
+        "lost_sales": F.when(now.isNull(), -before),
+    }
     years = customers.groupBy("order_year").agg(
         sum_or_zero(before).alias("previous_sales"),
-        sum_or_zero(F.when(F.col("is_first"), now)).alias("new_sales"),
-        sum_or_zero(F.when(~F.col("is_first") & before.isNull(), now)).alias("won_back_sales"),
-        sum_or_zero(F.when(now > before, now - before)).alias("growth"),
-        sum_or_zero(F.when(now < before, now - before)).alias("decline"),
-        sum_or_zero(F.when(now.isNull(), -before)).alias("lost_sales"),
+        *[sum_or_zero(F.when(is_known, part)).alias(name) for name, part in parts.items()],
+        (sum_or_zero(F.when(~is_known, now)) - sum_or_zero(F.when(~is_known, before))).alias("unattributed_change"),
         sum_or_zero(now).alias("total_sales"),
     )
-    return _without_the_coming_year(years)
+    return _without_the_coming_year(years, sales)
 
 
 def price_volume_bridge(spark: SparkSession, source: Source) -> DataFrame:
@@ -58,7 +64,7 @@ def price_volume_bridge(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("order_year", "category")
         .agg(*[sum_or_zero(part * F.col(WEIGHT)).alias(name) for name, part in parts.items()])
     )
-    return _without_the_coming_year(categories)
+    return _without_the_coming_year(categories, star.sales)
 
 
 def _yearly(sales: DataFrame, key: str) -> DataFrame:
@@ -68,7 +74,6 @@ def _yearly(sales: DataFrame, key: str) -> DataFrame:
     return beside_previous_year(totals, [key], "order_year", ["sales", "units"])
 
 
-def _without_the_coming_year(summary: DataFrame) -> DataFrame:
-    """Drop the year after the last sale, in which everything would seem lost. ``summary`` has few rows."""
-    is_past = F.col("order_year") < F.max("order_year").over(Window.partitionBy())
-    return summary.withColumn("is_past", is_past).where("is_past").drop("is_past")
+def _without_the_coming_year(summary: DataFrame, sales: DataFrame) -> DataFrame:
+    """Drop the year after the last sale, in which everything would seem lost."""
+    return summary.where(F.col("order_year") <= sales.agg(F.year(F.max("order_date"))).scalar())

@@ -46,6 +46,7 @@ def test_breakdowns_add_up_to_all_sales(spark, star, name, sales):
         ("cumulative_sales", "total_sales"),
         ("product_year_over_year", "current_sales"),
         ("price_volume_bridge", "total_sales"),
+        ("customer_revenue_bridge", "total_sales"),
     ],
 )
 def test_reports_and_trends_add_up_to_the_dated_sales(spark, star, name, sales):
@@ -56,7 +57,10 @@ def test_reports_and_trends_add_up_to_the_dated_sales(spark, star, name, sales):
 @pytest.mark.parametrize(
     ("name", "parts"),
     [
-        ("customer_revenue_bridge", ["new_sales", "won_back_sales", "growth", "decline", "lost_sales"]),
+        (
+            "customer_revenue_bridge",
+            ["new_sales", "won_back_sales", "growth", "decline", "lost_sales", "unattributed_change"],
+        ),
         ("price_volume_bridge", ["volume_effect", "price_effect", "added_sales", "dropped_sales"]),
     ],
 )
@@ -64,3 +68,9 @@ def test_a_bridge_leads_exactly_from_one_year_to_the_next(spark, odd_folder, nam
     rows = getattr(analyses, name)(spark, odd_folder).collect()
     assert rows
     assert all(row.previous_sales + sum(row[part] for part in parts) == row.total_sales for row in rows)
+
+
+def test_each_year_of_the_customer_bridge_has_all_sales_of_that_year(spark, sample_tables):
+    bridged = dict(analyses.customer_revenue_bridge(spark, sample_tables).select("order_year", "total_sales").collect())
+    yearly = analyses.cumulative_sales(spark, sample_tables).collect()
+    assert bridged == {row.order_date.year: row.total_sales for row in yearly}

@@ -171,9 +171,9 @@ def test_a_customer_is_lost_in_a_silent_year_and_won_back_after_it(spark, shop):
     assert_same_rows(
         rows_of(analyses.customer_revenue_bridge(spark, shop)),
         [
-            (2021, 0, 7500, 0, 0, 0, 0, 7500),
-            (2022, 7500, 20, 0, 0, -4999, -2500, 21),
-            (2023, 21, 100052, 2500, 0, 0, -21, 102552),
+            (2021, 0, 7500, 0, 0, 0, 0, 0, 7500),
+            (2022, 7500, 20, 0, 0, -4999, -2500, 0, 21),
+            (2023, 21, 100052, 2500, 0, 0, -21, 0, 102552),
         ],
     )
 
