@@ -119,10 +119,12 @@ def build_parser() -> ArgumentParser:
     load.add_argument("table", choices=TABLES)
     load.add_argument("--export", required=True, help="the folder with the table's export files")
     load.add_argument("--dry-run", action="store_true", help="only count the rows that would be added and removed")
+    rebuild.add_argument("--drop-managed", action="store_true", help="also drop managed tables, but keep their files")
     run.add_argument("name", choices=RUNNABLE, metavar="name", help="see 'tallystar list'")
     run.add_argument("--set", nargs=2, action="append", default=[], metavar=("OPTION", "VALUE"), help="such as: n 10")
     run.add_argument("--rules", type=SegmentRules.from_json, help="segment thresholds, such as: {\"vip_spending\": 80}")
     run.add_argument("--ignore-case", action="store_true", help="merge text that differs in case or trailing spaces")
+    run.add_argument("--year", type=int, help="the year that a model predicts; by default that of the latest sale")
     run.add_argument("--since", type=date.fromisoformat, help="use only the sales from this day on")
     run.add_argument("--until", type=date.fromisoformat, help="use only the sales up to this day")
     merge.add_argument("name", choices=MERGES)
@@ -137,7 +139,7 @@ def build_parser() -> ArgumentParser:
     for each in (load, rebuild, sql, superseded):
         each.add_argument("--warehouse", required=True, help="the warehouse's folder")
     for each in (load, rebuild):
-        each.add_argument("--strict", action="store_true", help="fail if any line does not fit")
+        each.add_argument("--strict", action="store_true", help="fail on a bad line, an unreadable file or no file")
     for each in (run, merge, stream):
         source = each.add_mutually_exclusive_group()
         source.add_argument("--warehouse", help="read the warehouse in this folder")
@@ -168,7 +170,8 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Reset the namespace, load all three exports and publish the reports."""
     warehouse = Warehouse(spark, args.warehouse, args.namespace)
-    return publishing.exports_to_reports(warehouse, loading.ExportFolders.below(args.exports), args.as_of, args.strict)
+    exports = loading.ExportFolders.below(args.exports)
+    return publishing.exports_to_reports(warehouse, exports, args.as_of, args.strict, args.drop_managed)
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -176,6 +179,8 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     job = RUNNABLE[args.name]
     options, source = _options(job, args), _source(spark, job, args)
     if "output" in inspect.signature(job).parameters:
+        if args.output is None:
+            raise UsageError(f"{args.name} stores its results, so it needs --output.")
         return job(spark, source, output=args.output, **options)
     rows = job(spark, source, **options)
     return rows if args.output is None else Results(spark, args.output).store(args.name, rows)
@@ -244,7 +249,7 @@ def _settable(job: Callable) -> dict[str, int | float | str]:
 
 
 def _options(job: Callable, args: Namespace) -> dict[str, Any]:
-    options = {name: value for name, value in (("as_of", args.as_of), ("rules", args.rules)) if value is not None}
+    options = {name: getattr(args, name) for name in ("as_of", "rules", "year") if getattr(args, name) is not None}
     defaults = _settable(job)
     unknown = [name for name in options if name not in inspect.signature(job).parameters]
     unknown += [name for name, _ in args.set if name not in defaults]

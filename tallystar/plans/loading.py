@@ -19,6 +19,7 @@ from tallystar.schema import CUSTOMERS, PRODUCTS, SALES, STAR_TABLES, Table
 from tallystar.session import run_together
 from tallystar.sources import files
 from tallystar.sources.exports import HEADER, OUTCOME, REJECTED, REJECTED_LINE, VALID, read_export
+from tallystar.sources.lines import has_files, skipped_files
 from tallystar.sources.warehouse import Contents, Warehouse
 
 log = logging.getLogger(__name__)
@@ -48,31 +49,39 @@ class ExportFolders:
 
 
 class ExportRefused(ValueError):
-    """A strict load met a line that does not fit. The warehouse is as it was."""
+    """A strict load met a bad line, a file that it cannot read, or no file. The warehouse is as it was."""
 
 
 def load_table(warehouse: Warehouse, table: Table, folder: files.PathLike, strict: bool = False) -> DataFrame:
     """Replace all rows of ``table`` with the valid lines of the files in ``folder``, and return them.
 
-    Lines that do not fit are kept in ``warehouse.rejected_lines(table)``. With ``strict``, a single one
-    raises ``ExportRefused`` instead.
+    Lines that do not fit are kept in ``warehouse.rejected_lines(table)``. Files whose names start with ``_`` or ``.``
+    cannot be read and are logged. With ``strict``, one such line or file raises ``ExportRefused`` instead, and so
+    does a folder without files.
     """
     warehouse.switch_to({table: _stage(warehouse, table, folder, strict, resume=False)})
     return warehouse.table(table)
 
 
-def rebuild_warehouse(warehouse: Warehouse, exports: ExportFolders, strict: bool = False, resume: bool = False) -> None:
+def rebuild_warehouse(
+    warehouse: Warehouse, exports: ExportFolders, strict: bool = False, resume: bool = False, drop_managed: bool = False
+) -> None:
     """Reset the warehouse: drop its namespace with everything in it, then declare and fill the three tables.
 
     All three exports are written before anything is dropped, so a failed load leaves the old warehouse whole.
     With ``resume``, an export whose files have not changed since an earlier such run wrote it is not read again.
+
+    Managed tables, which only others put into the namespace, are dropped with ``drop_managed``; their files are
+    kept in the warehouse's folder ``_dropped``. Without it they raise ``NamespaceInUse`` before any export is read,
+    as do unrelated files in the namespace's folder.
     """
+    warehouse.namespace.check_droppable(drop_managed)
     folders = {table: folder for _, table, folder in exports}
 
     def stage(table: Table) -> tuple[Table, Contents]:
         return table, _stage(warehouse, table, folders[table], strict, resume)
 
-    warehouse.reset_to(dict(run_together(warehouse.spark, stage, folders)))
+    warehouse.reset_to(dict(run_together(warehouse.spark, stage, folders)), drop_managed)
 
 
 def load_summary(warehouse: Warehouse) -> DataFrame:
@@ -94,6 +103,7 @@ def sales_control_totals(sales: DataFrame) -> DataFrame:
 def _stage(warehouse: Warehouse, table: Table, folder: files.PathLike, strict: bool, resume: bool) -> Contents:
     """Write the checked lines of one export to a folder that no table shows yet."""
     spark, storage = warehouse.spark, warehouse.storage(table)
+    _check_files(spark, table, folder, strict)
     label = f"files-{_fingerprint(spark, folder)}" if resume else "load"
     if resume and storage.last_label() == label:
         version = storage.current()[-1]
@@ -112,6 +122,18 @@ def _stage(warehouse: Warehouse, table: Table, folder: files.PathLike, strict: b
     return Contents(rows, rejects)
 
 
+def _check_files(spark: SparkSession, table: Table, folder: files.PathLike, strict: bool) -> None:
+    if skipped := skipped_files(spark, folder):
+        complaint = f"Files in {folder} are passed over for their names: {', '.join(skipped[:MAX_FILES_NAMED])}."
+    elif not has_files(spark, folder):
+        complaint = f"There are no export files in {folder}."
+    else:
+        return
+    if strict:
+        raise ExportRefused(f"{table.name} was not loaded. {complaint}")
+    log.warning("%s", complaint)
+
+
 def _fingerprint(spark: SparkSession, folder: files.PathLike) -> str:
     """A digest of the paths, sizes and times of the files in ``folder``. Their content is not read."""
     listing = spark.read.format("binaryFile").load(os.fspath(folder), recursiveFileLookup=True)

@@ -74,14 +74,18 @@ def publish_reports(
 
 
 def exports_to_reports(
-    warehouse: Warehouse, exports: ExportFolders, as_of: date | None = None, strict: bool = False
+    warehouse: Warehouse,
+    exports: ExportFolders,
+    as_of: date | None = None,
+    strict: bool = False,
+    drop_managed: bool = False,
 ) -> DataFrame:
     """Rebuild the warehouse from export files, publish the reports and return their ``report_totals``.
 
     The views appear only once all three tables are loaded. After a stop, run it again: the exports that were
     written by then are not read a second time.
     """
-    rebuild_warehouse(warehouse, exports, strict, resume=True)
+    rebuild_warehouse(warehouse, exports, strict, resume=True, drop_managed=drop_managed)
     create_report_views(warehouse, as_of)
     return report_totals(warehouse)
 

@@ -11,6 +11,7 @@ from tallystar.plans.loading import ExportFolders
 from tallystar.schema import Table
 from tallystar.sources import files
 from tallystar.sources.exports import HEADER, OUTCOME, REASONS, REJECTED, REJECTED_LINE, VALID, read_export
+from tallystar.sources.lines import skipped_files
 from tallystar.sources.results import Results
 from tallystar.sources.scratch import materialize, release
 from tallystar.sources.warehouse import Warehouse
@@ -22,7 +23,7 @@ def validate_export_files(
     """Count each file's lines by their first fault, and say whether a strict load would accept it.
 
     The verdicts are stored in ``output`` as ``export_files``, and the bad lines with their file name and
-    reason as ``rejected_lines``.
+    reason as ``rejected_lines``. A file that is passed over for its name is listed without counts and not accepted.
     """
     outcome = F.col(OUTCOME)
     checks = [
@@ -37,6 +38,9 @@ def validate_export_files(
         F.count_if(outcome == VALID).alias("valid_lines"),
         (F.count_if(outcome == REJECTED) == 0).alias("accepted"),
     )
+    if skipped := [(name, path, False) for name, _, folder in exports for path in skipped_files(spark, folder)]:
+        unread = spark.createDataFrame(skipped, "source string, file_name string, accepted boolean")
+        verdicts = verdicts.unionByName(unread, allowMissingColumns=True)
     results = Results(spark, output)
     results.write({"export_files": verdicts, "rejected_lines": lines.where(outcome == REJECTED).drop(OUTCOME)})
     release(lines)

@@ -21,12 +21,19 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
 }
 
+# These can only be chosen when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A session that remembers a table's files would go on showing them after another session has reloaded it.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
+}
+
 
 def build_session(
     app_name: str = "tallystar", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master is not None:
         builder = builder.master(master)
     spark = builder.getOrCreate()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
 from typing import Any
 from urllib.parse import unquote
@@ -13,6 +14,8 @@ from tallystar.functions.text import quoted
 from tallystar.schema import Table
 from tallystar.sources import files
 
+log = logging.getLogger(__name__)
+
 
 class NamespaceInUse(ValueError):
     """The namespace holds data that is not the warehouse's. Move or drop that first, or use another namespace."""
@@ -32,6 +35,13 @@ class CatalogNamespace:
         """How SQL refers to one of its tables or views."""
         return f"{self._identifier}.`{name}`"
 
+    def exists(self) -> bool:
+        return self.spark.catalog.databaseExists(self._identifier)
+
+    def refresh(self, name: str) -> None:
+        """Make this session forget where a table's files were, as another session may have moved it since."""
+        self.spark.catalog.refreshTable(self.qualified(name))
+
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
@@ -51,19 +61,30 @@ class CatalogNamespace:
         """Create it unless it exists. ``home`` must be a folder of its own, as the catalog removes that with it."""
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._identifier} LOCATION {quoted(home)}")
 
-    def drop(self) -> None:
+    def check_droppable(self, with_managed: bool = False) -> None:
+        """Raise ``NamespaceInUse`` for other files in its folder and, unless allowed, for managed tables."""
+        if not self.exists():
+            return
+        home = files.qualified(self.spark, unquote(self.spark.catalog.getDatabase(self._identifier).locationUri))
+        managed = self._managed_folders()
+        at_risk = {name for name in files.names_in(self.spark, home) if files.join(home, name) not in managed.values()}
+        at_risk.update(() if with_managed else managed)
+        if at_risk:
+            raise NamespaceInUse(f"Dropping {self.name} would take away the files of {', '.join(sorted(at_risk))}.")
+
+    def drop(self, managed_files_to: str | None = None) -> None:
         """Drop it with every table and view in it, but never a file.
 
-        The catalog would delete the files of managed tables and anything in the namespace's folder. If there
-        are any, this raises ``NamespaceInUse`` instead.
+        The catalog would delete the files of managed tables. So these are refused, unless ``managed_files_to``
+        names a folder on the same file system that takes over their files.
         """
-        if not self.spark.catalog.databaseExists(self._identifier):
+        self.check_droppable(with_managed=managed_files_to is not None)
+        if not self.exists():
             return
-        home = unquote(self.spark.catalog.getDatabase(self._identifier).locationUri)
-        at_risk = {name for name in self.object_names() if self._describe(name)["type"] == "MANAGED"}
-        at_risk.update(files.names_in(self.spark, home))
-        if at_risk:
-            raise NamespaceInUse(f"Dropping {self.name} would delete the files of {', '.join(sorted(at_risk))}.")
+        for name, folder in self._managed_folders().items():
+            if files.exists(self.spark, folder):
+                files.move(self.spark, folder, files.join(managed_files_to, name))
+                log.warning("The table %s is dropped. Its files are kept in %s.", name, managed_files_to)
         self.spark.sql(f"DROP NAMESPACE {self._identifier} CASCADE")
 
     def point_table(self, table: Table, folder: str) -> None:
@@ -77,6 +98,7 @@ class CatalogNamespace:
             raise NamespaceInUse(f"{name} was not declared by this warehouse.")
         if files.qualified(self.spark, entry["location"]) != folder:
             self._move(table, folder)
+        self.refresh(table.name)
 
     def define_view(self, name: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
@@ -93,6 +115,11 @@ class CatalogNamespace:
             self.spark.sql(f"DROP TABLE {self.qualified(table.name)}")
             self._declare(table, folder)
 
+    def _managed_folders(self) -> dict[str, str]:
+        entries = {name: self._describe(name) for name in self.object_names()}
+        managed = {name: entry["location"] for name, entry in entries.items() if entry["type"] == "MANAGED"}
+        return {name: files.qualified(self.spark, location) for name, location in managed.items()}
+
     def _listed(self, kind: str) -> list[str]:
         listing = self.spark.sql(f"SHOW {kind} IN {self._identifier}").collect()
         return sorted(name for _, name, is_temporary in listing if not is_temporary)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import count
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +52,31 @@ def names_in(spark: SparkSession, folder: PathLike) -> list[str]:
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in _paths_of(spark, system.listStatus(location)))
+
+
+def paths_below(spark: SparkSession, folder: PathLike) -> Iterator[str]:
+    """The relative path of every file and folder below ``folder``, hidden ones too, level by level."""
+    for depth in count(1):
+        system, pattern = locate(spark, join(folder, *["*"] * depth))
+        paths = _paths_of(spark, system.globStatus(pattern))
+        if not paths:
+            return
+        yield from ("/".join(path.split("/")[-depth:]) for path in paths)
+
+
+def _paths_of(spark: SparkSession, statuses: JavaObject) -> list[str]:
+    """The paths of a listing. They are joined in the JVM, because a call per entry takes seconds for a large one."""
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
+def move(spark: SparkSession, path: PathLike, target: PathLike) -> None:
+    """Give ``path`` a new place on the same file system."""
+    (system, source), (_, destination) = locate(spark, path), locate(spark, target)
+    if not (system.mkdirs(destination.getParent()) and system.rename(source, destination)):
+        raise OSError(f"Could not move {path} to {target}.")
 
 
 def read_parquet(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ private session that says so. Large files are still cut into splits and read in
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,10 @@ _READER_SETTINGS = {
 # ``monotonically_increasing_id`` keeps a row's position within its task in this many low bits.
 _POSITION_BITS = 33
 
+# The names that Spark does not read, and those among them that writers leave as markers and checksums.
+_HIDDEN = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
+_MARKER = re.compile(r"_SUCCESS|_(started|committed)_\d+|\..*\.crc|\.DS_Store")
+
 
 def read_lines(spark: SparkSession, folder: files.PathLike) -> DataFrame:
     """Every ``line`` of the files in and below ``folder`` with its ``file_name``, ready for ``mark_headers``."""
@@ -44,6 +49,22 @@ def read_lines(spark: SparkSession, folder: files.PathLike) -> DataFrame:
     return _named_lines(text)
 
 
+def skipped_files(spark: SparkSession, folder: files.PathLike) -> list[str]:
+    """The files and folders below ``folder`` that ``read_lines`` passes over for their names, known markers aside."""
+
+    def is_skipped(path: str) -> bool:
+        *parents, name = path.split("/")
+        is_outermost = not any(map(_HIDDEN.fullmatch, parents))
+        return is_outermost and bool(_HIDDEN.fullmatch(name)) and not _MARKER.fullmatch(name)
+
+    return sorted(filter(is_skipped, files.paths_below(spark, folder)))
+
+
+def has_files(spark: SparkSession, folder: files.PathLike) -> bool:
+    """Whether ``read_lines`` finds anything at all, if only a header."""
+    return estimated_bytes(spark.read.text(os.fspath(folder), **_TEXT_OPTIONS)) > 0
+
+
 def watch_lines(spark: SparkSession, folder: files.PathLike, files_per_batch: int) -> DataFrame:
     """``read_lines`` as a stream of the files that arrive."""
     reader = private_session(spark, _READER_SETTINGS)

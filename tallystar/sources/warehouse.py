@@ -94,6 +94,7 @@ class Warehouse:
 
     def table(self, table: Table) -> DataFrame:
         """The rows that ``table`` has now. The DataFrame keeps showing them after a later load."""
+        self.namespace.refresh(table.name)
         return self.namespace.read(table.name)
 
     def rejected_lines(self, table: Table) -> DataFrame:
@@ -122,9 +123,12 @@ class Warehouse:
         self._write_record(_Record({**record.tables, **changed}, record.views))
         self._register_tables(changed)
 
-    def reset_to(self, contents: Mapping[Table, Contents]) -> None:
-        """Drop the namespace and create it afresh with nothing but the given tables."""
-        self.namespace.drop()
+    def reset_to(self, contents: Mapping[Table, Contents], drop_managed: bool = False) -> None:
+        """Drop the namespace and create it afresh with nothing but the given tables.
+
+        Managed tables are dropped only with ``drop_managed``, and their files are then kept below ``_dropped``.
+        """
+        self.namespace.drop(files.join(self.location, "_dropped", uuid.uuid4().hex) if drop_managed else None)
         self._write_record(_Record(dict(contents), {}))
         self._register_tables(contents)
 

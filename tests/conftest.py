@@ -46,6 +46,8 @@ def at_either_scale(request: pytest.FixtureRequest) -> None:
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
     """A sample warehouse of some 50,000 order lines, with its feeds."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01/.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 

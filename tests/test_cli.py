@@ -121,6 +121,8 @@ def test_mistakes_end_with_a_message(tallystar, exports, empty_folder, tmp_path)
         ("run", "top_products", "--tables", empty_folder, "--set", "n", "few"): "takes a value like 5",
         ("run", "column_profile", "--tables", empty_folder, "--ignore-case"): "cannot ignore case",
         ("run", "customer_history", "--warehouse", tmp_path): "needs --tables",
+        ("run", "measures_analysis", "--tables", empty_folder): "needs --output",
+        ("run", "total_sales", "--tables", empty_folder, "--year", 2024): "has no option year",
     }
     for arguments, complaint in mistakes.items():
         status, printed = tallystar(*arguments)

@@ -210,6 +210,28 @@ def test_a_strict_load_refuses_bad_files_and_changes_nothing(warehouse, exports,
     assert warehouse.sales.count() == 1
 
 
+def test_files_that_are_passed_over_for_their_names_are_reported(spark, warehouse, exports, tmp_path, caplog):
+    folder = tmp_path / "exports/products"
+    (folder / "_SUCCESS").touch()
+    assert load_table(warehouse, PRODUCTS, folder, strict=True).count() == 1
+    write_export(folder / "late", ["2,22,P2,Lamp,,,,,5,,"], name="_b.csv")
+    with pytest.raises(ExportRefused, match="late/_b.csv"):
+        load_table(warehouse, PRODUCTS, folder, strict=True)
+    load_table(warehouse, PRODUCTS, folder)
+    assert "late/_b.csv" in caplog.text
+    verdicts = validate_export_files(spark, exports).where("source = 'products'")
+    assert dict(rows_of(verdicts, "file_name", "accepted")) == {"part.csv": True, "late/_b.csv": False}
+
+
+def test_a_strict_load_refuses_an_empty_folder_but_not_an_empty_export(warehouse, tmp_path):
+    load_table(warehouse, SALES, write_export(tmp_path / "clean", [line()]))
+    (tmp_path / "nothing").mkdir()
+    with pytest.raises(ExportRefused, match="no export files"):
+        load_table(warehouse, SALES, tmp_path / "nothing", strict=True)
+    assert warehouse.sales.count() == 1
+    assert load_table(warehouse, SALES, write_export(tmp_path / "header", []), strict=True).count() == 0
+
+
 def test_the_rows_that_a_table_shows_are_never_offered_for_expiry(warehouse, exports, tmp_path):
     clean = write_export(tmp_path / "clean", [line()])
     for _ in ("first load", "second load"):
@@ -258,14 +280,24 @@ def test_a_rebuild_does_not_delete_the_files_of_other_tables(spark, warehouse, e
         rebuild_warehouse(warehouse, exports)
     assert warehouse.namespace.read("budget").count() == 3
     assert warehouse.sales.count() == 2
+    assert len(warehouse.storage(SALES).versions()) == 1
+
+
+def test_a_rebuild_can_drop_managed_tables_and_keeps_their_files(spark, warehouse, exports):
+    rebuild_warehouse(warehouse, exports)
+    spark.range(3).write.saveAsTable(warehouse.namespace.qualified("budget"))
+    rebuild_warehouse(warehouse, exports, drop_managed=True)
+    assert warehouse.namespace.object_names() == ["dim_customers", "dim_products", "fact_sales"]
+    assert spark.read.parquet(f"{warehouse.location}/_dropped/*/budget").count() == 3
 
 
 def test_a_rebuild_does_not_delete_a_namespace_folder_that_holds_files(spark, warehouse, exports, tmp_path):
     kept = write_export(tmp_path / "my files 100%", [line()])
     spark.sql(f"CREATE NAMESPACE {warehouse.namespace.name} LOCATION '{kept}'")
     with pytest.raises(NamespaceInUse, match="part.csv"):
-        rebuild_warehouse(warehouse, exports)
+        rebuild_warehouse(warehouse, exports, drop_managed=True)
     assert (kept / "part.csv").exists()
+    assert warehouse.storage(SALES).versions() == []
 
 
 def test_a_stopped_run_publishes_nothing_and_resumes(spark, warehouse, exports, tmp_path):
