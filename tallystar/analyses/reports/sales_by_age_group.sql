@@ -9,7 +9,8 @@ WITH buyers AS (
     WHERE order_date IS NOT NULL
     GROUP BY customer_key, customer_number, concat(first_name, ' ', last_name), age
 )
-SELECT if(age < 20, 'Under 20', if(age < 50, format('{0}0-{0}9', age // 10), '50 and above')) AS age_group,
+SELECT CASE WHEN age < 20 THEN 'Under 20' WHEN age < 30 THEN '20-29' WHEN age < 40 THEN '30-39'
+            WHEN age < 50 THEN '40-49' ELSE '50 and above' END AS age_group,
        if(lifespan >= 12 AND sales IS NOT NULL, if(sales > 5000, 'VIP', 'Regular'), 'New') AS customer_segment,
        count(*) AS total_customers,
        sum(orders)::BIGINT AS total_orders,

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import tallystar
+
 
 def sql_specs() -> dict[str, str]:
     """Every statement, under the name of what it computes."""
-    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.rglob("*.sql"))}
+    paths = sorted(Path(tallystar.__file__).parent.rglob("*.sql"))
+    return {path.stem: path.read_text(encoding="utf-8") for path in paths}

@@ -10,7 +10,7 @@ from tallystar import CatalogStar, Results, Warehouse, analyses
 from tallystar.period_close import CLOSING_DATE
 from tallystar.plans import analysis, publishing
 from tallystar.schema import SALES
-from tallystar.specs import sql_specs
+from tests.specs import sql_specs
 from tests.support import assert_matches_sql, frame, rows_of, sale
 
 SPECS = sql_specs()
@@ -62,6 +62,19 @@ def test_the_views_follow_a_reload(spark, warehouse):
     assert rows_of(warehouse.namespace.read("report_products"), "product_key", "total_sales") == [(None, 42)]
 
 
+def test_the_views_follow_a_reload_in_a_session_that_has_read_them_before(spark, warehouse):
+    publishing.publish_reports(spark, warehouse)
+    analyst = spark.newSession()
+
+    def totals():
+        views = [warehouse.namespace.qualified(view) for view in ("report_customers", "report_products")]
+        return [analyst.sql(f"SELECT sum(total_sales) FROM {view}").first()[0] for view in views]
+
+    assert 42 not in totals()
+    warehouse.replace_rows(SALES, frame(spark, SALES, [sale(product=777, customer=777, amount=42)]))
+    assert totals() == [42, 42]
+
+
 def test_the_table_list_comes_from_the_catalog(spark, warehouse):
     spark.range(1).createOrReplaceTempView("another_jobs_view")
     spark.sql(f"CREATE VIEW {warehouse.namespace.qualified('Extra')} AS SELECT 1 AS one")
