@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.arithmetic import percentage
+from tallystar.functions.arithmetic import percentage, sums
 from tallystar.operators.cubes import cube
-from tallystar.operators.dimensions import WEIGHT, attach, listings
+from tallystar.operators.dimensions import totals_by_dimension
 from tallystar.operators.joins import lookup_join, plan_salting
+from tallystar.operators.listing_sets import ListingSets, distinct_by_group
 from tallystar.schema import PRODUCT_PATH
+from tallystar.session import run_together
 from tallystar.sources.scratch import materialize
 from tallystar.sources.star import Source, open_star
 
@@ -23,29 +25,31 @@ def hierarchy_rollup(spark: SparkSession, source: Source) -> DataFrame:
     from a group whose value really is null.
     """
     star = open_star(spark, source)
-    groups = materialize(
-        attach(star.sales, star.products, "product_key", PRODUCT_PATH)
+    products = ListingSets.of(star.products, "product_key", PRODUCT_PATH)
+    totals = materialize(
+        totals_by_dimension(star.sales, star.products, "product_key", PRODUCT_PATH, {"total_sales": "sales_amount"})
         .rollup(*PRODUCT_PATH)
-        .agg(
-            (len(PRODUCT_PATH) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.sum(F.col("sales_amount") * F.col(WEIGHT)).alias("total_sales"),
-            F.count_distinct("order_number").alias("total_orders"),
-        )
+        .agg(_depth(), *sums("total_sales"))
+        .withColumn("group", F.monotonically_increasing_id())
     )
+    numbered = products.tag(star.sales.where(F.col("order_number").isNotNull()))
+    visits = materialize(numbered.select(F.col("order_number").alias("member"), F.col(products.name).alias("set")))
+    orders = distinct_by_group(visits, _groups_of_sets(products, totals))
+    groups = totals.join(orders, "group", "left").withColumn("total_orders", F.coalesce("members", F.lit(0)))
+
     depth = F.col("depth")
-    parents = groups.where(depth < len(PRODUCT_PATH)).select(
+    parents = totals.where(depth < len(PRODUCT_PATH)).select(
         (depth + 1).alias("depth"),
         F.col("category").alias("parent_category"),
         F.col("subcategory").alias("parent_subcategory"),
         F.col("total_sales").alias("parent_sales"),
     )
-    children = groups.withColumns(
-        {
-            "parent_category": F.when(depth > 1, F.col("category")),
-            "parent_subcategory": F.when(depth > 2, F.col("subcategory")),
-        }
-    )
-    families = lookup_join(children, parents, ["depth", "parent_category", "parent_subcategory"], nulls_match=True)
+    parent = {
+        "parent_category": F.when(depth > 1, F.col("category")),
+        "parent_subcategory": F.when(depth > 2, F.col("subcategory")),
+    }
+    salting = plan_salting(totals.withColumns(parent), parents, ["depth", *parent])
+    families = lookup_join(groups.withColumns(parent), parents, ["depth", *parent], nulls_match=True, salting=salting)
     share = percentage("total_sales", "parent_sales").alias("percentage_of_parent")
     return families.select("depth", *PRODUCT_PATH, "total_sales", "total_orders", share)
 
@@ -58,14 +62,28 @@ def cube_of_sales(spark: SparkSession, source: Source) -> DataFrame:
     """
     star = open_star(spark, source)
     lines = star.sales.withColumn("order_year", F.year("order_date"))
-    dimensions = {"country": (star.customers, "customer_key"), "category": (star.products, "product_key")}
-    for axis, (dimension, key) in dimensions.items():
-        salting = plan_salting(star.sales, listings(dimension, key, [axis]), [key])
-        lines = attach(lines, dimension, key, [axis], salting)
-    weight = F.col(WEIGHT)
+    dimensions = [(star.customers, "customer_key", ["country"]), (star.products, "product_key", ["category"])]
+    listed = run_together(spark, lambda dimension: ListingSets.of(*dimension), dimensions)
+    for sets in listed:
+        lines = sets.tag(lines, sets.salting_for(star.sales))
     return cube(
         lines,
         CUBE_AXES,
-        totals={"total_sales": F.col("sales_amount") * weight, "total_quantity": F.col("quantity") * weight},
+        totals={"total_sales": F.col("sales_amount"), "total_quantity": F.col("quantity")},
         distinct={"total_orders": "order_number", "total_customers": "customer_key"},
+        listed=listed,
     )
+
+
+def _depth() -> Column:
+    return (len(PRODUCT_PATH) - F.bit_count(F.grouping_id())).alias("depth")
+
+
+def _groups_of_sets(products: ListingSets, groups: DataFrame) -> DataFrame:
+    """The number of each ``group``, at any depth, that each ``set`` of listings or that of the orphans belongs to."""
+    orphans = products.members.sparkSession.range(1).select()
+    listings = products.members.withColumnRenamed(products.name, "set").unionByName(orphans, allowMissingColumns=True)
+    levels = [["set", *PRODUCT_PATH[:depth]] for depth in range(len(PRODUCT_PATH) + 1)]
+    paths = listings.groupingSets(levels, "set", *PRODUCT_PATH).agg(_depth())
+    numbered = lookup_join(paths, groups, ["depth", *PRODUCT_PATH], "inner", nulls_match=True)
+    return materialize(numbered.select("set", "group"))

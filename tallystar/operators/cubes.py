@@ -1,9 +1,9 @@
 """A cube with exact distinct counts that does not repeat every row for every subtotal.
 
 ``cube().agg(count_distinct(...))`` copies each row once per subset of the axes and again per distinct count:
-24 times for three axes and two counts. Here each member, such as an order, is instead counted in a subtotal
-only at the first of its cells there. That makes distinct counts add up like sums, so the subtotals can be
-formed from the few finest cells.
+24 times for three axes and two counts. Here members, such as orders, that lie in exactly the same cells are first
+counted together as a *pattern*. A pattern then counts in a subtotal only at the first of its cells there. That makes
+distinct counts add up like sums, so the subtotals can be formed from the few finest cells.
 """
 
 from __future__ import annotations
@@ -15,31 +15,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import sum_or_zero, sums
-
-
-def cube(rows: DataFrame, axes: Sequence[str], totals: Mapping[str, Column], distinct: Mapping[str, str]) -> DataFrame:
+from tallystar.operators.dimensions import WEIGHT
+from tallystar.operators.listing_sets import ListingSets
+from tallystar.session import shuffle_partitions
+
+
+def cube(
+    rows: DataFrame,
+    axes: Sequence[str],
+    totals: Mapping[str, Column],
+    distinct: Mapping[str, str],
+    listed: Sequence[ListingSets] = (),
+) -> DataFrame:
     """The sums of ``totals`` and the ``distinct`` counts for every subset of a few coarse ``axes``.
 
     ``rolled_up`` has a bit for each axis that a row leaves out, the first axis being the highest. ``distinct``
-    maps each output name to the text or integer column whose non-null values it counts.
+    maps each output name to the text or integer column whose non-null values it counts. For axes that are the
+    attributes of ``listed`` sets, the rows are only tagged with their set.
     """
-    # Each row goes on once per counted column. The first copy carries the sums.
-    members = F.array(*[F.col(column).cast("string") for column in distinct.values()])
-    copy = F.col("_copy")
-    visits = (
-        rows.select("*", F.posexplode(members).alias("_copy", "_member"))
-        .groupBy("_member", copy, *axes)
-        .agg(*[F.sum(F.when(copy == 0, value)).alias(name) for name, value in totals.items()])
-    )
+    looked_up = [attribute for sets in listed for attribute in sets.attributes]
+    cell = [axis for axis in axes if axis not in looked_up] + [sets.name for sets in listed]
+    visits = _patterns(rows, cell, totals, distinct).withColumn(WEIGHT, F.lit(1))
+    for sets in listed:
+        visits = sets.spread(visits)
 
-    # A member now has at most one row per cell, so the size of the cube bounds these windows.
+    # A pattern has a few rows per cell at most, so the size of the cube bounds these windows.
     orders = _covering_orders(axes)
     shared = {order: f"_shared_{position}" for position, order in enumerate(dict.fromkeys(orders.values()))}
-    counts = [F.count(F.when(copy == position, F.col("_member"))).alias(name) for position, name in enumerate(distinct)]
     cells = (
         visits.withColumns({name: _shared_axes(order) for order, name in shared.items()})
         .groupBy(*axes, *shared.values())
-        .agg(*sums(*totals), *counts)
+        .agg(*[F.sum(F.col(name) * F.col(WEIGHT)).alias(name) for name in totals], *sums(*distinct))
     )
 
     subtotals = [
@@ -57,6 +63,29 @@ def cube(rows: DataFrame, axes: Sequence[str], totals: Mapping[str, Column], dis
     )
 
 
+def _patterns(
+    rows: DataFrame, cell: Sequence[str], totals: Mapping[str, Column], distinct: Mapping[str, str]
+) -> DataFrame:
+    """A row for each cell of each ``_pattern``, with the pattern's members. The sums are patterns of one cell."""
+    # Each row goes on once per counted column, and once more without a member to carry the sums.
+    members = F.array(F.lit(None), *[F.col(column).cast("string") for column in distinct.values()])
+    copy, member, place = F.col("_copy"), F.col("_member"), F.struct(*cell)
+    counts = [F.count(F.when(copy == position, member)).alias(name) for position, name in enumerate(distinct, 1)]
+    return (
+        rows.select("*", F.posexplode(members).alias("_copy", "_member"))
+        .groupBy(member, copy, *cell)
+        .agg(*[F.sum(F.when(copy == 0, value)).alias(name) for name, value in totals.items()])
+        .groupBy(member, copy, F.when(member.isNull(), place))
+        .agg(F.sort_array(F.collect_list(place)).alias("_cells"), *sums(*totals))
+        .groupBy("_cells")
+        .agg(*sums(*totals), *counts)
+        .withColumn("_pattern", F.unhex(F.sha2(F.to_json("_cells"), 256)))
+        # The number of tasks is fixed because Spark would merge them by the patterns, not by all of their cells.
+        .repartition(shuffle_partitions(rows.sparkSession), "_pattern")
+        .select("_pattern", F.inline("_cells"), *totals, *distinct)
+    )
+
+
 def _covering_orders(axes: Sequence[str]) -> dict[frozenset[str], tuple[str, ...]]:
     """For each subset of ``axes``, a sort order that starts with it. Three orders serve three axes."""
     orders: dict[frozenset[str], tuple[str, ...]] = {}
@@ -71,9 +100,9 @@ def _covering_orders(axes: Sequence[str]) -> dict[frozenset[str], tuple[str, ...
 
 
 def _shared_axes(order: Sequence[str]) -> Column:
-    """How many leading axes of ``order`` a cell shares with the member's previous cell; -1 if it has none."""
-    cells_in_order = Window.partitionBy("_member", "_copy").orderBy(*order)
-    shared = F.when(F.lag("_copy").over(cells_in_order).isNull(), -1)
-    for position, axis in enumerate(order[:-1]):
+    """How many leading axes of ``order`` a cell shares with the pattern's previous cell; -1 if it has none."""
+    cells_in_order = Window.partitionBy("_pattern").orderBy(*order)
+    shared = F.when(F.lag(WEIGHT).over(cells_in_order).isNull(), -1)
+    for position, axis in enumerate(order):
         shared = shared.when(~F.lag(axis).over(cells_in_order).eqNullSafe(F.col(axis)), position)
-    return shared.otherwise(len(order) - 1)
+    return shared.otherwise(len(order))

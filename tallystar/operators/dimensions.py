@@ -16,14 +16,15 @@ from tallystar.operators.joins import NO_SALTING, Salting, lookup_join
 # How many times a joined row counts. Repeated dimension rows raise it instead of multiplying the facts.
 WEIGHT = "weight"
 
-_COPIES = "_copies"
+# How many rows of a dimension describe a key in the same way.
+COPIES = "_copies"
 
 
 def listings(dimension: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """The distinct ways in which ``dimension`` describes each key, and how often it does so."""
     described = [name for name in attributes if name != key]
     keyed = dimension.where(F.col(key).isNotNull())
-    return keyed.groupBy(key, *described).agg(F.count("*").alias(_COPIES))
+    return keyed.groupBy(key, *described).agg(F.count("*").alias(COPIES))
 
 
 def attach(
@@ -38,11 +39,11 @@ def attach(
     If the key is among the attributes it becomes the dimension's key, which is null for orphans.
     """
     joined = lookup_join(facts, listings(dimension, key, attributes), key, salting=salting)
-    weight = F.coalesce(_COPIES, F.lit(1))
+    weight = F.coalesce(COPIES, F.lit(1))
     changes = {WEIGHT: weight * F.col(WEIGHT) if WEIGHT in facts.columns else weight}
     if key in attributes:
-        changes[key] = F.when(F.col(_COPIES).isNotNull(), F.col(key))
-    return joined.withColumns(changes).drop(_COPIES)
+        changes[key] = F.when(F.col(COPIES).isNotNull(), F.col(key))
+    return joined.withColumns(changes).drop(COPIES)
 
 
 def attach_to_totals(totals: DataFrame, dimension: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
