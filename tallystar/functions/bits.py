@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 WORD_BITS = 64
 
 
-def word_of(number: Column | str) -> Column:
-    """The word that holds ``number``."""
-    return F.shiftright(number, 6)
-
-
 def single_bit(number: Column | str) -> Column:
     """A word with only the bit of ``number`` set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(WORD_BITS)).cast("int"))
