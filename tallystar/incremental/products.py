@@ -9,13 +9,13 @@ from tallystar.functions.arithmetic import sums
 from tallystar.functions.dates import month_diff
 from tallystar.functions.segments import STANDARD_RULES, SegmentRules
 from tallystar.operators.contributions import IDENTITY, contribution_totals, contributions
-from tallystar.operators.membership import unseen
-from tallystar.sources import files
+from tallystar.sources import files, scratch
+from tallystar.sources.ledger import COMPACTED, Ledger
 from tallystar.sources.star import dated
-from tallystar.sources.stored import KeyedTable, StoredTable
+from tallystar.sources.stored import KeyedTable
 
 _JOURNAL = """
-    product_key bigint, message_id bigint, order_number string, customer_key bigint,
+    entry string, product_key bigint, message_id bigint, order_number string, customer_key bigint,
     first_sale_date date, last_sale_date date, sales_amount bigint, quantity bigint
 """
 _REPORT = """
@@ -29,6 +29,18 @@ def _date_range() -> list[Column]:
     return [F.min("first_sale_date").alias("first_sale_date"), F.max("last_sale_date").alias("last_sale_date")]
 
 
+def _named(entries: DataFrame) -> DataFrame:
+    """Add each ``entry``'s name. Names sort by kind and then by value, so recent messages and orders lie together."""
+    message, order, customer = (F.col(column) for column in IDENTITY)
+    credited = (
+        F.when(message.isNotNull(), F.concat(F.lit("m"), F.lpad(F.hex(message), 16, "0")))
+        .when(order.isNotNull(), F.concat(F.lit("o"), order))
+        .when(customer.isNotNull(), F.concat(F.lit("c"), F.hex(customer)))
+        .otherwise("start")
+    )
+    return entries.withColumn("entry", F.concat(credited, F.lit(" "), F.coalesce(F.hex("product_key"), F.lit(""))))
+
+
 class RunningProductReport:
     """Dated sales per fact product key, with exact distinct orders and customers, stored in ``folder``.
 
@@ -39,7 +51,7 @@ class RunningProductReport:
     """
 
     def __init__(self, spark: SparkSession, folder: files.PathLike) -> None:
-        self.journal = StoredTable(spark, files.join(folder, "journal"), _JOURNAL)
+        self.journal = Ledger(spark, files.join(folder, "journal"), _JOURNAL, "entry")
         self.report = KeyedTable(spark, files.join(folder, "report"), _REPORT, ["product_key"])
 
     def start_from(self, sales: DataFrame) -> None:
@@ -50,16 +62,17 @@ class RunningProductReport:
             opening = lines.groupBy("product_key").agg(*_date_range(), *sums("sales_amount", "quantity"))
             credited = contributions(lines, "product_key", []).distinct()
             entries = credited.unionByName(opening, allowMissingColumns=True)
-            self.journal.replace(entries.to(self.journal.schema), "start")
+            self.journal.replace(_named(entries).to(self.journal.schema), "start")
         self._catch_up()
 
     def add(self, delivery: DataFrame) -> None:
         """Update the report with a delivery of the sales feed."""
         measures = ["first_sale_date", "last_sale_date", "sales_amount", "quantity"]
         entries = contributions(self._lines(delivery), "product_key", measures)
-        new_entries = unseen(entries, self.journal.read(), ["product_key", *IDENTITY])
-        self.journal.append(new_entries.to(self.journal.schema), "delivery")
+        self.journal.add_new(_named(entries), "delivery")
         self._catch_up()
+        # The report is now up to date, so a compacted journal holds nothing that it has yet to count.
+        self.journal.compact()
 
     def read(self, rules: SegmentRules = STANDARD_RULES) -> DataFrame:
         """The current report."""
@@ -77,11 +90,11 @@ class RunningProductReport:
 
     def _catch_up(self) -> None:
         reached = int((self.report.storage.last_label() or "0").removeprefix("journal-"))
-        pending = [version for version in self.journal.current() if version.number > reached]
+        pending = [each for each in self.journal.current() if each.number > reached and each.label != COMPACTED]
         if not pending:
             return
         entries = self.journal.read_versions(pending)
         increments = entries.groupBy("product_key").agg(*_date_range(), *contribution_totals())
-        stored = self.report.lookup(entries)
-        updated = stored.unionByName(increments).groupBy("product_key").agg(*_date_range(), *sums(*_TOTALS))
-        self.report.upsert(updated, f"journal-{pending[-1].number}")
+        with scratch.materialized(increments) as changes:
+            updated = self.report.lookup(changes).unionByName(changes).groupBy("product_key")
+            self.report.upsert(updated.agg(*_date_range(), *sums(*_TOTALS)), f"journal-{pending[-1].number}")

@@ -6,39 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tallystar.operators.membership import unseen
 from tallystar.schema import SALES
 from tallystar.sources import files
+from tallystar.sources.ledger import Ledger
 from tallystar.sources.stored import StoredTable
 
 
 class GrowingSales:
-    """The fact table in ``folder``. Each added row keeps its ``message_id``; the starting rows have none."""
+    """The fact table in ``folder``: the starting rows, and the added ones with their ``message_id``."""
 
     def __init__(self, spark: SparkSession, folder: files.PathLike) -> None:
-        self.table = StoredTable(spark, folder, SALES.schema.add("message_id", LongType()))
+        self.start = StoredTable(spark, files.join(folder, "start"), SALES.schema)
+        messages = SALES.schema.add("message_id", LongType())
+        self.added = Ledger(spark, files.join(folder, "added"), messages, "message_id")
 
     def start_from(self, sales: DataFrame) -> None:
         """Store the starting rows, unless the table has been started already."""
-        if not self.table.exists():
-            self.table.replace(sales.select(*SALES.columns, F.lit(None).cast("long").alias("message_id")), "start")
+        if not self.start.exists():
+            self.start.replace(sales.select(*SALES.columns), "start")
 
     def add(self, delivery: DataFrame) -> None:
         """Add each message that is not stored yet. Equal lines under different ids are separate sales.
 
-        Only the ids of earlier deliveries are read. No stored row is rewritten, however old a line's date.
+        Only the stored ids near those of the delivery are read, and none is shuffled, however old a line's date.
         """
-        delivered = self.table.read_versions([version for version in self.table.current() if not version.is_full])
-        messages = delivery.select(*SALES.columns, "message_id")
-        self.table.append(unseen(messages, delivered, ["message_id"]), "delivery")
+        self.added.add_new(delivery, "delivery")
+        self.added.compact()
 
     def read(self) -> DataFrame:
         """All rows, in the shape that the analyses expect of ``Star.sales``."""
-        return self.table.read().select(*SALES.columns)
+        return self.start.read().unionByName(self.added.read().drop("message_id"))
 
     def monthly_receipt(self) -> DataFrame:
         """By order month: the stored rows, how many of them the feed added, and their sales and units."""
-        by_month = self.table.read().groupBy(F.trunc("order_date", "month").alias("order_month"))
+        rows = self.start.read().unionByName(self.added.read(), allowMissingColumns=True)
+        by_month = rows.groupBy(F.trunc("order_date", "month").alias("order_month"))
         return by_month.agg(
             F.count("*").alias("stored_rows"),
             F.count("message_id").alias("added_rows"),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.bits import single_bit
@@ -14,6 +16,21 @@ from tallystar.session import fits_broadcast
 # A Bloom filter has at most 2^22 words of 64 bits. With 30 million keys it lets 3% of the other rows through.
 FILTER_WORDS_LOG2 = 22
 
+KEY_RANGES = 16
+
+
+def within_ranges_of(keys: DataFrame, column: str) -> Column:
+    """A condition that every value of ``column`` in ``keys`` meets, made of a few ranges between literals.
+
+    Literals reach a Parquet scan, which then skips what lies outside all ranges in a table that is sorted by
+    ``column``. Each range has an equal share of the keys, so a few old ones do not widen those of the recent.
+    """
+    value = F.col(column)
+    shares = keys.select(value).distinct().repartitionByRange(KEY_RANGES, value)
+    bounds = shares.groupBy(F.spark_partition_id(), value.isNull()).agg(F.min(value), F.max(value)).collect()
+    ranges = [value.isNull() if is_null else value.between(low, high) for _, is_null, low, high in bounds]
+    return reduce(operator.or_, ranges, F.lit(False))
+
 
 def likely_matches(history: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``history`` that have one of the ``keys``, and perhaps a few more, by a plain scan.

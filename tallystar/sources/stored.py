@@ -6,6 +6,7 @@ folder is being read. So each write goes to a new numbered folder, which counts
 
     <table>/000001-full-start/
     <table>/000002-change-batch-0/
+    <table>/from-001000/001000-change-batch-998/    later ones by the thousand, so that listings stay short
 
 The current rows are those of the latest full version and the changes after it. Nothing is deleted;
 ``superseded`` names the folders that a retention policy may expire. A table has one writer at a time.
@@ -18,24 +19,28 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallystar.functions.arithmetic import sums
 from tallystar.operators.joins import lookup_join
-from tallystar.operators.membership import matches
+from tallystar.operators.membership import matches, within_ranges_of
 from tallystar.sources import files
 
 log = logging.getLogger(__name__)
 
 _FOLDER_NAME = re.compile(r"(\d+)-(full|change)-([\w.-]+)", re.ASCII)
 _VERSION = "_version"
+_SHELF_NAME = re.compile(r"from-(\d+)", re.ASCII)
+VERSIONS_PER_SHELF = 1_000
 
-# A keyed table weighs its changes whenever it has this many more, and never keeps more than the maximum.
+# A table weighs its changes whenever it has this many more, and never keeps more than the maximum.
 MIN_CHANGES_TO_COMPACT = 8
 MAX_CHANGES = 256
 
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 @dataclass(frozen=True, order=True)
 class Version:
@@ -72,7 +77,7 @@ class StoredTable:
     def superseded(self) -> list[str]:
         """The folders, finished or not, that a later full version has made obsolete."""
         start = min((version.number for version in self.current()), default=0)
-        return [version.folder for version in self._started() if version.number < start]
+        return [version.folder for version in sorted(self._started()) if version.number < start]
 
     def exists(self) -> bool:
         return self.last_label() is not None
@@ -102,34 +107,53 @@ class StoredTable:
         """Add ``rows`` to the table."""
         return self._write(rows, "change", label, ())
 
+    def is_worth_compacting(self) -> bool:
+        """Whether the changes outweigh the last full version, or are too many to read quickly."""
+        versions = self.current()
+        change_count = len(versions) - 1
+        if change_count < 1 or change_count % MIN_CHANGES_TO_COMPACT:
+            return False
+        full, *changes = (files.size_in_bytes(self.spark, version.folder) for version in versions)
+        return change_count >= MAX_CHANGES or sum(changes) >= full
+
     def _write(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str]) -> Version:
-        version = self._parse(f"{self._next_number():06d}-{kind}-{label}")
+        number = next((version.number for version in self._started()), 0) + 1
+        version = self._parse(self._shelf(number), f"{number:06d}-{kind}-{label}")
         if version is None:
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-' only, not {label!r}.")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(version.folder)
+        self._save(rows, version.folder, partition_by)
         log.info("Stored %s.", version.folder)
         self.schema = rows.schema
         return version
 
-    def _next_number(self) -> int:
-        return max((version.number for version in self._started()), default=0) + 1
+    def _save(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+        rows.write.options(**MARK_SUCCESS).partitionBy(*partition_by).parquet(folder)
 
     def _newest_first(self) -> Iterator[Version]:
-        for version in reversed(self._started()):
+        for version in self._started():
             if version in self._known_finished or files.exists(self.spark, files.join(version.folder, "_SUCCESS")):
                 self._known_finished.add(version)
                 yield version
 
-    def _started(self) -> list[Version]:
-        parsed = (self._parse(name) for name in files.names_in(self.spark, self.folder))
-        return sorted(version for version in parsed if version is not None)
-
-    def _parse(self, name: str) -> Version | None:
+    def _started(self) -> Iterator[Version]:
+        """All versions, finished or not, newest first. An older shelf is listed only if the caller reads that far."""
+        top = files.names_in(self.spark, self.folder)
+        shelves = sorted((int(match[1]) for match in map(_SHELF_NAME.fullmatch, top) if match), reverse=True)
+        for first in [*shelves, 0]:
+            shelf = self._shelf(first)
+            names = files.names_in(self.spark, shelf) if first else top
+            yield from sorted(filter(None, (self._parse(shelf, name) for name in names)), reverse=True)
+
+    def _shelf(self, number: int) -> files.PathLike:
+        first = number - number % VERSIONS_PER_SHELF
+        return files.join(self.folder, f"from-{first:06d}") if first else self.folder
+
+    @staticmethod
+    def _parse(shelf: files.PathLike, name: str) -> Version | None:
         match = _FOLDER_NAME.fullmatch(name)
         if match is None:
             return None
-        return Version(int(match[1]), match[2] == "full", match[3], files.join(self.folder, name))
+        return Version(int(match[1]), match[2] == "full", match[3], files.join(shelf, name))
 
 
 class KeyedTable:
@@ -137,7 +161,8 @@ class KeyedTable:
 
     An update stores only the new rows, and reading picks the latest version of each key. Null is a key like
     any other. Once the changes outweigh the last full version they are folded into a new one, so the bytes
-    written stay proportional to the bytes changed.
+    written stay proportional to the bytes changed. Rows are stored in the order of their keys, so a lookup skips
+    the files and pages that hold none of its keys.
     """
 
     def __init__(
@@ -154,25 +179,28 @@ class KeyedTable:
     def last_label(self) -> str | None:
         return self.storage.last_label()
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, of_keys: Column | str = "true") -> DataFrame:
+        """The current rows, or those whose key meets the condition ``of_keys``, which reaches the scans."""
         versions = self.storage.current()
-        rows = self.storage.read_versions(versions[:1]).drop(_VERSION)
+        rows = self.storage.read_versions(versions[:1]).where(of_keys).drop(_VERSION)
         if len(versions) <= 1:
             return rows
-        changes = self.storage.read_versions(versions[1:])
+        changes = self.storage.read_versions(versions[1:]).where(of_keys)
         unchanged = lookup_join(rows, changes.select(*self.key), self.key, "anti", nulls_match=True)
         return unchanged.unionByName(self._latest(changes))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``keys``. Each of those keys should have few rows."""
         versions = self.storage.current()
-        rows = matches(self.storage.read_versions(versions), keys.select(*self.key))
+        stored = self.storage.read_versions(versions)
+        if not versions:
+            return stored.drop(_VERSION)
+        rows = matches(stored.where(within_ranges_of(keys, self.key[0])), keys.select(*self.key))
         return self._latest(rows) if len(versions) > 1 else rows.drop(_VERSION)
 
     def replace(self, rows: DataFrame, label: str = "rows") -> None:
         """Make ``rows`` the only rows of the table."""
-        self.storage.replace(self._stamped(rows, 0), label)
+        self.storage.replace(self._stamped(rows.repartitionByRange(*self.key), 0), label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Let ``rows`` take the place of all stored rows with the same keys.
@@ -184,7 +212,7 @@ class KeyedTable:
             self.replace(rows, label or "rows")
         elif versions[-1].label != label:
             change = self.storage.append(self._stamped(rows, len(versions)), label or "rows")
-            if self._is_worth_compacting([*versions, change]):
+            if self.storage.is_worth_compacting():
                 self.replace(self.read(), change.label)
 
     def add(self, increments: DataFrame, label: str) -> None:
@@ -193,15 +221,8 @@ class KeyedTable:
         self.upsert(self.lookup(increments).unionByName(increments).groupBy(*self.key).agg(*totals), label)
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows.select(*self.columns, F.lit(version).alias(_VERSION))
+        return rows.select(*self.columns, F.lit(version).alias(_VERSION)).sortWithinPartitions(*self.key)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         is_latest = F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(*self.key))
         return rows.withColumn("_is_latest", is_latest).where("_is_latest").select(*self.columns)
-
-    def _is_worth_compacting(self, versions: Sequence[Version]) -> bool:
-        change_count = len(versions) - 1
-        if change_count % MIN_CHANGES_TO_COMPACT:
-            return False
-        full, *changes = (files.size_in_bytes(self.storage.spark, version.folder) for version in versions)
-        return change_count >= MAX_CHANGES or sum(changes) >= full

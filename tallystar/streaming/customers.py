@@ -9,7 +9,7 @@ from tallystar.analyses.reports.segments import spending_history
 from tallystar.functions.dates import month_diff, month_diff_sql
 from tallystar.functions.segments import STANDARD_RULES, SegmentRules
 from tallystar.sources import files, scratch
-from tallystar.sources.stored import KeyedTable
+from tallystar.sources.stored import KeyedTable, StoredTable
 from tallystar.streaming.jobs import FeedJob, first_deliveries
 
 _HISTORY = "customer_key bigint, spending bigint, first_order_date date, last_order_date date"
@@ -22,43 +22,51 @@ _CUSTOMERS = """
 class CustomerSegments(FeedJob):
     """The spending, lifespan and segment of each customer in the feed, counting their warehouse history.
 
-    ``previous_segment`` is the segment on that history alone, and null for a customer who has none. The stream's
-    state holds only what the feed added, so customers who do not buy again never enter it.
+    ``previous_segment`` is the segment on that history alone, and null for a customer who has none. The history
+    enters the stream's state once, with the first batch. After that a batch touches only the state of its own
+    customers and reads no table.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: files.PathLike, rules: SegmentRules = STANDARD_RULES) -> None:
-        key = ["customer_key"]
-        super().__init__(spark, folder, KeyedTable(spark, files.join(folder, "customers"), _CUSTOMERS, key))
-        self.history = KeyedTable(spark, files.join(folder, "history"), _HISTORY, key)
+        customers = KeyedTable(spark, files.join(folder, "customers"), _CUSTOMERS, ["customer_key"])
+        super().__init__(spark, folder, customers)
+        self.history = StoredTable(spark, files.join(folder, "history"), _HISTORY)
         self.rules = rules
 
     def start_from(self, sales: DataFrame) -> None:
-        """Sum up each customer's sales so far, unless that has been done. Call it before the first batch."""
+        """Sum up each customer's sales so far, unless that has been done. Call it before the stream first starts."""
         if not self.history.exists():
             self.history.replace(spending_history(sales, "customer_key"), "start")
 
     def _changes(self, stream: DataFrame) -> DataFrame:
         keyed = stream.where(F.col("customer_key").isNotNull())
-        return spending_history(first_deliveries(keyed, "customer_key", "order_date", "sales_amount"), "customer_key")
-
-    def _store(self, batch: DataFrame, label: str) -> None:
-        with scratch.materialized(batch, self.spark) as changes:
-            self.result.upsert(self._with_history(changes), label)
-
-    def _with_history(self, changes: DataFrame) -> DataFrame:
-        segment_then = self.rules.customer_segment(month_diff_sql("first_order_date", "last_order_date"), "spending")
+        lines = first_deliveries(keyed, "customer_key", "order_date", "sales_amount")
+        history = self._history_as_stream().withColumn(
+            "previous_segment",
+            self.rules.customer_segment(month_diff_sql("first_order_date", "last_order_date"), "spending"),
+        )
+        first, last = "min(coalesce(order_date, first_order_date))", "max(coalesce(order_date, last_order_date))"
         return (
-            self.history.lookup(changes)
-            .withColumn("previous_segment", segment_then)
-            .unionByName(changes, allowMissingColumns=True)
+            lines.unionByName(history, allowMissingColumns=True)
             .groupBy("customer_key")
             .agg(
-                F.sum("spending").alias("total_spending"),
-                F.max("last_order_date").alias("last_order_date"),
-                month_diff("min(first_order_date)", "max(last_order_date)").alias("lifespan"),
+                F.sum(F.coalesce("sales_amount", "spending")).alias("total_spending"),
+                F.expr(last).alias("last_order_date"),
+                month_diff(first, last).alias("lifespan"),
                 F.max("previous_segment").alias("previous_segment"),
+                F.count("message_id").alias("messages"),
             )
+            .where(F.col("messages") > 0)
             .withColumn("customer_segment", self.rules.customer_segment("lifespan", "total_spending"))
         )
+
+    def _history_as_stream(self) -> DataFrame:
+        if not self.history.exists():
+            self.history.replace(self.history.read(), "none")
+        return self.spark.readStream.schema(_HISTORY).parquet(self.history.current()[0].folder)
+
+    def _store(self, batch: DataFrame, label: str) -> None:
+        with scratch.materialized(batch, self.spark) as changes:
+            self.result.upsert(changes, label)

@@ -23,7 +23,7 @@ class OrderTotals(FeedJob):
 
     Spark's session windows either drop late lines or emit every session again in each batch. Here a batch
     reads and replaces only the totals of its own orders, so a line of any age can still extend a total or
-    join two.
+    join two. The totals are stored by order number, so a batch of recent orders skips the files of older ones.
     """
 
     def __init__(self, spark: SparkSession, folder: files.PathLike, gap: timedelta = timedelta(minutes=30)) -> None:

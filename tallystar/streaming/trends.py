@@ -92,10 +92,10 @@ class TopProducts(FeedJob):
         by_revenue = Window.partitionBy("sent_month").orderBy(F.desc("total_revenue"), "product_name")
         with scratch.materialized(revenue, self.spark) as changes:
             self.totals.add(changes, label)
-            touched_months = changes.agg(F.collect_set("sent_month")).scalar()
+            # The totals are stored in the order of their months, so these literals spare the scan all others.
+            touched_months = changes.agg(F.collect_set("sent_month")).first()[0]
             board = (
-                self.totals.read()
-                .where(F.array_contains(touched_months, F.col("sent_month")))
+                self.totals.read(F.col("sent_month").isin(touched_months))
                 .withColumn("sales_position", F.row_number().over(by_revenue))
                 .where(F.col("sales_position") <= self.n)
             )

@@ -78,6 +78,16 @@ def test_the_product_report_counts_across_deliveries_and_a_stop(spark, tmp_path,
     )
 
 
+def test_nothing_counts_twice_after_the_journal_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallystar.sources.stored.MIN_CHANGES_TO_COMPACT", 2)
+    report = RunningProductReport(spark, tmp_path)
+    report.start_from(frame(spark, SALES, [sale()]))
+    for number in (1, 2, 1):
+        report.add(frame(spark, SALES_FEED, [message(number, order=str(number), amount=10)]))
+    assert [version.label for version in report.journal.current()] == ["compacted", "delivery"]
+    assert rows_of(report.read(), "total_orders", "total_customers", "total_sales") == [(3, 1, 21)]
+
+
 MOVES = {
     "customers": [{"customer_key": 1, "country": "B"}, {"customer_key": 1, "country": "A"}],
     "changes": [
