@@ -30,7 +30,7 @@ def fit_codebooks(sample: np.ndarray) -> np.ndarray:
 
 
 def nearest_cells(points: np.ndarray, codebooks: np.ndarray, cells: int, overlap: int) -> np.ndarray:
-    """The ``overlap`` cells that suit each point best when there are at least ``cells``; with one, its number repeats."""
+    """The ``overlap`` cells, of at least ``cells``, that suit each point best. If there are fewer, they repeat."""
     levels = min(_LEVELS, math.ceil(math.log(cells, _CENTRES)))
     paths, residuals, rows = np.zeros((len(points), 1), np.int64), points[:, None], np.arange(len(points))[:, None]
     for codebook in codebooks[:levels]:

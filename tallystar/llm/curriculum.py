@@ -83,7 +83,8 @@ def _planned(docs: DataFrame, schedules: DataFrame, volume: float, max_epochs: i
     )
     targets = _targets(slices.select("key", "source_size").distinct(), schedules, volume, max_epochs)
 
-    so_far = Window.partitionBy("key", "slice").orderBy("turn", "given_doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    queue = Window.partitionBy("key", "slice").orderBy("turn", "given_doc_id")
+    so_far = queue.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = queued.join(slices.join(targets, "key"), ["key", "slice"]).withColumn(
         "middle", F.col("slice_start") + F.sum("size").over(so_far) - F.col("size") / 2
     )

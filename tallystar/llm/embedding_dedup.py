@@ -60,7 +60,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, index: G
     Every row comes back, with:
 
     - ``n_links``: the other rows that it is linked with directly;
-    - ``component_id``: the lowest ``vec_id`` that links lead to, its own included, and ``kept``: whether that is its own;
+    - ``component_id``: the lowest ``vec_id`` that links lead to, its own included;
+    - ``kept``: whether that is its own;
     - ``audited_recall``: the share of links that the audit found, the same in all rows.
 
     Rows without a label link with nothing, nor do vectors that are null or zero or have a null or non-finite
@@ -73,7 +74,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, index: G
     keyed = prefixed(vectors, digest=F.when(F.col("label").isNotNull() & is_usable("embedding"), F.concat(*halves)))
     nodes = stored(
         keyed.where(F.col("digest").isNotNull())
-        .groupBy("digest", F.col("given_label").cast("string").alias("group"), F.col("given_embedding").alias("embedding"))
+        .withColumns({"group": F.col("given_label").cast("string"), "embedding": F.col("given_embedding")})
+        .groupBy("digest", "group", "embedding")
         .agg(F.count("*").alias("copies"), F.min(F.col("given_vec_id").cast("long")).alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -99,7 +101,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, index: G
         "kept": F.coalesce(F.col("given_vec_id") == component_id, F.lit(False)),
         "audited_recall": F.lit(recall),
     }
-    return unprefixed(lookup_join(keyed, lookup_join(linked, lowest, "component"), "digest").withColumns(results), *results)
+    joined = lookup_join(keyed, lookup_join(linked, lowest, "component"), "digest")
+    return unprefixed(joined.withColumns(results), *results)
 
 
 def _audited_links(nodes: DataFrame, threshold: float, index: GraphIndex) -> tuple[DataFrame, float]:
@@ -134,7 +137,8 @@ def _find_links(nodes: DataFrame, space: _Space) -> DataFrame:
     members = lookup_join(members, slices, _CELL).withColumn("slice", F.pmod(F.xxhash64("digest"), F.col("slices")))
     members = stored(members)
 
-    lists = members.groupBy(*_CELL, "slice").applyInArrow(lambda rows: space.connect(rows), "node long, ends array<long>")
+    by_slice = members.groupBy(*_CELL, "slice")
+    lists = by_slice.applyInArrow(lambda rows: space.connect(rows), "node long, ends array<long>")
     graph = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("ends"))).alias("ends"))
     tiles = members.join(graph, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     tiles = tiles.withColumns({"searched": F.least("slice", "other"), "searching": F.greatest("slice", "other")})
@@ -190,7 +194,8 @@ class _Space:
         """Search the graph of one slice for the nodes of another, or for its own."""
         tile = tile.sort_by("digest")
         names, copies, points = tile["node"].to_numpy(), tile["copies"].to_numpy(), self.directions(tile)
-        searched, searching = (np.flatnonzero(pc.equal(tile["slice"], tile[side])) for side in ("searched", "searching"))
+        searched = np.flatnonzero(pc.equal(tile["slice"], tile["searched"]))
+        searching = np.flatnonzero(pc.equal(tile["slice"], tile["searching"]))
         linked = np.zeros((len(tile), len(tile)), bool)
         if len(searched) and len(searching):
             graph = _graph_among(tile.take(searched))

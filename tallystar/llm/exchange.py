@@ -110,7 +110,8 @@ def _notes_and_others(messages: pa.Table) -> tuple[pa.Table, pa.Table]:
 
 def _bodies(records: np.ndarray, counts: np.ndarray) -> pa.Array:
     offsets = pa.array(bounds_of(counts) * records.itemsize, pa.int32())
-    return pa.Array.from_buffers(pa.binary(), len(counts), [None, offsets.buffers()[1], pa.py_buffer(records.tobytes())])
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(records.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
 
 
 def _records(messages: pa.Table, record_type: np.dtype) -> np.ndarray:

@@ -21,7 +21,7 @@ _LETTERS = {
 }
 # Typical endings of given names, by script and gender.
 _GIVEN_ENDINGS = {
-    "LATIN": {"female_name": ("lia", "na", "ra", "tte"), "male_name": ("rd", "rt", "s", "to"), "given_name": ("n", "y")},
+    "LATIN": {"female_name": ("lia", "na", "tte"), "male_name": ("rd", "rt", "s", "to"), "given_name": ("n", "y")},
     "CYRILLIC": {"female_name": ("лия", "на", "ра"), "male_name": ("мир", "н", "слав"), "given_name": ("ша", "ня")},
     "GREEK": {"female_name": ("νη", "ρα"), "male_name": ("νος", "ρης"), "given_name": ("ν", "ρ")},
 }
@@ -52,7 +52,8 @@ def invent(key: bytes, kind: str, identity: str, attempt: int) -> str:
         return f"{_scramble(dice, local + '0' * extra)}@{_scramble(_Dice(key, f'host:{host}'), host)}.{top_level}"
     if kind == "ipv4":
         by_digits = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
-        return ".".join(str(dice.choose(range(1, 256) if extra else by_digits[len(part)])) for part in identity.split("."))
+        choices = [range(1, 256) if extra else by_digits[len(part)] for part in identity.split(".")]
+        return ".".join(str(dice.choose(numbers)) for numbers in choices)
     if kind == "ipv6":
         return "".join(sign if sign == ":" else dice.choose("0123456789abcdef") for sign in identity)
     if kind == "card":
@@ -104,7 +105,8 @@ def _peers(sign: str) -> Sequence[str]:
         letters = string.ascii_lowercase if script == "LATIN" else "".join(_LETTERS[script])
         return letters.upper() if sign.isupper() else letters
     nearby = map(chr, range(ord(sign) & ~127, (ord(sign) | 127) + 1))
-    return [peer for peer in nearby if _script(peer) == script and unicodedata.category(peer) == unicodedata.category(sign)]
+    category = unicodedata.category(sign)
+    return [peer for peer in nearby if _script(peer) == script and unicodedata.category(peer) == category]
 
 
 def _script(letter: str) -> str:

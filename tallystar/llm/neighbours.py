@@ -68,7 +68,8 @@ def nearest_neighbours(
         raise ValueError("A search asks for at least one neighbour.")
     vectors, queries = _searchable(vectors), _searchable(queries)
     extent = [F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))]
-    (vector_count, dimensions), (query_count, query_dimensions) = (rows.agg(*extent).first() for rows in (vectors, queries))
+    vector_count, dimensions = vectors.agg(*extent).first()
+    query_count, query_dimensions = queries.agg(*extent).first()
     dimensions = max(dimensions, query_dimensions, hashing.dimensions if hashing else 1)
     if hashing and dimensions > hashing.dimensions:
         raise ValueError(f"The tables were made for {hashing.dimensions} dimensions, not {dimensions}.")

@@ -168,5 +168,6 @@ def _pool(waiting: DataFrame) -> DataFrame:
         .withColumn("number", F.expr("rank div per_sequence"))
     )
     so_far = Window.partitionBy(*pool, "number").orderBy("rank")
-    places = {"sequence_id": F.min("sequence_id").over(so_far), "offset": F.sum("length").over(so_far) - F.col("length")}
+    offset = F.sum("length").over(so_far) - F.col("length")
+    places = {"sequence_id": F.min("sequence_id").over(so_far), "offset": offset}
     return waiting.withColumns(places).drop("pool", "rank", "number")

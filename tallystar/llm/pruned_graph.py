@@ -22,7 +22,7 @@ _SLACK = 2.0**2
 
 
 def build_graph(points: np.ndarray, degree: int, beam: int) -> np.ndarray:
-    """Start from random edges. Search for each point, prune what the search met to its edges, and add them in reverse."""
+    """From random edges on, search for each point, prune what the search met to its edges, and add their reverses."""
     points = points.astype(np.float32)
     random = np.random.default_rng(0)
     graph = random.integers(len(points), size=(len(points), degree))
@@ -95,7 +95,8 @@ def greedy_search(
         expanded[-1][searching] = nodes[nearest]
         reached = graph[nodes[nearest]]
         nodes[nearest] = NONE
-        new_distances = np.where(seen[searching[:, None], reached], np.inf, _distances(points[reached], queries[searching]))
+        new_distances = _distances(points[reached], queries[searching])
+        new_distances[seen[searching[:, None], reached]] = np.inf
         seen[searching[:, None], reached] = True
         nodes, distances = np.hstack([nodes, reached]), np.hstack([distances, new_distances])
         best = nearest[0][:, None], np.argsort(distances, axis=1)[:, :beam]

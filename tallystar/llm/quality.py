@@ -65,7 +65,8 @@ class RuleEnsemble:
 
     def __str__(self) -> str:
         by_size = sorted(self.weights.items(), key=lambda weighted: -abs(weighted[1]))
-        return "\n".join([f"{self.intercept:+.3f} always", *(f"{weight:+.3f} if {rule.sql}" for rule, weight in by_size)])
+        lines = [f"{weight:+.3f} if {rule.sql}" for rule, weight in by_size]
+        return "\n".join([f"{self.intercept:+.3f} always", *lines])
 
 
 def fit_rule_ensemble(

@@ -111,7 +111,7 @@ def embedding_near_dedup(spark: SparkSession, folder: files.PathLike) -> DataFra
 
 
 def rule_ensemble_quality(spark: SparkSession, folder: files.PathLike) -> DataFrame:
-    """Each document's quality score. A fifth of the ids is held out, so that the score can be judged on their labels."""
+    """Each document's quality score. A fifth of the ids is held out, so that their labels can judge the score."""
     docs = read_table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
     examples = labelled_examples(docs, read_table(spark, folder, "labels").where(~held_out).select("doc_id", "quality"))

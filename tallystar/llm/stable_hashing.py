@@ -16,7 +16,7 @@ _STEPS = np.array([0, -1, 1])
 
 @dataclass(frozen=True)
 class StableHashing:
-    """Each of the ``tables`` cuts some Gaussian ``projections`` into slots of one ``width``, whose numbers name a bucket."""
+    """Each table cuts some Gaussian ``projections`` into slots of one ``width``, whose numbers name a bucket."""
 
     dimensions: int
     width: float = 1.0

@@ -51,7 +51,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
         "removed_spans": F.col("spans"),
         "kept_text": F.when(F.col("given_text").isNotNull(), F.col("cut.text")),
     }
-    return unprefixed(with_spans(docs, spans).withColumn("cut", cut("given_text", "spans")).withColumns(results), *results)
+    cleaned = with_spans(docs, spans).withColumn("cut", cut("given_text", "spans"))
+    return unprefixed(cleaned.withColumns(results), *results)
 
 
 def _cut_words(column: pa.Array, spans: pa.Array) -> pa.Array:

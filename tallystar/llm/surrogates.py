@@ -57,13 +57,14 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
     release(mentions, entities, assigned, retried)
 
     rewrite = blockwise(lambda texts, attempts: _rewrite(texts, attempts, key), _REWRITTEN)
-    rewritten = prefixed(docs, document=_document()).join(retries, "document", "left")
+    joined = prefixed(docs, document=_document()).join(retries, "document", "left")
     results = {
         "text": F.coalesce("rewritten.text", "given_text"),
         "n_replaced": F.size("rewritten.replacements").cast("long"),
         "replacements": F.col("rewritten.replacements"),
     }
-    return unprefixed(rewritten.withColumn("rewritten", rewrite("given_text", "retries")).withColumns(results), *results)
+    rewritten = joined.withColumn("rewritten", rewrite("given_text", "retries"))
+    return unprefixed(rewritten.withColumns(results), *results)
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
@@ -84,7 +85,8 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         proposed = pending.select(*_ENTITY, F.lit(attempt).alias("attempt"), proposal.alias("surrogate"))
         claims = stored(taken.union(proposed).withColumn("has_lost", has_lost).where(F.col("attempt") >= 0))
         release(*earlier)
-        pending, taken, earlier = claims.where("has_lost"), real.union(claims.where("NOT has_lost")[real.columns]), [claims]
+        earlier = [claims]
+        pending, taken = claims.where("has_lost"), real.union(claims.where("NOT has_lost").drop("has_lost"))
         if pending.isEmpty():
             return claims
     raise RuntimeError(f"Some entities still collide after {MAX_ATTEMPTS} attempts.")
@@ -97,7 +99,8 @@ def _document() -> Column:
 
 def _tag(key: bytes) -> Column:
     def tag_all(kinds: pa.Array, identities: pa.Array) -> pa.Array:
-        return pa.array([_tag_of(key, *entity) for entity in zip(kinds.to_pylist(), identities.to_pylist())], pa.binary())
+        entities = zip(kinds.to_pylist(), identities.to_pylist())
+        return pa.array([_tag_of(key, *entity) for entity in entities], pa.binary())
 
     return F.arrow_udf(tag_all, "binary")(*_ENTITY).alias("tag")
 

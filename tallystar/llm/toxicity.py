@@ -83,7 +83,8 @@ class ToxicityChain:
                 features = features.with_dense(probabilities[-1])
             return pa.StructArray.from_arrays(probabilities, list(links))
 
-        scored = prefixed(docs, categories=blockwise(run_chain, ", ".join(f"`{name}` double" for name in links))("text"))
+        chain = blockwise(run_chain, ", ".join(f"`{name}` double" for name in links))
+        scored = prefixed(docs, categories=chain("text"))
         toxicity = F.col("categories")[list(links)[-1]]
         scored = scored.withColumns({"toxicity": toxicity, "is_toxic": toxicity >= threshold})
         return unprefixed(scored, "toxicity", "is_toxic", "categories")

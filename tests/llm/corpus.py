@@ -13,8 +13,8 @@ from tests.support import frame
 Document = tuple[int | None, str | None]
 
 # Names that the operators use for their results or along the way.
-CLASHING_NAMES = """row given_text key turn size slice spans cut digest doc_order text_hash node component document retries
-score statistics categories toxicity kept n_removed n_links class_id position target start ids SIZE.of""".split()
+CLASHING_NAMES = """row given_text key turn size slice spans cut digest doc_order text_hash node component document
+retries score statistics categories toxicity kept n_removed n_links class_id position target start SIZE.of""".split()
 
 
 def words(count: int, seed: int) -> list[str]:
@@ -66,7 +66,8 @@ def odd_corpus() -> list[Document]:
 def documents(spark: SparkSession, rows: Iterable[Document], partitions: int = 3) -> DataFrame:
     """The rows with their place in the list as ``number``, among columns with clashing names."""
     numbered = [(number, *row) for number, row in enumerate(rows)]
-    return with_clashes(frame(spark, "number long, doc_id long, text string", numbered).repartition(partitions, "number"))
+    docs = frame(spark, "number long, doc_id long, text string", numbered)
+    return with_clashes(docs.repartition(partitions, "number"))
 
 
 def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -28,11 +28,13 @@ def test_examples_are_bounded_distinct_and_labelled(spark):
 class TestQuality:
     @staticmethod
     def labelled(numbers):
-        spoil = [" ".join, " ".join, " ".join, " | ".join, lambda text: "!! ".join(text).upper(), lambda text: " ".join(text[:3] * 20)]
+        junk = [" | ".join, lambda text: "!! ".join(text).upper(), lambda text: " ".join(text[:3] * 20)]
+        spoil = [" ".join] * 3 + junk
         return [(spoil[number % 6](words(20 + number % 50, number)), int(number % 6 < 3)) for number in numbers]
 
     def test_a_few_rules_tell_junk_from_prose(self, spark):
-        ensemble = fit_rule_ensemble(frame(spark, "text string, quality int", self.labelled(range(240))), trees=8, lasso=0.01)
+        examples = frame(spark, "text string, quality int", self.labelled(range(240)))
+        ensemble = fit_rule_ensemble(examples, trees=8, lasso=0.01)
         texts, labels = zip(*self.labelled(range(1_000, 1_200)))
         scores = np.ravel(in_order(ensemble.score(documents(spark, enumerate(texts))), "score"))
         assert ((scores >= 0.5) == labels).mean() >= 0.97
@@ -44,7 +46,8 @@ class TestQuality:
         ensemble = RuleEnsemble(-1.0, {short_and_quiet: 2.0, Rule((("stutter_share", ">", 0.5),)): -3.0})
         docs = documents(spark, odd_corpus())
         scored = ensemble.score(docs)
-        logits = [-1 + 2 * (len((text or "").encode().split()) <= 50) - 3 * (text == "la " * 300) for _, text in odd_corpus()]
+        texts = [text or "" for _, text in odd_corpus()]
+        logits = [-1 + 2 * (len(text.encode().split()) <= 50) - 3 * (text == "la " * 300) for text in texts]
         assert np.ravel(in_order(scored, "score")) == pytest.approx([1 / (1 + math.exp(-logit)) for logit in logits])
         assert_passes_through(scored, docs, ["statistics", "score"])
 
@@ -103,7 +106,12 @@ class TestToxicity:
 
     def test_later_links_learn_from_out_of_fold_probabilities(self, examples, monkeypatch):
         fit, fits = toxicity.fit_logistic, []
-        monkeypatch.setattr(toxicity, "fit_logistic", lambda *given: fits.append((given[0], fit(*given))) or fits[-1][1])
+
+        def recorded_fit(features, labels):
+            fits.append((features, fit(features, labels)))
+            return fits[-1][1]
+
+        monkeypatch.setattr(toxicity, "fit_logistic", recorded_fit)
         fit_toxicity_chain(examples, ["insult", "toxic"], folds=2)
         (features, _), (_, without_even), (_, without_odd), (chained, last) = fits
         assert chained.dense[0::2, -1] == pytest.approx(without_even.predict(features)[0::2])

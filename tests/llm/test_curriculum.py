@@ -27,7 +27,8 @@ def test_what_a_capped_source_cannot_give_is_shared_again(spark):
     planned = plan_curriculum(docs, schedules).collect()
     targets = {row.source: row.target for row in planned}
     assert targets == pytest.approx({"a": 30, "b": 360, "c": 610, "unscheduled": 0})
-    assert {source: sum(row.taken for row in planned if row.source == source) for source in targets} == pytest.approx(targets)
+    taken = {source: sum(row.taken for row in planned if row.source == source) for source in targets}
+    assert taken == pytest.approx(targets)
     assert {row.taken for row in planned if row.source == "c"} == {0, 10}
 
 
@@ -37,7 +38,7 @@ def test_positions_invert_the_cumulative_demand(spark, as_on_a_cluster):
     stream = rows_of(mix_sources(docs, schedules), "position", "source", "doc_id")
     assert [row[0] for row in stream] == sorted(row[0] for row in stream)
     shares = [(number + 0.5) / 20 for number in range(20)]
-    inverses = {"flat": lambda share: share, "rising": lambda share: share**0.5, "late": lambda share: (1 + share**0.5) / 2}
+    inverses = {"flat": lambda at: at, "rising": lambda at: at**0.5, "late": lambda at: (1 + at**0.5) / 2}
     for name, inverse in inverses.items():
         assert [at for at, source, _ in stream if source == name] == pytest.approx(list(map(inverse, shares)))
     epochs = [doc_id for _, source, doc_id in stream if source == "rising"]

@@ -17,7 +17,9 @@ from tests.support import frame, rows_of
 
 def shingles(text):
     words = (text or "").encode().split()
-    return Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))) if words else Counter([text or ""])
+    if not words:
+        return Counter([text or ""])
+    return Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
 
 
 def classes_by_brute_force(rows):
@@ -47,7 +49,8 @@ def test_signatures_agree_as_often_as_the_weighted_similarity_says(one, other):
     elements = np.random.default_rng(1).integers(2**64, size=len(one), dtype=np.uint64)
     sets = WeightedSets(np.tile(elements, 2), np.array(one + other), np.array([len(one), 0, len(one)]))
     first, empty, second = dart_minhash(sets, 4_000)
-    assert (first == second).mean() == pytest.approx(np.minimum(one, other).sum() / np.maximum(one, other).sum(), abs=0.03)
+    similarity = np.minimum(one, other).sum() / np.maximum(one, other).sum()
+    assert (first == second).mean() == pytest.approx(similarity, abs=0.03)
     assert np.isfinite(first).all() and np.isinf(empty).all()
 
 

@@ -42,7 +42,7 @@ def test_encoding_by_chunks_gives_the_ids_of_the_whole_text(name, texts):
 
 @pytest.mark.parametrize("classes", [HarmonicClasses(), HarmonicClasses(10, (1, 2, 3), max_padding=10)])
 def test_every_id_lies_in_exactly_one_gapless_sequence(spark, classes):
-    pieces = pack_documents(documents(spark, odd_corpus()), tokenizer_file(), classes, carry=["number", "doc_id", "start"])
+    pieces = pack_documents(documents(spark, odd_corpus()), tokenizer_file(), classes, carry=["number", "row", "start"])
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces).collect()}
     restored = defaultdict(list)
     for piece in sorted(pieces.collect(), key=lambda piece: piece.start):

@@ -88,7 +88,12 @@ def test_a_match_neither_crosses_documents_nor_minds_characters(spark):
 def test_a_phrase_in_ever_new_surroundings_is_spread_over_the_shards(spark, many_buckets, monkeypatch):
     rows = [(number, f"{prose(6, number)} {prose(7, 999)} {prose(6, -number - 500)}") for number in range(300)]
     find_crowded, crowded = suffix_dedup._crowded_slots, []
-    monkeypatch.setattr(suffix_dedup, "_crowded_slots", lambda *given: crowded.append(find_crowded(*given)) or crowded[0])
+
+    def recorded(*arguments):
+        crowded.append(find_crowded(*arguments))
+        return crowded[0]
+
+    monkeypatch.setattr(suffix_dedup, "_crowded_slots", recorded)
     cleaned = remove_later_copies(documents(spark, rows))
     assert len(crowded[0])
     assert in_order(cleaned, "n_removed") == [(removed,) for _, removed, _, _ in without_later_bytes(rows, 50)]
@@ -110,10 +115,8 @@ def test_suffix_order_and_previous_factors_match_their_definitions(text, depth,
     assert sorted(suffixes) == list(starts) and prefixes == sorted(prefixes)
     assert list(common[1:]) == [len(os.path.commonprefix(pair)) for pair in zip(prefixes, prefixes[1:])]
     positions = suffixes // document_length
-    expected = [
-        max((len(os.path.commonprefix([own, other])) for other, at in zip(prefixes, positions) if at < position), default=0)
-        for own, position in zip(prefixes, positions)
-    ]
+    matches = np.array([[len(os.path.commonprefix([own, other])) for other in prefixes] for own in prefixes])
+    expected = list((matches * (positions < positions[:, None])).max(axis=1))
     assert list(longest_previous_factors(positions, common)) == expected
 
 

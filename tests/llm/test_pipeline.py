@@ -27,7 +27,8 @@ def write_corpus(spark, folder, rows, labels=()):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     labelled = [(1_000 + number, prose(30, 200 + number) + " idiot" * (number % 3 == 0)) for number in range(90)]
-    planted = [(1, f"{prose(40, 400)} idiot"), (2, prose(99, 401)), (3, edited(prose(99, 401), 1, 1)), (4, "jo@example.org")]
+    original = prose(99, 401)
+    planted = [(1, f"{prose(40, 400)} idiot"), (2, original), (3, edited(original, 1, 1)), (4, "jo@example.org")]
     labels = [(doc_id, 1, int(text.endswith("idiot"))) for doc_id, text in labelled]
     rows = labelled + planted + odd_corpus()
     folder = write_corpus(spark, tmp_path, rows, labels)
@@ -37,11 +38,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         after[name] = docs.collect()
         assert name == "packing" or docs.columns == corpus_pipeline.DOCUMENT_COLUMNS
 
-    assert Counter(row[:2] for row in after["toxicity"]) == Counter(row for row in rows if "idiot" not in (row[1] or ""))
+    clean = [(doc_id, text) for doc_id, text in rows if "idiot" not in (text or "")]
+    assert Counter(row[:2] for row in after["toxicity"]) == Counter(clean)
     kept = {row.doc_id: row for row in after["near_dedup"]}
     assert {2, 4, 12} <= set(kept) and not {3, 14} & set(kept)
     (rewritten,) = set(after["pii"]) - set(after["near_dedup"])
-    assert (rewritten.doc_id, rewritten.n_chars) == (4, 14) and re.fullmatch(r"\w\w@(?!example)\w{7}\.org", rewritten.text)
+    assert (rewritten.doc_id, rewritten.n_chars) == (4, 14)
+    assert re.fullmatch(r"\w\w@(?!example)\w{7}\.org", rewritten.text)
     readings = Counter(after["mixing"])
     assert set(readings) <= set(after["pii"]) and 1 < max(readings.values()) <= 3
     first_pieces = Counter(piece.doc_id for piece in after["packing"] if piece.start == 0)
@@ -74,7 +77,8 @@ def test_quality_is_learned_without_the_held_out_labels(spark, sample_tables, tm
     misleading = F.when(F.col("doc_id").isin(held_out), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels.withColumn("quality", misleading).write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(sample_tables / "documents.parquet")
-    judged = [row for row in queries.rule_ensemble_quality(spark, tmp_path).collect() if row.held_out and row.doc_id in truth]
+    scored = queries.rule_ensemble_quality(spark, tmp_path).collect()
+    judged = [row for row in scored if row.held_out and row.doc_id in truth]
     assert {row.doc_id for row in judged} == set(held_out)
     assert sum(row.predicted == truth[row.doc_id] for row in judged) >= 0.95 * len(judged)
     assert sum(abs(row.score - truth[row.doc_id]) for row in judged) <= 0.05 * len(judged)

@@ -35,7 +35,8 @@ class TestNeighbours:
             distances = np.linalg.norm(points - points[query], axis=1)
             own = [row for row in rows if row.query_id == query]
             assert [row.rank for row in own] == list(range(1, 11))
-            assert [row.score for row in own] == pytest.approx(sorted(distances[[row.vec_id for row in own]]), rel=1e-12)
+            exact = sorted(distances[[row.vec_id for row in own]])
+            assert [row.score for row in own] == pytest.approx(exact, rel=1e-12)
             hits += len({row.vec_id for row in own} & set(np.argsort(distances)[1:11]))
         assert hits >= 0.95 * 3_000
 
@@ -83,7 +84,8 @@ class TestNearDuplicates:
     def test_odd_rows_and_a_chain(self, spark):
         chain = [(9 - step, [np.cos(0.19 * step).item(), np.sin(0.19 * step).item()], 1) for step in range(3)]
         others = [(20, [1.0], 2), (20, [1.0], 2), (None, [1e300, 0.0], 2), (21, [1.0], None), (22, [1.0], None)]
-        vectors = embeddings(spark, [*chain, *others, *[(30 + at, vector, 1) for at, vector in enumerate(UNUSABLE * 2)]])
+        unusable = [(30 + at, vector, 1) for at, vector in enumerate(UNUSABLE * 2)]
+        vectors = embeddings(spark, [*chain, *others, *unusable])
         result = near_duplicate_vectors(vectors)
         assert in_order(result, "n_links", "component_id", "kept") == [
             *[(1, 7, False), (2, 7, False), (1, 7, True)],
