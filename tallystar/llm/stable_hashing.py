@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-_WIDTH_STEP = 1.12
+_BISECTIONS = 6
 _STEPS = np.array([0, -1, 1])
 
 
@@ -56,10 +56,17 @@ class StableHashing:
     def tuned(self, queries: np.ndarray, owners: np.ndarray, neighbours: np.ndarray, recall: float) -> StableHashing:
         """These tables with about the narrowest slots, and so the fewest candidates, that reach ``recall``."""
         distances = np.linalg.norm(neighbours - queries[owners], axis=1)
-        hashing = replace(self, width=float(np.quantile(distances, recall) or distances.max() or 1.0))
-        while hashing.recall(queries, owners, neighbours) < recall:
-            hashing = replace(hashing, width=hashing.width * _WIDTH_STEP)
-        return hashing
+        width = float(np.quantile(distances, recall) or distances.max() or 1.0)
+
+        def suffices(tried: float) -> bool:
+            return replace(self, width=tried).recall(queries, owners, neighbours) >= recall
+
+        while not suffices(width):
+            width *= 2
+        for halving in range(1, _BISECTIONS + 1):
+            if suffices(narrower := width / 2 ** (0.5**halving)):
+                width = narrower
+        return replace(self, width=width)
 
     def _locate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bucket keys, each projection's place within its slot, and what one slot more adds to a key."""
