@@ -155,12 +155,14 @@ def _crowded_slots(regions: DataFrame, window: int, shards: int) -> np.ndarray:
     """The slots of minimizers that would each fill half of an average shard: fewer than two per shard."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = loads = np.empty(0, np.int64)
         for block in blocks(batches, _PIECE_BLOCK_BYTES):
             texts = Texts(block["text"])
             starts, widths, routes = _pieces(texts, window, shards, crowded=np.empty(0, np.int64))
             _, distinct = np.unique(texts.hashes(starts, widths + window - 1), return_index=True)
-            slots, members = np.unique(_slots(routes[distinct], shards), return_inverse=True)
-            yield pa.record_batch({"slot": slots, "load": np.bincount(members, widths[distinct]).astype(np.int64)})
+            slots, members = np.unique(np.append(slots, _slots(routes[distinct], shards)), return_inverse=True)
+            loads = np.bincount(members, np.append(loads, widths[distinct])).astype(np.int64)
+        yield pa.record_batch({"slot": slots, "load": loads})
 
     loads = regions.select("text").mapInArrow(count, "slot long, load long")
     loads = stored(loads.groupBy("slot").agg(F.sum("load").alias("load")))
