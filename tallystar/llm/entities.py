@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -10,31 +12,35 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from tallystar.llm.arrays import bounds_of
+
 # Kinds that are identified by their letters and digits alone, however they are grouped.
 GROUPED_KINDS = ("phone", "card", "social_security", "iban")
 NAME_KINDS = ("female_name", "male_name", "given_name", "surname")
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"[0-9a-fA-F]{1,4}"
-
-# Each pattern names its kind in the group that is replaced. Labels, country codes and key prefixes stay as they are.
-_STRUCTURED = regex.compile(
-    "|".join(
-        [
-            r"(?<![\w.%+-])(?P<email>[\w.%+-]++@[\w-]++(?:\.[\w-]++)++)",
-            r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:=|:(?= ?\S{0,64}\d)) ?["']?"""
-            r"""(?P<secret>[^\s"']{5,255}[^\W_])""",
-            r"\b(?:AKIA(?=[0-9A-Z]{16})|ghp_|sk_live_)(?P<secret>[0-9A-Za-z]{16,})",
-            r"\b(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){1,2}(?: ?[0-9]{4}){2,5}(?: ?[0-9]{1,3})?)\b",
-            rf"(?<!\d\.?)(?P<ipv4>{_OCTET}(?:\.{_OCTET}){{3}})(?!\.?\d)",
-            rf"(?<![\w:])(?P<ipv6>(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}})(?!\w)",
-            r"(?<![\w-])(?P<social_security>\d{3}-\d{2}-\d{4})(?!-?\d)",
-            r"(?:\+\d{1,3}[ .-]?|(?<!\w))(?P<phone>(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4})(?!\d)",
-            r"\+(?:\d{1,3}[ .-]|[17]|\d\d)(?P<phone>\(?\d(?:\)?[ .-]?\d){6,11})(?!\d)",
-            r"(?<!\w|\d\.)(?P<card>\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
-        ]
-    )
-)
+_SECRET_LABEL = r"(?i:password|passwd|secret|token|api[_-]?key)"
+
+# The kind, a cue that any match contains, and the pattern. Its group is what gets replaced, so labels, country codes
+# and the prefixes of keys stay as they are. Of two matches of the same characters, the earlier pattern wins.
+_FORMATS = [
+    ("email", "@", r"(?<![\w.%+-])([\w.%+-]++@[\w-]++(?:\.[\w-]++)++)"),
+    (
+        "secret",
+        rf"""{_SECRET_LABEL}["']? ?[=:]""",
+        rf"""{_SECRET_LABEL}["']? ?(?:=|:(?= ?\S{{0,64}}\d)) ?["']?([^\s"']{{5,}}[^\W_])""",
+    ),
+    ("secret", "AKIA|ghp_|sk_live_", r"\b(?:AKIA(?=[0-9A-Z]{16})|ghp_|sk_live_)([0-9A-Za-z]{16,})"),
+    ("iban", "[A-Z]{2}[0-9]{2}", r"\b([A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){1,2}(?: ?[0-9]{4}){2,5}(?: ?[0-9]{1,3})?)\b"),
+    ("ipv4", r"\pN\.\pN+\.\pN", rf"(?<!\d)(?<!\d\.)({_OCTET}(?:\.{_OCTET}){{3}})(?!\.?\d)"),
+    ("ipv6", f":{_HEXTET}:", rf"(?<![\w:])((?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}})\b"),
+    ("social_security", r"\pN-\pN\pN-\pN", r"(?<![\w-])(\d{3}-\d{2}-\d{4})(?!-?\d)"),
+    ("phone", r"\pN[ .-]\pN{4}", r"(?:\+\d{1,3}[ .-]?|(?<!\w))((?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4})(?!\d)"),
+    ("phone", r"\+\pN", r"\+(?:\d{1,3}[ .-]|[17]|\d\d)(\(?\d(?:\)?[ .-]?\d){6,11})(?!\.?\d)"),
+    ("card", r"\pN{4}[ -]?\pN{4}", r"(?<!\w)(?<!\d\.)(\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"),
+]
+_PATTERNS = [(kind, cue, re.compile(pattern)) for kind, cue, pattern in _FORMATS]
 
 # Common given names in Latin, Cyrillic and Greek script.
 _FEMALE_NAMES = """Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Fatima Hannah Isabel Jane Jennifer
@@ -58,9 +64,6 @@ _PERSON = regex.compile(
     rf"|\b(?P<given>{'|'.join(_GIVEN_NAMES)}) (?!(?P=given)\b)(?P<surname>{_CAPITALISED})"
 )
 _NAME_LIKE = regex.compile(r"\b(?:O')?\p{Lu}\p{L}*+\b")
-
-# No pattern above matches without its cue, which Arrow finds many times faster.
-_STRUCTURED_CUE = r"[\p{Nd}@=:_]|AKIA"
 _PERSON_CUE = rf"(?:{'|'.join([*_TITLES, *_GIVEN_NAMES])})\.? \p{{Lu}}"
 
 
@@ -75,26 +78,38 @@ class Mention(NamedTuple):
 
 def find_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
     """The row, the text and the disjoint mentions, in order, of each text that has any."""
-    has_structured, has_person = (
-        pc.match_substring_regex(texts, cue).fill_null(False).to_numpy(zero_copy_only=False)
-        for cue in (_STRUCTURED_CUE, _PERSON_CUE)
-    )
-    for row in np.flatnonzero(has_structured | has_person).tolist():
-        text = texts[row].as_py()
-        found = [*(_structured(text) if has_structured[row] else ()), *(_names(text) if has_person[row] else ())]
+    found = defaultdict(list)
+    for row, mention in _formatted(texts):
+        found[row].append(mention)
+    for row in _containing(texts, _PERSON_CUE).tolist():
+        found[row] += _names(texts[row].as_py())
+    for row, overlapping in found.items():
         mentions: list[Mention] = []
-        for mention in sorted(found, key=lambda mention: (mention.start, -mention.end)):
+        for mention in sorted(overlapping, key=lambda mention: (mention.start, -mention.end)):
             if not mentions or mention.start >= mentions[-1].end:
                 mentions.append(mention)
         if mentions:
-            yield row, text, mentions
-
-
-def _structured(text: str) -> Iterator[Mention]:
-    for match in _STRUCTURED.finditer(text):
-        kind = match.lastgroup
-        identity = "".join(filter(str.isalnum, match[kind])) if kind in GROUPED_KINDS else match[kind]
-        yield Mention(*match.span(kind), kind, identity.lower() if kind in ("email", "ipv6") else identity)
+            yield row, texts[row].as_py(), mentions
+
+
+def _formatted(texts: pa.Array) -> Iterator[tuple[int, Mention]]:
+    """Arrow finds the cues a hundred times faster than Python the patterns, so these see only lines with their cue."""
+    any_cue = "|".join(cue for _, cue, _ in _PATTERNS)
+    rows = _containing(texts, any_cue)
+    split = pc.split_pattern(texts.take(rows), "\n")
+    lines, owners = split.flatten(), split.value_parent_indices().to_numpy()
+    starts = bounds_of(pc.utf8_length(lines).to_numpy() + 1)
+    offsets = starts[:-1] - starts[split.offsets.to_numpy()[owners]]
+    for kind, cue, pattern in _PATTERNS:
+        for line in _containing(lines, cue):
+            for match in pattern.finditer(lines[line].as_py()):
+                identity = "".join(filter(str.isalnum, match[1])) if kind in GROUPED_KINDS else match[1]
+                identity = identity.lower() if kind in ("email", "ipv6") else identity
+                yield int(rows[owners[line]]), Mention(*(offsets[line] + match.span(1)).tolist(), kind, identity)
+
+
+def _containing(texts: pa.Array, cue: str) -> np.ndarray:
+    return np.flatnonzero(pc.match_substring_regex(texts, cue).fill_null(False))
 
 
 def _names(text: str) -> Iterator[Mention]:
