@@ -34,8 +34,8 @@ def hierarchy_rollup(spark: SparkSession, source: Source) -> DataFrame:
     )
     numbered = products.tag(star.sales.where(F.col("order_number").isNotNull()))
     visits = materialize(numbered.select(F.col("order_number").alias("member"), F.col(products.name).alias("set")))
-    orders = distinct_by_group(visits, _groups_of_sets(products, totals))
-    groups = totals.join(orders, "group", "left").withColumn("total_orders", F.coalesce("members", F.lit(0)))
+    orders = distinct_by_group(visits.withColumn("total_orders", F.lit(1)), _groups_of_sets(products, totals))
+    groups = totals.join(orders, "group", "left").fillna(0, "total_orders")
 
     depth = F.col("depth")
     parents = totals.where(depth < len(PRODUCT_PATH)).select(

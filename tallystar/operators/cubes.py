@@ -1,23 +1,23 @@
 """A cube with exact distinct counts that does not repeat every row for every subtotal.
 
 ``cube().agg(count_distinct(...))`` copies each row once per subset of the axes and again per distinct count:
-24 times for three axes and two counts. Here members, such as orders, that lie in exactly the same cells are first
-counted together as a *pattern*. A pattern then counts in a subtotal only at the first of its cells there. That makes
-distinct counts add up like sums, so the subtotals can be formed from the few finest cells.
+24 times for three axes and two counts. Here the rows are first summed per cell, and members, such as orders, that lie
+in exactly the same cells are counted together as a *pattern*. Only cells and patterns are spread over the subtotals.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import permutations
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import sum_or_zero, sums
 from tallystar.operators.dimensions import WEIGHT
-from tallystar.operators.listing_sets import ListingSets
-from tallystar.session import shuffle_partitions
+from tallystar.operators.listing_sets import ListingSets, distinct_by_group
+from tallystar.operators.stacking import stacked
+from tallystar.sources.scratch import materialize
 
 
 def cube(
@@ -35,38 +35,28 @@ def cube(
     """
     looked_up = [attribute for sets in listed for attribute in sets.attributes]
     cell = [axis for axis in axes if axis not in looked_up] + [sets.name for sets in listed]
-    visits = _patterns(rows, cell, totals, distinct).withColumn(WEIGHT, F.lit(1))
-    for sets in listed:
-        visits = sets.spread(visits)
+    patterns = _patterns(rows, cell, totals, distinct).withColumn("member", F.monotonically_increasing_id())
+    visits = materialize(patterns).withColumn("set", F.explode("cells"))
 
-    # A pattern has a few rows per cell at most, so the size of the cube bounds these windows.
-    orders = _covering_orders(axes)
-    shared = {order: f"_shared_{position}" for position, order in enumerate(dict.fromkeys(orders.values()))}
-    cells = (
-        visits.withColumns({name: _shared_axes(order) for order, name in shared.items()})
-        .groupBy(*axes, *shared.values())
-        .agg(*[F.sum(F.col(name) * F.col(WEIGHT)).alias(name) for name in totals], *sums(*distinct))
-    )
+    cells = visits.where(F.size("cells") == 1).select("set", "set.*", *totals, F.lit(1).alias(WEIGHT))
+    for sets in listed:
+        cells = sets.spread(cells)
+    weighted = [(F.col(name) * F.col(WEIGHT)).alias(name) for name in totals]
+    groups = materialize(cells.select("set", F.explode(_subtotals(axes)).alias("group"), *weighted))
 
-    subtotals = [
-        F.struct(
-            F.lit(sum(1 << bit for bit, axis in enumerate(reversed(axes)) if axis not in kept)).alias("rolled_up"),
-            *[F.when(F.lit(axis in kept), F.col(axis)).alias(axis) for axis in axes],
-            (F.col(shared[order]) < len(kept)).alias("_is_first"),
-        )
-        for kept, order in orders.items()
-    ]
+    counts = distinct_by_group(visits.select("member", "set", *distinct), groups.select("set", "group").distinct())
     return (
-        cells.select(F.inline(F.array(*subtotals)), *totals, *distinct)
-        .groupBy("rolled_up", *axes)
-        .agg(*sums(*totals), *[sum_or_zero(F.when(F.col("_is_first"), F.col(name))).alias(name) for name in distinct])
+        stacked([groups.drop("set"), counts])
+        .groupBy("group")
+        .agg(*sums(*totals), *[sum_or_zero(name).alias(name) for name in distinct])
+        .select("group.*", *totals, *distinct)
     )
 
 
 def _patterns(
     rows: DataFrame, cell: Sequence[str], totals: Mapping[str, Column], distinct: Mapping[str, str]
 ) -> DataFrame:
-    """A row for each cell of each ``_pattern``, with the pattern's members. The sums are patterns of one cell."""
+    """The number of members that lie in exactly the ``cells`` of each row. Every cell's own row also has its sums."""
     # Each row goes on once per counted column, and once more without a member to carry the sums.
     members = F.array(F.lit(None), *[F.col(column).cast("string") for column in distinct.values()])
     copy, member, place = F.col("_copy"), F.col("_member"), F.struct(*cell)
@@ -76,33 +66,19 @@ def _patterns(
         .groupBy(member, copy, *cell)
         .agg(*[F.sum(F.when(copy == 0, value)).alias(name) for name, value in totals.items()])
         .groupBy(member, copy, F.when(member.isNull(), place))
-        .agg(F.sort_array(F.collect_list(place)).alias("_cells"), *sums(*totals))
-        .groupBy("_cells")
+        .agg(F.sort_array(F.collect_list(place)).alias("cells"), *sums(*totals))
+        .groupBy("cells")
         .agg(*sums(*totals), *counts)
-        .withColumn("_pattern", F.unhex(F.sha2(F.to_json("_cells"), 256)))
-        # The number of tasks is fixed because Spark would merge them by the patterns, not by all of their cells.
-        .repartition(shuffle_partitions(rows.sparkSession), "_pattern")
-        .select("_pattern", F.inline("_cells"), *totals, *distinct)
     )
 
 
-def _covering_orders(axes: Sequence[str]) -> dict[frozenset[str], tuple[str, ...]]:
-    """For each subset of ``axes``, a sort order that starts with it. Three orders serve three axes."""
-    orders: dict[frozenset[str], tuple[str, ...]] = {}
-
-    def newly_served(order: tuple[str, ...]) -> list[frozenset[str]]:
-        return [start for length in range(len(order) + 1) if (start := frozenset(order[:length])) not in orders]
-
-    while len(orders) < 2 ** len(axes):
-        best = max(permutations(axes), key=lambda order: len(newly_served(order)))
-        orders |= dict.fromkeys(newly_served(best), best)
-    return orders
-
-
-def _shared_axes(order: Sequence[str]) -> Column:
-    """How many leading axes of ``order`` a cell shares with the pattern's previous cell; -1 if it has none."""
-    cells_in_order = Window.partitionBy("_pattern").orderBy(*order)
-    shared = F.when(F.lag(WEIGHT).over(cells_in_order).isNull(), -1)
-    for position, axis in enumerate(order):
-        shared = shared.when(~F.lag(axis).over(cells_in_order).eqNullSafe(F.col(axis)), position)
-    return shared.otherwise(len(order))
+def _subtotals(axes: Sequence[str]) -> Column:
+    """The groups that a row counts in, one for each subset of ``axes``."""
+    groups = [
+        F.struct(
+            F.lit(rolled_up).alias("rolled_up"),
+            *[F.when(F.lit(is_kept), F.col(axis)).alias(axis) for axis, is_kept in zip(axes, kept)],
+        )
+        for rolled_up, kept in enumerate(product([True, False], repeat=len(axes)))
+    ]
+    return F.array(*groups)

@@ -10,11 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.functions.arithmetic import sums
 from tallystar.operators.dimensions import COPIES, WEIGHT, listings
 from tallystar.operators.joins import NO_SALTING, Salting, lookup_join, plan_salting
+from tallystar.session import fits_broadcast
 from tallystar.sources.scratch import materialize
 
 
@@ -57,25 +59,33 @@ class ListingSets:
 
 
 def distinct_by_group(visits: DataFrame, groups_of_sets: DataFrame) -> DataFrame:
-    """For each ``group``, the number of distinct ``members`` that visit any set which belongs to it.
+    """For each ``group``, the sum of each count over the distinct members that visit any set which belongs to it.
 
-    ``visits`` has a ``member`` and a ``set``, and ``groups_of_sets`` the distinct groups of each ``set``. A member's
-    widest set, if that is wider than the narrowest there are, is its *home*. Members are counted per home, and only
-    those counts are spread over its groups. Their other visits count where their home does not reach.
+    ``visits`` has a ``member``, a ``set``, and the counts that the member stands for. ``groups_of_sets`` has the
+    distinct groups of each ``set``. A member's widest set, if that is wider than the narrowest there are, is its
+    *home*. Members are counted per home, and only those counts are spread over its groups. Their other visits count
+    where their home does not reach.
     """
+    counts = visits.drop("member", "set").columns
     widths = groups_of_sets.groupBy("set").agg(F.count("*").alias("width"))
     wide = materialize(widths.where(F.col("width") > widths.agg(F.min("width")).scalar()))
-    homes = lookup_join(visits, wide, "set", "inner").groupBy("member")
-    homes = materialize(homes.agg(F.max_by("set", "width").alias("home")))
+    salting = plan_salting(visits, groups_of_sets, ["set"])
+    homes = lookup_join(visits, wide, "set", "inner", salting=NO_SALTING if fits_broadcast(wide) else salting)
+    homes = materialize(homes.groupBy("member").agg(F.max_by("set", "width").alias("home"), *_once(counts)))
     reach = groups_of_sets.withColumnRenamed("set", "home")
-    at_home = homes.groupBy("home").agg(F.count("*").alias("members")).join(reach, "home")
+    at_home = homes.groupBy("home").agg(*sums(*counts)).join(reach, "home")
 
-    elsewhere = lookup_join(visits, homes, "member").where(F.coalesce(F.col("set") != F.col("home"), F.lit(True)))
-    salting = plan_salting(visits, groups_of_sets, ["set"])
+    elsewhere = lookup_join(visits, homes.drop(*counts), "member").where("coalesce(set != home, true)")
     away = (
         lookup_join(elsewhere, groups_of_sets, "set", "inner", nulls_match=True, salting=salting)
+        .groupBy("home", "group", "member")
+        .agg(*_once(counts))
         .groupBy("home", "group")
-        .agg(F.count_distinct("member").alias("members"))
+        .agg(*sums(*counts))
         .join(reach, ["home", "group"], "anti")
     )
-    return at_home.unionByName(away).groupBy("group").agg(F.sum("members").alias("members"))
+    return at_home.unionByName(away).groupBy("group").agg(*sums(*counts))
+
+
+def _once(counts: Sequence[str]) -> list[Column]:
+    return [F.max(count).alias(count) for count in counts]
