@@ -43,9 +43,9 @@ _FORMATS = [
 _PATTERNS = [(kind, cue, re.compile(pattern)) for kind, cue, pattern in _FORMATS]
 
 # Common given names in Latin, Cyrillic and Greek script.
-_FEMALE_NAMES = """Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Fatima Hannah Isabel Jane Jennifer
-Jessica Julia Katharina Laura Linda Lucía Maria María Marie Mary Olivia Patricia Priya Sarah Sofia Sophie Susan Ursula
-Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна Αικατερίνη Ελένη Μαρία Σοφία""".split()
+_FEMALE_NAMES = """Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Fatima Hannah Isabel Jane
+Jennifer Jessica Julia Katharina Laura Linda Lucía Maria María Marie Mary Olivia Patricia Priya Sarah Sofia Sophie Susan
+Ursula Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна Αικατερίνη Ελένη Μαρία Σοφία""".split()
 _MALE_NAMES = """Ahmed Andreas Antonio Carlos Charles Daniel David François Hans Jacques James Javier John José Joseph
 Juan Jürgen Klaus Luis Manuel Michael Miguel Mohammed Paul Peter Pierre Richard Robert Stefan Thomas William Wolfgang
 Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей Γεώργιος Δημήτρης Ιωάννης Νίκος""".split()

@@ -11,15 +11,16 @@ import logging
 import math
 from collections.abc import Iterator
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.llm.arrays import owners_of, ranges
+from tallystar.llm.arrays import ranges
 from tallystar.llm.exchange import bucket_count
-from tallystar.llm.frames import bounded_sample
+from tallystar.llm.frames import bounded_sample, stored
 from tallystar.llm.stable_hashing import StableHashing
 from tallystar.llm.vectors import as_matrix, is_usable
 
@@ -31,6 +32,16 @@ VALUES_PER_SHARD = 1 << 22
 _QUERIES_AT_ONCE = 128
 
 
+class _Scored(NamedTuple):
+    """Rows of a shard and their distances from a query."""
+
+    rows: np.ndarray
+    distances: np.ndarray
+
+
+_NOTHING = _Scored(np.empty(0, np.int64), np.empty(0))
+
+
 def fit_hashing(vectors: DataFrame, k: int = 10, recall: float = 0.98, sample_size: int = 200) -> StableHashing:
     """Choose the slot width with which the tables find the share ``recall`` of the true ``k`` nearest neighbours.
 
@@ -59,7 +70,8 @@ def nearest_neighbours(
 
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. The result has ``query_id``, ``rank``
     from 1, and the neighbour's ``vec_id``, exact distance as ``score``, and ``embedding``. Ties go to the smaller id,
-    and a query never finds its own id. With fewer than ``k`` candidates it gets them all.
+    and a query never finds its own id. One whose buckets hold fewer than ``k`` others is compared with all vectors,
+    so it gets ``k`` neighbours, or all that there are.
 
     Rows without an id take no part, nor do vectors that are null or zero or have a null or non-finite component.
     Shorter vectors are filled up with zeros. Rows that share an id count as one, at the distance of the nearest.
@@ -67,6 +79,17 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError("A search asks for at least one neighbour.")
     vectors, queries = _searchable(vectors), _searchable(queries)
+    if hashing is None:
+        return _search(vectors, queries, k, None)
+    found = stored(_search(vectors, queries, k, hashing))
+    served = found.where(F.col("rank") == k).select("query_id")
+    isolated = stored(queries.join(served.toDF("vec_id"), "vec_id", "anti"))
+    if isolated.isEmpty():
+        return found
+    return found.join(served, "query_id", "semi").unionByName(_search(vectors, isolated, k, None))
+
+
+def _search(vectors: DataFrame, queries: DataFrame, k: int, hashing: StableHashing | None) -> DataFrame:
     extent = [F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))]
     vector_count, dimensions = vectors.agg(*extent).first()
     query_count, query_dimensions = queries.agg(*extent).first()
@@ -80,14 +103,15 @@ def nearest_neighbours(
         points, ids = as_matrix(shard["embedding"], dimensions), shard["vec_id"].to_numpy()
         asked = as_matrix(block["embedding"], dimensions)
         candidates = _probed(points, asked, hashing) if hashing else repeat(np.arange(len(ids)))
-        found = [
-            _best(points, ids, rows[ids[rows] != query_id], query, k)
-            for query_id, query, rows in zip(block["vec_id"].to_numpy(), asked, candidates)
-        ]
-        best = shard.select(["vec_id", "embedding"]).take(np.concatenate([ids[:0], *(rows for rows, _ in found)]))
-        scores = np.concatenate([[], *(scores for _, scores in found)])
-        asker = block["vec_id"].take(owners_of(np.array([len(rows) for rows, _ in found], np.int64)))
-        return best.append_column("query_id", asker).append_column("score", pa.array(scores))
+        found: dict[int, _Scored] = {}
+        for query_id, query, rows in zip(block["vec_id"].to_pylist(), asked, candidates):
+            rows = rows[ids[rows] != query_id]
+            scored = _Scored(rows, np.linalg.norm(points[rows] - query, axis=1))
+            found[query_id] = _best(_joined([scored, found.get(query_id, _NOTHING)]), ids, k)
+        best = _joined([_NOTHING, *found.values()])
+        askers = np.repeat(np.array(list(found), np.int64), [len(each.rows) for each in found.values()])
+        neighbours = shard.select(["vec_id", "embedding"]).take(best.rows)
+        return neighbours.append_column("query_id", [askers]).append_column("score", [best.distances])
 
     found = (
         _dealt(vectors, "shard", shards, "block", blocks)
@@ -126,16 +150,16 @@ def _probed(points: np.ndarray, queries: np.ndarray, hashing: StableHashing) ->
             yield np.flatnonzero(is_candidate)
 
 
-def _best(
-    points: np.ndarray, ids: np.ndarray, rows: np.ndarray, query: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest of ``rows`` for each of ``k`` distinct ids, and their distances."""
-    differences = points[rows] - query
-    distances = np.sqrt(np.einsum("ij,ij->i", differences, differences))
+def _joined(parts: list[_Scored]) -> _Scored:
+    return _Scored(*map(np.concatenate, zip(*parts)))
+
+
+def _best(scored: _Scored, ids: np.ndarray, k: int) -> _Scored:
+    """The nearest row for each of ``k`` distinct ids."""
     nearest: dict[int, int] = {}
-    for place in np.lexsort((ids[rows], distances)):
-        nearest.setdefault(ids[rows[place]], place)
+    for place in np.lexsort((ids[scored.rows], scored.distances)):
+        nearest.setdefault(ids[scored.rows[place]], place)
         if len(nearest) == k:
             break
     places = np.array(list(nearest.values()), np.int64)
-    return rows[places], distances[places]
+    return _Scored(scored.rows[places], scored.distances[places])

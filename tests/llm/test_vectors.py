@@ -42,12 +42,17 @@ class TestNeighbours:
 
     def test_ties_repeated_ids_and_unusable_vectors(self, spark):
         usable = [(0, [1.0, 0.0]), (7, [1.0]), (3, [1.0, 0.0]), (3, [1.0, 0.0]), (5, [1.0, 2.0]), (5, [4.0, 4.0])]
-        rows = [*usable, (None, [1.0, 0.0]), *enumerate(UNUSABLE, 100)]
+        rows = [*usable, usable[0], (None, [1.0, 0.0]), *enumerate(UNUSABLE, 100)]
         vectors = embeddings(spark, [(*row, None) for row in rows])
         found = nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), 10, fit_hashing(vectors, recall=1))
         expected = [(0, 1, 3, 0.0), (0, 2, 7, 0.0), (0, 3, 5, 2.0)]
         assert sorted(rows_of(found, "query_id", "rank", "vec_id", "score")) == expected
 
+    def test_a_query_far_from_all_buckets_still_gets_its_neighbours(self, spark):
+        vectors = embeddings(spark, [(1, [1.0], 0), (2, [1.001], 0), (3, [1.003], 0), (4, [1e6], 0)])
+        found = nearest_neighbours(vectors, vectors.where("vec_id IN (1, 4)"), 2, StableHashing(1))
+        assert sorted(rows_of(found, "query_id", "rank", "vec_id")) == [(1, 1, 2), (1, 2, 3), (4, 1, 3), (4, 2, 2)]
+
     @pytest.mark.parametrize("rows", [[], [(0, [1.0], 1)]])
     def test_without_other_vectors_nothing_is_found(self, spark, rows):
         vectors = embeddings(spark, rows)
