@@ -80,7 +80,7 @@ def test_frequent_pairs_of_many_large_orders_need_few_candidates(spark):
 
 
 def test_a_ledger_is_neither_shuffled_nor_read_beyond_the_keys_of_a_delivery(spark, tmp_path, as_on_a_cluster):
-    ledger = Ledger(spark, tmp_path, "id long", "id")
+    ledger = Ledger(spark, tmp_path / "the shop's ids, 100%", "id long", "id")
     for start in (0, 10_000, 20_000):
         ledger.add_new(spark.range(start, start + 10_000), "delivery")
     known = ledger.known_keys(spark.range(29_990, 30_010))
