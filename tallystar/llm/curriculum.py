@@ -45,7 +45,7 @@ def mix_sources(
 ) -> DataFrame:
     """The training stream of ``plan_curriculum``: a row for each time a document is read, sorted by ``position``."""
     planned = _planned(docs, schedules, volume, max_epochs, seed)
-    readings = planned.select("row", "turn", F.explode("positions").alias("position"))
+    readings = planned.withColumn("position", F.explode("positions"))
     return unprefixed(readings.orderBy("position", "turn"), "position")
 
 
