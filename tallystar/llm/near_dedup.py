@@ -128,14 +128,15 @@ def _linked_nodes(texts: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     tiles = suspects.withColumn("visited", F.explode(visited.otherwise(F.array("slice")))).withColumns(
         {"tile": F.struct("family", "visited"), "is_left": F.lit(True), "is_right": F.lit(True)}
     )
-    classes = components(_verified(tiles, similarity))
+    forests = _verified(tiles, similarity)
+    classes = components(forests)
     in_large_families = suspects.where("slices > 1")
     if not in_large_families.isEmpty():
         within = classes
         across = _verified(_tiles_across_slices(in_large_families, members, within), similarity)
         classes = components(within.toDF("a", "b").union(across))
-        release(within)
-    release(members, families, suspects)
+        release(within, across)
+    release(members, families, suspects, forests)
     return classes
 
 
@@ -179,7 +180,8 @@ def _sliced(nodes: DataFrame, group: list[str]) -> DataFrame:
 
 def _verified(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     needed = tiles.select("tile", "node", "is_left", "is_right", "buckets", "text")
-    return needed.groupBy("tile").applyInArrow(lambda tile: similarity.forest(tile), "a long, b long")
+    # Written out, because a further Python step in the same task would start a second worker for every core.
+    return stored(needed.groupBy("tile").applyInArrow(lambda tile: similarity.forest(tile), "a long, b long"))
 
 
 def _shared_units(owners: np.ndarray, units: np.ndarray, left: np.ndarray, right: np.ndarray, texts: int) -> np.ndarray:

@@ -18,8 +18,8 @@ from tokenizers import Encoding, Tokenizer, pre_tokenizers
 from tallystar.llm.arrays import bounds_of, ranges, sums_of
 from tallystar.llm.texts import Texts
 
-# A worker remembers the ids of this many chunks, about 150 MB, and then starts afresh.
-REMEMBERED_CHUNKS = 1_000_000
+# A worker remembers the ids of this many chunks, about 75 MB, and then starts afresh.
+REMEMBERED_CHUNKS = 500_000
 
 _CHUNKS_PER_CALL = 256
 _PUNCTUATION = ".,;:!?#$%&*"
