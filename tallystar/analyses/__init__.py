@@ -84,6 +84,7 @@ from tallystar.analyses.trends.cumulative import (
 from tallystar.analyses.trends.daily import daily_sales_anomalies, rolling_active_customers
 from tallystar.analyses.trends.fulfilment import order_backlog, shipping_delays
 from tallystar.analyses.trends.launches import product_launch_curve
+from tallystar.analyses.trends.seasons import seasonally_adjusted_sales
 from tallystar.analyses.trends.series import (
     sales_by_date_part,
     sales_by_month,
@@ -160,6 +161,7 @@ __all__ = [
     "sales_by_month",
     "sales_by_month_label",
     "sales_by_year_month",
+    "seasonally_adjusted_sales",
     "segment_migration",
     "segment_sales_matrix",
     "shipping_delays",
