@@ -11,6 +11,7 @@ multiplies its totals rather than its lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystar.functions.arithmetic import round_half_away_sql
 from tallystar.functions.dates import as_of_sql, month_diff_sql, year_diff_sql
 from tallystar.functions.segments import STANDARD_RULES, SegmentRules
+from tallystar.functions.text import compared_sql
 from tallystar.operators.joins import Salting, plan_salting
+from tallystar.schema import PRODUCT_PATH
 from tallystar.sources.star import Source, StarTables, dated, open_star
 
 _SALES_PER_ORDER_SQL = "IF(total_orders = 0, 0, total_sales div total_orders)"
 _SALES_PER_MONTH_SQL = "total_sales div greatest(lifespan, 1)"
+_NAME_SQL = "concat(coalesce(first_name, ''), ' ', coalesce(last_name, ''))"
 
 
 def customer_report(
@@ -75,13 +79,29 @@ def _lines_sql(dimension: str, key: str, salting: Salting) -> str:
     """
 
 
-def customer_report_sql(salting: Salting, as_of: date | None, rules: SegmentRules) -> str:
-    """The query behind ``customer_report``, with the placeholders ``{sales}`` and ``{customers}``."""
+def _listing_sql(dimension: str, numbers: Sequence[str], texts: Sequence[str], ignore_case: bool) -> str:
+    """The distinct ways in which a dimension describes its keys, each with the number of its ``copies``."""
+    spellings = [f"min({text}) AS {text}" for text in texts] if ignore_case else texts
+    return f"""
+        SELECT {", ".join([*numbers, *spellings])}, count(*) AS copies
+        FROM {dimension}
+        GROUP BY {", ".join(numbers)}, {compared_sql(*texts, ignore_case=ignore_case)}
+    """
+
+
+def customer_report_sql(salting: Salting, as_of: date | None, rules: SegmentRules, ignore_case: bool = False) -> str:
+    """The query behind ``customer_report``, with the placeholders ``{sales}`` and ``{customers}``.
+
+    With ``ignore_case``, texts that differ only in case or trailing spaces are one, shown in their lowest spelling.
+    """
     lines, today = _lines_sql("{customers}", "customer_key", salting), as_of_sql(as_of)
+    age = year_diff_sql("birthdate", today)
+    customers = f"(SELECT customer_key, customer_number, {_NAME_SQL} AS customer_name, {age} AS age FROM {{customers}})"
+    listing = _listing_sql(customers, ["customer_key", "age"], ["customer_number", "customer_name"], ignore_case)
     return f"""
         WITH activity AS (
             SELECT listed_key AS customer_key,
-                   count(DISTINCT order_number) AS total_orders,
+                   count(DISTINCT {compared_sql("order_number", ignore_case=ignore_case)}) AS total_orders,
                    count(DISTINCT product_key) AS total_products,
                    sum(sales_amount) AS line_sales,
                    sum(quantity) AS line_quantity,
@@ -90,15 +110,7 @@ def customer_report_sql(salting: Salting, as_of: date | None, rules: SegmentRule
             FROM ({lines})
             GROUP BY listed_key
         ),
-        listing AS (
-            SELECT customer_key,
-                   customer_number,
-                   concat(coalesce(first_name, ''), ' ', coalesce(last_name, '')) AS customer_name,
-                   {year_diff_sql("birthdate", today)} AS age,
-                   count(*) AS copies
-            FROM {{customers}}
-            GROUP BY ALL
-        ),
+        listing AS ({listing}),
         profile AS (
             SELECT *,
                    line_sales * coalesce(copies, 1) AS total_sales,
@@ -125,13 +137,14 @@ def customer_report_sql(salting: Salting, as_of: date | None, rules: SegmentRule
     """
 
 
-def product_report_sql(salting: Salting, as_of: date | None, rules: SegmentRules) -> str:
+def product_report_sql(salting: Salting, as_of: date | None, rules: SegmentRules, ignore_case: bool = False) -> str:
     """The query behind ``product_report``, with the placeholders ``{sales}`` and ``{products}``."""
     lines, today = _lines_sql("{products}", "product_key", salting), as_of_sql(as_of)
+    listing = _listing_sql("{products}", ["product_key", "cost"], PRODUCT_PATH, ignore_case)
     return f"""
         WITH activity AS (
             SELECT listed_key AS product_key,
-                   count(DISTINCT order_number) AS total_orders,
+                   count(DISTINCT {compared_sql("order_number", ignore_case=ignore_case)}) AS total_orders,
                    count(DISTINCT customer_key) AS total_customers,
                    sum(sales_amount) AS line_sales,
                    sum(quantity) AS line_quantity,
@@ -141,11 +154,7 @@ def product_report_sql(salting: Salting, as_of: date | None, rules: SegmentRules
             FROM ({lines})
             GROUP BY listed_key
         ),
-        listing AS (
-            SELECT product_key, product_name, category, subcategory, cost, count(*) AS copies
-            FROM {{products}}
-            GROUP BY ALL
-        ),
+        listing AS ({listing}),
         profile AS (
             SELECT *,
                    line_sales * coalesce(copies, 1) AS total_sales,

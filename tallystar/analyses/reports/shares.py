@@ -5,24 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.arithmetic import percentage, round_half_away
+from tallystar.functions.arithmetic import percentage, round_half_away, sums
+from tallystar.functions.text import folded
 from tallystar.operators.dimensions import totals_by_dimension
 from tallystar.operators.ordering import running_totals
 from tallystar.operators.shares import share_of_total
 from tallystar.sources.star import Source, open_star
 
 
-def sales_share(sales: DataFrame, dimension: DataFrame, key: str, attribute: str) -> DataFrame:
-    """The sales of each value of a dimension attribute and their exact percentage of all sales."""
+def sales_share(
+    sales: DataFrame, dimension: DataFrame, key: str, attribute: str, ignore_case: bool = False
+) -> DataFrame:
+    """The sales of each value of a dimension attribute and their exact percentage of all sales.
+
+    With ``ignore_case``, values that differ only in case or trailing spaces are one, shown in their lowest spelling.
+    """
     totals = totals_by_dimension(sales, dimension, key, [attribute], {"total_sales": "sales_amount"})
+    if ignore_case:
+        spellings = totals.groupBy(folded(attribute).alias("folded"))
+        totals = spellings.agg(F.min(attribute).alias(attribute), *sums("total_sales")).drop("folded")
     return share_of_total(totals, "total_sales", "overall_sales", "percentage_of_total")
 
 
-def category_share(spark: SparkSession, source: Source) -> DataFrame:
+def category_share(spark: SparkSession, source: Source, ignore_case: bool = False) -> DataFrame:
     """Each category's percentage of all sales to two decimals, largest first."""
     star = open_star(spark, source)
     return (
-        sales_share(star.sales, star.products, "product_key", "category")
+        sales_share(star.sales, star.products, "product_key", "category", ignore_case)
         .withColumn("percentage_of_total", round_half_away("percentage_of_total", 2))
         .orderBy(F.desc("total_sales"))
     )

@@ -6,10 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def folded(column: str) -> Column:
-    """Text without trailing spaces and in lower case, the form in which a case-insensitive database compares it."""
+def folded_sql(text: str) -> str:
+    """SQL for text without trailing spaces and in lower case, as a case-insensitive database compares it."""
     # The UNICODE collation lowers by the rules of no language in particular, whatever the machine's locale.
-    return F.lower(F.collate(F.rtrim(column), "UNICODE")).cast("string")
+    return f"collate(lower(collate(rtrim({text}), 'UNICODE')), 'UTF8_BINARY')"
+
+
+def folded(column: str) -> Column:
+    """``column`` without trailing spaces and in lower case."""
+    return F.expr(folded_sql(column))
+
+
+def compared_sql(*texts: str, ignore_case: bool) -> str:
+    """A SQL list of ``texts`` in the form in which they are grouped or counted."""
+    return ", ".join(map(folded_sql, texts) if ignore_case else texts)
 
 
 def quoted(text: str) -> str:

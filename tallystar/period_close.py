@@ -82,3 +82,8 @@ def explore_warehouse(spark: SparkSession, source: WarehouseSource) -> DataFrame
 def publish_reports(spark: SparkSession, source: WarehouseSource) -> DataFrame:
     """The reporting job as of the closing date."""
     return publishing.publish_reports(spark, source, as_of=CLOSING_DATE)
+
+
+def reports_ignoring_case(spark: SparkSession, source: WarehouseSource) -> DataFrame:
+    """The case-insensitive reports as of the closing date."""
+    return publishing.reports_ignoring_case(spark, source, as_of=CLOSING_DATE)

@@ -12,6 +12,8 @@ from tallystar.analyses.reports import entities
 from tallystar.analyses.reports.shares import category_share
 from tallystar.functions.arithmetic import sums
 from tallystar.functions.segments import STANDARD_RULES, SegmentRules
+from tallystar.functions.text import folded
+from tallystar.operators.stacking import stacked
 from tallystar.plans.loading import ExportFolders, rebuild_warehouse
 from tallystar.sources import files
 from tallystar.sources.results import Results
@@ -19,9 +21,12 @@ from tallystar.sources.warehouse import Warehouse, WarehouseSource, open_warehou
 
 CUSTOMER_VIEW = "report_customers"
 PRODUCT_VIEW = "report_products"
+SHARES = "category_share"
 
 
-def create_report_views(warehouse: Warehouse, as_of: date | None = None, rules: SegmentRules = STANDARD_RULES) -> None:
+def create_report_views(
+    warehouse: Warehouse, as_of: date | None = None, rules: SegmentRules = STANDARD_RULES, ignore_case: bool = False
+) -> None:
     """Create or replace ``report_customers`` and ``report_products`` in the warehouse's namespace.
 
     The views hold no rows, so they follow every later load. Without ``as_of`` they measure age and recency on
@@ -29,8 +34,8 @@ def create_report_views(warehouse: Warehouse, as_of: date | None = None, rules:
     """
     warehouse.define_views(
         {
-            CUSTOMER_VIEW: entities.customer_report_sql(entities.customer_salting(warehouse), as_of, rules),
-            PRODUCT_VIEW: entities.product_report_sql(entities.product_salting(warehouse), as_of, rules),
+            CUSTOMER_VIEW: entities.customer_report_sql(entities.customer_salting(warehouse), as_of, rules, ignore_case),
+            PRODUCT_VIEW: entities.product_report_sql(entities.product_salting(warehouse), as_of, rules, ignore_case),
         }
     )
 
@@ -65,14 +70,40 @@ def publish_reports(
     output: files.PathLike | None = None,
     as_of: date | None = None,
     rules: SegmentRules = STANDARD_RULES,
+    ignore_case: bool = False,
 ) -> DataFrame:
-    """Store ``category_share`` in ``output``, replace both report views and return their ``report_totals``."""
+    """Store ``category_share`` in ``output``, replace both report views and return their ``report_totals``.
+
+    With ``ignore_case``, all texts compare as in a case-insensitive database, order numbers too: case and trailing
+    spaces do not count, while leading spaces and accents do. Each name is shown in one of its own spellings.
+    """
     warehouse = open_warehouse(spark, source)
-    Results(spark, output).write({"category_share": category_share(spark, warehouse)})
-    create_report_views(warehouse, as_of, rules)
+    Results(spark, output).write({SHARES: category_share(spark, warehouse, ignore_case)})
+    create_report_views(warehouse, as_of, rules, ignore_case)
     return report_totals(warehouse)
 
 
+def reports_ignoring_case(
+    spark: SparkSession,
+    source: WarehouseSource,
+    output: files.PathLike | None = None,
+    as_of: date | None = None,
+    rules: SegmentRules = STANDARD_RULES,
+) -> DataFrame:
+    """``publish_reports`` ignoring case; return every published row with its name as shown and as compared."""
+    warehouse, results = open_warehouse(spark, source), Results(spark, output)
+    publish_reports(spark, warehouse, results.folder, as_of, rules, ignore_case=True)
+
+    def report(name: str, entity: str) -> DataFrame:
+        renamed = {f"{entity}_key": "entity_key", f"{entity}_name": "shown_name", f"{entity}_segment": "segment"}
+        return warehouse.namespace.read(name).withColumnsRenamed(renamed).withColumn("report_name", F.lit(name))
+
+    shares = results.read(SHARES).withColumnRenamed("category", "shown_name").withColumn("report_name", F.lit(SHARES))
+    published = stacked([report(CUSTOMER_VIEW, "customer"), report(PRODUCT_VIEW, "product"), shares])
+    names = [folded("shown_name").alias("folded_name"), "shown_name"]
+    return published.select("report_name", "entity_key", *names, "segment", "total_orders", "total_sales")
+
+
 def exports_to_reports(
     warehouse: Warehouse,
     exports: ExportFolders,

@@ -75,6 +75,22 @@ def test_the_views_follow_a_reload_in_a_session_that_has_read_them_before(spark,
     assert totals() == [42, 42]
 
 
+def test_reports_that_ignore_case_merge_spellings_and_follow_a_reload(spark, tables, tmp_path):
+    names = [("Éva", "Lee"), ("éVA", "LEE "), ("Éva Lee", None), (" Éva", "Lee"), ("Eva", "Lee")]
+    customers = [{"customer_key": 1, "first_name": first, "last_name": last} for first, last in names]
+    warehouse = Warehouse.temporary(spark)
+    warehouse.adopt(tables(customers=customers, sales=[sale(order=order) for order in ("A", "a ", " A")]))
+    publishing.reports_ignoring_case(spark, warehouse, tmp_path)
+
+    def report():
+        view = warehouse.namespace.read("report_customers")
+        return sorted(rows_of(view, "customer_name", "total_orders", "total_sales"))
+
+    assert report() == [(" Éva Lee", 2, 3), ("Eva Lee", 2, 3), ("Éva Lee", 2, 9)]
+    warehouse.replace_rows(SALES, frame(spark, SALES, [sale(order="B", amount=5), sale(order="b", amount=5)]))
+    assert report()[-1] == ("Éva Lee", 1, 30)
+
+
 def test_the_table_list_comes_from_the_catalog(spark, warehouse):
     spark.range(1).createOrReplaceTempView("another_jobs_view")
     spark.sql(f"CREATE VIEW {warehouse.namespace.qualified('Extra')} AS SELECT 1 AS one")
