@@ -18,11 +18,12 @@ from tallystar.incremental import history
 from tallystar.incremental.customers import CurrentCustomers
 from tallystar.incremental.products import RunningProductReport
 from tallystar.incremental.sales import GrowingSales
-from tallystar.plans import analysis, loading, publishing, validation
+from tallystar.plans import analysis, exporting, loading, mart, publishing, repair, validation
 from tallystar.schema import CUSTOMER_FEED, SALES_FEED, STAR_TABLES
 from tallystar.session import build_session
 from tallystar.sources import files, scratch
 from tallystar.sources.catalog import NamespaceInUse
+from tallystar.sources.outbox import UnusableOutbox
 from tallystar.sources.results import Results
 from tallystar.sources.star import Source, ignoring_case, ordered_between
 from tallystar.sources.warehouse import DEFAULT_NAMESPACE, Warehouse, open_warehouse
@@ -38,12 +39,20 @@ CATALOG_JOBS = (
     analyses.column_profile,
     analysis.explore_warehouse,
     publishing.publish_reports,
+    publishing.reports_ignoring_case,
     publishing.table_profile,
+    repair.repair_star,
 )
 FEED_JOBS = (history.customer_history, history.revenue_by_country_at_sale)
 
 _EXPORTED_JOBS = [getattr(package, name) for package in (analyses, models) for name in package.__all__]
-_SCHEDULED_JOBS = (analysis.measures_analysis, analysis.performance_analysis, analysis.sales_cube)
+_SCHEDULED_JOBS = (
+    analysis.measures_analysis,
+    analysis.performance_analysis,
+    analysis.sales_cube,
+    exporting.export_warehouse,
+    mart.build_sales_mart,
+)
 RUNNABLE = {job.__name__: job for job in (*_EXPORTED_JOBS, *_SCHEDULED_JOBS, *CATALOG_JOBS, *FEED_JOBS)}
 
 TABLES = {table.name: table for table in STAR_TABLES}
@@ -81,7 +90,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result.write.csv(args.csv, **CSV_OPTIONS)
         elif result is not None:
             result.show(args.rows, truncate=False)
-    except (UsageError, loading.ExportRefused, NamespaceInUse) as error:
+    except (UsageError, loading.ExportRefused, NamespaceInUse, UnusableOutbox, repair.TargetIsSource) as error:
         print(f"tallystar: {error}", file=sys.stderr)
         return 1
     finally:
@@ -114,7 +123,7 @@ def build_parser() -> ArgumentParser:
 
     validate, load, rebuild = command("validate", _validate), command("load", _load), command("rebuild", _rebuild)
     run, merge, stream = command("run", _run), command("merge", _merge), command("stream", _stream)
-    sql, superseded = command("sql", _sql), command("superseded", _superseded)
+    reload, sql, superseded = command("reload", _reload), command("sql", _sql), command("superseded", _superseded)
 
     load.add_argument("table", choices=TABLES)
     load.add_argument("--export", required=True, help="the folder with the table's export files")
@@ -134,11 +143,11 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
     sql.add_argument("query", help="such as: SELECT * FROM gold.report_customers")
 
-    for each in (validate, rebuild):
+    for each in (validate, rebuild, reload):
         each.add_argument("--exports", required=True, help="the folder with customers/, products/ and sales/")
-    for each in (load, rebuild, sql, superseded):
+    for each in (load, rebuild, reload, sql, superseded):
         each.add_argument("--warehouse", required=True, help="the warehouse's folder")
-    for each in (load, rebuild):
+    for each in (load, rebuild, reload):
         each.add_argument("--strict", action="store_true", help="fail on a bad line, an unreadable file or no file")
     for each in (run, merge, stream):
         source = each.add_mutually_exclusive_group()
@@ -174,6 +183,13 @@ def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     return publishing.exports_to_reports(warehouse, exports, args.as_of, args.strict, args.drop_managed)
 
 
+def _reload(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the rows of all three tables, while the published reports stay in use."""
+    warehouse = _warehouse(spark, args)
+    loading.reload_warehouse(warehouse, loading.ExportFolders.below(args.exports), args.strict)
+    return loading.sales_control_totals(warehouse.sales)
+
+
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run an analysis, a model or a scheduled job by name."""
     job = RUNNABLE[args.name]
@@ -220,8 +236,11 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
 
 
 def _source(spark: SparkSession, job: Callable, args: Namespace) -> Source:
-    if job in CATALOG_JOBS + FEED_JOBS and (args.ignore_case or args.since or args.until):
-        raise UsageError(f"{args.name} reads the tables as they are. It cannot ignore case or take a period.")
+    # A job with an option of its own keeps the spellings. Any other is given folded tables.
+    fold_tables = args.ignore_case and "ignore_case" not in inspect.signature(job).parameters
+    if job in CATALOG_JOBS + FEED_JOBS and (fold_tables or args.since or args.until):
+        refused = "ignore case" if fold_tables else "take a period"
+        raise UsageError(f"{args.name} reads the tables as they are. It cannot {refused}.")
     if job in FEED_JOBS:
         if not args.tables:
             raise UsageError(f"{args.name} reads the feeds, so it needs --tables.")
@@ -229,7 +248,7 @@ def _source(spark: SparkSession, job: Callable, args: Namespace) -> Source:
     star = _warehouse(spark, args)
     if args.since or args.until:
         star = ordered_between(star, args.since, args.until)
-    return ignoring_case(star) if args.ignore_case else star
+    return ignoring_case(star) if fold_tables else star
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -250,6 +269,8 @@ def _settable(job: Callable) -> dict[str, int | float | str]:
 
 def _options(job: Callable, args: Namespace) -> dict[str, Any]:
     options = {name: getattr(args, name) for name in ("as_of", "rules", "year") if getattr(args, name) is not None}
+    if args.ignore_case and "ignore_case" in inspect.signature(job).parameters:
+        options["ignore_case"] = True
     defaults = _settable(job)
     unknown = [name for name in options if name not in inspect.signature(job).parameters]
     unknown += [name for name, _ in args.set if name not in defaults]

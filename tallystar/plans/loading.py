@@ -20,6 +20,7 @@ from tallystar.session import run_together
 from tallystar.sources import files
 from tallystar.sources.exports import HEADER, OUTCOME, REJECTED, REJECTED_LINE, VALID, read_export
 from tallystar.sources.lines import has_files, skipped_files
+from tallystar.sources.outbox import files_to_load
 from tallystar.sources.warehouse import Contents, Warehouse
 
 log = logging.getLogger(__name__)
@@ -76,12 +77,17 @@ def rebuild_warehouse(
     as do unrelated files in the namespace's folder.
     """
     warehouse.namespace.check_droppable(drop_managed)
-    folders = {table: folder for _, table, folder in exports}
+    warehouse.reset_to(_stage_all(warehouse, exports, strict, resume), drop_managed)
 
-    def stage(table: Table) -> tuple[Table, Contents]:
-        return table, _stage(warehouse, table, folders[table], strict, resume)
 
-    warehouse.reset_to(dict(run_together(warehouse.spark, stage, folders)), drop_managed)
+def reload_warehouse(warehouse: Warehouse, exports: ExportFolders, strict: bool = False) -> None:
+    """Replace the rows of all three tables of a warehouse that is in use. Its namespace and views stay.
+
+    Nothing changes until all three exports are written, by the rules of ``load_table``. From then on the published
+    reports show the new rows in every session. After a stop, run it again: an export that was written by then, and
+    whose files have not changed, is not read a second time.
+    """
+    warehouse.switch_to(_stage_all(warehouse, exports, strict, resume=True))
 
 
 def load_summary(warehouse: Warehouse) -> DataFrame:
@@ -100,9 +106,19 @@ def sales_control_totals(sales: DataFrame) -> DataFrame:
     )
 
 
+def _stage_all(warehouse: Warehouse, exports: ExportFolders, strict: bool, resume: bool) -> dict[Table, Contents]:
+    folders = {table: folder for _, table, folder in exports}
+
+    def stage(table: Table) -> tuple[Table, Contents]:
+        return table, _stage(warehouse, table, folders[table], strict, resume)
+
+    return dict(run_together(warehouse.spark, stage, folders))
+
+
 def _stage(warehouse: Warehouse, table: Table, folder: files.PathLike, strict: bool, resume: bool) -> Contents:
     """Write the checked lines of one export to a folder that no table shows yet."""
     spark, storage = warehouse.spark, warehouse.storage(table)
+    folder = files_to_load(spark, folder, table)
     _check_files(spark, table, folder, strict)
     label = f"files-{_fingerprint(spark, folder)}" if resume else "load"
     if resume and storage.last_label() == label:
@@ -112,14 +128,12 @@ def _stage(warehouse: Warehouse, table: Table, folder: files.PathLike, strict: b
         lines = read_export(spark, folder, table).where(F.col(OUTCOME) != HEADER)
         version = storage.replace(lines, label, partition_by=[OUTCOME])
 
-    rows, rejects = (files.join(version.folder, f"{OUTCOME}={outcome}") for outcome in (VALID, REJECTED))
-    files.make_folder(spark, rows)
-    if not files.exists(spark, rejects):
-        return Contents(rows)
-    if strict:
-        raise ExportRefused(f"{table.name} was not loaded. {_describe_faults(spark, rejects)} See {rejects}.")
-    log.warning("Some lines for %s were set aside in %s.", table.name, rejects)
-    return Contents(rows, rejects)
+    contents = Contents.by_outcome(spark, version.folder)
+    if rejects := contents.rejects:
+        if strict:
+            raise ExportRefused(f"{table.name} was not loaded. {_describe_faults(spark, rejects)} See {rejects}.")
+        log.warning("Some lines for %s were set aside in %s.", table.name, rejects)
+    return contents
 
 
 def _check_files(spark: SparkSession, table: Table, folder: files.PathLike, strict: bool) -> None:

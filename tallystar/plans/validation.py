@@ -12,6 +12,7 @@ from tallystar.schema import Table
 from tallystar.sources import files
 from tallystar.sources.exports import HEADER, OUTCOME, REASONS, REJECTED, REJECTED_LINE, VALID, read_export
 from tallystar.sources.lines import skipped_files
+from tallystar.sources.outbox import files_to_load
 from tallystar.sources.results import Results
 from tallystar.sources.scratch import materialize, release
 from tallystar.sources.warehouse import Warehouse
@@ -25,6 +26,7 @@ def validate_export_files(
     The verdicts are stored in ``output`` as ``export_files``, and the bad lines with their file name and
     reason as ``rejected_lines``. A file that is passed over for its name is listed without counts and not accepted.
     """
+    exports = ExportFolders(*(files_to_load(spark, folder, table) for _, table, folder in exports))
     outcome = F.col(OUTCOME)
     checks = [
         read_export(spark, folder, table).select(F.lit(name).alias("source"), OUTCOME, *REJECTED_LINE.fieldNames())
@@ -53,6 +55,7 @@ def preview_load(warehouse: Warehouse, table: Table, folder: files.PathLike) ->
     A load replaces all rows, so a truncated export shows here as many ``removed_rows``. Rows are compared
     whole and each copy counts: an edited row is one removed and one added.
     """
+    folder = files_to_load(warehouse.spark, folder, table)
     outcome, stored, arriving = F.col(OUTCOME), F.col("stored"), F.col("arriving")
     copies = (
         stacked([read_export(warehouse.spark, folder, table), warehouse.table(table)])

@@ -101,7 +101,11 @@ class CatalogNamespace:
         self.refresh(table.name)
 
     def define_view(self, name: str, query: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+        """Make the view ``name`` show ``query``. One that exists is altered, so that no reader finds it missing."""
+        if not self.spark.catalog.tableExists(self.qualified(name)):
+            self.spark.sql(f"CREATE VIEW {self.qualified(name)} AS {query}")
+        elif self._describe(name).get("view_text") != query.strip():
+            self.spark.sql(f"ALTER VIEW {self.qualified(name)} AS {query}")
 
     def _declare(self, table: Table, folder: str) -> None:
         columns = ", ".join(field.declaration for field in table.fields)

@@ -12,7 +12,7 @@ import os
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.session import estimated_bytes, private_session
@@ -81,8 +81,12 @@ def watch_lines(spark: SparkSession, folder: files.PathLike, files_per_batch: in
 
 def mark_headers(lines: DataFrame) -> DataFrame:
     """Add ``is_header`` to ``read_lines`` or to a batch of ``watch_lines``, before any filter or shuffle."""
-    opens_task = F.monotonically_increasing_id() % (1 << _POSITION_BITS) == 0
-    return lines.withColumn("is_header", opens_task & F.col("in_first_split")).drop("in_first_split")
+    return lines.withColumn("is_header", opens_task() & F.col("in_first_split")).drop("in_first_split")
+
+
+def opens_task() -> Column:
+    """Whether a row is the first of its task."""
+    return F.monotonically_increasing_id() % (1 << _POSITION_BITS) == 0
 
 
 def _set_split_size(reader: SparkSession, wanted_bytes: int) -> None:

@@ -8,6 +8,10 @@
 A load writes a new folder and only then points the table at it. Readers see the old rows or the new ones and
 never a mixture, and a stopped load leaves the table as it was. The record of contents lets a session without
 a lasting metastore find the warehouse again.
+
+A session may remember a table's files, but it looks a view up anew for every query. So the views name the folders
+themselves and are moved along with the tables. Every session then reads current reports, and a report never sets
+the new rows of one table against the old rows of another that was loaded with it.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystar.schema import CUSTOMERS, PRODUCTS, SALES, STAR_TABLES, Table
 from tallystar.sources import files, scratch
 from tallystar.sources.catalog import CatalogNamespace
-from tallystar.sources.exports import REJECTED_LINE
+from tallystar.sources.exports import OUTCOME, REJECTED, REJECTED_LINE, VALID
 from tallystar.sources.star import table_path
 from tallystar.sources.stored import StoredTable
 
@@ -38,6 +42,13 @@ class Contents:
     rows: str
     rejects: str | None = None
 
+    @classmethod
+    def by_outcome(cls, spark: SparkSession, folder: str) -> Contents:
+        """The two parts of a folder that was written partitioned by ``OUTCOME``."""
+        rows, rejects = (files.join(folder, f"{OUTCOME}={outcome}") for outcome in (VALID, REJECTED))
+        files.make_folder(spark, rows)
+        return cls(rows, rejects if files.exists(spark, rejects) else None)
+
 
 @dataclass(frozen=True)
 class _Record:
@@ -71,8 +82,7 @@ class Warehouse:
         warehouse = cls(spark, location, namespace)
         record = warehouse._read_record()
         warehouse._register_tables(record.tables)
-        listed = warehouse.namespace.view_names()
-        warehouse._register_views({name: query for name, query in record.views.items() if name not in listed})
+        warehouse._register_views(record)
         return warehouse
 
     @classmethod
@@ -118,10 +128,12 @@ class Warehouse:
         return [folder for folder in earlier if not any(rows.startswith(f"{folder}/") for rows in shown)]
 
     def switch_to(self, changed: Mapping[Table, Contents]) -> None:
-        """Point tables at finished folders, declaring them if need be. One record covers all of them."""
-        record = self._read_record()
-        self._write_record(_Record({**record.tables, **changed}, record.views))
+        """Point tables at finished folders, declaring them if need be. The views follow. One record covers all."""
+        earlier = self._read_record()
+        record = _Record({**earlier.tables, **changed}, earlier.views)
+        self._write_record(record)
         self._register_tables(changed)
+        self._register_views(record)
 
     def reset_to(self, contents: Mapping[Table, Contents], drop_managed: bool = False) -> None:
         """Drop the namespace and create it afresh with nothing but the given tables.
@@ -134,8 +146,8 @@ class Warehouse:
 
     def define_views(self, queries: Mapping[str, str]) -> None:
         """Create or replace views. A query names the tables as ``{sales}``, ``{customers}`` and ``{products}``."""
-        self._register_views(queries)
         record = self._read_record()
+        self._register_views(_Record(record.tables, dict(queries)))
         self._write_record(_Record(record.tables, {**record.views, **queries}))
 
     def replace_rows(self, table: Table, rows: DataFrame) -> None:
@@ -171,11 +183,25 @@ class Warehouse:
         for table, shown in contents.items():
             self.namespace.point_table(table, shown.rows)
 
-    def _register_views(self, queries: Mapping[str, str]) -> None:
-        customers, products, sales = (self.namespace.qualified(table.name) for table in (CUSTOMERS, PRODUCTS, SALES))
-        for name, query in queries.items():
+    def _register_views(self, record: _Record) -> None:
+        if not record.views:
+            return
+        customers, products, sales = (self._rows_sql(table, record.tables.get(table)) for table in STAR_TABLES)
+        for name, query in record.views.items():
             self.namespace.define_view(name, query.format(sales=sales, customers=customers, products=products))
 
+    def _rows_sql(self, table: Table, shown: Contents | None) -> str:
+        """How a view reads the rows of ``table``, with their declared types."""
+        if shown is None:
+            return self.namespace.qualified(table.name)
+        has_files = any(not name.startswith(("_", ".")) for name in files.names_in(self.spark, shown.rows))
+        columns = ", ".join(
+            f"CAST({field.name if has_files else 'NULL'} AS {field.type.simpleString()}) AS {field.name}"
+            for field in table.fields
+        )
+        folder = shown.rows.replace("`", "``")
+        return f"(SELECT {columns} FROM parquet.`{folder}`)" if has_files else f"(SELECT {columns} LIMIT 0)"
+
 
 # What a job that needs the catalog accepts: a warehouse, or a folder of Parquet tables to adopt.
 WarehouseSource = Warehouse | files.PathLike

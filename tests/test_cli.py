@@ -77,6 +77,23 @@ def test_a_later_command_can_query_the_published_views(spark, tallystar, namespa
     assert "fact_sales/000001-full" in tallystar("superseded", *warehouse)[1]
 
 
+def test_a_warehouse_can_be_repaired_exported_and_reloaded(tallystar, namespace, exports, tables, tmp_path):
+    warehouse, source = ("--warehouse", tmp_path / "warehouse"), ("--tables", tables(sales=[sale(amount=4_321)]))
+    tallystar("rebuild", "--exports", exports, *warehouse)
+    copy = ("--output", tmp_path / "copy", "--set", "namespace", f"{namespace}_copy")
+    assert "listed_rows" in tallystar("run", "repair_star", *warehouse, *copy)[1]
+    assert "A,1,1,2024-01-01,,,4321" in tallystar("run", "export_warehouse", *source, "--output", tmp_path / "out")[1]
+    assert "4321" in tallystar("reload", "--exports", tmp_path / "out", "--strict", *warehouse)[1]
+    assert "4321" in tallystar("sql", f"SELECT * FROM {namespace}.report_products", *warehouse)[1]
+
+
+def test_reports_that_ignore_case_keep_a_spelling(spark, tallystar, tables, tmp_path):
+    products = [{"product_key": 1, "category": "Tents"}, {"product_key": 2, "category": "tents "}]
+    source = ("--tables", tables(products=products, sales=[sale(product=1), sale(product=2)]))
+    assert tallystar("run", "publish_reports", "--ignore-case", "--output", tmp_path, *source)[0] == 0
+    assert rows_of(Results(spark, tmp_path).read("category_share"), "category", "total_sales") == [("Tents", 2)]
+
+
 def test_rules_and_case_can_be_chosen(tallystar, tables):
     products = [{"product_key": 1, "category": "Tents", "cost": 7}, {"product_key": 2, "category": "TENTS "}]
     source = ("--tables", tables(products=products))
