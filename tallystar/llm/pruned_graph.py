@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 
 from tallystar.llm.arrays import ranges
+from tallystar.llm.components import lowest_connected
 
 NONE = -1
 
@@ -17,6 +18,8 @@ NONE = -1
 _DETOUR_FACTOR = 1.2
 _BUILD_BATCHES = 3
 _MEDOIDS = 8
+# Near points of this number can spend nearly all their edges on each other.
+_DENSE_GROUP = 8
 # A range search goes on through points up to twice its radius away, to reach those behind them.
 _SLACK = 2.0**2
 
@@ -53,8 +56,17 @@ def medoids(points: np.ndarray) -> np.ndarray:
     seeds = [0]
     for _ in range(_MEDOIDS - 1):
         seeds.append(int((points @ points[seeds].T).max(axis=1).argmin()))
-    in_region = (points @ points[seeds].T).argmax(axis=1) == np.arange(_MEDOIDS)[:, None]
-    return np.unique(np.where(in_region, in_region @ points @ points.T, -np.inf).argmax(axis=1))
+    return _most_central(points, (points @ points[seeds].T).argmax(axis=1) == np.arange(_MEDOIDS)[:, None])
+
+
+def dense_medoids(points: np.ndarray, graph: np.ndarray, radius: float) -> np.ndarray:
+    """The most central point of each large group that edges within ``radius`` connect.
+
+    Pruning leaves few edges into such a group, or none, so a search from outside can pass it by.
+    """
+    sources, slots = np.nonzero((graph != NONE) & (_distances(points[graph], points) <= radius))
+    groups = lowest_connected(sources, graph[sources, slots], len(points))
+    return _most_central(points, groups == np.flatnonzero(np.bincount(groups) >= _DENSE_GROUP)[:, None])
 
 
 def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int) -> np.ndarray:
@@ -106,19 +118,20 @@ def greedy_search(
 def range_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, radius: float, beam: int) -> np.ndarray:
     """A mask of the points found near each query, which includes some beyond ``radius``.
 
-    A greedy search from the medoids finds the query's surroundings. From there the range expands along edges in
-    either direction for as long as it meets near points, however many these are.
+    A greedy search from the medoids of regions and of dense groups finds the query's surroundings. From there the
+    range expands along edges in either direction for as long as it meets near points, however many these are.
     """
     points, queries = points.astype(np.float32), queries.astype(np.float32)
+    limit = max(_SLACK * radius, 1e-4)
+    entries = np.union1d(medoids(points), dense_medoids(points, graph, limit))
     edges = np.zeros((len(points), len(points) + 1), np.float32)
     np.put_along_axis(edges, graph, 1, axis=1)
     edges = np.maximum(edges[:, :NONE], edges[:, :NONE].T)
     seen = np.zeros((len(queries), len(points) + 1), bool)
-    np.put_along_axis(seen, greedy_search(points, graph, medoids(points), queries, beam), True, axis=1)
+    np.put_along_axis(seen, greedy_search(points, graph, entries, queries, beam), True, axis=1)
     seen = seen[:, :NONE]
 
     near, searching, reached = np.zeros_like(seen), np.arange(len(queries)), seen.copy()
-    limit = max(_SLACK * radius, 1e-4)
     while len(searching):
         touched = np.flatnonzero(reached.any(axis=0))
         is_near = reached[:, touched] & (1 - queries[searching] @ points[touched].T <= limit)
@@ -129,5 +142,10 @@ def range_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, rad
     return near
 
 
+def _most_central(points: np.ndarray, is_member: np.ndarray) -> np.ndarray:
+    """The medoid of the members of each row of a mask."""
+    return np.unique(np.where(is_member, is_member @ points @ points.T, -np.inf).argmax(axis=1))
+
+
 def _distances(candidates: np.ndarray, queries: np.ndarray) -> np.ndarray:
     return 1 - (candidates @ queries[:, :, None])[:, :, 0]

@@ -10,7 +10,7 @@ import pytest
 from tallystar.llm.components import lowest_connected
 from tallystar.llm.embedding_dedup import GraphIndex, near_duplicate_vectors
 from tallystar.llm.neighbours import fit_hashing, nearest_neighbours
-from tallystar.llm.pruned_graph import NONE, robust_prune
+from tallystar.llm.pruned_graph import NONE, build_graph, range_search, robust_prune
 from tallystar.llm.stable_hashing import StableHashing
 from tests.llm.corpus import assert_passes_through, embeddings, in_order
 from tests.support import rows_of
@@ -111,6 +111,14 @@ class TestNearDuplicates:
     def test_an_empty_table(self, spark):
         assert near_duplicate_vectors(embeddings(spark, [])).collect() == []
 
+    def test_a_dense_group_is_found_though_no_edge_leads_into_it(self):
+        rng = np.random.default_rng(5)
+        scattered = unit(rng.normal(size=(400, 32)) + 3 * rng.normal(size=(8, 32))[np.arange(400) % 8])
+        dense = unit(scattered[0] + 0.1 * rng.normal(size=32) + 0.005 * rng.normal(size=(10, 32)))
+        outer, inner = build_graph(scattered, 8, 16), build_graph(dense, 8, 16)
+        graph = np.vstack([outer, np.where(inner == NONE, NONE, inner + 400)])
+        assert range_search(np.vstack([scattered, dense]), graph, dense, 0.02, 16)[:, 400:].all()
+
     def test_pruning_keeps_one_edge_per_direction(self):
         angles = np.array([0.0, 0.1, 0.2, 0.3, -0.25])
         points = np.column_stack([np.cos(angles), np.sin(angles)])
