@@ -2,6 +2,9 @@
 
 Each level has a k-means codebook for what the levels before it leave unexplained, and a cell is a path through
 the levels. Six codebooks of 32 centres so describe up to a billion cells.
+
+A dense group draws centres onto itself. Only noise then chooses among these, and among those of the later levels,
+which scatters the group. So the points that lie right at a centre also share a *core* cell that is not divided further.
 """
 
 from __future__ import annotations
@@ -29,16 +32,26 @@ def fit_codebooks(sample: np.ndarray) -> np.ndarray:
     return np.array(codebooks)
 
 
-def nearest_cells(points: np.ndarray, codebooks: np.ndarray, cells: int, overlap: int) -> np.ndarray:
-    """The ``overlap`` cells, of at least ``cells``, that suit each point best. If there are fewer, they repeat."""
+def nearest_cells(points: np.ndarray, codebooks: np.ndarray, cells: int, overlap: int, radius: float) -> np.ndarray:
+    """The ``overlap`` cells, of at least ``cells``, that suit each point best, and then its core cell.
+
+    The core is the shortest, then lowest path that ends within ``radius``. Where a point has fewer cells, they repeat.
+    """
     levels = min(_LEVELS, math.ceil(math.log(cells, _CENTRES)))
     paths, residuals, rows = np.zeros((len(points), 1), np.int64), points[:, None], np.arange(len(points))[:, None]
-    for codebook in codebooks[:levels]:
+    cores = np.zeros(len(points), np.int64)
+    for level, codebook in enumerate(codebooks[:levels]):
         centres = codebook[: math.ceil(cells ** (1 / levels))]
-        best = np.argsort(_errors(residuals, centres).reshape(len(points), -1), axis=1, kind="stable")[:, :overlap]
+        errors = _errors(residuals, centres).reshape(len(points), -1)
+        longer = (paths[:, :, None] * _CENTRES + np.arange(len(centres))).reshape(len(points), -1)
+        in_reach = errors <= radius**2
+        # Core cells have negative numbers, so that they cannot be taken for a path.
+        core = -1 - level - _LEVELS * longer.min(axis=1, where=in_reach, initial=_CENTRES**_LEVELS)
+        cores = np.where((cores == 0) & in_reach.any(axis=1), core, cores)
+        best = np.argsort(errors, axis=1, kind="stable")[:, :overlap]
         parents, steps = np.divmod(best, len(centres))
-        paths, residuals = paths[rows, parents] * _CENTRES + steps, residuals[rows, parents] - centres[steps]
-    return paths[:, np.arange(overlap) % paths.shape[1]]
+        paths, residuals = longer[rows, best], residuals[rows, parents] - centres[steps]
+    return np.column_stack([paths[:, np.arange(overlap) % paths.shape[1]], np.where(cores, cores, paths[:, 0])])
 
 
 def _errors(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -178,10 +178,12 @@ class _Space:
 
     def place(self, vectors: pa.Array, cell_counts: pa.Array) -> pa.Array:
         points, counts = as_directions(vectors, self.dimensions), cell_counts.to_numpy()
-        cells = np.empty((len(points), self.index.overlap), np.int64)
+        overlap, link_distance = self.index.overlap, np.sqrt(2 * (1 - self.threshold))
+        cells = np.empty((len(points), overlap + 1), np.int64)
         for count in np.unique(counts):
-            cells[counts == count] = nearest_cells(points[counts == count], self.codebooks, count, self.index.overlap)
-        return pa.FixedSizeListArray.from_arrays(cells.ravel(), self.index.overlap).cast(pa.list_(pa.int64()))
+            alike = counts == count
+            cells[alike] = nearest_cells(points[alike], self.codebooks, count, overlap, link_distance)
+        return pa.FixedSizeListArray.from_arrays(cells.ravel(), overlap + 1).cast(pa.list_(pa.int64()))
 
     def connect(self, members: pa.Table) -> pa.Table:
         members = members.sort_by("digest")

@@ -7,6 +7,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from tallystar.llm.cells import fit_codebooks, nearest_cells
 from tallystar.llm.components import lowest_connected
 from tallystar.llm.embedding_dedup import GraphIndex, near_duplicate_vectors
 from tallystar.llm.neighbours import fit_hashing, nearest_neighbours
@@ -108,6 +109,15 @@ class TestNearDuplicates:
         assert caplog.text.count("The graph finds") > 1
         assert result.first().audited_recall >= 0.9
 
+    @pytest.mark.parametrize("cell_count", [30, 30_000, 10**8])
+    @pytest.mark.parametrize("group_size", [60, 1_000])
+    def test_a_dense_group_keeps_a_cell_in_common_however_many_there_are(self, group_size, cell_count):
+        rng = np.random.default_rng(6)
+        dense = unit(unit(rng.normal(size=(1, 64))) + 0.012 * rng.normal(size=(group_size, 64)))
+        codebooks = fit_codebooks(np.vstack([dense, unit(rng.normal(size=(2_000, 64)))]))
+        cells = [set(own) for own in nearest_cells(dense[:60], codebooks, cell_count, 3, radius=0.2).tolist()]
+        assert all(one & other for one, other in product(cells, repeat=2))
+
     def test_an_empty_table(self, spark):
         assert near_duplicate_vectors(embeddings(spark, [])).collect() == []
 
