@@ -22,6 +22,24 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"[0-9a-fA-F]{1,4}"
 _SECRET_LABEL = r"(?i:password|passwd|secret|token|api[_-]?key)"
 
+# The words for a street in English, German, French and Spanish, and the particles that can follow them.
+_ENGLISH_STREET = "Street|Avenue|Road|Lane|Boulevard"
+_GERMAN_STREET = "straße|strasse|allee|gasse|platz|weg"
+_FRENCH_STREET = "rue|avenue|boulevard|impasse|chemin"
+_SPANISH_STREET = "Calle|Avenida|Paseo|Plaza"
+_PARTICLE = "de|del|des|du|la|las|los"
+STREET_WORDS = "|".join([_ENGLISH_STREET, _GERMAN_STREET, _FRENCH_STREET, _SPANISH_STREET, _PARTICLE]).lower()
+_PLACE = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{2,30}"
+_HOUSE = "[1-9][0-9]{0,4}[A-Za-z]?"
+# A street counts only with a house number, as without one it says nothing about a person.
+_ADDRESSES = [
+    rf"{_HOUSE}(?: {_PLACE}){{1,3}} (?:{_ENGLISH_STREET})",
+    rf"{_PLACE}(?:{_GERMAN_STREET}) [1-9][0-9]{{0,2}}[a-z]?",
+    rf"{_HOUSE},? (?:{_FRENCH_STREET})(?: (?:{_PARTICLE})){{0,2}}(?: {_PLACE}){{1,2}}",
+    rf"(?:{_SPANISH_STREET})(?: (?:{_PARTICLE})){{0,2}}(?: {_PLACE}){{1,2}},? {_HOUSE}",
+]
+_ADDRESS_CUE = rf" (?:{_ENGLISH_STREET})|(?:{_GERMAN_STREET}) [1-9]| (?:{_FRENCH_STREET}) |(?:{_SPANISH_STREET}) "
+
 # The kind, a cue that any match contains, and the pattern. Its group is what gets replaced, so labels, country codes
 # and the prefixes of keys stay as they are. Of two matches of the same characters, the earlier pattern wins.
 _FORMATS = [
@@ -39,6 +57,7 @@ _FORMATS = [
     ("phone", r"\pN[ .-]\pN{4}", r"(?:\+\d{1,3}[ .-]?|(?<!\w))((?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4})(?!\d)"),
     ("phone", r"\+\pN", r"\+(?:\d{1,3}[ .-]|[17]|\d\d)(\(?\d(?:\)?[ .-]?\d){6,11})(?!\.?\d)"),
     ("card", r"\pN{4}[ -]?\pN{4}", r"(?<!\w)(?<!\d\.)(\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"),
+    ("address", _ADDRESS_CUE, rf"\b({'|'.join(_ADDRESSES)})\b"),
 ]
 _PATTERNS = [(kind, cue, re.compile(pattern)) for kind, cue, pattern in _FORMATS]
 
@@ -51,11 +70,13 @@ Juan Jürgen Klaus Luis Manuel Michael Miguel Mohammed Paul Peter Pierre Richard
 Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей Γεώργιος Δημήτρης Ιωάννης Νίκος""".split()
 _GIVEN_NAMES = dict.fromkeys(_FEMALE_NAMES, "female_name") | dict.fromkeys(_MALE_NAMES, "male_name")
 
-# Forms of address, and the kind of given name that follows each.
+# Forms of address and of introducing oneself, and the kind of given name that follows each.
+_INTRODUCTIONS = ("my name is", "ich heiße", "je m'appelle", "me llamo", "меня зовут", "με λένε")
 _TITLES = {
     **dict.fromkeys(["Frau", "Madame", "Miss", "Mme", "Mrs", "Ms", "Señora", "госпожа", "κυρία"], "female_name"),
     **dict.fromkeys(["Herr", "Monsieur", "Mr", "Señor", "господин", "κύριος"], "male_name"),
     **dict.fromkeys(["Dr", "Prof"], "given_name"),
+    **dict.fromkeys([*_INTRODUCTIONS, *map(str.capitalize, _INTRODUCTIONS)], "given_name"),
 }
 
 _CAPITALISED = r"(?:Ma?c|O')?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?\b"
@@ -104,7 +125,7 @@ def _formatted(texts: pa.Array) -> Iterator[tuple[int, Mention]]:
         for line in _containing(lines, cue):
             for match in pattern.finditer(lines[line].as_py()):
                 identity = "".join(filter(str.isalnum, match[1])) if kind in GROUPED_KINDS else match[1]
-                identity = identity.lower() if kind in ("email", "ipv6") else identity
+                identity = identity.lower() if kind in ("address", "email", "ipv6") else identity
                 yield int(rows[owners[line]]), Mention(*(offsets[line] + match.span(1)).tolist(), kind, identity)
 
 

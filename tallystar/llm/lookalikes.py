@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hmac
+import re
 import string
 import unicodedata
 from collections.abc import Sequence
 from itertools import count
 
-from tallystar.llm.entities import GROUPED_KINDS, NAME_KINDS
+from tallystar.llm.entities import GROUPED_KINDS, NAME_KINDS, STREET_WORDS
 
 # After this many collisions a format counts as used up, and each further attempt is one character longer.
 ATTEMPTS_IN_FORMAT = 8
@@ -27,6 +28,8 @@ _GIVEN_ENDINGS = {
 }
 # Endings that show the gender of a surname, and so are kept.
 _SURNAME_ENDINGS = ("ская", "ский", "ова", "ева", "ина", "ов", "ев", "ин", "ος", "ης", "ας", "ου", "η")
+# In an address: a word that stays, a house number, or a name with the word for a street that it may end in.
+_ADDRESS_PART = re.compile(rf"\b(?:{STREET_WORDS}|(?P<house>\d\w*)|(?P<name>\w{{3,}}?)(?P<ending>{STREET_WORDS}|))\b")
 
 
 class _Dice:
@@ -50,6 +53,8 @@ def invent(key: bytes, kind: str, identity: str, attempt: int) -> str:
         host, _, top_level = domain.rpartition(".")
         # Addresses at one host stay at one host.
         return f"{_scramble(dice, local + '0' * extra)}@{_scramble(_Dice(key, f'host:{host}'), host)}.{top_level}"
+    if kind == "address":
+        return _ADDRESS_PART.sub(lambda part: _address_part(dice, part, extra), identity)
     if kind == "ipv4":
         by_digits = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
         choices = [range(1, 256) if extra else by_digits[len(part)] for part in identity.split(".")]
@@ -74,6 +79,10 @@ def written_like(original: str, kind: str, identity: str) -> str:
         return identity.upper()
     if kind in NAME_KINDS:
         return identity.title()
+    return " ".join(map(_in_case_of, original.split(" "), identity.split(" ")))
+
+
+def _in_case_of(original: str, identity: str) -> str:
     return "".join(new.upper() if old.isupper() else new for old, new in zip(original.ljust(len(identity)), identity))
 
 
@@ -90,6 +99,15 @@ def _name(dice: _Dice, kind: str, identity: str, attempt: int) -> str:
     return "".join(dice.choose(consonants) + dice.choose(vowels) for _ in range(syllables)) + ending
 
 
+def _address_part(dice: _Dice, part: re.Match, extra: int) -> str:
+    if part["house"]:
+        return dice.choose("123456789") + _scramble(dice, part["house"][1:])
+    if part["name"]:
+        letters = [dice.choose(_LETTERS["LATIN"][at % 2]) for at in range(len(part["name"]) + extra)]
+        return "".join(letters) + part["ending"]
+    return part[0]
+
+
 def _scramble(dice: _Dice, text: str) -> str:
     """Each digit and letter replaced by one of its script and case. Other signs stay."""
     return "".join(dice.choose(_peers(sign)) for sign in text)

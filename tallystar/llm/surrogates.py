@@ -31,7 +31,7 @@ _REWRITTEN = "text string, replacements array<struct<kind: string, start: long,
 
 
 def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFrame:
-    """Rewrite names, e-mail and IP addresses, phone, card, account and social security numbers, and credentials.
+    """Rewrite names, street, e-mail and IP addresses, phone, card, account and social security numbers, and secrets.
 
     Throughout the corpus, mentions of one entity get one surrogate, however they are grouped or capitalised.
     Different entities get different surrogates, and none is a real value of the corpus. Every row comes back, with:
