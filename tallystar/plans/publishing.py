@@ -32,10 +32,11 @@ def create_report_views(
     The views hold no rows, so they follow every later load. Without ``as_of`` they measure age and recency on
     the day they are read. They are tuned to the keys that are hot now, which affects only their speed.
     """
+    by_customer, by_product = entities.customer_salting(warehouse), entities.product_salting(warehouse)
     warehouse.define_views(
         {
-            CUSTOMER_VIEW: entities.customer_report_sql(entities.customer_salting(warehouse), as_of, rules, ignore_case),
-            PRODUCT_VIEW: entities.product_report_sql(entities.product_salting(warehouse), as_of, rules, ignore_case),
+            CUSTOMER_VIEW: entities.customer_report_sql(by_customer, as_of, rules, ignore_case),
+            PRODUCT_VIEW: entities.product_report_sql(by_product, as_of, rules, ignore_case),
         }
     )
 
