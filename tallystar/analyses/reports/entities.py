@@ -20,7 +20,7 @@ from tallystar.functions.arithmetic import round_half_away_sql
 from tallystar.functions.dates import as_of_sql, month_diff_sql, year_diff_sql
 from tallystar.functions.segments import STANDARD_RULES, SegmentRules
 from tallystar.functions.text import compared_sql
-from tallystar.operators.joins import Salting, plan_salting
+from tallystar.operators.joins import Salting, plan_dealing
 from tallystar.schema import PRODUCT_PATH
 from tallystar.sources.star import Source, StarTables, dated, open_star
 
@@ -56,12 +56,12 @@ def product_report(
 
 def customer_salting(star: StarTables) -> Salting:
     """The customers whose lines the customer report must spread over several tasks."""
-    return plan_salting(dated(star.sales), star.customers.select("customer_key"), ["bigint(customer_key)"])
+    return plan_dealing(dated(star.sales), star.customers.select("customer_key"), ["bigint(customer_key)"])
 
 
 def product_salting(star: StarTables) -> Salting:
     """The products whose lines the product report must spread over several tasks."""
-    return plan_salting(dated(star.sales), star.products.select("product_key"), ["bigint(product_key)"])
+    return plan_dealing(dated(star.sales), star.products.select("product_key"), ["bigint(product_key)"])
 
 
 def _lines_sql(dimension: str, key: str, salting: Salting) -> str:
@@ -70,7 +70,8 @@ def _lines_sql(dimension: str, key: str, salting: Salting) -> str:
     return f"""
         SELECT line.*, listed.listed_key
         FROM (
-            SELECT *, {salting.row_salt_sql(hashed)} AS salt FROM {{sales}} WHERE order_date IS NOT NULL
+            SELECT {salting.hint_sql(key, "salt")} *, {salting.row_salt_sql(hashed)} AS salt
+            FROM {{sales}} WHERE order_date IS NOT NULL
         ) AS line
         LEFT JOIN (
             SELECT {key} AS listed_key, {salting.lookup_salts_sql(hashed)} AS salt

@@ -14,7 +14,8 @@ from tallystar.functions.dates import month_diff, month_diff_sql
 from tallystar.functions.segments import STANDARD_RULES, SegmentRules
 from tallystar.operators.dimensions import WEIGHT, attach_to_totals
 from tallystar.operators.joins import lookup_join, plan_salting
-from tallystar.sources.scratch import materialize_all
+from tallystar.session import small_tasks
+from tallystar.sources.scratch import materialize, materialize_all
 from tallystar.sources.star import Source, dated, open_star
 
 
@@ -57,13 +58,15 @@ def sales_by_age_group(
     spark: SparkSession, source: Source, as_of: date | None = None, rules: SegmentRules = STANDARD_RULES
 ) -> DataFrame:
     """Who the buyers are: the listed customers of the customer report, summed up by age group and segment."""
-    return (
-        customer_report(spark, source, as_of, rules)
-        .where(F.col("customer_key").isNotNull())
-        .groupBy("age_group", "customer_segment")
-        .agg(F.count("*").alias("total_customers"), *sums("total_orders", "total_sales"))
-        .withColumn("sales_per_customer", int_div(F.col("total_sales"), F.col("total_customers")))
-    )
+    star = open_star(spark, source)
+    with small_tasks(star.sales):
+        return materialize(
+            customer_report(spark, star, as_of, rules)
+            .where(F.col("customer_key").isNotNull())
+            .groupBy("age_group", "customer_segment")
+            .agg(F.count("*").alias("total_customers"), *sums("total_orders", "total_sales"))
+            .withColumn("sales_per_customer", int_div(F.col("total_sales"), F.col("total_customers")))
+        )
 
 
 def segment_sales_matrix(spark: SparkSession, source: Source, rules: SegmentRules = STANDARD_RULES) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.sketches import frequent_values
-from tallystar.session import fits_broadcast, shuffle_partitions
+from tallystar.session import dealt, fits_broadcast, shuffle_partitions, tasks_for
 
 log = logging.getLogger(__name__)
 
@@ -27,11 +27,12 @@ class Salting:
     """Which join keys, known by their ``xxhash64``, are spread over several tasks.
 
     Any choice gives the same join result; a good one gives even tasks. The salts are SQL text so that view
-    definitions can use them too.
+    definitions can use them too. With ``tasks``, the large side is dealt over that many, even for a small lookup.
     """
 
     hot_hashes: tuple[int, ...] = ()
     ways: int = 1
+    tasks: int | None = None
 
     def row_salt_sql(self, keys: Sequence[str]) -> str:
         """The salt of a row on the large side.
@@ -49,6 +50,11 @@ class Salting:
             return "0"
         return f"explode(sequence(0, IF({self._is_hot(keys)}, {self.ways - 1}, 0)))"
 
+    def hint_sql(self, key: str, salt: str) -> str:
+        """The hint that deals out the large side by its columns ``key`` and ``salt``."""
+        columns = f"{key}, {salt}" if self.hot_hashes else key
+        return f"/*+ REPARTITION({self.tasks}, {columns}) */" if self.tasks else ""
+
     def salt_rows(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The large side with its salt."""
         return rows.withColumn(SALT, F.expr(self.row_salt_sql(keys)))
@@ -57,6 +63,10 @@ class Salting:
         """The lookup with each row under every salt that the large side can have for its key."""
         return lookup.withColumn(SALT, F.expr(self.lookup_salts_sql(keys)))
 
+    def is_salted(self, keys: Sequence[str]) -> Column:
+        """Whether the rows with a row's key can have different salts."""
+        return F.expr(self._is_hot(keys)) if self.hot_hashes else F.lit(False)
+
     def _is_hot(self, keys: Sequence[str]) -> str:
         return f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in self.hot_hashes)})"
 
@@ -73,7 +83,18 @@ def plan_salting(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Sal
     """
     if fits_broadcast(lookup):
         return NO_SALTING
-    partitions = shuffle_partitions(rows.sparkSession)
+    return _find_hot_keys(rows, keys, shuffle_partitions(rows.sparkSession))
+
+
+def plan_dealing(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Salting:
+    """``plan_salting`` for a join whose tasks go on to aggregate, so that each must get a bounded share of ``rows``."""
+    tasks = tasks_for(rows)
+    if tasks is None:
+        return plan_salting(rows, lookup, keys)
+    return replace(_find_hot_keys(rows, keys, max(tasks, shuffle_partitions(rows.sparkSession))), tasks=tasks)
+
+
+def _find_hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int) -> Salting:
     hashes = rows.selectExpr("true AS whole", f"xxhash64({', '.join(keys)}) AS key_hash")
     frequent = frequent_values(hashes, "whole", "key_hash", MAX_HOT_KEYS, 20 * MAX_HOT_KEYS).collect()
     hot = sorted(key.key_hash for key in frequent if 4 * key.estimated_rows * partitions > key.group_rows)
@@ -107,6 +128,7 @@ def lookup_join(
         lookup_keys = [f"try_cast({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys]
         rows, lookup = salting.salt_rows(rows, keys), salting.salt_lookup(lookup, lookup_keys)
         keys.append(SALT)
+    rows = dealt(rows, salting.tasks, *keys)
 
     renamed = {key: f"_lookup_{key}" for key in keys}
     conditions = [

@@ -15,6 +15,15 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 6
 
+# A task that sorts or hashes its rows gets about this much of a stored table, which is some 400,000 order lines.
+STORED_BYTES_PER_TASK = 4 << 20
+
+# An estimate can be far too high, as for a cached join, so a shuffle partition is cut into at most this many tasks.
+MAX_TASKS_PER_PARTITION = 100
+
+# The size that Spark reports for a table of which it knows nothing.
+_UNKNOWN_BYTES = 2**63 - 1
+
 # Applied by ``build_session`` unless the session has its own choice.
 DEFAULT_SETTINGS = {
     # Spark never cuts a file finer than this. Its own 4 MB hold half a million lines, which leaves cores idle.
@@ -93,6 +102,24 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def tasks_for(rows: DataFrame) -> int | None:
+    """Enough tasks that each has a fixed share of the tables behind ``rows``. None if those are small or unknown."""
+    spark = rows.sparkSession
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(tables.apply(position).stats().sizeInBytes())) for position in range(tables.size())]
+    needed = sum(size for size in sizes if size < _UNKNOWN_BYTES) // STORED_BYTES_PER_TASK
+    needed = min(needed, MAX_TASKS_PER_PARTITION * shuffle_partitions(spark))
+    return max(needed, min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)) if needed > 1 else None
+
+
+def dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """``rows`` partitioned by ``keys`` over ``tasks``, if that is given.
+
+    Left to itself, Spark merges tasks by their compressed input, which gives each of them millions of narrow rows.
+    """
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimated size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -103,3 +130,20 @@ def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """Size the scans and shuffles that run inside a ``with`` block for aggregations that keep most of ``rows``.
+
+    A hash table takes some thirty times the space of its compressed input, so Spark's usual tasks would need
+    gigabytes. Unlike ``dealt``, this keeps the aggregation before the shuffle, which takes care of hot keys.
+    """
+    spark, settings = rows.sparkSession, {}
+    if tasks := tasks_for(rows):
+        as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+        for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+            settings[name] = str(min(as_bytes(spark.conf.get(name)), 2 * STORED_BYTES_PER_TASK))
+        settings["spark.sql.shuffle.partitions"] = str(max(shuffle_partitions(spark), tasks))
+    with temporary_settings(spark, settings):
+        yield
