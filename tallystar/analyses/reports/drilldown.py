@@ -11,7 +11,7 @@ from tallystar.operators.dimensions import totals_by_dimension
 from tallystar.operators.joins import lookup_join, plan_salting
 from tallystar.operators.listing_sets import ListingSets, distinct_by_group
 from tallystar.schema import PRODUCT_PATH
-from tallystar.session import run_together
+from tallystar.session import run_together, small_tasks
 from tallystar.sources.scratch import materialize
 from tallystar.sources.star import Source, open_star
 
@@ -63,16 +63,13 @@ def cube_of_sales(spark: SparkSession, source: Source) -> DataFrame:
     star = open_star(spark, source)
     lines = star.sales.withColumn("order_year", F.year("order_date"))
     dimensions = [(star.customers, "customer_key", ["country"]), (star.products, "product_key", ["category"])]
-    listed = run_together(spark, lambda dimension: ListingSets.of(*dimension), dimensions)
-    for sets in listed:
-        lines = sets.tag(lines, sets.salting_for(star.sales))
-    return cube(
-        lines,
-        CUBE_AXES,
-        totals={"total_sales": F.col("sales_amount"), "total_quantity": F.col("quantity")},
-        distinct={"total_orders": "order_number", "total_customers": "customer_key"},
-        listed=listed,
-    )
+    totals = {"total_sales": F.col("sales_amount"), "total_quantity": F.col("quantity")}
+    distinct = {"total_orders": "order_number", "total_customers": "customer_key"}
+    with small_tasks(lines):
+        listed = run_together(spark, lambda dimension: ListingSets.of(*dimension), dimensions)
+        for sets in listed:
+            lines = sets.tag(lines, sets.salting_for(star.sales))
+        return materialize(cube(lines, CUBE_AXES, totals, distinct, listed))
 
 
 def _depth() -> Column:

@@ -13,10 +13,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.arithmetic import sum_or_zero, sums
+from tallystar.functions.arithmetic import sums
 from tallystar.operators.dimensions import WEIGHT
+from tallystar.operators.joins import NO_SALTING, lookup_join
 from tallystar.operators.listing_sets import ListingSets, distinct_by_group
-from tallystar.operators.stacking import stacked
 from tallystar.sources.scratch import materialize
 
 
@@ -43,14 +43,14 @@ def cube(
         cells = sets.spread(cells)
     weighted = [(F.col(name) * F.col(WEIGHT)).alias(name) for name in totals]
     groups = materialize(cells.select("set", F.explode(_subtotals(axes)).alias("group"), *weighted))
+    summed = groups.groupBy("group").agg(*sums(*totals), F.count("*"))
+    summed = materialize(summed.select("group", *totals, F.monotonically_increasing_id().alias("number")))
 
-    counts = distinct_by_group(visits.select("member", "set", *distinct), groups.select("set", "group").distinct())
-    return (
-        stacked([groups.drop("set"), counts])
-        .groupBy("group")
-        .agg(*sums(*totals), *[sum_or_zero(name).alias(name) for name in distinct])
-        .select("group.*", *totals, *distinct)
-    )
+    # Members meet their groups by number, which is a fraction of the size of the axes.
+    numbers = lookup_join(groups.select("set", "group").distinct(), summed, "group", "inner", salting=NO_SALTING)
+    numbers = materialize(numbers.select("set", F.col("number").alias("group")))
+    counts = distinct_by_group(visits.select("member", "set", *distinct), numbers).withColumnRenamed("group", "number")
+    return summed.join(counts, "number", "left").select("group.*", *totals, *distinct).fillna(0, list(distinct))
 
 
 def _patterns(

@@ -88,3 +88,7 @@ def test_a_report_salts_and_deals_many_lines_even_if_the_dimension_is_small(spar
 
 def test_the_views_of_a_large_warehouse_give_the_same_reports(spark, odd_folder, as_if_large):
     assert_matches_sql(run("report_totals", spark, as_if_large(odd_folder)), odd_folder, SPECS["report_totals"])
+
+
+def test_the_cube_gets_more_tasks_for_more_lines(spark, shop, as_if_large):
+    assert_tasks_follow_the_table(spark, "sales_cube", as_if_large(shop))
