@@ -92,3 +92,13 @@ def test_the_views_of_a_large_warehouse_give_the_same_reports(spark, odd_folder,
 
 def test_the_cube_gets_more_tasks_for_more_lines(spark, shop, as_if_large):
     assert_tasks_follow_the_table(spark, "sales_cube", as_if_large(shop))
+
+
+def test_a_graph_in_tiles_has_the_same_scores(spark, tables, monkeypatch):
+    rng = random.Random(4)
+    lines = [sale(str(rng.randrange(50)), rng.randrange(-10, 15)) for _ in range(150)]
+    folder = tables(sales=[*lines, *[sale("bulk", product) for product in range(40)], sale(None, 99)])
+    expected = rows_of(analyses.product_copurchase_rank(spark, folder))
+    monkeypatch.setattr("tallystar.operators.centrality.MIN_PAIRS_TO_TILE", 1)
+    monkeypatch.setattr("tallystar.operators.tiles.PAIRS_PER_TILE", 20)
+    assert_same_rows(rows_of(analyses.product_copurchase_rank(spark, folder)), expected)
