@@ -76,16 +76,18 @@ def segment_sales_matrix(spark: SparkSession, source: Source, rules: SegmentRule
     """
     sales = dated(open_star(spark, source).sales)
     customer_segment = rules.customer_segment(month_diff_sql("min(order_date)", "max(order_date)"), "sum(sales_amount)")
-    customers, products = materialize_all(
-        sales.groupBy("customer_key").agg(customer_segment.alias("customer_segment")),
-        sales.groupBy("product_key").agg(rules.product_segment("sum(sales_amount)").alias("product_segment")),
-    )
-    lines = sales
-    for key, segments in (("customer_key", customers), ("product_key", products)):
-        lines = lookup_join(lines, segments, key, "inner", salting=plan_salting(sales, segments, [key]))
-    return lines.groupBy("customer_segment", "product_segment").agg(
-        F.sum("sales_amount").alias("total_sales"),
-        F.count_distinct("order_number").alias("total_orders"),
-        F.count_distinct("customer_key").alias("total_customers"),
-        F.count_distinct("product_key").alias("total_products"),
-    )
+    with small_tasks(sales):
+        customers, products = materialize_all(
+            sales.groupBy("customer_key").agg(customer_segment.alias("customer_segment")),
+            sales.groupBy("product_key").agg(rules.product_segment("sum(sales_amount)").alias("product_segment")),
+        )
+        lines = sales
+        for key, segments in (("customer_key", customers), ("product_key", products)):
+            lines = lookup_join(lines, segments, key, "inner", salting=plan_salting(sales, segments, [key]))
+        matrix = lines.groupBy("customer_segment", "product_segment").agg(
+            F.sum("sales_amount").alias("total_sales"),
+            F.count_distinct("order_number").alias("total_orders"),
+            F.count_distinct("customer_key").alias("total_customers"),
+            F.count_distinct("product_key").alias("total_products"),
+        )
+        return materialize(matrix)

@@ -102,3 +102,10 @@ def test_a_graph_in_tiles_has_the_same_scores(spark, tables, monkeypatch):
     monkeypatch.setattr("tallystar.operators.centrality.MIN_PAIRS_TO_TILE", 1)
     monkeypatch.setattr("tallystar.operators.tiles.PAIRS_PER_TILE", 20)
     assert_same_rows(rows_of(analyses.product_copurchase_rank(spark, folder)), expected)
+
+
+def test_the_segment_matrix_gets_more_tasks_for_more_lines(spark, shop, as_if_large):
+    with stages_run(spark) as stages:
+        assert_matches_sql(run("segment_sales_matrix", spark, as_if_large(shop)), shop, SPECS["segment_sales_matrix"])
+    # Its shuffle is smaller than the table, so Spark still merges some of the tasks.
+    assert tasks_of_the_largest_shuffle(stages) > shuffle_partitions(spark)
