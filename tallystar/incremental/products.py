@@ -9,6 +9,7 @@ from tallystar.functions.arithmetic import sums
 from tallystar.functions.dates import month_diff
 from tallystar.functions.segments import STANDARD_RULES, SegmentRules
 from tallystar.operators.contributions import IDENTITY, contribution_totals, contributions
+from tallystar.session import small_tasks
 from tallystar.sources import files, scratch
 from tallystar.sources.ledger import COMPACTED, Ledger
 from tallystar.sources.star import dated
@@ -62,14 +63,16 @@ class RunningProductReport:
             opening = lines.groupBy("product_key").agg(*_date_range(), *sums("sales_amount", "quantity"))
             credited = contributions(lines, "product_key", []).distinct()
             entries = credited.unionByName(opening, allowMissingColumns=True)
-            self.journal.replace(_named(entries).to(self.journal.schema), "start")
+            with small_tasks(sales):
+                self.journal.replace(_named(entries).to(self.journal.schema), "start")
         self._catch_up()
 
     def add(self, delivery: DataFrame) -> None:
         """Update the report with a delivery of the sales feed."""
         measures = ["first_sale_date", "last_sale_date", "sales_amount", "quantity"]
         entries = contributions(self._lines(delivery), "product_key", measures)
-        self.journal.add_new(_named(entries), "delivery")
+        with small_tasks(delivery):
+            self.journal.add_new(_named(entries), "delivery")
         self._catch_up()
         # The report is now up to date, so a compacted journal holds nothing that it has yet to count.
         self.journal.compact()

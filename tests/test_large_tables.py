@@ -109,3 +109,14 @@ def test_the_segment_matrix_gets_more_tasks_for_more_lines(spark, shop, as_if_la
         assert_matches_sql(run("segment_sales_matrix", spark, as_if_large(shop)), shop, SPECS["segment_sales_matrix"])
     # Its shuffle is smaller than the table, so Spark still merges some of the tasks.
     assert tasks_of_the_largest_shuffle(stages) > shuffle_partitions(spark)
+
+
+def test_a_running_report_starts_with_more_tasks_for_more_lines(spark, shop, as_if_large, tmp_path):
+    report = RunningProductReport(spark, tmp_path)
+    with stages_run(spark) as stages:
+        report.start_from(open_star(spark, as_if_large(shop)).sales)
+    assert tasks_of_the_largest_shuffle(stages) >= TASKS
+    with duck(shop) as connection:
+        counts = "count(DISTINCT order_number), count(DISTINCT customer_key)"
+        expected = connection.sql(f"SELECT product_key, {counts} FROM fact_sales GROUP BY ALL").fetchall()
+    assert_same_rows(rows_of(report.read(), "product_key", "total_orders", "total_customers"), expected)
