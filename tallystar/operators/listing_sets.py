@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.arithmetic import sums
 from tallystar.operators.dimensions import COPIES, WEIGHT, listings
-from tallystar.operators.joins import NO_SALTING, Salting, lookup_join, plan_salting
+from tallystar.operators.joins import NO_SALTING, SALT, Salting, lookup_join, plan_dealing, plan_salting
 from tallystar.session import fits_broadcast
 from tallystar.sources.scratch import materialize
 
@@ -67,24 +67,49 @@ def distinct_by_group(visits: DataFrame, groups_of_sets: DataFrame) -> DataFrame
     where their home does not reach.
     """
     counts = visits.drop("member", "set").columns
-    widths = groups_of_sets.groupBy("set").agg(F.count("*").alias("width"))
+    lists = materialize(groups_of_sets.groupBy("set").agg(F.sort_array(F.collect_list("group")).alias("groups")))
+    widths = lists.select("set", F.size("groups").alias("width"))
     wide = materialize(widths.where(F.col("width") > widths.agg(F.min("width")).scalar()))
-    salting = plan_salting(visits, groups_of_sets, ["set"])
-    homes = lookup_join(visits, wide, "set", "inner", salting=NO_SALTING if fits_broadcast(wide) else salting)
-    homes = materialize(homes.groupBy("member").agg(F.max_by("set", "width").alias("home"), *_once(counts)))
+    salting = plan_salting(visits, lists, ["set"])
+    in_wide, in_narrow = (
+        lookup_join(visits, wide, "set", how, salting=NO_SALTING if fits_broadcast(wide) else salting)
+        for how in ("inner", "anti")
+    )
+    homes = materialize(in_wide.groupBy("member").agg(F.max_by("set", "width").alias("home"), *_once(counts)))
     reach = groups_of_sets.withColumnRenamed("set", "home")
     at_home = homes.groupBy("home").agg(*sums(*counts)).join(reach, "home")
 
-    elsewhere = lookup_join(visits, homes.drop(*counts), "member").where("coalesce(set != home, true)")
-    away = (
-        lookup_join(elsewhere, groups_of_sets, "set", "inner", nulls_match=True, salting=salting)
-        .groupBy("home", "group", "member")
+    homes = homes.drop(*counts)
+    by_member = plan_dealing(visits, homes, ["member"])
+    in_wide = lookup_join(in_wide, homes, "member", salting=by_member).where(F.col("set") != F.col("home"))
+    elsewhere = in_narrow.unionByName(in_wide.drop("width", "home"))
+    elsewhere = lookup_join(elsewhere, lists, "set", "inner", nulls_match=True, salting=salting)
+    away = _distinct_by_home(elsewhere, homes, counts, by_member).join(reach, ["home", "group"], "anti")
+    return at_home.unionByName(away).groupBy("group").agg(*sums(*counts))
+
+
+def _distinct_by_home(visits: DataFrame, homes: DataFrame, counts: Sequence[str], salting: Salting) -> DataFrame:
+    """The counts of the distinct members for each ``home`` and each ``group`` among the ``groups`` of their visits.
+
+    A visit is shuffled once, with its list, to the task of its member, where the repeats are dropped. Only the
+    members that are salted over several tasks go through a further shuffle by name.
+    """
+    keys = ["member", SALT] if salting.hot_hashes else ["member"]
+    if salting.hot_hashes:
+        visits, homes = salting.salt_rows(visits, ["member"]), salting.salt_lookup(homes, ["member"])
+    gathered = visits.repartition(salting.tasks, *keys) if salting.tasks else visits.repartition(*keys)
+    once_each = [F.when(F.col("salted").isNull(), F.sum(name)).otherwise(F.max(name)).alias(name) for name in counts]
+    return (
+        gathered.join(homes, keys, "left")
+        .withColumn("group", F.explode("groups"))
+        .groupBy(*keys, "home", "group")
         .agg(*_once(counts))
+        .withColumn("salted", F.when(salting.is_salted(["member"]), F.col("member")))
+        .groupBy("home", "group", "salted")
+        .agg(*once_each)
         .groupBy("home", "group")
         .agg(*sums(*counts))
-        .join(reach, ["home", "group"], "anti")
     )
-    return at_home.unionByName(away).groupBy("group").agg(*sums(*counts))
 
 
 def _once(counts: Sequence[str]) -> list[Column]:

@@ -120,3 +120,15 @@ def test_a_running_report_starts_with_more_tasks_for_more_lines(spark, shop, as_
         counts = "count(DISTINCT order_number), count(DISTINCT customer_key)"
         expected = connection.sql(f"SELECT product_key, {counts} FROM fact_sales GROUP BY ALL").fetchall()
     assert_same_rows(rows_of(report.read(), "product_key", "total_orders", "total_customers"), expected)
+
+
+def test_a_visit_is_not_shuffled_once_for_each_of_its_groups(spark):
+    visits = spark.range(LINES).selectExpr("id AS member", "id % 5 AS set", "1 AS members")
+    groups = spark.range(50).selectExpr("id % 5 AS set", "id AS group")
+    with stages_run(spark) as stages:
+        assert dict(rows_of(distinct_by_group(visits, groups))) == dict.fromkeys(range(50), LINES // 5)
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 3 * LINES
+
+
+def test_an_order_that_is_salted_over_several_tasks_counts_once(spark, odd_folder, as_if_large, as_on_a_cluster):
+    assert_matches_sql(run("hierarchy_rollup", spark, as_if_large(odd_folder)), odd_folder, SPECS["hierarchy_rollup"])
