@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallystar.analyses.measures.breakdowns import NAMED_CUSTOMER, REVENUE, customer_revenue
 from tallystar.operators.dimensions import WEIGHT, attach, attach_to_totals, totals_by_dimension
+from tallystar.operators.joins import plan_dealing
 from tallystar.operators.leaders import highest, highest_with_ties, lowest
 from tallystar.operators.listing_sets import ListingSets
 from tallystar.operators.ordering import ranks
@@ -73,12 +74,14 @@ def top_products_by_country_year(spark: SparkSession, source: Source, n: int = 5
     """The product names ranked ``n`` or better by revenue in each country and year, keeping ties."""
     star = open_star(spark, source)
     countries = ListingSets.of(star.customers, "customer_key", ["country"])
-    tagged = countries.tag(dated(star.sales))
+    sales = dated(star.sales)
+    dealing = plan_dealing(sales, countries.keys, ["customer_key"])
+    tagged = countries.tag(sales, dealing)
     sums = tagged.groupBy(countries.name, F.year("order_date").alias("order_year"), "product_key")
     lines = countries.spread(sums.agg(F.sum("sales_amount").alias("sales_amount"), F.lit(1).alias(WEIGHT)))
     lines = lines.withColumn("sales_amount", F.col("sales_amount") * F.col(WEIGHT))
     market = ["country", "order_year"]
-    revenue = totals_by_dimension(lines, star.products, "product_key", ["product_name"], REVENUE, per=market)
+    revenue = totals_by_dimension(lines, star.products, "product_key", ["product_name"], REVENUE, market, dealing.tasks)
     # Spark applies a limit on a rank before the shuffle too, so a market's task sees only each task's leaders.
     rank = F.rank().over(Window.partitionBy(*market).orderBy(F.desc("total_revenue")))
     return revenue.withColumn("rank_products", rank).where(F.col("rank_products") <= n)

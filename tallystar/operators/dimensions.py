@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import NO_SALTING, Salting, lookup_join
+from tallystar.session import dealt
 
 # How many times a joined row counts. Repeated dimension rows raise it instead of multiplying the facts.
 WEIGHT = "weight"
@@ -58,15 +59,18 @@ def totals_by_dimension(
     attributes: Sequence[str],
     totals: Mapping[str, str],
     per: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Sum facts by dimension ``attributes`` and by the coarse fact columns ``per``, such as a year.
 
     ``totals`` maps each output name to the fact column that it sums. The facts are summed per key before the
-    join, so the join sees one row per key and period, however many lines a key has.
+    join, so the join sees one row per key and period, however many lines a key has. Facts that are partial sums
+    already, and so shrink little, can be dealt over a number of ``tasks`` that bounds the memory of each.
     """
+    facts = dealt(facts, tasks, key)
     per_key = facts.groupBy(key, *per).agg(*[F.sum(column).alias(name) for name, column in totals.items()])
     return (
-        attach_to_totals(per_key, dimension, key, attributes)
+        dealt(attach_to_totals(per_key, dimension, key, attributes), tasks, *per, *attributes)
         .groupBy(*per, *attributes)
         .agg(*[F.sum(F.col(name) * F.col(WEIGHT)).alias(name) for name in totals])
     )

@@ -132,3 +132,7 @@ def test_a_visit_is_not_shuffled_once_for_each_of_its_groups(spark):
 
 def test_an_order_that_is_salted_over_several_tasks_counts_once(spark, odd_folder, as_if_large, as_on_a_cluster):
     assert_matches_sql(run("hierarchy_rollup", spark, as_if_large(odd_folder)), odd_folder, SPECS["hierarchy_rollup"])
+
+
+def test_market_leaders_get_more_tasks_for_more_lines(spark, shop, as_if_large):
+    assert_tasks_follow_the_table(spark, "top_products_by_country_year", as_if_large(shop))
