@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import month_start
-from tallystar.operators.joins import lookup_join, plan_salting
+from tallystar.operators.joins import NO_SALTING, lookup_join, plan_dealing
 from tallystar.schema import SALES
+from tallystar.session import small_tasks
 from tallystar.sources import files
 from tallystar.sources.results import Results
+from tallystar.sources.scratch import materialize
 from tallystar.sources.star import Source, StarTables, open_star
 
 CUSTOMER_ATTRIBUTES = ("customer_number", "first_name", "last_name", "country", "gender", "birthdate")
 PRODUCT_ATTRIBUTES = ("product_name", "category", "subcategory", "cost")
 
+# A month is cut into slices of at most about this many lines. Each is joined by one task and becomes one file.
+LINES_PER_SLICE = 500_000
+
 
 def build_sales_mart(spark: SparkSession, source: Source, output: files.PathLike | None = None) -> DataFrame:
     """Store the order lines with their customer and product attributes as ``sales_mart``, and return them.
@@ -24,10 +29,11 @@ def build_sales_mart(spark: SparkSession, source: Source, output: files.PathLike
     The table has a folder per ``order_month``, so a query for a period reads only its months. It takes the place
     of the earlier mart once it is complete.
     """
-    lines = flat_lines(open_star(spark, source))
+    star = open_star(spark, source)
     mart = Results(spark, output).table("sales_mart")
-    # Rebalancing gives a month a few full files instead of a sliver from every task, and splits a large month.
-    mart.replace(lines.hint("rebalance", "order_month"), partition_by=["order_month"])
+    with small_tasks(star.sales):
+        lines = flat_lines(star)
+        mart.replace(lines, partition_by=["order_month"])
     return mart.read().select(lines.columns)
 
 
@@ -36,14 +42,34 @@ def flat_lines(star: StarTables) -> DataFrame:
 
     Repeated dimension keys so multiply a line, as they do in the reports. An orphan keeps its key and has null
     attributes; ``has_customer`` and ``has_product`` tell it from a line whose dimension row is merely empty.
+
+    The lines are shuffled once, while they are still narrow, into slices of a month. Each slice is sent the
+    dimension rows that it needs, so no line carries its attributes through a shuffle.
     """
-    sales = star.sales
+    sales, slice_count = _sliced(star)
 
     def describe(lines: DataFrame, dimension: DataFrame, entity: str, attributes: Sequence[str]) -> DataFrame:
         key, is_listed = f"{entity}_key", f"has_{entity}"
         lookup = dimension.select(key, F.lit(True).alias(is_listed), *attributes)
-        return lookup_join(lines, lookup, key, salting=plan_salting(sales, lookup, [key])).fillna({is_listed: False})
+        needed = lookup_join(sales.select("slice", key).distinct(), lookup, key, "inner", salting=NO_SALTING)
+        needed = needed.repartitionById(slice_count, "slice").hint("shuffle_hash")
+        return lookup_join(lines, needed, ["slice", key], salting=NO_SALTING).fillna({is_listed: False})
+
+    lines = describe(sales.repartitionById(slice_count, "slice"), star.customers, "customer", CUSTOMER_ATTRIBUTES)
+    return describe(lines, star.products, "product", PRODUCT_ATTRIBUTES).drop("slice")
 
-    lines = sales.select(month_start("order_date").alias("order_month"), *SALES.columns)
-    lines = describe(lines, star.customers, "customer", CUSTOMER_ATTRIBUTES)
-    return describe(lines, star.products, "product", PRODUCT_ATTRIBUTES)
+
+def _sliced(star: StarTables) -> tuple[DataFrame, int]:
+    """The lines with their ``order_month`` and the number of their ``slice``, and how many slices there are.
+
+    A customer's lines of a month share a slice, unless the customer is hot.
+    """
+    lines = star.sales.select(month_start("order_date").alias("order_month"), *SALES.columns)
+    months = lines.groupBy("order_month").agg(F.ceil(F.count("*") / LINES_PER_SLICE).alias("slices"))
+    months = materialize(months.withColumn("end", F.sum("slices").over(Window.orderBy("order_month"))))
+    salting = plan_dealing(lines, star.customers, ["customer_key"])
+    within = F.pmod(F.xxhash64("customer_key", F.expr(salting.row_salt_sql(["customer_key"]))), "slices")
+    placed = lookup_join(lines, F.broadcast(months), "order_month", nulls_match=True, salting=NO_SALTING)
+    # Written, so that every reader finds a salted line in the same slice.
+    sliced = materialize(placed.select(*lines.columns, (F.col("end") - 1 - within).cast("int").alias("slice")))
+    return sliced, months.agg(F.max("end")).first()[0] or 1

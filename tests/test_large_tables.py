@@ -136,3 +136,15 @@ def test_an_order_that_is_salted_over_several_tasks_counts_once(spark, odd_folde
 
 def test_market_leaders_get_more_tasks_for_more_lines(spark, shop, as_if_large):
     assert_tasks_follow_the_table(spark, "top_products_by_country_year", as_if_large(shop))
+
+
+def test_the_mart_shuffles_no_line_after_it_has_got_attributes(spark, odd_folder, as_on_a_cluster):
+    above_all_shuffles = final_plan(flat_lines(open_star(spark, odd_folder))).split("Exchange")[0]
+    assert above_all_shuffles.count("Join") == 2
+
+
+def test_a_large_month_of_the_mart_becomes_a_few_full_files(spark, shop, as_if_large, monkeypatch):
+    monkeypatch.setattr("tallystar.plans.mart.LINES_PER_SLICE", LINES // 5)
+    mart = build_sales_mart(spark, as_if_large(shop))
+    assert_matches_sql(mart, shop, SPECS["sales_mart"])
+    assert len(mart.inputFiles()) == 5
