@@ -84,8 +84,12 @@ def spans_table(keys: Note, owners: np.ndarray, starts: np.ndarray, ends: np.nda
 
 
 def with_spans(docs: DataFrame, spans: DataFrame, how: str = "left") -> DataFrame:
-    """Each document, prefixed, with its key and its ``spans``. The key holds the id, so copies do not crowd a task."""
-    joined = prefixed(docs, **_key()).join(spans, DOCUMENT_KEY, how)
+    """Each document, prefixed, with its key and its ``spans``. The key holds the id, so copies do not crowd a task.
+
+    Each task hashes its spans and streams its texts past them. So the texts are never sorted, which would spill
+    another copy of a large corpus, and the spans are never gathered for a broadcast.
+    """
+    joined = prefixed(docs, **_key()).join(spans.hint("shuffle_hash"), DOCUMENT_KEY, how)
     return joined.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
 
 

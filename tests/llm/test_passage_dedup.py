@@ -18,6 +18,7 @@ from tallystar.llm.suffix_array import longest_previous_factors, sort_suffixes
 from tallystar.llm.suffix_dedup import remove_later_copies
 from tallystar.llm.texts import Texts, block_slices
 from tests.llm.corpus import assert_passes_through, documents, in_order, odd_corpus, prose
+from tests.support import final_plan
 
 
 def runs(flags):
@@ -65,6 +66,12 @@ def test_every_occurrence_of_a_repeated_window_goes(spark, many_buckets, window)
     assert_passes_through(cleaned, docs, results)
 
 
+def test_texts_meet_their_spans_without_a_sort_or_a_broadcast(spark):
+    plan = final_plan(remove_repeated_passages(documents(spark, [(1, "a b c"), (2, "a b")]), 2))
+    assert "ShuffledHashJoin" in plan
+    assert not re.search("Sort|Broadcast", plan)
+
+
 def test_the_layout_of_what_stays_is_kept(spark):
     docs = documents(spark, [(1, " one\ttwo a b\nthree\n"), (2, "a  b"), (3, None)])
     assert in_order(remove_repeated_passages(docs, 2), "kept_text") == [(" one\ttwo three\n",), ("",), (None,)]
