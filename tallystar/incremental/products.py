@@ -52,7 +52,7 @@ class RunningProductReport:
     """
 
     def __init__(self, spark: SparkSession, folder: files.PathLike) -> None:
-        self.journal = Ledger(spark, files.join(folder, "journal"), _JOURNAL, "entry")
+        self.journal = Ledger(spark, files.join(folder, "journal"), _JOURNAL, "entry", cuts=["m", "o"])
         self.report = KeyedTable(spark, files.join(folder, "report"), _REPORT, ["product_key"])
 
     def start_from(self, sales: DataFrame) -> None:

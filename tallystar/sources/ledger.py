@@ -6,12 +6,13 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallystar.functions.text import quoted
 from tallystar.operators.membership import within_ranges_of
-from tallystar.session import shuffle_partitions
+from tallystar.session import fits_broadcast, shuffle_partitions
 from tallystar.sources import files, scratch
 from tallystar.sources.stored import MARK_SUCCESS, StoredTable, Version
 
@@ -25,22 +26,37 @@ class Ledger(StoredTable):
 
     Only an arriving delivery is shuffled, into the same buckets. Of the stored rows, just the key column is read, and
     only within the delivery's ranges of keys. There is one bucket per shuffle partition of the first writer.
+
+    If the keys are of several kinds, ``cuts`` are the values at which a new kind begins. Each kind then has a range of
+    its own, so the old keys of one are not read merely because they sort between the recent keys of two.
     """
 
-    def __init__(self, spark: SparkSession, folder: files.PathLike, schema: StructType | str, key: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: files.PathLike, schema: StructType | str, key: str, cuts: Sequence[str] = ()
+    ) -> None:
         super().__init__(spark, folder, schema)
         self.key = key
+        self.cuts = cuts
 
     def add_new(self, arrivals: DataFrame, label: str) -> None:
         """Store the ``arrivals`` whose key is not known yet. Rows with the same key must be copies."""
-        with scratch.materialized(arrivals.to(self.schema).distinct()) as distinct:
-            self.append(distinct.join(self.known_keys(distinct), self.key, "anti").to(self.schema), label)
-
-    def known_keys(self, arrivals: DataFrame) -> DataFrame:
-        """Those of the distinct keys of ``arrivals`` that are stored."""
+        written = Observation()
+        with scratch.materialized(arrivals.to(self.schema).distinct().observe(written, self._spans())) as distinct:
+            spanned = F.lit(False)
+            for low, high in written.get["spans"]:
+                spanned |= F.col(self.key).between(low, high)
+            self.append(distinct.join(self.known_keys(distinct, spanned), self.key, "anti").to(self.schema), label)
+
+    def known_keys(self, arrivals: DataFrame, spanned: Column | None = None) -> DataFrame:
+        """Those of the distinct keys of ``arrivals`` that are stored. ``spanned`` is a condition that all meet."""
         if not self.exists():
             return self.read().select(self.key)
-        nearby = self.read().select(self.key).where(within_ranges_of(arrivals, self.key))
+        nearby = self.read().select(self.key)
+        if spanned is not None:
+            nearby = nearby.where(spanned)
+        # Finer ranges cost a scan and two shuffles of the keys, and among many keys they leave only narrow gaps.
+        if spanned is None or fits_broadcast(arrivals):
+            nearby = nearby.where(within_ranges_of(arrivals, self.key))
         # A hash of the delivery's bucket spares the stored one a sort.
         return nearby.join(arrivals.select(self.key).hint("shuffle_hash"), self.key)
 
@@ -68,6 +84,13 @@ class Ledger(StoredTable):
         with self._catalog_name() as name:
             writer.saveAsTable(name, "parquet", path=files.qualified(self.spark, folder), **MARK_SUCCESS)
 
+    def _spans(self) -> Column:
+        """The aggregate that gives the lowest and highest key of each kind, which are null for a kind without keys."""
+        key = F.col(self.key)
+        kind = sum(((key >= cut).cast("int") for cut in self.cuts), F.lit(0))
+        kinds = [F.when(kind == number, key) for number in range(len(self.cuts) + 1)]
+        return F.array(*[F.struct(F.min(keys), F.max(keys)) for keys in kinds]).alias("spans")
+
     def _buckets(self) -> int:
         for name in files.names_in(self.spark, self.folder):
             if name.startswith(_BUCKETS_PREFIX):

@@ -11,6 +11,7 @@ from tallystar.incremental.history import customer_history, revenue_by_country_a
 from tallystar.incremental.products import RunningProductReport
 from tallystar.incremental.sales import GrowingSales
 from tallystar.schema import CUSTOMER_FEED, CUSTOMERS, SALES, SALES_FEED
+from tallystar.sources.star import read_table
 from tallystar.sources.stored import KeyedTable
 from tests.support import assert_same_rows, change, frame, message, rows_of, sale
 
@@ -78,6 +79,16 @@ def test_the_product_report_counts_across_deliveries_and_a_stop(spark, tmp_path,
     )
 
 
+def test_the_product_report_takes_empty_undated_and_keyless_deliveries(spark, tables, tmp_path, at_either_scale):
+    report = RunningProductReport(spark, tmp_path)
+    report.start_from(frame(spark, SALES, [sale("", product=None, customer=-1)]))
+    keyless = [message(-1, order=None, product=None, customer=None)] * 2
+    known = [*keyless, message(2, order="", product=None, customer=-1)]
+    for delivery in ([], [message(1, on=None)], keyless, known):
+        report.add(read_table(spark, tables(messages=delivery), SALES_FEED))
+    assert rows_of(report.read(), "product_key", "total_orders", "total_customers", "total_sales") == [(None, 1, 1, 3)]
+
+
 def test_nothing_counts_twice_after_the_journal_is_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tallystar.sources.stored.MIN_CHANGES_TO_COMPACT", 2)
     report = RunningProductReport(spark, tmp_path)

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from tallystar import Star, analyses
 from tallystar.analyses.reports.drilldown import cube_of_sales
+from tallystar.incremental.products import RunningProductReport
 from tallystar.operators.baskets import Baskets, frequent_pairs, neighbor_counts
-from tallystar.schema import CUSTOMERS, PRODUCTS, SALES
+from tallystar.schema import CUSTOMERS, PRODUCTS, SALES, SALES_FEED
+from tallystar.session import temporary_settings
 from tallystar.sources import files
 from tallystar.sources.ledger import Ledger
 from tallystar.sources.stored import KeyedTable, StoredTable
-from tests.support import assert_same_rows, final_plan, frame, rows_of, sale
+from tests.support import assert_same_rows, final_plan, frame, message, rows_of, sale
 
 
 @contextmanager
@@ -91,6 +93,28 @@ def test_a_ledger_is_neither_shuffled_nor_read_beyond_the_keys_of_a_delivery(spa
     assert 0 < made["Scan parquet"] <= 10_000
 
 
+def test_a_large_delivery_is_not_read_once_more_for_its_ranges(spark, tmp_path, as_on_a_cluster):
+    ledger = Ledger(spark, tmp_path, "id long", "id")
+    ledger.add_new(spark.range(100), "delivery")
+    with rows_made(spark) as made:
+        ledger.add_new(spark.range(10_000), "delivery")
+    assert 0 < made["Scan parquet"] <= 2 * 10_000 + 100
+    assert ledger.read().count() == 10_000
+
+
+def test_recent_sales_do_not_read_the_old_orders_of_a_running_report(spark, tmp_path, as_on_a_cluster):
+    def lines(numbers):
+        return frame(spark, SALES_FEED, [message(number, order=str(number // 2)) for number in numbers])
+
+    report = RunningProductReport(spark, tmp_path)
+    with temporary_settings(spark, {"parquet.page.row.count.limit": "200"}):
+        report.start_from(lines(range(20_000, 60_000)))
+    with rows_made(spark) as made:
+        report.add(lines(range(60_000, 61_000)))
+    assert 0 < made["Scan parquet"] < 20_000
+    assert rows_of(report.read(), "total_orders", "total_customers") == [(20_500, 1)]
+
+
 def test_a_keyed_table_reads_only_near_the_keys_that_are_asked_for(spark, tmp_path, as_on_a_cluster):
     table = KeyedTable(spark, tmp_path, "month date, name long", ["month", "name"])
     month = F.add_months(F.lit(date(2020, 1, 1)), (F.col("id") % 40).cast("int"))
