@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import month_start
-from tallystar.operators.joins import NO_SALTING, lookup_join, plan_dealing
+from tallystar.operators.joins import NO_SALTING, SALT, Salting, lookup_join, plan_dealing
 from tallystar.schema import SALES
-from tallystar.session import small_tasks
+from tallystar.session import small_tasks, temporary_settings
 from tallystar.sources import files
 from tallystar.sources.results import Results
 from tallystar.sources.scratch import materialize
@@ -22,6 +22,9 @@ PRODUCT_ATTRIBUTES = ("product_name", "category", "subcategory", "cost")
 # A month is cut into slices of at most about this many lines. Each is joined by one task and becomes one file.
 LINES_PER_SLICE = 500_000
 
+# A slice holds this many loads of lines. A customer who fills none in any month is too small to unbalance it.
+LOADS_PER_SLICE = 20
+
 
 def build_sales_mart(spark: SparkSession, source: Source, output: files.PathLike | None = None) -> DataFrame:
     """Store the order lines with their customer and product attributes as ``sales_mart``, and return them.
@@ -46,30 +49,56 @@ def flat_lines(star: StarTables) -> DataFrame:
     The lines are shuffled once, while they are still narrow, into slices of a month. Each slice is sent the
     dimension rows that it needs, so no line carries its attributes through a shuffle.
     """
-    sales, slice_count = _sliced(star)
+    sales, buyers, slice_count = _sliced(star)
 
-    def describe(lines: DataFrame, dimension: DataFrame, entity: str, attributes: Sequence[str]) -> DataFrame:
+    def describe(
+        lines: DataFrame, keys: DataFrame, dimension: DataFrame, entity: str, attributes: Sequence[str]
+    ) -> DataFrame:
         key, is_listed = f"{entity}_key", f"has_{entity}"
         lookup = dimension.select(key, F.lit(True).alias(is_listed), *attributes)
-        needed = lookup_join(sales.select("slice", key).distinct(), lookup, key, "inner", salting=NO_SALTING)
+        needed = lookup_join(keys, lookup, key, "inner", salting=NO_SALTING)
         needed = needed.repartitionById(slice_count, "slice").hint("shuffle_hash")
         return lookup_join(lines, needed, ["slice", key], salting=NO_SALTING).fillna({is_listed: False})
 
-    lines = describe(sales.repartitionById(slice_count, "slice"), star.customers, "customer", CUSTOMER_ATTRIBUTES)
-    return describe(lines, star.products, "product", PRODUCT_ATTRIBUTES).drop("slice")
+    lines, sold = sales.repartitionById(slice_count, "slice"), sales.select("slice", "product_key").distinct()
+    lines = describe(lines, buyers, star.customers, "customer", CUSTOMER_ATTRIBUTES)
+    return describe(lines, sold, star.products, "product", PRODUCT_ATTRIBUTES).drop("slice")
 
 
-def _sliced(star: StarTables) -> tuple[DataFrame, int]:
-    """The lines with their ``order_month`` and the number of their ``slice``, and how many slices there are.
+def _sliced(star: StarTables) -> tuple[DataFrame, DataFrame, int]:
+    """The lines with their ``order_month`` and ``slice``, each slice's distinct customers, and the number of slices.
 
-    A customer's lines of a month share a slice, unless the customer is hot.
+    A customer's lines of a month share a slice, unless the customer is hot. The sizes of the months, the hot customers
+    and the customers of each slice all follow from one count of the lines by month and customer.
     """
     lines = star.sales.select(month_start("order_date").alias("order_month"), *SALES.columns)
-    months = lines.groupBy("order_month").agg(F.ceil(F.count("*") / LINES_PER_SLICE).alias("slices"))
-    months = materialize(months.withColumn("end", F.sum("slices").over(Window.orderBy("order_month"))))
-    salting = plan_dealing(lines, star.customers, ["customer_key"])
-    within = F.pmod(F.xxhash64("customer_key", F.expr(salting.row_salt_sql(["customer_key"]))), "slices")
-    placed = lookup_join(lines, F.broadcast(months), "order_month", nulls_match=True, salting=NO_SALTING)
-    # Written, so that every reader finds a salted line in the same slice.
-    sliced = materialize(placed.select(*lines.columns, (F.col("end") - 1 - within).cast("int").alias("slice")))
-    return sliced, months.agg(F.max("end")).first()[0] or 1
+    buyers = materialize(lines.groupBy("order_month", "customer_key").agg(F.count("*").alias("lines")))
+    months = buyers.groupBy("order_month").agg(F.ceil(F.sum("lines") / LINES_PER_SLICE).alias("slices"))
+    calendar = months.withColumn("end", F.sum("slices").over(Window.orderBy("order_month"))).toArrow()
+    months, slice_count = lines.sparkSession.createDataFrame(calendar), sum(calendar["slices"].to_pylist())
+    # Salts make no difference while every month is a single slice.
+    salting = _hot_customers(buyers.where(F.lit(slice_count > len(calendar))), star.customers)
+
+    def with_slices(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, F.broadcast(months), "order_month", nulls_match=True, salting=NO_SALTING)
+
+    within = (F.pmod(F.xxhash64("customer_key"), "slices") + F.col(SALT)) % F.col("slices")
+    number = (F.col("end") - 1 - within).cast("int").alias("slice")
+    salted = with_slices(lines).withColumn(SALT, F.expr(salting.row_salt_sql(["customer_key"])))
+    sliced = salted.select(*lines.columns, number)
+    if salting.hot_hashes:
+        # Written, so that every reader finds a salted line in the same slice.
+        sliced = materialize(sliced)
+    last_salt = F.when(salting.is_salted(["customer_key"]), F.col("slices") - 1).otherwise(0)
+    buyers = with_slices(buyers).withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    return sliced, buyers.select(number, "customer_key"), slice_count or 1
+
+
+def _hot_customers(buyers: DataFrame, customers: DataFrame) -> Salting:
+    """The customers to spread over a month's slices, found among one row for each full load of their ``lines``."""
+    load = max(LINES_PER_SLICE // LOADS_PER_SLICE, 1)
+    heavy = buyers.where(F.col("lines") >= load)
+    loads = heavy.select("customer_key", F.explode(F.sequence(F.lit(load), "lines", F.lit(load))))
+    # The slices need their salts even if the customers are few enough to be broadcast.
+    with temporary_settings(buyers.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return plan_dealing(loads, customers, ["customer_key"])

@@ -10,12 +10,13 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from tallystar import analyses, open_star
+from tallystar import Star, analyses, open_star
 from tallystar.incremental.products import RunningProductReport
 from tallystar.operators.listing_sets import distinct_by_group
 from tallystar.plans.mart import build_sales_mart, flat_lines
+from tallystar.schema import SALES
 from tallystar.session import shuffle_partitions, temporary_settings
-from tests.support import assert_matches_sql, assert_same_rows, duck, final_plan, rows_of, sale, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, duck, final_plan, frame, rows_of, sale, write_tables
 from tests.test_specs import SPECS, run
 
 LINES = 20_000
@@ -148,3 +149,18 @@ def test_a_large_month_of_the_mart_becomes_a_few_full_files(spark, shop, as_if_l
     mart = build_sales_mart(spark, as_if_large(shop))
     assert_matches_sql(mart, shop, SPECS["sales_mart"])
     assert len(mart.inputFiles()) == 5
+
+
+@pytest.mark.parametrize("loads", [1, 4])
+def test_split_months_keep_null_keys_and_repeated_rows(spark, odd_folder, as_on_a_cluster, monkeypatch, loads):
+    monkeypatch.setattr("tallystar.plans.mart.LINES_PER_SLICE", 20)
+    monkeypatch.setattr("tallystar.plans.mart.LOADS_PER_SLICE", loads)
+    assert_matches_sql(build_sales_mart(spark, odd_folder), odd_folder, SPECS["sales_mart"])
+
+
+@pytest.mark.parametrize("customer", [1, None])
+def test_equal_lines_of_a_hot_customer_are_spread_over_the_slices(spark, empty_folder, monkeypatch, customer):
+    monkeypatch.setattr("tallystar.plans.mart.LINES_PER_SLICE", 100)
+    sales, star = frame(spark, SALES, [sale(customer=customer)] * 400).repartition(4), open_star(spark, empty_folder)
+    mart = build_sales_mart(spark, Star(sales, star.customers, star.products))
+    assert (mart.count(), len(mart.inputFiles())) == (400, 4)

@@ -17,6 +17,7 @@ from tallystar import Star, analyses
 from tallystar.analyses.reports.drilldown import cube_of_sales
 from tallystar.incremental.products import RunningProductReport
 from tallystar.operators.baskets import Baskets, frequent_pairs, neighbor_counts
+from tallystar.plans.mart import build_sales_mart
 from tallystar.schema import CUSTOMERS, PRODUCTS, SALES, SALES_FEED
 from tallystar.session import temporary_settings
 from tallystar.sources import files
@@ -59,6 +60,16 @@ def test_lines_are_not_repeated_for_the_listings_of_a_hot_key(spark, analysis):
     assert 4_000 <= made["Join"] < 10 * 4_000
 
 
+@pytest.mark.parametrize(("lines_per_slice", "passes"), [(4_000, 3), (1_000, 4)], ids=["whole month", "hot customer"])
+def test_the_mart_counts_the_lines_once_to_plan_its_slices(spark, tables, monkeypatch, lines_per_slice, passes):
+    monkeypatch.setattr("tallystar.plans.mart.LINES_PER_SLICE", lines_per_slice)
+    sales = [sale(str(line), customer=line % 100 if line % 5 else 0) for line in range(4_000)]
+    folder = tables(sales=sales, customers=[{"customer_key": 0}], products=[{"product_key": 1}])
+    with rows_made(spark) as made:
+        build_sales_mart(spark, folder)
+    assert 4_000 <= made["Scan parquet"] < passes * 4_000 + 500
+
+
 def test_neighbors_in_overlapping_giant_orders_cost_no_more_than_their_lines(spark):
     lines = spark.range(3 * 4_000).selectExpr("id % 3 AS name", "1009 * (id div 3 + id % 3 * 1000) AS thing")
     baskets = Baskets.of(lines, "name", "thing")
