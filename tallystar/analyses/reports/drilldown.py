Shuffle orders and buyers once in sales_cube

Symptom: The cube shuffled 393 MB to summarise 5 million lines, about seven times its input.
Evidence: After the joins, orders and buyers were shuffled twice, first by member and cell (111 MB) and then by member (98 MB), because the first shuffle scattered each member's cells.
Fix: Customers are joined last. When that join shuffles a large table, cells are collected right there, in smaller and evenly salted tasks, and a member travels on as one row. Nothing more is broadcast.
Effect: at 1 GB of input CPU 1107 -> 1144 s, shuffle 4.16 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 1030 -> 1030 MB; at 6 GB of input CPU 6000 -> 5544 s, shuffle 40.38 -> 27.48 GB, spill 3.37 -> 3.92 GB, read 4.73 -> 4.73 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 1950 -> 1950 MB; with hot keys, at 1 GB of input CPU 1342 -> 1108 s, shuffle 4.10 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 1298 -> 1298 MB.

@@ -8,15 +8,22 @@ from pyspark.sql import functions as F
 from tallystar.functions.arithmetic import percentage, sums
 from tallystar.operators.cubes import cube
 from tallystar.operators.dimensions import totals_by_dimension
-from tallystar.operators.joins import lookup_join, plan_salting
+from tallystar.operators.joins import FineSalting, lookup_join, plan_salting
 from tallystar.operators.listing_sets import ListingSets, distinct_by_group
 from tallystar.schema import PRODUCT_PATH
-from tallystar.session import run_together, small_tasks
+from tallystar.session import fits_broadcast, run_together, shuffle_partitions, small_tasks, tasks_for
 from tallystar.sources.scratch import materialize
 from tallystar.sources.star import Source, open_star
 
 CUBE_AXES = ["order_year", "country", "category"]
 
+# A task of the cube sorts each line this many times, for the join, its order, its buyer and the sums. It is given that
+# many times fewer lines.
+SORTED_COPIES = 4
+
+# What tells the lines of a hot customer apart, among the columns that the cube reads anyway.
+_LINE = ("order_number", "product_key", "sales_amount", "quantity")
+
 
 def hierarchy_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Sales and orders from the grand total down to product names, with each group's share of its parent.
@@ -67,9 +74,15 @@ def cube_of_sales(spark: SparkSession, source: Source) -> DataFrame:
     distinct = {"total_orders": "order_number", "total_customers": "customer_key"}
     with small_tasks(lines):
         listed = run_together(spark, lambda dimension: ListingSets.of(*dimension), dimensions)
-        for sets in listed:
-            lines = sets.tag(lines, sets.salting_for(star.sales))
-        return materialize(cube(lines, CUBE_AXES, totals, distinct, listed))
+        countries, categories = listed
+        by_buyer = countries.salting_for(star.sales)
+        # Customers are joined last. If that takes a shuffle, it gathers the lines of a buyer, and so of most orders.
+        gathered = tasks_for(star.sales) is not None and not fits_broadcast(countries.keys)
+        if gathered:
+            ways, tasks = by_buyer.ways * SORTED_COPIES, shuffle_partitions(spark) * SORTED_COPIES
+            by_buyer = FineSalting(by_buyer.hot_hashes, ways, tasks, columns=_LINE)
+        lines = countries.tag(categories.tag(lines, categories.salting_for(star.sales)), by_buyer)
+        return materialize(cube(lines, CUBE_AXES, totals, distinct, listed, gathered))
 
 
 def _depth() -> Column:

@@ -26,16 +26,20 @@ def cube(
     totals: Mapping[str, Column],
     distinct: Mapping[str, str],
     listed: Sequence[ListingSets] = (),
+    gathered: bool = False,
 ) -> DataFrame:
     """The sums of ``totals`` and the ``distinct`` counts for every subset of a few coarse ``axes``.
 
     ``rolled_up`` has a bit for each axis that a row leaves out, the first axis being the highest. ``distinct``
     maps each output name to the text or integer column whose non-null values it counts. For axes that are the
     attributes of ``listed`` sets, the rows are only tagged with their set.
+
+    Rows are ``gathered`` if they come in small tasks and most members lie within one. That saves a shuffle and never
+    changes the result.
     """
     looked_up = [attribute for sets in listed for attribute in sets.attributes]
     cell = [axis for axis in axes if axis not in looked_up] + [sets.name for sets in listed]
-    patterns = _patterns(rows, cell, totals, distinct).withColumn("member", F.monotonically_increasing_id())
+    patterns = _patterns(rows, cell, totals, distinct, gathered).withColumn("member", F.monotonically_increasing_id())
     visits = materialize(patterns).withColumn("set", F.explode("cells"))
 
     cells = visits.where(F.size("cells") == 1).select("set", "set.*", *totals, F.lit(1).alias(WEIGHT))
@@ -54,19 +58,21 @@ def cube(
 
 
 def _patterns(
-    rows: DataFrame, cell: Sequence[str], totals: Mapping[str, Column], distinct: Mapping[str, str]
+    rows: DataFrame, cell: Sequence[str], totals: Mapping[str, Column], distinct: Mapping[str, str], gathered: bool
 ) -> DataFrame:
     """The number of members that lie in exactly the ``cells`` of each row. Every cell's own row also has its sums."""
     # Each row goes on once per counted column, and once more without a member to carry the sums.
     members = F.array(F.lit(None), *[F.col(column).cast("string") for column in distinct.values()])
     copy, member, place = F.col("_copy"), F.col("_member"), F.struct(*cell)
     counts = [F.count(F.when(copy == position, member)).alias(name) for position, name in enumerate(distinct, 1)]
+    copies = rows.select("*", F.posexplode(members).alias("_copy", "_member"))
+    copies = copies.withColumns({name: F.when(copy == 0, value) for name, value in totals.items()})
+    if not gathered:
+        # Collecting sorts the rows of a task, so those of a task of any size are first reduced to one for each cell.
+        copies = copies.groupBy(member, copy, *cell).agg(*sums(*totals))
     return (
-        rows.select("*", F.posexplode(members).alias("_copy", "_member"))
-        .groupBy(member, copy, *cell)
-        .agg(*[F.sum(F.when(copy == 0, value)).alias(name) for name, value in totals.items()])
-        .groupBy(member, copy, F.when(member.isNull(), place))
-        .agg(F.sort_array(F.collect_list(place)).alias("cells"), *sums(*totals))
+        copies.groupBy(member, copy, F.when(member.isNull(), place))
+        .agg(F.sort_array(F.collect_set(place)).alias("cells"), *sums(*totals))
         .groupBy("cells")
         .agg(*sums(*totals), *counts)
     )

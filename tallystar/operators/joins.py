@@ -71,6 +71,19 @@ class Salting:
         return f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in self.hot_hashes)})"
 
 
+@dataclass(frozen=True, kw_only=True)
+class FineSalting(Salting):
+    """A salting that follows some ``columns`` too, so that the hot rows of an input partition need not share a task."""
+
+    columns: tuple[str, ...]
+
+    def row_salt_sql(self, keys: Sequence[str]) -> str:
+        salt = super().row_salt_sql(keys)
+        if not self.hot_hashes:
+            return salt
+        return f"IF({self._is_hot(keys)}, pmod(hash({salt}, {', '.join(self.columns)}), {self.ways}), 0)"
+
+
 # For joins in which no key can have many rows.
 NO_SALTING = Salting()
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from tallystar import Star, analyses, open_star
 from tallystar.incremental.products import RunningProductReport
+from tallystar.operators.joins import FineSalting, lookup_join, plan_salting
 from tallystar.operators.listing_sets import distinct_by_group
 from tallystar.plans.mart import build_sales_mart, flat_lines
 from tallystar.schema import SALES
@@ -95,6 +97,24 @@ def test_the_cube_gets_more_tasks_for_more_lines(spark, shop, as_if_large):
     assert_tasks_follow_the_table(spark, "sales_cube", as_if_large(shop))
 
 
+def test_the_cube_shuffles_orders_and_buyers_once_after_its_joins(spark, shop, as_if_large, as_on_a_cluster):
+    with stages_run(spark) as stages:
+        assert_matches_sql(run("sales_cube", spark, as_if_large(shop)), shop, SPECS["sales_cube"])
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 4 * LINES
+
+
+def test_the_cube_of_many_lines_keeps_null_keys_and_repeated_rows(spark, odd_folder, as_if_large, as_on_a_cluster):
+    assert_matches_sql(run("sales_cube", spark, as_if_large(odd_folder)), odd_folder, SPECS["sales_cube"])
+
+
+def test_a_fine_salting_spreads_the_hot_rows_of_one_input_partition(spark, as_on_a_cluster):
+    rows, lookup = spark.range(0, 1_000, 1, 1).selectExpr("id", "id div 1000 AS key"), spark.range(1).toDF("key")
+    salting = FineSalting(plan_salting(rows, lookup, ["key"]).hot_hashes, ways=64, tasks=8, columns=("id",))
+    joined = lookup_join(rows, lookup, "key", "inner", salting=salting)
+    per_task = Counter(rows_of(joined.selectExpr("spark_partition_id()")))
+    assert per_task.total() == 1_000 and max(per_task.values()) < 300
+
+
 def test_a_graph_in_tiles_has_the_same_scores(spark, tables, monkeypatch):
     rng = random.Random(4)
     lines = [sale(str(rng.randrange(50)), rng.randrange(-10, 15)) for _ in range(150)]
